@@ -110,22 +110,21 @@ def find_backpressure(reports: DataFrame, min_reports: int = 3) -> DataFrame:
 
 def partition_lag(reports: DataFrame) -> DataFrame:
     """What each run consumed from each topic partition, and how far it stayed behind."""
-    sources = F.transform(
-        elements(report_value("sources")),
-        lambda source: F.struct(
-            *(_offsets(source, f"{kind}Offset").alias(kind) for kind in ("start", "end", "latest"))
-        ),
-    )
+
+    def offset(kind: str) -> Column:
+        return F.try_element_at(F.try_element_at(f"source.{kind}", "topic"), "partition_name")
+
     entries = (
-        run_reports(reports, {"sources": sources})
-        .select("run_id", *_REPORT_ORDER, F.posexplode("sources").alias("source_no", "source"))
-        .select("*", F.explode("source.end").alias("place", "end"))
-        .select(
-            "run_id",
-            "place.*",
-            (F.col("end") - F.try_element_at("source.start", "place")).alias("advance"),
-            (F.try_element_at("source.latest", "place") - F.col("end")).alias("lag"),
-            F.struct(*_REPORT_ORDER, "source_no").alias("turn"),
+        run_reports(reports, {"sources": report_value("sources")})
+        .select("run_id", *_REPORT_ORDER, F.posexplode(_sources("sources")).alias("place", "source"))
+        .select("*", F.explode("source.endOffset").alias("topic", "partitions"))
+        .select("*", F.explode("partitions").alias("partition_name", "end"))
+        .withColumns(
+            {
+                "advance": F.col("end") - offset("startOffset"),
+                "lag": offset("latestOffset") - F.col("end"),
+                "turn": F.struct(*_REPORT_ORDER, "place"),
+            }
         )
     )
     return entries.groupBy("run_id", "topic", "partition_name").agg(
@@ -172,28 +171,24 @@ def state_trends(reports: DataFrame) -> DataFrame:
 
 def audit_restarts(reports: DataFrame) -> DataFrame:
     """For each restart of a query: the downtime, and the offsets read again or passed over."""
-    source = report_value("sources[0]")
-    columns = {
-        "query_id": report_value("id", "string"),
-        "start": _offsets(source, "startOffset"),
-        "end": _offsets(source, "endOffset"),
-    }
+    columns = {"query_id": report_value("id", "string"), "sources": report_value("sources")}
     place = F.struct(*_REPORT_ORDER)
     runs = (
         run_reports(reports, columns)
         .where("query_id IS NOT NULL")
         .groupBy("query_id", "run_id")
         .agg(
-            F.min_by(F.struct(*_REPORT_ORDER, "start"), place).alias("opening"),
-            F.max_by(F.struct("run_id", *_REPORT_ORDER, "end"), place).alias("closing"),
+            F.min_by(F.struct(*_REPORT_ORDER, "sources"), place).alias("opening"),
+            F.max_by(F.struct("run_id", *_REPORT_ORDER, "sources"), place).alias("closing"),
         )
         .select("query_id", "run_id", "opening.*", "closing")
     )
     restarts = scan(
         materialize(runs), ["query_id"], ["batch_time", "run_id"], previous=last_before("closing")
     )
-    jumps = F.array_compact(
-        F.map_values(F.map_zip_with("start", "previous.end", lambda _, new, old: new - old))
+    jumps = _offset_changes(
+        F.get(_sources("previous.sources"), 0)["endOffset"],
+        F.get(_sources("sources"), 0)["startOffset"],
     )
 
     def jumped(direction: int) -> Column:
@@ -217,18 +212,17 @@ def _integers(value: Column) -> Column:
     return F.transform_values(members(value), lambda _, entry: typed(entry, "bigint"))
 
 
-def _offsets(source: Column, field: str) -> Column:
-    """Offsets such as ``{"sales": {"0": 17}}`` as a map from topic and partition to offset."""
+def _sources(column: str) -> Column:
+    """A report's sources, each with its offsets as maps from topic to partition to offset."""
+    fields = (f"{kind}Offset map<string, map<string, bigint>>" for kind in ("start", "end", "latest"))
+    return F.try_variant_get(column, "$", f"array<struct<{', '.join(fields)}>>")
 
-    def of_topic(topic: Column) -> Column:
-        return F.transform(
-            F.map_entries(_integers(topic["value"])),
-            lambda entry: F.struct(
-                F.struct(topic["key"].alias("topic"), entry["key"].alias("partition_name")),
-                entry["value"],
-            ),
-        )
 
-    topics = F.transform(F.map_entries(members(member(source, field))), of_topic)
-    offsets = F.map_from_entries(F.flatten(F.array_compact(topics)))
-    return F.map_filter(offsets, lambda _, offset: offset.isNotNull())
+def _offset_changes(old: Column, new: Column) -> Column:
+    """By how much the offset rose in each partition that is in both."""
+
+    def in_topic(topic: Column, earlier: Column, later: Column) -> Column:
+        return F.map_values(F.map_zip_with(earlier, later, lambda _, before, after: after - before))
+
+    topics = F.array_compact(F.map_values(F.map_zip_with(old, new, in_topic)))
+    return F.array_compact(F.flatten(topics))

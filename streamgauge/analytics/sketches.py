@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import WINDOW_SECONDS, window_start
 from streamgauge.operators.percentiles import REPORTED, Distribution
+from streamgauge.storage import materialize
 
 # Bucket b > 0 holds the latencies in (GROWTH^(b-2), GROWTH^(b-1)] and bucket 0 the zeros. One value
 # is within 1% of all in a bucket, and 64-bit latencies fill at most 2,186 buckets. The scheme is
@@ -62,7 +63,7 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
         .groupBy(*keys, "bucket")
         .agg(F.sum("records").alias("records"), F.max("max_ms").alias("max_ms"))
     )
-    merged = Distribution(buckets, keys, "bucket", "records")
+    merged = Distribution(materialize(buckets), keys, "bucket", "records")
 
     def estimate(percent: int) -> Column:
         bucket = merged.percentile(percent)
@@ -88,6 +89,8 @@ def hot_keys(pairs: DataFrame, share: float = 0.01) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(pair_key, {tracked})").alias("sketch"),
             F.count("*").alias("pairs"),
         )
+        # Without a grouping key, an idle task would send an empty sketch, which Spark cannot merge.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("pairs").alias("total_pairs"),

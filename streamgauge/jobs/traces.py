@@ -10,7 +10,6 @@ from streamgauge.operators.percentiles import Distribution
 from streamgauge.operators.sales import trace_latencies, trace_window
 from streamgauge.operators.spreading import join_lookup
 from streamgauge.sources.feed import Source
-from streamgauge.storage import materialize
 from streamgauge.streaming import sinks
 from streamgauge.streaming.runner import LIVE, Job, StreamRun, Trigger
 from streamgauge.streaming.tables import BatchTable, TimeSpan, UpsertTable
@@ -43,9 +42,12 @@ def keep_window_metrics(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         counts.write(batch.groupBy(*_KEY, "latency_ms").count(), batch_id)
-        touched = materialize(counts.read([batch_id]).select(*_KEY).distinct())
-        nearby = counts.read().where(TimeSpan.of(touched, "window_start").covers("window_start"))
-        latencies = Distribution.of(join_lookup(nearby, touched, _KEY), _KEY, "latency_ms", "count")
+        added = counts.read([batch_id])
+        if earlier_ids := [n for n in counts.batch_ids() if n < batch_id]:
+            nearby = TimeSpan.of(batch, "window_start").covers("window_start")
+            touched = added.select(*_KEY).distinct()
+            added = added.unionByName(counts.read(earlier_ids).where(nearby).join(touched, _KEY))
+        latencies = Distribution.of(added, _KEY, "latency_ms", "count")
         revised = latencies.summarize(
             records=latencies.count(),
             throughput_rps=throughput(latencies.count(), seconds),

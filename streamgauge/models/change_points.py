@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +19,10 @@ from streamgauge.operators.ordered import count_before, key_total, scan, sum_bef
 from streamgauge.operators.result_logs import log_windows
 from streamgauge.operators.spreading import join_lookup
 from streamgauge.operators.user_functions import send_code_with_tasks
+from streamgauge.session import task_count
 from streamgauge.storage import materialize
 
-WINDOWS_PER_TASK = 250_000
+WINDOWS_PER_TASK = 2_000_000
 # Gains are compared at this many decimals, so that rounding noise does not decide a tie.
 _GAIN_DECIMALS = 9
 _SEGMENT = ["log_id", "segment"]
@@ -56,11 +57,12 @@ def level_stretches(
         piece = F.expr("if(second >= cut, cut, segment)")
         pending = materialize(marked.where("cut IS NOT NULL").withColumn("segment", piece).drop("cut"))
 
-    def finish(segment: pd.DataFrame) -> pd.DataFrame:
-        return _cut_in_memory(segment.sort_values("second"), penalty, min_windows)
+    def finish(segment: pa.Table) -> pa.Table:
+        return _cut_in_memory(segment.sort_by("second"), penalty, min_windows)
 
     remaining = reduce(DataFrame.unionByName, short, pending)
-    stretches.append(remaining.groupBy(*_SEGMENT).applyInPandas(finish, _STRETCH))
+    remaining = remaining.repartition(task_count(lines.sparkSession), *_SEGMENT)
+    stretches.append(remaining.groupBy(*_SEGMENT).applyInArrow(finish, _STRETCH))
     found = materialize(reduce(DataFrame.unionByName, stretches))
     return scan(found, ["log_id"], ["first"], earlier=count_before()).select(
         "log_id",
@@ -112,8 +114,8 @@ def _as_stretches(windows: DataFrame) -> DataFrame:
     return summarized.drop("segment")
 
 
-def _cut_in_memory(segment: pd.DataFrame, penalty: float, min_windows: int) -> pd.DataFrame:
-    log_id = segment["log_id"].iat[0]
+def _cut_in_memory(segment: pa.Table, penalty: float, min_windows: int) -> pa.Table:
+    log_id = segment["log_id"][0].as_py()
     seconds, latencies = segment["second"].to_numpy(), segment["avg_latency"].to_numpy()
     levels = np.log1p(latencies)
     pieces, stretches = [(0, len(levels))], []
@@ -129,4 +131,5 @@ def _cut_in_memory(segment: pd.DataFrame, penalty: float, min_windows: int) -> p
         else:
             mean = latencies[begin:end].mean()
             stretches.append((log_id, seconds[begin], seconds[end - 1], size, mean))
-    return pd.DataFrame(stretches, columns=["log_id", "first", "last", "windows", "avg_latency"])
+    columns = [pa.array(column) for column in zip(*stretches)]
+    return pa.table(columns, ["log_id", "first", "last", "windows", "avg_latency"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamgauge.functions.clock import parse_instant
 from streamgauge.functions.payloads import member, typed
 from streamgauge.operators.ordered import last_before, scan, sum_before
-from streamgauge.operators.records import fence, with_json
+from streamgauge.operators.records import fence, with_json_fields
 from streamgauge.storage import materialize
 
 REPORT_KEY = ("run_id", "batch_id", "batch_time")
@@ -29,11 +29,23 @@ DURATION_FIELDS = {
     "trigger_execution_ms": ("durationMs.triggerExecution", "bigint"),
     "add_batch_ms": ("durationMs.addBatch", "bigint"),
 }
+_SHARED_NAMES = ("timestamp", "batchId", *(path for path, _ in RATE_FIELDS.values()))
+_POLL_NAMES = (*_SHARED_NAMES, "batchDurationMs")
+_REPORT_NAMES = (
+    *_SHARED_NAMES,
+    "id",
+    "runId",
+    "batchDuration",
+    "durationMs",
+    "stateOperators",
+    "sources",
+)
 
 
 def report_value(path: str, sql_type: str | None = None) -> Column:
     """A field of the report being read: typed and null if mistyped, or else as a JSON value."""
-    value = member("json", path)
+    name, _, inner = path.partition(".")
+    value = member(F.col("json")[name], inner) if inner else F.col("json")[name]
     return value if sql_type is None else typed(value, sql_type)
 
 
@@ -50,7 +62,7 @@ def parse_reports(reports: DataFrame, columns: Mapping[str, Column]) -> DataFram
         "batch_id": report_value("batchId", "bigint"),
         "batch_time": parse_instant(report_value("timestamp", "string")),
     }
-    keyed = fence(with_json(reports, F.col("report")).withColumns(key), *key)
+    keyed = fence(with_json_fields(reports, F.col("report"), _REPORT_NAMES).withColumns(key), *key)
     return keyed.where("batch_id IS NOT NULL AND batch_time IS NOT NULL").select(
         "report_id", *REPORT_KEY, *(column.alias(name) for name, column in columns.items())
     )
@@ -76,7 +88,7 @@ def distinct_polls(lines: DataFrame) -> DataFrame:
     values = metrics(*RATE_FIELDS)
     values["batch_duration_ms"] = report_value("batchDurationMs", "bigint")
     return (
-        fence(with_json(lines, F.col("line")).withColumns(key), *key)
+        fence(with_json_fields(lines, F.col("line"), _POLL_NAMES).withColumns(key), *key)
         .where(F.col("sample_time").isNotNull())
         .withColumns(values)
         .groupBy("log_id", "sample_time", "batch_id")

@@ -60,7 +60,7 @@ def map_records(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results, errors = _call_each(function, batch.to_pylist(), result_type)
+            results, errors = _call_each(function, _records(batch), result_type)
             columns = [*(batch[name] for name in keep), *results.flatten(), errors.is_valid(), errors]
             answered = np.logical_or(results.is_valid(), errors.is_valid())
             yield pa.RecordBatch.from_arrays(columns, names).filter(answered)
@@ -115,6 +115,20 @@ def apply_window(
     return arranged.mapInArrow(apply, output)
 
 
+def _records(batch: pa.RecordBatch) -> list[dict]:
+    """As ``to_pylist``, which makes an Arrow scalar of every cell and is several times slower."""
+
+    def values(column: pa.Array) -> list:
+        if pa.types.is_integer(column.type) or pa.types.is_floating(column.type):
+            return np.ma.array(column.fill_null(0), mask=np.asarray(column.is_null())).tolist()
+        if pa.types.is_string(column.type):
+            return column.to_numpy(zero_copy_only=False).tolist()
+        return column.to_pylist()
+
+    names = batch.schema.names
+    return [dict(zip(names, row)) for row in zip(*map(values, batch.columns))]
+
+
 def _call_each(
     function: RecordFunction, records: list[dict], result_type: pa.StructType
 ) -> tuple[pa.StructArray, pa.Array]:

@@ -106,7 +106,8 @@ offsets AS (
         part.key AS partition_name,
         max({integer("part.value")}) FILTER (kind.key = 'startOffset') AS start_offset,
         max({integer("part.value")}) FILTER (kind.key = 'endOffset') AS end_offset,
-        max({integer("part.value")}) FILTER (kind.key = 'latestOffset') AS latest_offset
+        max({integer("part.value")}) FILTER (kind.key = 'latestOffset') AS latest_offset,
+        bool_or(kind.key = 'endOffset') AS is_entry
     FROM run_reports, json_each(document, '$.sources') source, json_each(source.value) kind,
         json_each(kind.value) topic, json_each(topic.value) part
     WHERE topic.type = 'OBJECT' GROUP BY ALL)"""
@@ -123,7 +124,7 @@ SELECT run_id, topic, partition_name, count(*) AS entries,
     avg(latest_offset - end_offset) AS mean_lag, max(latest_offset - end_offset) AS max_lag,
     last(latest_offset - end_offset ORDER BY batch_time, batch_id, source_no)
         FILTER (latest_offset IS NOT NULL) AS last_lag
-FROM offsets JOIN run_reports USING (report_id) WHERE end_offset IS NOT NULL GROUP BY ALL"""
+FROM offsets JOIN run_reports USING (report_id) WHERE is_entry GROUP BY ALL"""
 
 
 def query_restart_audit(spark: SparkSession, data_dir: str) -> DataFrame:

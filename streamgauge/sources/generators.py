@@ -20,8 +20,6 @@ REGIONS = ("north", "south", "east", "west")
 MAX_AMOUNT = 100
 SENSORS = ("sensor_1", "sensor_2", "sensor_3")
 
-_UNPACED_ROWS_PER_SECOND = 10**9
-
 
 def draw_sales(
     events: DataFrame, identity: Sequence[str], seed: int, max_amount: int = MAX_AMOUNT
@@ -96,9 +94,15 @@ class PacedLoad:
 
     def open(self, spark: SparkSession, state: str, subscription: Subscription) -> Feed:
         """Open the stream."""
-        events = self._one_by_one(spark) if subscription.continuous else self._by_second(spark)
+        ticks = spark.readStream.load(
+            format="rate", rowsPerSecond=self.rate, numPartitions=self.partitions
+        )
+        if subscription.continuous:
+            sent, read_time = self._awaited_ms(), from_epoch(wall_clock_ms())
+        else:
+            sent, read_time = self._released_ms(), F.current_timestamp()
+        events = ticks.select("value", sent.alias("event_time"))
         generate = draw_readings if self.topic == SENSOR_TOPIC else draw_sales
-        read_time = from_epoch(wall_clock_ms()) if subscription.continuous else F.current_timestamp()
         messages = generate(events, ["value"], self.seed).select(
             (F.col("value") % self.partitions).alias("partition_id"),
             F.col("value").alias("msg_offset"),
@@ -112,21 +116,18 @@ class PacedLoad:
         )
         return Feed(messages, ordered_by="read_time", allows_continuous=True)
 
-    def _ticks(self, spark: SparkSession, rate: int) -> DataFrame:
-        return spark.readStream.load(format="rate", rowsPerSecond=rate, numPartitions=self.partitions)
-
-    def _by_second(self, spark: SparkSession) -> DataFrame:
+    def _released_ms(self) -> Column:
         until_release = divide_whole((self.rate - F.col("value") % self.rate) * 1000, self.rate)
-        released = to_epoch("timestamp") + until_release
-        return self._ticks(spark, self.rate).select("value", released.alias("event_time"))
-
-    def _one_by_one(self, spark: SparkSession) -> DataFrame:
-        # The continuous rate source only waits whole milliseconds between rows. So it runs unpaced,
-        # which leaves its start time on every row, and each row waits here until it is due.
-        due = to_epoch("timestamp") + divide_whole(F.col("value") * 1000, self.rate)
+        return to_epoch("timestamp") + until_release
+
+    def _awaited_ms(self) -> Column:
+        # The continuous rate source cuts the wait between a partition's rows to whole milliseconds
+        # and so runs ahead, without limit at high rates. Each row waits out the difference here.
+        source_step = 1000 * self.partitions // self.rate
+        started = to_epoch("timestamp") - divide_whole("value", self.partitions) * source_step
+        due = started + divide_whole(F.col("value") * 1000, self.rate)
         waited = F.reflect(F.lit("java.util.concurrent.locks.LockSupport"), F.lit("parkUntil"), due)
-        ticks = self._ticks(spark, _UNPACED_ROWS_PER_SECOND)
-        return ticks.select("value", F.when(waited.isNotNull(), due).alias("event_time"))
+        return F.when(waited.isNotNull(), due)
 
 
 def _one_of(choices: Sequence[str], index: Column) -> Column:

@@ -11,7 +11,7 @@ from streamgauge.schemas import TABLES
 from streamgauge.sources.feed import Feed, Subscription, file_stream
 
 _TEXT_COLUMNS = frozenset({"payload", "line", "report"})
-_WORTH_SPREADING_BYTES = range(256 * 1024, 256 * 1024 * 1024)
+_WORTH_SPREADING_BYTES = range(256 * 1024, 32 * 1024 * 1024)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -31,8 +31,8 @@ _UNTIL_END_OF_INPUT = "3650000 days"
 
 _STATE = "spark.sql.streaming.stateStore"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
-# RocksDB keeps state on disk, where Spark's default store would need it all on the heap.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # RocksDB keeps state on disk, where Spark's default store would need it all on the heap.
     f"{_STATE}.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -150,6 +150,10 @@ class StreamRun:
         Only rows move Spark's watermark, so marks are mixed in and removed again behind it: one at
         the end of the input, and with ``heartbeat`` one a second that carries the wall clock.
         """
+        # Marks bring nulls into only some batches, and the schema of the state must not change.
+        real = F.unix_seconds(time) < _END_OF_INPUT_SECONDS
+        required = (field.name for field in rows.schema if not field.nullable)
+        rows = rows.withColumns({name: F.when(real, F.col(name)) for name in required})
         marks = [self._end_of_input(), *([self._heartbeats()] if heartbeat else [])]
         for mark in marks:
             labelled = mark.select(F.col("time").alias(time), F.lit(True).alias("_mark"))
@@ -218,8 +222,12 @@ class StreamRun:
 
     def _settings(self) -> dict[str, str]:
         local = storage.is_on_local_disk(self.spark, self._checkpoint)
-        partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        return _STATE_SETTINGS | partitions | (_LOCAL_DISK_SETTINGS if local else {})
+        own = {
+            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
+            # Counting the state's rows costs a read per write. Only a live job needs watching.
+            f"{_STATE}.rocksdb.trackTotalNumberOfRows": str(self.trigger.until == "stopped"),
+        }
+        return _STREAM_SETTINGS | own | (_LOCAL_DISK_SETTINGS if local else {})
 
     def _lossless_delay(self, time: str) -> str:
         if len(self._feeds) == 1 and self._feeds[0].ordered_by == time:
