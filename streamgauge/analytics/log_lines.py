@@ -62,6 +62,7 @@ def subtask_skew(lines: DataFrame) -> DataFrame:
             F.sum("latency_sum").alias("latency_sum"),
         )
     )
+    # By now a log has one row per subtask of its job.
     log = Window.partitionBy("log_id")
     share = F.try_divide(records, F.sum(records.cast("double")).over(log))
     return subtasks.withColumns(

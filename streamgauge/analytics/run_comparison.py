@@ -41,6 +41,7 @@ def compare_setups(traces: DataFrame, runs: DataFrame, seconds: int = WINDOW_SEC
         .groupBy("setup")
         .agg(F.avg(rate).alias("mean_throughput"), F.max(rate).alias("peak_throughput"))
     )
+    # There are no more setups than runs in the campaign, however many traces these have.
     rank = F.rank().over(Window.orderBy(F.asc_nulls_last("p99_ms"))).cast("bigint")
     return (
         labelled.groupBy("setup", *SETUP)

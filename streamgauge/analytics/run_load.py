@@ -59,6 +59,28 @@ def sustained_rates(
     )
 
 
+def batch_cadence(traces: DataFrame, runs: DataFrame) -> DataFrame:
+    """How often each micro-batch run really started a batch, against its trigger interval.
+
+    That engine reads its clock once per batch, so the distinct processing times are the batches. A
+    batch is ``overdue`` if it came more than half an interval later than the trigger asked.
+    """
+    batched = runs.where("engine = 'micro_batch'").select("run_id", "trigger_ms")
+    batches = join_lookup(traces, batched, ["run_id"]).groupBy(*batched.columns, "processing_time")
+    timed = materialize(batches.count().withColumn("started", from_epoch("processing_time")))
+    spaced = scan(timed, ["run_id"], ["started"], previous=max_before("processing_time"))
+    interval = F.col("processing_time") - F.col("previous")
+    overdue = F.count_if(interval > 1.5 * F.col("trigger_ms"))
+    return spaced.groupBy(*batched.columns).agg(
+        F.count("*").alias("batches"),
+        F.avg("count").alias("mean_rows"),
+        F.max("count").alias("peak_rows"),
+        F.avg(interval).alias("mean_interval_ms"),
+        F.max(interval).alias("longest_interval_ms"),
+        F.when(F.col("trigger_ms").isNotNull(), overdue).alias("overdue"),
+    )
+
+
 def backlog_timeline(traces: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Sales offered, handled and still waiting in every window of each run, idle ones included.
 

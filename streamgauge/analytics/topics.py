@@ -1,4 +1,4 @@
-"""The health of a captured topic: its offsets, partitions, producers and consumer groups."""
+"""The health of a captured topic: its offsets, partitions and consumer groups."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import to_epoch, window_start
 from streamgauge.functions.numbers import LONG_MIN
-from streamgauge.operators.ordered import last_before, max_before, min_before, scan, sum_before
+from streamgauge.operators.ordered import last_before, min_before, scan, sum_before
 from streamgauge.operators.percentiles import Distribution
 from streamgauge.operators.records import distinct_messages
 from streamgauge.schemas import MESSAGE_ID
@@ -45,6 +45,7 @@ def find_stragglers(messages: DataFrame, factor: int = 2) -> DataFrame:
     medians = spread.summarize(messages=spread.count(), p50_wait_ms=spread.percentile(50))
 
     is_topic = F.col("partition_id").isNull()
+    # By now a minute has one row per topic partition.
     minute = Window.partitionBy("minute_start")
     topic = F.max(F.when(is_topic, F.struct("messages", "p50_wait_ms"))).over(minute)
     own, usual = F.col("p50_wait_ms"), F.col("topic.p50_wait_ms")
@@ -63,24 +64,6 @@ def find_stragglers(messages: DataFrame, factor: int = 2) -> DataFrame:
     )
 
 
-def send_rates(messages: DataFrame) -> DataFrame:
-    """The mean and peak rate that each producer reached, and its longest pause."""
-    sends = distinct_messages(messages, "producer_id", to_epoch("record_time", "s").alias("second"))
-    seconds = materialize(sends.groupBy("producer_id", "second").agg(F.count("*").alias("sent")))
-    paced = scan(seconds, ["producer_id"], ["second"], previous=max_before("second"))
-    pause = F.coalesce(F.col("second") - F.col("previous") - 1, F.lit(0))
-    return paced.groupBy("producer_id").agg(
-        F.sum("sent").alias("messages"),
-        F.min("second").alias("first_second"),
-        F.max("second").alias("last_second"),
-        F.count("*").alias("active_seconds"),
-        (F.sum("sent") / (F.max("second") - F.min("second") + 1)).alias("mean_rate"),
-        F.max("sent").alias("peak_rate"),
-        F.max_by("second", F.struct("sent", -F.col("second"))).alias("peak_second"),
-        F.max(pause).alias("longest_pause_s"),
-    )
-
-
 def group_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How far each consumer group is behind in every partition of the topics it has committed to.
 

@@ -36,8 +36,7 @@ def subscribe(
     messages = run.read(source, start, group)
     decoded = messages.select(*MESSAGE_ID, "record_time", decode().alias("payload_text"))
     received = BatchTable(spark, f"{output}/received", RECEIVED)
-    emit = sinks.each_batch(received.write, *([sinks.print_table] if show else []))
-    return Job(run.start(decoded, emit), received.read)
+    return Job(run.start(decoded, received.sink(show)), received.read)
 
 
 def audit_subscription(
@@ -137,7 +136,7 @@ def record_batches(
     run = StreamRun(spark, output, trigger)
     rows = run.read(source)
     batches = BatchTable(spark, f"{output}/batches", rows.schema.toDDL())
-    return Job(run.start(rows, sinks.each_batch(batches.write)), lambda: _with_batch_numbers(batches))
+    return Job(run.start(rows, batches.sink()), lambda: _with_batch_numbers(batches))
 
 
 def _with_batch_numbers(batches: BatchTable) -> DataFrame:

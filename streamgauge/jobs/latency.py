@@ -49,9 +49,8 @@ def measure_global_latency(
     sales = parse_sales(run.read(source, start, max_per_trigger=max_per_trigger), "event_time")
     metrics = approximate_latency_metrics(with_latency(sales, clock), clock, seconds)
     windows = BatchTable(spark, f"{output}/windows", GLOBAL_WINDOWS)
-    emit = sinks.each_batch(windows.write, *([sinks.print_table] if show else []))
     progress = ProgressLog(spark, f"{output}/progress", MICRO_BATCH_SAMPLE)
-    return Job(run.start(metrics, emit, "complete", progress), windows.latest)
+    return Job(run.start(metrics, windows.sink(show), "complete", progress), windows.latest)
 
 
 def stamp_records(messages: DataFrame, clock: Column | str = "record_time") -> DataFrame:

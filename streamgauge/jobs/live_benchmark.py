@@ -6,6 +6,7 @@ stamped with the executor's clock, so on a cluster the machines' clocks must agr
 
 from __future__ import annotations
 
+import logging
 import math
 import time
 from collections.abc import Iterator, Sequence
@@ -13,6 +14,7 @@ from functools import reduce
 
 import pandas as pd
 from pyarrow import fs
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,44 +22,95 @@ from streamgauge import storage
 from streamgauge.functions.clock import latency, wall_clock_ms
 from streamgauge.operators.percentiles import Distribution
 from streamgauge.operators.sales import parse_sales
-from streamgauge.operators.user_functions import send_code_with_tasks
 from streamgauge.schemas import SALES_TOPIC
+from streamgauge.session import send_code_with_tasks
 from streamgauge.sources.generators import PacedLoad, usable_plans
 from streamgauge.streaming.runner import CONTINUOUS, EVERY_100_MS, Job, StreamRun
+from streamgauge.streaming.sinks import new_run_folder
+
+_log = logging.getLogger(__name__)
 
 MODES = {"micro_batch": EVERY_100_MS, "continuous": CONTINUOUS}
 TALLIES = "latency_ms bigint, records bigint, first_handled_ms bigint, last_handled_ms bigint"
+SENDING_SECONDS = 3
+WARM_UP_SECONDS = 2
+RETRIES = 2
+# A trial is given up if it takes a minute longer than this many messages a second would.
+_SLOWEST_RATE = 1000
 
 
-def drive_load(
-    spark: SparkSession,
+def planned_messages(plans: DataFrame) -> int:
+    """The number of sales that all usable plans send together."""
+    return usable_plans(plans, SALES_TOPIC).agg(F.sum("messages")).first()[0] or 0
+
+
+def compare_modes(
+    plans: DataFrame,
     output: str,
-    messages: int,
-    mode: str,
     *,
-    seconds: int = 3,
-    warm_up_seconds: int = 2,
-    patience_seconds: int = 600,
+    seconds: int = SENDING_SECONDS,
+    modes: Sequence[str] = tuple(MODES),
+) -> DataFrame:
+    """Send the whole planned volume of sales within ``seconds``, through one mode after the other.
+
+    One row per mode, with exact latency percentiles. ``throughput_rps`` is the messages over the
+    time from handling the first to handling the last, or over the sending time if that is longer.
+    """
+    spark, messages = plans.sparkSession, planned_messages(plans)
+
+    def trial(mode: str) -> DataFrame:
+        tallies = drive_load(spark, f"{output}/{mode}", messages, mode, seconds)
+        return tallies.withColumn("mode", F.lit(mode))
+
+    tallies = reduce(DataFrame.unionByName, map(trial, modes))
+    handling = (F.max("last_handled_ms") - F.min("first_handled_ms")) / 1000
+    rates = tallies.groupBy("mode").agg(
+        F.sum("records").alias("records"),
+        F.lit(messages / seconds).alias("offered_rps"),
+        (F.sum("records") / F.greatest(handling, F.lit(seconds))).alias("throughput_rps"),
+    )
+    latencies = Distribution.of(tallies, ["mode"], "latency_ms", "records")
+    summary = latencies.summarize(
+        avg_latency_ms=latencies.mean(), **latencies.percentiles(), max_ms=latencies.greatest()
+    )
+    return rates.join(summary, "mode")
+
+
+def drive_load(
+    spark: SparkSession, output: str, messages: int, mode: str, seconds: int = SENDING_SECONDS
 ) -> DataFrame:
     """Send ``messages`` sales evenly over ``seconds`` through one mode, and tally their latencies.
 
-    The same load runs for a warm-up first, which is not counted. A mode that cannot keep up shows it
-    as rising latency, and fails if it is still behind after ``patience_seconds``.
+    The same load runs for a warm-up first, which is not counted. A mode that cannot keep up shows
+    it as rising latency. Spark does not retry continuous tasks, so a trial that loses an executor
+    is started over in a new folder.
     """
-    folder = f"{output}/tallies"
-    storage.make_folder(spark, folder)
     if not messages:
         return storage.no_rows(spark, TALLIES)
-    send_code_with_tasks()
+    for _ in range(RETRIES):
+        try:
+            return _run_trial(spark, output, messages, mode, seconds)
+        except StreamingQueryException:
+            _log.warning("the %s trial failed and is started over", mode, exc_info=True)
+    return _run_trial(spark, output, messages, mode, seconds)
+
+
+def _run_trial(
+    spark: SparkSession, output: str, messages: int, mode: str, seconds: int
+) -> DataFrame:
+    run = StreamRun(spark, new_run_folder(spark, output), MODES[mode])
+    folder = f"{run.folder}/tallies"
+    storage.make_folder(spark, folder)
     rate = math.ceil(messages / seconds)
+    warm_up = rate * WARM_UP_SECONDS
     # A continuous task holds its core for good, so leave half of the cores free.
-    load = PacedLoad(rate, partitions=max(1, spark.sparkContext.defaultParallelism // 2))
-    run = StreamRun(spark, output, MODES[mode])
+    partitions = max(1, spark.sparkContext.defaultParallelism // 2)
+    load = PacedLoad(rate, partitions=partitions, messages=warm_up + messages)
+
     sales = parse_sales(run.read(load), "event_time", map_only=True)
     stamped = sales.select("msg_offset", "event_time", wall_clock_ms().alias("handled_ms"))
-    first = rate * warm_up_seconds
     timing = F.struct(
-        F.col("msg_offset").between(first, first + messages - 1).alias("measured"),
+        (F.col("msg_offset") >= warm_up).alias("measured"),
         "msg_offset",
         "handled_ms",
         latency("handled_ms", "event_time", clamp=True).alias("latency_ms"),
@@ -65,56 +118,26 @@ def drive_load(
     tallied = stamped.select(_tally(storage.qualified(spark, folder), timing))
     query = run.start(tallied, lambda writer: writer.format("noop"))
     job = Job(query, lambda: storage.read_folder(spark, folder, TALLIES))
-    sent_by = time.monotonic() + warm_up_seconds + seconds
+    sent_by = time.monotonic() + WARM_UP_SECONDS + seconds
 
     def all_handled() -> bool:
-        return time.monotonic() > sent_by and job.result().agg(F.sum("records")).first()[0] == messages
+        if time.monotonic() < sent_by:
+            return False
+        return job.result().agg(F.sum("records")).first()[0] == messages
 
-    job.stop_when(all_handled, warm_up_seconds + seconds + patience_seconds)
+    job.stop_when(all_handled, 60 + seconds + load.messages / _SLOWEST_RATE)
     return job.result()
 
 
-def planned_messages(plans: DataFrame) -> int:
-    """The number of sales that all usable plans send together."""
-    return usable_plans(plans, SALES_TOPIC).agg(F.sum("messages")).first()[0] or 0
-
-
-def compare_modes(
-    plans: DataFrame, output: str, *, seconds: int = 3, modes: Sequence[str] = tuple(MODES)
-) -> DataFrame:
-    """Send the whole planned volume of sales within ``seconds``, through one mode after the other.
-
-    One row per mode, with exact latency percentiles. ``throughput_rps`` is the messages over the
-    time from the first one's handling to the last one's, or over the sending time if that is longer.
-    """
-    spark, messages = plans.sparkSession, planned_messages(plans)
-    runs = [
-        drive_load(spark, f"{output}/{mode}", messages, mode, seconds=seconds).withColumn(
-            "mode", F.lit(mode)
-        )
-        for mode in modes
-    ]
-    tallies = reduce(DataFrame.unionByName, runs)
-    handling = (F.max("last_handled_ms") - F.min("first_handled_ms")) / 1000
-    rates = tallies.groupBy("mode").agg(
-        F.sum("records").alias("records"),
-        F.lit(messages / seconds).alias("offered_rps"),
-        (F.sum("records") / F.greatest(handling, F.lit(seconds))).alias("throughput_rps"),
-    )
-    latencies = Distribution.of(tallies, ["mode"], "latency_ms", "records")
-    summary = latencies.summarize(
-        avg_latency_ms=latencies.mean(), **latencies.percentiles(), max_ms=latencies.greatest()
-    )
-    return rates.join(summary, "mode")
-
-
 def _tally(folder: str, timing: Column) -> Column:
     """A column whose evaluation saves each task's latency counts, once per batch or epoch.
 
     Continuous processing can neither aggregate nor write files, and its own sinks would gather
     every row in one place. A function inside the projection runs on the executors in both modes.
     """
+    send_code_with_tasks()
     folder = folder.replace("s3a://", "s3://")
+    measures = {"records": "size", "first_handled_ms": "min", "last_handled_ms": "max"}
 
     def save(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         tallies, last_offset = [], None
@@ -122,11 +145,10 @@ def _tally(folder: str, timing: Column) -> Column:
             measured = batch[batch["measured"]]
             if len(measured):
                 last_offset = measured["msg_offset"].iat[-1]
-                times = measured.groupby("latency_ms")["handled_ms"]
-                tallies.append(times.agg(records="size", first_handled_ms="min", last_handled_ms="max"))
+                tallies.append(measured.groupby("latency_ms")["handled_ms"].agg(**measures))
             yield batch["measured"]
         if tallies:
-            # Named after its last message, the file of a retried task replaces the earlier one.
+            # Named after its last message, the file of a retried task is not counted twice.
             name = f"part-{last_offset}.parquet"
             system, path = fs.FileSystem.from_uri(folder)
             pd.concat(tallies).reset_index().to_parquet(f"{path}/_{name}", filesystem=system)

@@ -6,7 +6,9 @@ from it when a window closes, so the sales of a busy region never meet in one ta
 
 from __future__ import annotations
 
+import math
 import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,12 +115,17 @@ def measure_until_idle(
     job = measure_regional_latency(
         spark, source, output_root, seconds=seconds, on_wall_clock=True, show=show
     )
+    open_until = -math.inf
 
     def is_idle() -> bool:
-        report = job.query.lastProgress
-        if report is None or not report.stateOperators:
-            return False
-        return report.sources[0].numInputRows == 0 and report.stateOperators[0].numRowsTotal == 0
+        nonlocal open_until
+        closed_until = -math.inf
+        for report in job.query.recentProgress:
+            times = {k: datetime.fromisoformat(t).timestamp() for k, t in report.eventTime.items()}
+            if report.sources[0].numInputRows:
+                open_until = (times["max"] // seconds + 1) * seconds
+            closed_until = times["watermark"]
+        return closed_until > open_until
 
     job.stop_when(is_idle)
     delay = to_epoch("emitted_at") - to_epoch("window_end")

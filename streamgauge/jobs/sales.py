@@ -52,8 +52,7 @@ def keep_regional_totals(
     run = StreamRun(spark, checkpoint, trigger)
     large = above(parse_sales(run.read(source, start), "region", "amount"), "amount", threshold)
     totals = BatchTable(spark, f"{checkpoint}/totals", TOTALS)
-    emit = sinks.each_batch(totals.write, *([sinks.print_table] if show else []))
-    return Job(run.start(regional_totals(large), emit, "complete"), totals.latest)
+    return Job(run.start(regional_totals(large), totals.sink(show), "complete"), totals.latest)
 
 
 def quarantine_malformed(

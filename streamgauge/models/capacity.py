@@ -11,7 +11,7 @@ from streamgauge.analytics.progress import working_batches
 from streamgauge.functions.clock import WINDOW_SECONDS, throughput
 from streamgauge.operators.sales import trace_latencies, trace_window
 from streamgauge.operators.spreading import join_lookup
-from streamgauge.operators.user_functions import send_code_with_tasks
+from streamgauge.session import send_code_with_tasks
 from streamgauge.sources.feed import MAX_PER_TRIGGER
 
 
@@ -20,13 +20,16 @@ def fit_batch_costs(
 ) -> DataFrame:
     """Each run's least-squares line of batch time on rows, and its rate at ``cap`` rows a batch."""
     duration, rows = F.col("trigger_execution_ms"), F.col("num_input_rows")
+    # A flat line must not get a slope from rounding, so that case is decided in integers.
+    x, y = rows.cast("decimal(19,0)"), duration.cast("decimal(19,0)")
+    flat = F.try_multiply(F.count("*"), F.try_sum(x * y)) == F.try_multiply(F.sum(x), F.sum(y))
     fits = (
         working_batches(reports)
         .groupBy("run_id")
         .agg(
             F.count("*").alias("batches"),
             F.regr_intercept(duration, rows).alias("overhead_ms"),
-            F.regr_slope(duration, rows).alias("ms_per_row"),
+            F.when(flat, 0.0).otherwise(F.regr_slope(duration, rows)).alias("ms_per_row"),
             F.when(F.min(duration) < F.max(duration), F.regr_r2(duration, rows)).alias("r_squared"),
             (F.min(rows) < F.max(rows)).alias("sizes_vary"),
         )

@@ -18,8 +18,7 @@ from streamgauge.functions.numbers import LONG_MIN
 from streamgauge.operators.ordered import count_before, key_total, scan, sum_before
 from streamgauge.operators.result_logs import log_windows
 from streamgauge.operators.spreading import join_lookup
-from streamgauge.operators.user_functions import send_code_with_tasks
-from streamgauge.session import task_count
+from streamgauge.session import send_code_with_tasks, task_count
 from streamgauge.storage import materialize
 
 WINDOWS_PER_TASK = 2_000_000

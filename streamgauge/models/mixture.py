@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamgauge.operators.percentiles import Distribution
 from streamgauge.operators.sales import trace_latencies
 from streamgauge.operators.spreading import join_lookup
-from streamgauge.operators.user_functions import send_code_with_tasks
+from streamgauge.session import send_code_with_tasks
 from streamgauge.storage import materialize
 
 # The components, each with the percentile at which its mean starts.

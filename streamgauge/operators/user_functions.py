@@ -7,7 +7,6 @@ so 64-bit integers, nulls and text arrive unchanged.
 from __future__ import annotations
 
 import itertools
-import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import Any, NamedTuple
@@ -15,13 +14,13 @@ from typing import Any, NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from streamgauge.functions.clock import window_start
+from streamgauge.session import send_code_with_tasks
 
 
 class KeyedWindow(NamedTuple):
@@ -37,11 +36,6 @@ RecordFunction = Callable[[dict[str, Any]], Mapping[str, Any] | None]
 WindowFunction = Callable[[KeyedWindow, Iterator[pd.DataFrame]], Iterable[pd.DataFrame]]
 
 
-def send_code_with_tasks() -> None:
-    """Have this package's task functions travel with the tasks, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
-
-
 def map_records(
     rows: DataFrame, function: RecordFunction, schema: str, keep: Sequence[str] = ()
 ) -> DataFrame:

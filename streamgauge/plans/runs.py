@@ -271,6 +271,23 @@ SELECT run_id, limit_ms, count(*) FILTER (p99_ms <= limit_ms) AS good_windows,
 FROM stretches GROUP BY ALL"""
 
 
+def micro_batch_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and spacing of each micro-batch run's batches, and how many missed their trigger."""
+    return run_load.batch_cadence(_traces(spark, data_dir), _runs(spark, data_dir))
+
+
+MICRO_BATCH_CADENCE_SQL = """WITH
+batches AS (
+    SELECT run_id, count(*) AS size, processing_time
+        - lag(processing_time) OVER (PARTITION BY run_id ORDER BY processing_time) AS spacing
+    FROM run_traces GROUP BY run_id, processing_time)
+SELECT run_id, trigger_ms, count(*) AS batches, avg(size) AS mean_rows, max(size) AS peak_rows,
+    avg(spacing) AS mean_interval_ms, max(spacing) AS longest_interval_ms,
+    if(trigger_ms IS NULL, NULL, count(*) FILTER (2 * spacing > 3 * trigger_ms)) AS overdue
+FROM batches JOIN bench_runs USING (run_id) WHERE engine = 'micro_batch'
+GROUP BY run_id, trigger_ms"""
+
+
 def run_backlog_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offered load, handled load and backlog of each run, every five seconds."""
     return run_load.backlog_timeline(_traces(spark, data_dir))

@@ -18,7 +18,7 @@ from streamgauge.schemas import PAIR
 from streamgauge.sources.feed import MAX_PER_TRIGGER
 from streamgauge.sources.logs import read_logs
 from streamgauge.sources.replay import Replay
-from streamgauge.sources.tables import TableStream, read_table
+from streamgauge.sources.tables import ALL_FILES, TableStream, read_table
 from streamgauge.sources.topics import FileTopic
 from streamgauge.storage import scratch_folder
 from streamgauge.streaming import sinks
@@ -91,7 +91,7 @@ def sink_console_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows read from each sales partition so far, printed whole after every batch."""
     run = _run(spark, "console-complete")
     counts = run.read(FileTopic.sales(data_dir)).groupBy("partition_id").count()
-    return _complete(run, counts.withColumnRenamed("count", "records"), sinks.print_table)
+    return _complete(run, counts.withColumnRenamed("count", "records"), show=True)
 
 
 SINK_CONSOLE_COMPLETE_SQL = """
@@ -160,12 +160,13 @@ SELECT pair_key, {bounds("arrival_time")}, count(*) AS records FROM keyed_pairs
 
 
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event-time windows that the watermark has closed once the sales backlog is drained.
+    """The event-time windows that the watermark closes after one batch with all sales.
 
     Those that end within two seconds of the newest sale are still open, and not in the result.
     """
-    topic, folder = FileTopic.sales(data_dir), scratch_folder(spark, "watermark")
-    return sales.count_by_event_time(spark, topic, folder, trigger=DRAIN).result()
+    backlog = TableStream.named(data_dir, "sale_messages", ALL_FILES)
+    folder = scratch_folder(spark, "watermark")
+    return sales.count_by_event_time(spark, backlog, folder, trigger=DRAIN).result()
 
 
 STREAM_WATERMARK_SQL = f"""WITH {SALES},
@@ -218,8 +219,8 @@ def _run(spark: SparkSession, label: str) -> StreamRun:
     return StreamRun(spark, scratch_folder(spark, label), TO_THE_END)
 
 
-def _complete(run: StreamRun, result: DataFrame, *steps: sinks.BatchStep) -> DataFrame:
+def _complete(run: StreamRun, result: DataFrame, show: bool = False) -> DataFrame:
     """Run an aggregate that emits its whole table after each batch, and return the last one."""
     table = BatchTable(run.spark, f"{run.folder}/results", result.schema.toDDL())
-    run.start(result, sinks.each_batch(table.write, *steps), "complete")
+    run.start(result, table.sink(show), "complete")
     return table.latest()

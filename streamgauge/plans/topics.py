@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamgauge.analytics import payloads, topics
+from streamgauge.analytics import payloads, producers, topics
 from streamgauge.jobs import archive, consumers
 from streamgauge.plans.shared_sql import PAYLOAD_TEXT, documents, ms, percentile, utc, window
 from streamgauge.sources.tables import read_for_parsing, read_table
@@ -170,7 +170,7 @@ FROM own JOIN whole USING (minute_start)"""
 
 def producer_send_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate that each producer of sales really reached."""
-    return topics.send_rates(read_table(spark, data_dir, "sale_messages"))
+    return producers.send_rates(read_table(spark, data_dir, "sale_messages"))
 
 
 PRODUCER_SEND_RATES_SQL = f"""WITH {_DISTINCT_SALES},
@@ -186,6 +186,47 @@ SELECT producer_id, sum(sent)::BIGINT AS messages, min(tick) AS first_second,
 FROM paced GROUP BY producer_id"""
 
 
+def producer_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the clock of each producer of sales is off from the others'."""
+    return producers.clock_offsets(read_table(spark, data_dir, "sale_messages"))
+
+
+PRODUCER_CLOCK_OFFSETS_SQL = f"""WITH {_DISTINCT_SALES},
+waits AS (
+    SELECT producer_id, {ms("read_time")} - {ms("record_time")} AS wait_ms
+    FROM messages WHERE timestamp_type = 0),
+quickest AS (
+    SELECT producer_id, count(*) AS messages, {percentile("wait_ms", 1)} AS quickest_ms
+    FROM waits GROUP BY producer_id),
+offsets AS (
+    SELECT *, (SELECT {percentile("quickest_ms", 50)} FROM quickest) - quickest_ms AS offset_ms
+    FROM quickest)
+SELECT *, abs(offset_ms) > 500 AS skewed FROM offsets"""
+
+
+def load_plans_from_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions of both topics' producers, with the rate and duration to plan them by."""
+    sales, sensors = (read_table(spark, data_dir, f"{kind}_messages") for kind in ("sale", "sensor"))
+    return producers.infer_plans(sales.unionByName(sensors)).drop("plan_id")
+
+
+LOAD_PLANS_FROM_CAPTURE_SQL = f"""WITH
+ticks AS (
+    SELECT topic, producer_id, epoch_us(record_time) // 1000000 AS tick, count(*) AS sent
+    FROM (SELECT DISTINCT * FROM {_BOTH_TOPICS}) GROUP BY ALL),
+paced AS (
+    SELECT *, tick - lag(tick) OVER (PARTITION BY topic, producer_id ORDER BY tick) - 1 AS pause
+    FROM ticks),
+numbered AS (
+    SELECT *, count(*) FILTER (pause > 10) OVER (PARTITION BY topic, producer_id ORDER BY tick)
+        AS session_no
+    FROM paced)
+SELECT topic, producer_id, make_timestamp(min(tick) * 1000000) AS start_time,
+    ceil(sum(sent) / (max(tick) - min(tick) + 1))::INTEGER AS rate_per_s,
+    (max(tick) - min(tick) + 1)::INTEGER AS duration_s, sum(sent)::BIGINT AS messages
+FROM numbered GROUP BY topic, producer_id, session_no"""
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types that each topic really carries."""
     sales = read_for_parsing(spark, data_dir, "sale_messages")

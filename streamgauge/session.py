@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -18,6 +21,7 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(
@@ -28,27 +32,33 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this machine's one JVM."""
-    return spark.sparkContext.master.split("[")[0] == "local"
+def send_code_with_tasks() -> None:
+    """Have this package's functions travel with their tasks, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def task_count(spark: SparkSession) -> int:
-    """Number of tasks for a stage that adaptive execution cannot size from its input."""
+    """Number of tasks for a stage that adaptive execution cannot size from its input.
+
+    That is the configured number of shuffle partitions, or else one per core. A cluster that may
+    still grow gets at least Spark's default.
+    """
     key = "spark.sql.shuffle.partitions"
-    if is_local(spark) and spark.conf.get(key, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(key))
+    if spark.conf.get(key, None) is not None:
+        return int(spark.conf.get(key))
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(key)) if may_grow else 1)
 
 
 @contextmanager
 def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``values`` that the session leaves unset, for the length of the block."""
-    unset = [key for key in values if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, values[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in values if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, values[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -59,20 +59,11 @@ class Source(Protocol):
         """Open the stream. ``state`` is a folder of its own that is kept across restarts."""
 
 
-def file_stream(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    files_per_batch: int | None = None,
-    nested: bool = False,
-) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Stream a folder of Parquet files, or one such file, oldest files first."""
     if storage.is_file(spark, path):
         # The file source wants a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     # By default a file that is a week older than the newest one would be ignored.
-    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=nested)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)

@@ -80,7 +80,7 @@ def planned_readings(plans: DataFrame, seed: int = 0) -> DataFrame:
 
 @dataclass(frozen=True)
 class PacedLoad:
-    """An endless stream of generated messages at ``rate`` a second on the wall clock.
+    """Generated messages at ``rate`` a second on the wall clock, up to ``messages`` if given.
 
     Offsets count the messages from 0. A message is stamped with the moment at which a job could
     first read it: under continuous processing they come one by one, while micro-batches get each
@@ -91,6 +91,7 @@ class PacedLoad:
     topic: str = SALES_TOPIC
     seed: int = 0
     partitions: int = 1
+    messages: int | None = None
 
     def open(self, spark: SparkSession, state: str, subscription: Subscription) -> Feed:
         """Open the stream."""
@@ -102,6 +103,8 @@ class PacedLoad:
         else:
             sent, read_time = self._released_ms(), F.current_timestamp()
         events = ticks.select("value", sent.alias("event_time"))
+        if self.messages is not None:
+            events = events.where(F.col("value") < self.messages)
         generate = draw_readings if self.topic == SENSOR_TOPIC else draw_sales
         messages = generate(events, ["value"], self.seed).select(
             (F.col("value") % self.partitions).alias("partition_id"),

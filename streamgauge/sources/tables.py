@@ -5,11 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from streamgauge import storage
 from streamgauge.schemas import TABLES
+from streamgauge.session import task_count
 from streamgauge.sources.feed import Feed, Subscription, file_stream
 
+BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
+ALL_FILES = 2**31 - 1
+
 _TEXT_COLUMNS = frozenset({"payload", "line", "report"})
 _WORTH_SPREADING_BYTES = range(256 * 1024, 32 * 1024 * 1024)
 
@@ -46,6 +51,24 @@ def spread_texts(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(cores, *others[:2])
 
 
+def file_feed(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> Feed:
+    """Stream stored files, ``files_per_batch`` at a time, which may be ``ALL_FILES``.
+
+    By default a batch takes what the cluster's tasks can hold at once. A backlog of any size is
+    then worked off in steps, each of them cached without spilling much and checkpointed when done.
+    """
+    if files_per_batch:
+        rows = file_stream(spark, path, schema, maxFilesPerTrigger=files_per_batch)
+        in_one_batch = files_per_batch == ALL_FILES
+    else:
+        budget = task_count(spark) * BATCH_BYTES_PER_TASK
+        rows = file_stream(spark, path, schema, maxBytesPerTrigger=budget)
+        in_one_batch = storage.usage(spark, path).size < budget
+    return Feed(spread_texts(rows, path), in_one_batch)
+
+
 @dataclass(frozen=True)
 class TableStream:
     """A Parquet table as a stream of its files, including those that are added later."""
@@ -55,12 +78,11 @@ class TableStream:
     files_per_batch: int | None = None
 
     @classmethod
-    def named(cls, data_dir: str, name: str) -> TableStream:
+    def named(cls, data_dir: str, name: str, files_per_batch: int | None = None) -> TableStream:
         """One of the known tables of a data folder, with its declared schema."""
-        return cls(table_path(data_dir, name), TABLES[name])
+        return cls(table_path(data_dir, name), TABLES[name], files_per_batch)
 
     def open(self, spark: SparkSession, state: str, subscription: Subscription) -> Feed:
         """Open the stream."""
         schema = self.schema or spark.read.parquet(self.path).schema
-        rows = file_stream(spark, self.path, schema, self.files_per_batch)
-        return Feed(spread_texts(rows, self.path), in_one_batch=self.files_per_batch is None)
+        return file_feed(spark, self.path, schema, self.files_per_batch)

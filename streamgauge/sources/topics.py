@@ -13,10 +13,10 @@ from streamgauge import storage
 from streamgauge.functions.clock import from_epoch, wall_clock_ms
 from streamgauge.operators.spreading import join_lookup
 from streamgauge.schemas import MESSAGE, SALES_TOPIC, SENSOR_TOPIC
-from streamgauge.sources.feed import Feed, Source, Subscription, file_stream
+from streamgauge.sources.feed import Feed, Source, Subscription
 from streamgauge.sources.positions import START_OFFSETS, group_offsets, newest_offsets
 from streamgauge.sources.replay import capped_stream
-from streamgauge.sources.tables import spread_texts, table_path
+from streamgauge.sources.tables import file_feed, table_path
 
 # The low bits of monotonically_increasing_id, which count the rows of one task.
 _ROW_IN_TASK = 2**33 - 1
@@ -152,8 +152,8 @@ class FileTopic:
         if subscription.max_per_trigger:
             waiting = _from_offsets(self.read(spark), starts)
             return Feed(capped_stream(waiting, f"{state}/backlog", subscription.max_per_trigger))
-        rows = _from_offsets(file_stream(spark, self.path, MESSAGE, self.files_per_batch), starts)
-        return Feed(spread_texts(rows, self.path), in_one_batch=self.files_per_batch is None)
+        feed = file_feed(spark, self.path, MESSAGE, self.files_per_batch)
+        return feed._replace(rows=_from_offsets(feed.rows, starts))
 
     def start_offsets(
         self, spark: SparkSession, state: str, subscription: Subscription

@@ -12,8 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from streamgauge.session import is_local
-
 
 class Usage(NamedTuple):
     """What a file or a folder tree holds."""
@@ -30,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not is_local(spark):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="streamgauge-")
     if context.getCheckpointDir() is None:
@@ -103,7 +101,13 @@ def usage(spark: SparkSession, location: str) -> Usage:
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Sorted names of the entries of ``folder`` that match a glob pattern."""
     system, path = _locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in system.globStatus(path) or [])
+    found = system.globStatus(path)
+    if not found:
+        return []
+    # One joined string crosses from the JVM, instead of several calls per entry.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(found)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(entry.rpartition("/")[2] for entry in joined.splitlines())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -150,6 +154,10 @@ def write_whole(rows: DataFrame, folder: str, file_format: str = "parquet") -> N
     publish(rows.sparkSession, pending, folder)
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def _locate(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _hadoop(spark, "fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamgauge import storage
 from streamgauge.functions.clock import from_epoch, to_epoch, utc_date
-from streamgauge.streaming.sinks import JSON_OPTIONS
+from streamgauge.streaming import sinks
 
 _MANY_DAYS_US = 7 * 86_400 * 10**6
 
@@ -32,6 +32,19 @@ class BatchTable:
         if not storage.exists(self.spark, self._folder(batch_id)):
             storage.write_whole(rows, self._folder(batch_id), self.file_format)
 
+    def sink(self, show: bool = False) -> sinks.Sink:
+        """Store every batch of a stream straight from its tasks, and with ``show`` print it too."""
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            if storage.exists(self.spark, self._folder(batch_id)):
+                # Spark commits a batch's state only once all of its rows have been read.
+                batch.count()
+            self.write(batch, batch_id)
+
+        if show:
+            return sinks.each_batch(self.write, sinks.print_table)
+        return lambda writer: writer.foreachBatch(store)
+
     def batch_ids(self) -> list[int]:
         """The stored batches, oldest first."""
         names = storage.list_names(self.spark, self.path, "batch=*")
@@ -130,13 +143,15 @@ class DistinctTable:
         if span.last_us - span.first_us > _MANY_DAYS_US:
             # Otherwise every task would leave a small file in the folder of every day.
             rows = rows.hint("rebalance", *folders)
-        options = JSON_OPTIONS if self.file_format == "json" else {}
+        options = sinks.JSON_OPTIONS if self.file_format == "json" else {}
         rows.write.save(self.path, self.file_format, "append", folders, **options)
 
     def read(self) -> DataFrame:
         """All rows, with their date."""
         schema = f"{self.schema}, {self.date} date"
-        return storage.read_folder(self.spark, self.path, schema, self.file_format)
+        stored = storage.read_folder(self.spark, self.path, schema, self.file_format)
+        # A folder name cannot hold an empty string, which would come back as null.
+        return stored.fillna("", list(self.partition_by))
 
 
 @dataclass(frozen=True)

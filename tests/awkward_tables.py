@@ -74,7 +74,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "progress_reports": [(n, at(n), _report(rng)) for n in range(400)],
         "progress_log_lines": [(log, n + 1, _poll(rng)) for log in (1, 2) for n in range(80)],
         "bench_runs": [
-            (run, run % 2, engine, rng.choice([4, None]), None, 1, at(rng.choice([0, 1])))
+            (run, run % 2, engine, rng.choice([4, None]), None if run else 3334, 1, at(run % 3))
             for run, engine in enumerate(["micro_batch"] * 3 + ["per_record"] * 4 + ["Micro_batch"])
         ],
         "run_traces": [_trace(rng) for _ in range(900)],

@@ -4,15 +4,16 @@ import json
 import math
 from collections import Counter
 
+from streamgauge.analytics.producers import infer_plans
 from streamgauge.jobs import producers
 from streamgauge.jobs.live_benchmark import planned_messages
 from streamgauge.plans import load, record_steps, stream_steps
-from streamgauge.schemas import LOAD_PLAN
+from streamgauge.schemas import LOAD_PLAN, MESSAGE
 from streamgauge.sources.generators import PacedLoad, planned_readings, planned_sales
 from streamgauge.sources.tables import read_table
 from streamgauge.sources.topics import FileTopic
 from tests.awkward_tables import awkward_tables
-from tests.support import START_MS, frame, select, tuples
+from tests.support import START_MS, at, frame, message, select, tuples
 
 PLANNED = """
 SELECT plan_id, seq, epoch_us(start_time) // 1000 + seq * 1000 // rate_per_s
@@ -78,6 +79,14 @@ def test_load_can_take_its_timing_from_a_capture(spark, small_dir):
         assert drawn == Counter(select(small_dir, sent.format(table)))
 
 
+def test_plans_inferred_from_a_capture_send_its_load_again(spark):
+    seconds = [0, 0, 1, 1, 12, 24]
+    plans = infer_plans(frame(spark, [message(n, "x", s) for n, s in enumerate(seconds)], MESSAGE))
+    sessions = plans.select("start_time", "rate_per_s", "duration_s", "messages")
+    assert sorted(sessions.collect()) == [(at(0), 1, 13, 5), (at(24), 1, 1, 1)]
+    assert planned_sales(plans).select("plan_id", "seq").distinct().count() == 14
+
+
 def test_paced_readings_reach_a_topic(spark, folder):
     source, topic = PacedLoad(2, "sensor_topic"), FileTopic(f"{folder}/topic", "sensor_topic")
     job = producers.publish_stream(spark, source, topic, folder)
