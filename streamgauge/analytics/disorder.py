@@ -59,7 +59,7 @@ def sweep_delays(
 
 
 def _with_newest_before(messages: DataFrame, seconds: int, *fields: str) -> DataFrame:
-    """Each message's time and window end, and the greatest time at its partition's lower offsets."""
+    """Each message's time and window end, and the greatest time before it in its partition."""
     time_ms = F.coalesce("event_time", to_epoch("record_time")).alias("time_ms")
     timed = distinct_messages(parse_sales(messages, *fields, "event_time"), *fields, time_ms)
     placed = scan(timed, ["partition_id"], ["msg_offset"], newest_ms=max_before("time_ms"))

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import WINDOW_SECONDS, from_epoch, to_epoch
 from streamgauge.functions.numbers import divide_whole
-from streamgauge.operators.ordered import count_before, key_total, last_before, scan, with_neighbours
+from streamgauge.operators.ordered import (
+    count_before,
+    key_total,
+    last_before,
+    scan,
+    with_neighbours,
+)
 from streamgauge.operators.percentiles import Distribution, lower_position
 from streamgauge.operators.progress import distinct_polls
 from streamgauge.operators.result_logs import log_windows, parse_results, rollup_windows

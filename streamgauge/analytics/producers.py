@@ -63,7 +63,8 @@ def clock_offsets(messages: DataFrame, tolerance_ms: int = 500) -> DataFrame:
     waits = Distribution.of(stamped, ["producer_id"], "wait_ms")
     quickest = materialize(waits.summarize(messages=waits.count(), quickest_ms=waits.percentile(1)))
     spread = Distribution.of(quickest, [], "quickest_ms")
-    offset = F.lit(spread.summarize(typical=spread.percentile(50)).first()[0]) - F.col("quickest_ms")
+    typical = spread.summarize(typical=spread.percentile(50)).first().typical
+    offset = F.lit(typical) - F.col("quickest_ms")
     return quickest.withColumns({"offset_ms": offset, "skewed": F.abs(offset) > tolerance_ms})
 
 

@@ -116,7 +116,7 @@ def partition_lag(reports: DataFrame) -> DataFrame:
 
     entries = (
         run_reports(reports, {"sources": report_value("sources")})
-        .select("run_id", *_REPORT_ORDER, F.posexplode(_sources("sources")).alias("place", "source"))
+        .select("*", F.posexplode(_sources("sources")).alias("place", "source"))
         .select("*", F.explode("source.endOffset").alias("topic", "partitions"))
         .select("*", F.explode("partitions").alias("partition_name", "end"))
         .withColumns(
@@ -141,11 +141,11 @@ def state_trends(reports: DataFrame) -> DataFrame:
     operators = elements(report_value("stateOperators"))
 
     def summed(field: str) -> Column:
-        values = F.array_compact(F.transform(operators, lambda op: typed(member(op, field), "bigint")))
-        total = F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
-        return F.when(F.size(operators) > 0, total)
+        values = F.transform(operators, lambda operator: typed(member(operator, field), "bigint"))
+        return F.when(F.size(operators) > 0, _array_sum(F.array_compact(values)))
 
-    sizes = run_reports(reports, {"rows": summed("numRowsTotal"), "bytes": summed("memoryUsedBytes")})
+    columns = {"rows": summed("numRowsTotal"), "bytes": summed("memoryUsedBytes")}
+    sizes = run_reports(reports, columns)
     placed = scan(
         materialize(sizes.where("rows IS NOT NULL")),
         ["run_id"],
@@ -192,9 +192,8 @@ def audit_restarts(reports: DataFrame) -> DataFrame:
     )
 
     def jumped(direction: int) -> Column:
-        zero = F.lit(0).cast("bigint")
-        total = F.aggregate(jumps, zero, lambda so_far, by: so_far + F.greatest(by * direction, zero))
-        return F.when(F.size(jumps) > 0, total)
+        distances = F.transform(jumps, lambda jump: F.greatest(jump * direction, F.lit(0)))
+        return F.when(F.size(jumps) > 0, _array_sum(distances))
 
     return restarts.where("previous IS NOT NULL").select(
         "query_id",
@@ -207,6 +206,10 @@ def audit_restarts(reports: DataFrame) -> DataFrame:
     )
 
 
+def _array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
+
+
 def _integers(value: Column) -> Column:
     """A JSON object as a map whose values are null unless they are integers."""
     return F.transform_values(members(value), lambda _, entry: typed(entry, "bigint"))
@@ -214,8 +217,9 @@ def _integers(value: Column) -> Column:
 
 def _sources(column: str) -> Column:
     """A report's sources, each with its offsets as maps from topic to partition to offset."""
-    fields = (f"{kind}Offset map<string, map<string, bigint>>" for kind in ("start", "end", "latest"))
-    return F.try_variant_get(column, "$", f"array<struct<{', '.join(fields)}>>")
+    offsets = "map<string, map<string, bigint>>"
+    source = f"struct<startOffset {offsets}, endOffset {offsets}, latestOffset {offsets}>"
+    return F.try_variant_get(column, "$", f"array<{source}>")
 
 
 def _offset_changes(old: Column, new: Column) -> Column:

@@ -23,9 +23,8 @@ _PAIR = ("trial_id", "run_a", "run_b")
 def compare_setups(traces: DataFrame, runs: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Pooled latency and window throughput per engine and settings, ranked by p99."""
     # Settings may be null, so a setup is joined on by the id of its first run.
-    labelled = materialize(
-        runs.select("run_id", *SETUP, F.min("run_id").over(Window.partitionBy(*SETUP)).alias("setup"))
-    )
+    first_run = F.min("run_id").over(Window.partitionBy(*SETUP))
+    labelled = materialize(runs.select("run_id", *SETUP, first_run.alias("setup")))
     timed = join_lookup(trace_latencies(traces), labelled.select("run_id", "setup"), ["run_id"])
     latencies = Distribution.of(timed, ["setup"], "latency_ms")
     pooled = latencies.summarize(
@@ -74,7 +73,7 @@ def distribution_distances(traces: DataFrame, runs: DataFrame) -> DataFrame:
     """For two runs of a trial, how far apart their latency distributions are.
 
     ``max_cdf_gap`` is the Kolmogorov-Smirnov distance, ``area_ms`` the Wasserstein distance, and
-    ``chance_a_lower`` the Mann-Whitney statistic as a share. One pass over both histograms gives all.
+    ``chance_a_lower`` the Mann-Whitney statistic as a share. All come from the two histograms.
     """
     sides = [F.struct(F.col(f"run_{s}").alias("run_id"), F.lit(s).alias("side")) for s in "ab"]
     entrants = _pair_up(runs.select("trial_id", "run_id"), ["trial_id"]).select(
@@ -84,7 +83,7 @@ def distribution_distances(traces: DataFrame, runs: DataFrame) -> DataFrame:
     merged = (
         join_lookup(histograms, entrants, ["run_id"])
         .groupBy(*_PAIR, "latency_ms")
-        .agg(*(F.sum(F.when(F.col("side") == s, F.col("count")).otherwise(0)).alias(s) for s in "ab"))
+        .agg(*(F.expr(f"sum(if(side = '{side}', count, 0))").alias(side) for side in "ab"))
     )
     steps = scan(
         merged,
@@ -130,10 +129,10 @@ def audit_deliveries(traces: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's lost and redelivered sales, measured against all that its trial handled."""
     again = F.min("processing_time") < F.max("processing_time")
     sales = traces.groupBy("run_id", "sale_id").agg(again.alias("again"))
-    first_in_trial = F.row_number().over(Window.partitionBy("trial_id", "sale_id").orderBy("run_id"))
+    handlers = Window.partitionBy("trial_id", "sale_id").orderBy("run_id")
     counts = (
         join_lookup(sales, runs.select("run_id", "trial_id"), ["run_id"])
-        .withColumn("new_to_trial", first_in_trial == 1)
+        .withColumn("new_to_trial", F.row_number().over(handlers) == 1)
         .groupBy("run_id")
         .agg(
             F.count_if("new_to_trial").alias("new_to_trial"),

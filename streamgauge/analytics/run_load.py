@@ -25,14 +25,13 @@ def sustained_rates(
     seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """Per run and limit, the best throughput held for ``stretch`` windows with p99 within it."""
-    # A percentile is within a limit if enough latencies are, so nothing has to be ranked.
-    verdicts = [
-        F.struct(
-            F.lit(limit).cast("bigint").alias("limit_ms"),
-            (F.count_if(F.col("latency_ms") <= limit) > lower_position(F.count("*"), 99)).alias("good"),
-        )
-        for limit in limits_ms
-    ]
+
+    def verdict(limit: int) -> Column:
+        # A percentile is within a limit if enough latencies are, so nothing has to be ranked.
+        good = F.count_if(F.col("latency_ms") <= limit) > lower_position(F.count("*"), 99)
+        return F.struct(F.lit(limit).cast("bigint").alias("limit_ms"), good.alias("good"))
+
+    verdicts = map(verdict, limits_ms)
     windows = (
         trace_latencies(traces)
         .groupBy("run_id", trace_window(seconds))

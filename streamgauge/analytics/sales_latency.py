@@ -11,7 +11,7 @@ from streamgauge.operators.sales import parse_sales, timed_sales
 
 
 def compare_clocks(messages: DataFrame) -> DataFrame:
-    """Each producer's latency by the record time, by the read time, and by the latter clamped at 0."""
+    """Each producer's latency by record time, by read time, and by the latter clamped at 0."""
 
     def signed(clock: str) -> Column:
         # The clamped form steps in where the difference overflows, so no clock loses a message.

@@ -33,7 +33,7 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
 
 
 def find_stragglers(messages: DataFrame, factor: int = 2) -> DataFrame:
-    """Each partition's load and median wait per minute, flagged if it is ``factor`` times the topic's."""
+    """Load and median wait per minute and partition, flagged over ``factor`` times the topic's."""
     waits = distinct_messages(
         messages,
         window_start("read_time", 60).alias("minute_start"),

@@ -35,7 +35,7 @@ from streamgauge.sources.generators import PacedLoad
 from streamgauge.sources.replay import Replay
 from streamgauge.sources.tables import TableStream
 from streamgauge.sources.topics import FileTopic, KafkaTopic, Topic
-from streamgauge.streaming.runner import Job, Trigger
+from streamgauge.streaming.runner import Job, Trigger, Until
 
 JOBS = (
     sales.keep_regional_totals,
@@ -163,13 +163,14 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if kind is Trigger:
         command.add_argument("--every", default=default.every, help="interval of micro-batches")
         command.add_argument("--continuous", help="process record by record; checkpoint interval")
-        command.add_argument("--until", default=default.until, choices=("stopped", "drained", "closed"))
+        command.add_argument("--until", default=default.until, choices=typing.get_args(Until))
     elif kind is bool:
         command.add_argument(option, action="store_true")
     elif default is parameter.empty:
         command.add_argument(parameter.name, nargs=count)
     else:
-        reader = {int: int, int | None: _optional_int, StartPosition: _start_position}.get(kind, str)
+        readers = {int: int, int | None: _optional_int, StartPosition: _start_position}
+        reader = readers.get(kind, str)
         command.add_argument(
             option, nargs=count, type=reader, default=default, help="default: %(default)s"
         )

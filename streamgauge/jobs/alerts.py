@@ -33,7 +33,7 @@ def alert_on_breaches(
     lateness: str | None = None,
     trigger: Trigger = LIVE,
 ) -> Job:
-    """Append to ``alerts`` one row per unbroken series of a region's windows with p99 over the limit.
+    """Append to ``alerts`` each unbroken series of a region's windows with p99 over the limit.
 
     An episode is raised once, when it is over. One that reaches up to the newest closed window may
     still go on, so it is carried in the table ``episodes`` to the next batch, or the next start.
@@ -77,7 +77,9 @@ def breaches(histogram: DataFrame, limit_ms: int) -> DataFrame:
 
 def join_adjacent(episodes: DataFrame, seconds: int) -> DataFrame:
     """Join the episodes of a region that directly follow each other."""
-    placed = scan(materialize(episodes), ["region"], ["episode_start"], before=sum_before("windows"))
+    placed = scan(
+        materialize(episodes), ["region"], ["episode_start"], before=sum_before("windows")
+    )
     # The start, less the time that earlier episodes cover, stays the same until there is a gap.
     series = to_epoch("episode_start", "s") - F.col("before") * seconds
     joined = placed.groupBy("region", series.alias("series")).agg(

@@ -31,7 +31,7 @@ def subscribe(
     show: bool = False,
     trigger: Trigger = LIVE,
 ) -> Job:
-    """Decode the messages from a start position on into ``received``, printing them with ``show``."""
+    """Decode the messages from a start position on into ``received``; ``show`` prints them."""
     run = StreamRun(spark, output, trigger)
     messages = run.read(source, start, group)
     decoded = messages.select(*MESSAGE_ID, "record_time", decode().alias("payload_text"))
@@ -61,7 +61,8 @@ def audit_subscription(
         .groupBy("partition_id")
         .agg(F.count_distinct("msg_offset").alias("messages"), F.min("msg_offset").alias("oldest"))
     )
-    starts = topic.start_offsets(spark, StreamRun(spark, output).source_state(), Subscription(start))
+    state = StreamRun(spark, output).source_state()
+    starts = topic.start_offsets(spark, state, Subscription(start))
     start_offset = F.col("oldest")
     if starts is not None:
         stored = stored.join(starts, "partition_id", "left")

@@ -30,7 +30,8 @@ def sum_pairs(
     """Append the sum of each key's values per window of arrival to ``sums`` when it closes."""
     run = StreamRun(spark, output, trigger)
     pairs = run.watermark(run.read(source), "arrival_time", lateness)
-    return run.to_table(window_sum(pairs, ["pair_key"], "pair_value", "arrival_time", seconds), "sums")
+    sums = window_sum(pairs, ["pair_key"], "pair_value", "arrival_time", seconds)
+    return run.to_table(sums, "sums")
 
 
 def estimate_distinct_keys(

@@ -28,14 +28,14 @@ def publish_sales_load(
 
 
 def publish_sensor_load(plans: DataFrame, topic: Topic, *, seed: int = 0) -> DataFrame:
-    """Publish the planned sensor readings and return them. The same seed gives the same readings."""
+    """Publish the planned sensor readings and return them. The same seed gives the same ones."""
     readings = planned_readings(plans, seed)
     topic.publish(readings)
     return readings
 
 
 def publish_traced_sales(traces: DataFrame, topic: Topic) -> DataFrame:
-    """Publish each sale of past runs once, and return the topic's messages, read back and decoded."""
+    """Publish each sale of past runs once, and return the messages, read back and decoded."""
     sales = traces.select(F.col("sale_id").alias("order_id"), "region", "amount", "event_time")
     topic.publish(sales.distinct().select(encode_json(*sales.columns).alias("payload")))
     messages = topic.read(traces.sparkSession).select("topic", "msg_key", decode().alias("payload"))

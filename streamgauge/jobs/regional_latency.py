@@ -48,7 +48,8 @@ class RunFolder:
         malformed = F.col("reject").isNotNull()
         metrics = exact_latency_metrics(closed.where(~malformed), ["region"])
         now = from_epoch(F.lit(time.time_ns() // 1_000_000))
-        self.windows.write(metrics.withColumns({"line": window_line(), "emitted_at": now}), batch_id)
+        results = metrics.withColumns({"line": window_line(), "emitted_at": now})
+        self.windows.write(results, batch_id)
         self.lines.write(self.windows.read([batch_id]).select("line"), batch_id)
         rejects = closed.where(malformed).select("reject.*", F.col("records").alias("copies"))
         self.rejects.write(rejects, batch_id)
@@ -110,7 +111,7 @@ def measure_until_idle(
 ) -> DataFrame:
     """Measure on the wall clock until the source is idle and its last window has closed by itself.
 
-    The result tells when each window was emitted and, in ``close_delay_ms``, how long after its end.
+    ``close_delay_ms`` in the result tells how long after its end each window was emitted.
     """
     job = measure_regional_latency(
         spark, source, output_root, seconds=seconds, on_wall_clock=True, show=show

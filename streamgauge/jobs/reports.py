@@ -62,7 +62,8 @@ def report_on_lines(
     """
     rollup = rollup_windows(parse_results(lines), [log], seconds)
     numbered = number_windows(materialize(rollup.select(log, "window_start", *_MEASURES)), [log])
-    ordered = numbered.select(log, "window_start", "window_no", *_MEASURES).orderBy(log, "window_no")
+    columns = (log, "window_start", "window_no", *_MEASURES)
+    ordered = numbered.select(*columns).orderBy(log, "window_no")
     ordered.write.parquet(f"{output}/report")
 
     report = lines.sparkSession.read.schema(ordered.schema).parquet(f"{output}/report")

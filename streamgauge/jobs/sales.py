@@ -99,7 +99,7 @@ def count_by_event_time(
 ) -> Job:
     """Count the sales per window of event time, keeping only the open windows.
 
-    A window is emitted and forgotten once a sale is ``disorder`` past its end, and stragglers for it
+    A window is emitted and forgotten once a sale is ``disorder`` past its end, and its stragglers
     are dropped. The reports under ``progress`` show drops batch by batch, and when the input ends
     their exact number is logged and saved as the table ``late``.
     """
@@ -122,7 +122,7 @@ def count_by_event_time(
 
 
 def _lateness(spark: SparkSession, output: str) -> DataFrame:
-    """Rows received, counted and dropped. Spark's own figure counts partial aggregates, not rows."""
+    """Rows received, counted and dropped. Spark's own figure counts partial aggregates."""
     reports = storage.read_folder(spark, f"{output}/progress", _COUNTED_REPORT, "json")
     batches = reports.groupBy("batchId").agg(
         F.max("observedMetrics.input.received").alias("received")

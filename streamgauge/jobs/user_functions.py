@@ -70,6 +70,7 @@ def run_window_function(
 
     def call(closed: DataFrame, batch_id: int) -> None:
         inputs = expand(closed, "copies", "copy", rebalance=False).select("row.*")
-        results.write(apply_window(inputs, keys, time, seconds, function, schema, order_by), batch_id)
+        outputs = apply_window(inputs, keys, time, seconds, function, schema, order_by)
+        results.write(outputs, batch_id)
 
     return Job(run.start(waiting.drop("window"), sinks.each_batch(call)), results.read)

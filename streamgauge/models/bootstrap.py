@@ -33,9 +33,12 @@ def mean_latency_intervals(
             F.sum(F.col("latency_ms").cast("double")).alias("total_ms"),
         )
     )
-    windows = materialize(scan(materialize(sums), ["run_id"], ["window_start"], pick=count_before()))
+    numbered = scan(materialize(sums), ["run_id"], ["window_start"], pick=count_before())
+    windows = materialize(numbered)
     mean = F.sum("total_ms") / F.sum("records")
-    runs = windows.groupBy("run_id").agg(F.count("*").alias("windows"), mean.alias("avg_latency_ms"))
+    runs = windows.groupBy("run_id").agg(
+        F.count("*").alias("windows"), mean.alias("avg_latency_ms")
+    )
 
     size = F.col("windows")
     draws = expand(runs, size * resamples, "draw_no").select(

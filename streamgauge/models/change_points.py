@@ -1,7 +1,7 @@
 """Cutting a logged run into stretches of level latency, by binary segmentation.
 
-Segments too long for one task are cut by Spark, all at once and one level per pass. Once a segment is
-short enough, one task finishes it in memory.
+Segments too long for one task are cut by Spark, all at once and one level per pass. Once a segment
+is short enough, one task finishes it in memory.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def level_stretches(
     min_windows: int = 3,
     windows_per_task: int = WINDOWS_PER_TASK,
 ) -> DataFrame:
-    """Cut each log wherever that lowers the squared error of ``ln(1 + latency)`` by over ``penalty``."""
+    """Cut each log wherever that saves over ``penalty`` in squared error of ``ln(1+latency)``."""
     send_code_with_tasks()
     pending = log_windows(lines, "avg_latency").select(
         "log_id",
@@ -54,7 +54,8 @@ def level_stretches(
         marked = join_lookup(long, _best_cuts(long, penalty, min_windows), _SEGMENT, "left")
         stretches.append(_as_stretches(marked.where("cut IS NULL")))
         piece = F.expr("if(second >= cut, cut, segment)")
-        pending = materialize(marked.where("cut IS NOT NULL").withColumn("segment", piece).drop("cut"))
+        halves = marked.where("cut IS NOT NULL").withColumn("segment", piece)
+        pending = materialize(halves.drop("cut"))
 
     def finish(segment: pa.Table) -> pa.Table:
         return _cut_in_memory(segment.sort_by("second"), penalty, min_windows)

@@ -14,7 +14,9 @@ from streamgauge.operators.sales import trace_latencies
 from streamgauge.storage import materialize
 
 
-def fit_effects(traces: DataFrame, tolerance: float = 1e-5, max_iterations: int = 1000) -> DataFrame:
+def fit_effects(
+    traces: DataFrame, tolerance: float = 1e-5, max_iterations: int = 1000
+) -> DataFrame:
     """The effect of each run and region on ``ln(1 + latency)``; the regions' average out to 0."""
     # Inside a struct, a null region is a join key like any other.
     cells = materialize(

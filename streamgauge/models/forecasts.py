@@ -1,7 +1,7 @@
 """Learning from past logs where a run's latency is heading.
 
-Both models are linear in the same features of a window's last five minutes. Whole logs are held out,
-since the neighbouring windows of one log would give each other away.
+Both models are linear in the same features of a window's last five minutes. Whole logs are held
+out, since the neighbouring windows of one log would give each other away.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ _FEATURES = (
 
 
 class Evaluated(NamedTuple):
-    """A model's predictions for the held-out logs, and one row with its and its baselines' errors."""
+    """A model's predictions for the held-out logs, and its error beside those of its baselines."""
 
     predictions: DataFrame
     errors: DataFrame
@@ -88,8 +88,8 @@ def predict_breaches(
 ) -> Evaluated:
     """Estimate the chance that p99 exceeds the limit within the horizon, by logistic regression.
 
-    Errors are mean squares, and the baseline always predicts the training share of breaches. Without
-    training examples the present state is taken to last.
+    Errors are mean squares, and the baseline always predicts the training share of breaches.
+    Without training examples the present state is taken to last.
     """
     breached = F.col("coming_p99_ms") > limit_ms
     training, held_out = _examples(lines, horizon_seconds, breached.cast("double"))

@@ -29,7 +29,7 @@ _FIT = "run_id bigint, records bigint, " + ", ".join(f"{name} double" for name i
 def fit_mixtures(
     traces: DataFrame, iterations: int = 20, latencies_per_task: int = LATENCIES_PER_TASK
 ) -> DataFrame:
-    """Fit two normal distributions to ``ln(1 + latency)`` per run; centres are on the original scale."""
+    """Fit two normal distributions to ``ln(1 + latency)`` per run; a centre is e to the mean."""
     send_code_with_tasks()
     histogram = materialize(trace_latencies(traces).groupBy("run_id", "latency_ms").count())
     sizes = histogram.groupBy("run_id").agg(F.count("*").alias("latencies"))

@@ -28,7 +28,7 @@ class Centre(NamedTuple):
 def cluster_windows(
     lines: DataFrame, regimes: int = 3, tolerance: float = 0.005, max_iterations: int = 1000
 ) -> DataFrame:
-    """Give each window of all logs its regime, numbered by rising latency, and that regime's centre.
+    """Give each window of all logs its regime, numbered by rising latency, and its centre.
 
     A window lies at ``x = ln(1 + throughput)`` and ``y = ln(1 + latency)``.
     """
@@ -55,7 +55,7 @@ def _band_means(points: DataFrame, bands: int) -> list[Centre]:
 def _improve(
     points: DataFrame, centres: list[Centre], regimes: int, tolerance: float
 ) -> tuple[list[Centre], bool]:
-    """The means of the centres' points, and whether the centres are already close enough to them."""
+    """The means of the centres' points, and whether the centres are close enough to them."""
     point = F.struct("y", "x")
     groups = (
         points.withColumn("nearest", _nearest(centres))

@@ -104,7 +104,7 @@ def scan(
     Each block is reduced to one row, those rows are accumulated per key, and every block is then
     scanned on its own behind one leading row that carries in all earlier blocks.
 
-    ``rows`` is read twice. Pass a materialized table, or an aggregate whose shuffle Spark can reuse.
+    ``rows`` is read twice. Pass a materialized table, or an aggregate whose shuffle is reused.
     """
     direction = F.desc if descending else F.asc
     rows = rows.withColumns(

@@ -75,7 +75,7 @@ def first_saved(parsed: DataFrame) -> DataFrame:
 
 
 def distinct_reports(reports: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """One row per run, batch number and batch time, with ``columns`` made by :func:`report_value`."""
+    """One row per run, batch number and time, with ``columns`` made by :func:`report_value`."""
     return first_saved(parse_reports(reports, columns))
 
 
@@ -116,8 +116,9 @@ def polled_runs(lines: DataFrame) -> DataFrame:
     )
     fell = F.coalesce(F.col("batch_id") < F.col("previous_batch"), F.lit(False))
     starts = (~F.col("was_batched").eqNullSafe(batched) | fell).cast("bigint")
-    marked = materialize(compared.withColumn("starts", starts).drop("was_batched", "previous_batch"))
-    return scan(marked, ["log_id"], ["line_no"], earlier_runs=sum_before("starts")).select(
+    marked = compared.withColumn("starts", starts).drop("was_batched", "previous_batch")
+    counted = scan(materialize(marked), ["log_id"], ["line_no"], earlier_runs=sum_before("starts"))
+    return counted.select(
         "log_id",
         "line_no",
         (F.col("earlier_runs") + F.col("starts")).alias("run_no"),

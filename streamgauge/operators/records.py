@@ -64,7 +64,9 @@ def with_json_fields(rows: DataFrame, text: Column, names: Sequence[str]) -> Dat
     """
     rows.sparkSession.conf.set(_ALLOW_REPEATED_NAMES, "true")
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    sealed = F.concat(
+        F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
+    )
     fields = "".join(f"`{name}` variant, " for name in names)
     schema = f"pair array<struct<{fields}_seal bigint>>, damage string"
     pair = F.col("json.pair")
@@ -74,7 +76,7 @@ def with_json_fields(rows: DataFrame, text: Column, names: Sequence[str]) -> Dat
 
 
 def split_usual(rows: DataFrame, text: Column, shape: JsonShape) -> DataFrame:
-    """Add the field texts of a usually spelled object as ``usual``, any other text as ``unusual``."""
+    """Add the values of a usually spelled object as ``usual``, any other text as ``unusual``."""
     # No captured value holds a quote, so quotes can separate them. The brace marks a match.
     groups = '"'.join(f"${number}" for number in range(1, len(shape.fields) + 2))
     values = F.split(F.regexp_replace(text, _usual_pattern(shape), groups), '"')
@@ -103,7 +105,8 @@ def parse_standard_json(rows: DataFrame, text: Column, shape: JsonShape) -> Data
     """
     parsed = with_json(split_usual(rows, text, shape), F.col("unusual"))
     fields = {name: typed(member("json", name), kind) for name, kind in shape.fields.items()}
-    columns = usual_or(shape, fields) | {"is_object": F.col("usual").isNotNull() | is_object("json")}
+    columns = usual_or(shape, fields)
+    columns["is_object"] = F.col("usual").isNotNull() | is_object("json")
     return fence(parsed.withColumns(columns).drop("usual", "unusual", "json"), *columns)
 
 

@@ -40,7 +40,8 @@ def mark_results(lines: DataFrame) -> DataFrame:
         text = F.substring_index(F.get("_pairs", at), "=", -1)
         values[name] = parse_time(text) if kind == "timestamp" else text.try_cast(kind)
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RESULT_FIELDS))
-    return fence(pairs.withColumns(values).drop("_pairs"), *values).withColumn("is_result", complete)
+    parsed = fence(pairs.withColumns(values).drop("_pairs"), *values)
+    return parsed.withColumn("is_result", complete)
 
 
 def parse_results(lines: DataFrame) -> DataFrame:

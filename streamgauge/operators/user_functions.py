@@ -55,8 +55,9 @@ def map_records(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results, errors = _call_each(function, _records(batch), result_type)
-            columns = [*(batch[name] for name in keep), *results.flatten(), errors.is_valid(), errors]
-            answered = np.logical_or(results.is_valid(), errors.is_valid())
+            failed = errors.is_valid()
+            columns = [*(batch[name] for name in keep), *results.flatten(), failed, errors]
+            answered = np.logical_or(results.is_valid(), failed)
             yield pa.RecordBatch.from_arrays(columns, names).filter(answered)
 
     return rows.mapInArrow(apply, output)
@@ -88,7 +89,8 @@ def apply_window(
     arranged = (
         rows.withColumn("window_start", window_start(time, seconds))
         .repartition(*group)
-        .withColumns({"_opens": F.row_number().over(ordered) == 1, "_size": F.count("*").over(whole)})
+        .withColumn("_opens", F.row_number().over(ordered) == 1)
+        .withColumn("_size", F.count("*").over(whole))
     )
     declared = StructType.fromDDL(schema)
     declared_arrow = to_arrow_schema(declared)
@@ -98,7 +100,7 @@ def apply_window(
             *key, start = (head[name][0].as_py() for name in group)
             end = start + timedelta(seconds=seconds)
             window = KeyedWindow(tuple(key), start, end, head["_size"][0].as_py())
-            frames = (piece.select(inputs).to_pandas(types_mapper=pd.ArrowDtype) for piece in pieces)
+            frames = (part.select(inputs).to_pandas(types_mapper=pd.ArrowDtype) for part in pieces)
             for frame in function(window, frames):
                 if len(frame):
                     labels = [pa.repeat(head[name][0], len(frame)) for name in group]

@@ -50,7 +50,9 @@ def window_mean(
     rows: DataFrame, value: str, time: str, seconds: int = NUMERIC_WINDOW_SECONDS
 ) -> DataFrame:
     """Count and mean of a value per window. A window with only nulls has 0 for both."""
-    return per_window(rows, time, seconds, value_count=F.count(value), avg_value=mean_or_zero(value))
+    return per_window(
+        rows, time, seconds, value_count=F.count(value), avg_value=mean_or_zero(value)
+    )
 
 
 def mean_or_zero(value: str) -> Column:
@@ -96,13 +98,13 @@ def window_histogram(
 ) -> DataFrame:
     """The number of ``records`` per key, window and distinct ``latency_ms``.
 
-    The latency is part of the grouping key, so a busy key is spread over all tasks and state stores.
+    The latency is part of the grouping key, so a busy key is spread over all state stores.
     """
     return per_window(rows, time, seconds, [*keys, "latency_ms"], records=F.count("*"))
 
 
 def exact_latency_metrics(histogram: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Count, mean latency and exact percentiles per key and window of a :func:`window_histogram`."""
+    """Count, mean latency and exact percentiles per key and window of such a histogram."""
     latencies = Distribution(histogram, [*keys, *BOUNDS], "latency_ms", "records")
     return latencies.summarize(
         records=latencies.count(), avg_latency_ms=latencies.mean(), **latencies.percentiles()

@@ -1,8 +1,8 @@
-"""Ready-made queries over a folder of the standard tables, each a function of ``(spark, data_dir)``.
+"""Ready-made queries over a folder of the standard tables, as functions of ``(spark, data_dir)``.
 
-A query wires stored tables to a job or an analysis and returns its result. Streaming jobs run to the
-end of their input, in a scratch folder in shared storage.
+A query wires stored tables to a job or an analysis and returns its result. Streaming jobs run to
+the end of their input, in a scratch folder in shared storage.
 
-Where DuckDB can state a query's result, that SQL stands below the query as ``<NAME>_SQL``. It is the
-plainest statement of what the query returns, and the tests hold the query to it.
+Where DuckDB can state a query's result, that SQL stands below the query as ``<NAME>_SQL``. It is
+the plainest statement of what the query returns, and the tests hold the query to it.
 """

@@ -51,7 +51,7 @@ def progress_log_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROGRESS_LOG_RUN_SUMMARY_SQL = f"""WITH {POLLS},
-judged AS (
+flagged AS (
     SELECT *, num_input_rows > 0 AND processed_rows_per_second > 0 AS active,
         if(active, processed_rows_per_second, NULL) AS rate,
         round(1000 * num_input_rows / rate) AS batch_ms
@@ -62,7 +62,7 @@ SELECT log_id, run_no, mode, count(*) AS samples,
     avg(input_rows_per_second) FILTER (active) AS mean_input_rps, avg(rate) AS mean_processed_rps,
     {percentile("rate", 50)} AS median_processed_rps, max(rate) AS peak_processed_rps,
     avg(batch_ms) AS mean_batch_ms, count(*) FILTER (batch_ms > 100) AS overruns
-FROM judged GROUP BY log_id, run_no, mode"""
+FROM flagged GROUP BY log_id, run_no, mode"""
 
 
 def batch_phase_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +87,13 @@ def backpressure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BACKPRESSURE_EPISODES_SQL = f"""WITH {REPORTS},
-judged AS (
+flagged AS (
     SELECT *, coalesce(input_rows_per_second > processed_rows_per_second, false) AS pressed
     FROM run_reports),
 placed AS (
     SELECT *, count(*) FILTER (NOT pressed) OVER (PARTITION BY run_id ORDER BY batch_time, batch_id)
         AS series
-    FROM judged)
+    FROM flagged)
 SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY series) AS episode_no,
     first(batch_id ORDER BY batch_time, batch_id) AS first_batch,
     last(batch_id ORDER BY batch_time, batch_id) AS last_batch,
@@ -169,7 +169,8 @@ STATE_GROWTH_SQL = f"""WITH {REPORTS},
 sizes AS (
     SELECT run_id, batch_time, batch_id,
         coalesce(sum({integer("json_extract(entry.value, '$.numRowsTotal')")}), 0)::BIGINT AS kept,
-        coalesce(sum({integer("json_extract(entry.value, '$.memoryUsedBytes')")}), 0)::BIGINT AS used
+        coalesce(sum({integer("json_extract(entry.value, '$.memoryUsedBytes')")}), 0)::BIGINT
+            AS used
     FROM run_reports, json_each(document, '$.stateOperators') entry
     WHERE json_type(document, '$.stateOperators') = 'ARRAY' GROUP BY ALL),
 runs AS (

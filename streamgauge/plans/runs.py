@@ -34,7 +34,7 @@ FROM timed GROUP BY ALL"""
 
 
 def match_engines_on_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The micro-batch and the per-record engine's traces of each sale, paired where they are close."""
+    """The micro-batch and the per-record engine's traces of each sale, paired if close."""
     source, folder = TableStream.named(data_dir, "run_traces"), scratch_folder(spark, "matches")
     runs = _runs(spark, data_dir)
     return traces.match_engines(spark, source, runs, folder, trigger=TO_THE_END).result()
@@ -239,7 +239,8 @@ def slowest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLOWEST_SALES_SQL = f"""WITH {TRACES}
 SELECT run_id, region,
-    (row_number() OVER (PARTITION BY run_id, region ORDER BY worst DESC, sale_id))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY run_id, region ORDER BY worst DESC, sale_id))::INTEGER
+        AS place,
     sale_id, worst AS latency_ms
 FROM (SELECT run_id, region, sale_id, max(latency_ms) AS worst FROM timed GROUP BY ALL)
 QUALIFY place <= 5"""
@@ -256,14 +257,14 @@ def sustainable_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUSTAINABLE_THROUGHPUT_SQL = f"""WITH {TRACES},
-judged AS (
+flagged AS (
     SELECT run_id, window_start, count(*) / 5 AS rate, {percentiles(99)},
         unnest([500, 2000, 10000])::BIGINT AS limit_ms
     FROM timed GROUP BY run_id, window_start),
 stretches AS (
     SELECT *, if(count(*) FILTER (p99_ms <= limit_ms) OVER ahead = 3, min(rate) OVER ahead, NULL)
         AS held
-    FROM judged WINDOW ahead AS (PARTITION BY run_id, limit_ms ORDER BY window_start
+    FROM flagged WINDOW ahead AS (PARTITION BY run_id, limit_ms ORDER BY window_start
         RANGE BETWEEN CURRENT ROW AND INTERVAL 10 SECOND FOLLOWING))
 SELECT run_id, limit_ms, count(*) FILTER (p99_ms <= limit_ms) AS good_windows,
     max(held) AS sustained_rps,
@@ -299,7 +300,8 @@ sales AS (
         least(min(event_time), min(processing_time)) AS made
     FROM timed GROUP BY run_id, sale_id),
 slots AS (
-    SELECT run_id, unnest(generate_series(min(done) // 5000, max(done) // 5000)) * 5000 + 5000 AS ends
+    SELECT run_id,
+        unnest(generate_series(min(done) // 5000, max(done) // 5000)) * 5000 + 5000 AS ends
     FROM sales GROUP BY run_id)
 SELECT run_id, make_timestamp((ends - 5000) * 1000) AS window_start,
     count(*) FILTER (made >= ends - 5000 AND made < ends) AS offered,

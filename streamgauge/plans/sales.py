@@ -58,7 +58,7 @@ FROM strict_sales"""
 
 
 def regional_window_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean and exact latency percentiles per region and five seconds, with the result line."""
+    """Count, mean, exact latency percentiles and result line per region and five seconds."""
     topic, root = FileTopic.sales(data_dir), scratch_folder(spark, "regional-latency")
     job = regional_latency.measure_regional_latency(spark, topic, root, trigger=TO_THE_END)
     return job.result().drop("emitted_at")
@@ -110,8 +110,8 @@ def latency_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATENCY_BREACH_ALERTS_SQL = f"""WITH {SALES},
 breaches AS (
-    SELECT *, epoch(window_start) - 5 * row_number() OVER (PARTITION BY region ORDER BY window_start)
-        AS series
+    SELECT *, epoch(window_start)
+        - 5 * row_number() OVER (PARTITION BY region ORDER BY window_start) AS series
     FROM regional_windows WHERE p99_ms > 2000)
 SELECT region, min(window_start) AS episode_start, max(window_end) AS episode_end,
     count(*) AS windows, sum(records)::BIGINT AS records, max(p99_ms) AS worst_p99_ms
@@ -220,7 +220,8 @@ clocked AS (
         unnest([{ms("record_time")} - event_time, {ms("read_time")} - event_time,
             greatest({ms("read_time")} - event_time, 0)]) AS latency_ms
     FROM strict_sales WHERE event_time IS NOT NULL)
-SELECT producer_id, clock, count(*) AS records, count(*) FILTER (latency_ms < 0) AS negative_records,
+SELECT producer_id, clock, count(*) AS records,
+    count(*) FILTER (latency_ms < 0) AS negative_records,
     min(latency_ms) AS min_ms, avg(latency_ms) AS avg_ms, {percentiles(50, 99)}
 FROM clocked GROUP BY ALL"""
 

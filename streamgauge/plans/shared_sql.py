@@ -148,7 +148,8 @@ _RESULT_LINE = (
 )
 RESULT_LOGS = rf"""
 found AS (
-    SELECT *, regexp_extract(line, '{_RESULT_LINE}', ['s', 'e', 'n', 'mean', 'p50', 'p95', 'p99']) AS f
+    SELECT *,
+        regexp_extract(line, '{_RESULT_LINE}', ['s', 'e', 'n', 'mean', 'p50', 'p95', 'p99']) AS f
     FROM window_log_lines),
 typed_lines AS (
     SELECT log_id, line_no,

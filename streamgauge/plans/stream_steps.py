@@ -1,4 +1,4 @@
-"""Small streams that each show one source, trigger or sink at work. They are recipes for new jobs."""
+"""Small streams that each show one source, trigger or sink at work: recipes for new jobs."""
 
 from __future__ import annotations
 

@@ -45,7 +45,7 @@ WHERE msg_offset >= if(next_offset BETWEEN lowest AND highest + 1, next_offset,
 def start_at_latest_offsets(
     spark: SparkSession, data_dir: str, attach_time: datetime = ATTACH_TIME
 ) -> DataFrame:
-    """What a subscriber skips and receives if it attaches to the sales topic at its newest offsets."""
+    """What a subscriber skips and receives if it joins the sales topic at its newest offsets."""
     topic, folder = FileTopic.sales(data_dir), scratch_folder(spark, "subscription")
     return consumers.audit_subscription(spark, topic, folder, start=attach_time)
 
@@ -91,7 +91,8 @@ def drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DROP_RESENT_MESSAGES_SQL = f"""WITH
-sent AS (SELECT producer_id, record_time, payload, count(*) AS copies FROM sale_messages GROUP BY ALL)
+sent AS (
+    SELECT producer_id, record_time, payload, count(*) AS copies FROM sale_messages GROUP BY ALL)
 SELECT {window("record_time")} AS window_start, sum(copies)::BIGINT AS received, count(*) AS sends,
     sum(copies - 1)::BIGINT AS dropped, count(*) / 5 AS throughput_rps
 FROM sent GROUP BY 1"""
@@ -99,11 +100,8 @@ FROM sent GROUP BY 1"""
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind in each partition of its topics."""
-    commits, sales, sensors = (
-        read_table(spark, data_dir, name)
-        for name in ("offset_commits", "sale_messages", "sensor_messages")
-    )
-    return topics.group_lag(commits, sales.unionByName(sensors))
+    commits = read_table(spark, data_dir, "offset_commits")
+    return topics.group_lag(commits, _both_topics(spark, data_dir))
 
 
 CONSUMER_GROUP_LAG_SQL = f"""WITH
@@ -112,7 +110,8 @@ history AS (
         OVER (PARTITION BY group_name, topic, partition_id ORDER BY commit_id) AS previous
     FROM offset_commits),
 positions AS (
-    SELECT group_name, topic, partition_id, last(next_offset ORDER BY commit_id) AS committed_offset,
+    SELECT group_name, topic, partition_id,
+        last(next_offset ORDER BY commit_id) AS committed_offset,
         count(*) FILTER (next_offset < previous) AS rewinds
     FROM history GROUP BY ALL),
 offered AS (
@@ -147,7 +146,7 @@ FROM neighbours GROUP BY partition_id"""
 
 
 def partition_stragglers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sales partition's load and wait per minute, flagged if it waits far longer than the rest."""
+    """Each sales partition's load and wait per minute, flagged if it is far behind the rest."""
     return topics.find_stragglers(read_table(spark, data_dir, "sale_messages"))
 
 
@@ -206,8 +205,7 @@ SELECT *, abs(offset_ms) > 500 AS skewed FROM offsets"""
 
 def load_plans_from_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of both topics' producers, with the rate and duration to plan them by."""
-    sales, sensors = (read_table(spark, data_dir, f"{kind}_messages") for kind in ("sale", "sensor"))
-    return producers.infer_plans(sales.unionByName(sensors)).drop("plan_id")
+    return producers.infer_plans(_both_topics(spark, data_dir)).drop("plan_id")
 
 
 LOAD_PLANS_FROM_CAPTURE_SQL = f"""WITH
@@ -253,3 +251,8 @@ SELECT topic, field,
     {utc("min(record_time)")} AS first_seen, {utc("max(record_time)")} AS last_seen
 FROM counted JOIN (SELECT topic, count(*) AS total FROM parsed GROUP BY topic) USING (topic)
 GROUP BY 1, 2, 3"""
+
+
+def _both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = read_table(spark, data_dir, "sale_messages")
+    return sales.unionByName(read_table(spark, data_dir, "sensor_messages"))

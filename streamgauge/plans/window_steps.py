@@ -67,7 +67,8 @@ SELECT region, window_start, window_end, records, avg_latency_ms FROM regional_w
 
 def window_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and five seconds of the traces, latency percentiles from a sketch."""
-    return windows.approximate_latency_metrics(_traces(spark, data_dir), "handled_at", keys=["run_id"])
+    traces = _traces(spark, data_dir)
+    return windows.approximate_latency_metrics(traces, "handled_at", keys=["run_id"])
 
 
 def keyed_window_percentiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:

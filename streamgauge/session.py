@@ -51,14 +51,17 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``values`` that the session leaves unset, for the length of the block."""
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block, and then put back what the session had."""
     with _SETTINGS_LOCK:
-        unset = [key for key in values if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, values[key])
+        before = {key: spark.conf.get(key, None) for key in values}
         try:
+            for key, value in values.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

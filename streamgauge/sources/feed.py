@@ -15,6 +15,10 @@ StartPosition = Literal["earliest", "latest"] | datetime
 
 MAX_PER_TRIGGER = 100_000
 
+# The least input that is worth a task, and with it a state store, of its own.
+MESSAGES_PER_TASK = 25_000
+BYTES_PER_TASK = 512 * 1024
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -44,12 +48,14 @@ class Feed(NamedTuple):
 
     ``in_one_batch``: all that is stored when the query starts arrives in a single micro-batch.
     ``ordered_by``: a column whose values never fall from one micro-batch to the next.
+    ``stored_bytes``: the size of all that is stored when the query starts.
     """
 
     rows: DataFrame
     in_one_batch: bool = False
     ordered_by: str | None = None
     allows_continuous: bool = False
+    stored_bytes: int | None = None
 
 
 class Source(Protocol):

@@ -18,8 +18,8 @@ def read_logs(spark: SparkSession, paths: str | Sequence[str], numbered: bool =
     """Read files, folders or patterns as ``log_id``, ``log_path``, ``line_no`` and ``line``.
 
     Each file is one log, except that the part files which a job wrote into a folder form one
-    together. ``log_id`` is a hash of the path. A large file is read in parallel; numbering its lines
-    takes one more pass, to count those of each split, so turn it off where order does not matter.
+    together. ``log_id`` is a hash of the path. A large file is read in parallel; numbering its
+    lines takes a pass to count those of each split, so turn that off where order does not matter.
     """
     text = spark.read.text(
         paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True

@@ -11,7 +11,7 @@ START_OFFSETS = "partition_id bigint, start_offset bigint"
 
 
 def newest_offsets(messages: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Per partition, the offset after the messages that were there at ``as_of``, or are there now."""
+    """Per partition, the offset after the messages that were there at ``as_of``, or are now."""
     present = F.lit(True) if as_of is None else F.col("read_time") < F.lit(as_of)
     after_present = F.max(F.when(present, F.col("msg_offset"))) + 1
     return messages.groupBy("partition_id").agg(

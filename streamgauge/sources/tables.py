@@ -59,14 +59,15 @@ def file_feed(
     By default a batch takes what the cluster's tasks can hold at once. A backlog of any size is
     then worked off in steps, each of them cached without spilling much and checkpointed when done.
     """
+    size = storage.usage(spark, path).size
     if files_per_batch:
         rows = file_stream(spark, path, schema, maxFilesPerTrigger=files_per_batch)
         in_one_batch = files_per_batch == ALL_FILES
     else:
         budget = task_count(spark) * BATCH_BYTES_PER_TASK
         rows = file_stream(spark, path, schema, maxBytesPerTrigger=budget)
-        in_one_batch = storage.usage(spark, path).size < budget
-    return Feed(spread_texts(rows, path), in_one_batch)
+        in_one_batch = size < budget
+    return Feed(spread_texts(rows, path), in_one_batch, stored_bytes=size)
 
 
 @dataclass(frozen=True)

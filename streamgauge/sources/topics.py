@@ -90,7 +90,8 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker retains."""
-        return from_kafka_records(spark.read.load(format="kafka", **self.read_options(Subscription())))
+        records = spark.read.load(format="kafka", **self.read_options(Subscription()))
+        return from_kafka_records(records)
 
     def publish(self, rows: DataFrame) -> None:
         """Send the ``payload`` column as keyless messages."""

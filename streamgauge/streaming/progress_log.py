@@ -91,8 +91,8 @@ class ProgressLog(StreamingQueryListener):
     def _project(self, report: dict) -> dict:
         if self._sample is None:
             return report
-        durations = {f"durationMs.{phase}": ms for phase, ms in report.get("durationMs", {}).items()}
-        values = report | durations
+        phases = report.get("durationMs", {})
+        values = report | {f"durationMs.{phase}": ms for phase, ms in phases.items()}
         return {name: values.get(path) for name, path in self._sample.items()}
 
     def _flush(self) -> None:

@@ -8,20 +8,29 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from time import monotonic
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamgauge import storage
-from streamgauge.session import default_settings, task_count
-from streamgauge.sources.feed import Feed, Source, StartPosition, Subscription
+from streamgauge.session import session_settings, task_count
+from streamgauge.sources.feed import (
+    BYTES_PER_TASK,
+    MESSAGES_PER_TASK,
+    Feed,
+    Source,
+    StartPosition,
+    Subscription,
+)
 from streamgauge.streaming import sinks
 from streamgauge.streaming.progress_log import ProgressLog
 
 _log = logging.getLogger(__name__)
 
+Until = Literal["stopped", "drained", "closed"]
+
 _POLL_SECONDS = 0.25
 
 # The end-of-input mark lies some 30,000 years ahead, and a watermark that waits for it trails the
@@ -61,10 +70,10 @@ class Trigger:
 
     every: str | None = None
     continuous: str | None = None
-    until: Literal["stopped", "drained", "closed"] = "stopped"
+    until: Until = "stopped"
 
     def __post_init__(self) -> None:
-        if self.until not in ("stopped", "drained", "closed"):
+        if self.until not in get_args(Until):
             raise ValueError(f"until is stopped, drained or closed, not {self.until!r}")
         if self.continuous and (self.every or self.until != "stopped"):
             raise ValueError("continuous processing has no batches and runs until it is stopped")
@@ -116,6 +125,7 @@ class StreamRun:
         self._checkpoint = f"{folder}/_checkpoint"
         self._end_mark = f"{self._checkpoint}/end-of-input/mark"
         self._feeds: list[Feed] = []
+        self._useful_tasks = 0.0
         self._end_stream: DataFrame | None = None
 
     def read(
@@ -132,6 +142,12 @@ class StreamRun:
         if continuous and not feed.allows_continuous:
             raise ValueError(f"a {type(source).__name__} can only be read in micro-batches")
         self._feeds.append(feed)
+        if max_per_trigger:
+            self._useful_tasks += max_per_trigger / MESSAGES_PER_TASK
+        elif self.trigger.until == "closed" and feed.stored_bytes is not None:
+            self._useful_tasks += feed.stored_bytes / BYTES_PER_TASK
+        else:
+            self._useful_tasks = math.inf
         return feed.rows
 
     def source_state(self, index: int = 0) -> str:
@@ -144,7 +160,7 @@ class StreamRun:
         """Let windows of ``time`` close. Call this directly before the stateful step.
 
         A window closes once a row is ``lateness`` past its end, and later rows for it are dropped.
-        Without ``lateness`` nothing is ever dropped: windows close at once if the source delivers in
+        Without ``lateness`` nothing is dropped: windows close at once if the source delivers in
         the order of ``time``, and otherwise when the input ends.
 
         Only rows move Spark's watermark, so marks are mixed in and removed again behind it: one at
@@ -183,7 +199,7 @@ class StreamRun:
         return self._run(writer, progress)
 
     def to_table(self, result: DataFrame, name: str) -> Job:
-        """Start the query, appending each row exactly once to a Parquet table in the job's folder."""
+        """Start the query, appending each row exactly once to a table in the job's folder."""
         path = f"{self.folder}/{name}"
         query = self.start(result, sinks.files(path))
         return Job(query, lambda: storage.read_folder(self.spark, path, result.schema.toDDL()))
@@ -193,7 +209,7 @@ class StreamRun:
         if progress:
             progress.follow(name)
         try:
-            with default_settings(self.spark, self._settings()):
+            with session_settings(self.spark, self._settings()):
                 query = writer.queryName(name).start()
         except Exception:
             if progress:
@@ -221,13 +237,15 @@ class StreamRun:
             _log.warning("rows came too late for their windows and were dropped in %s", self.folder)
 
     def _settings(self) -> dict[str, str]:
+        """This query's settings. Those that the session has made itself take precedence."""
+        # Counting the state's rows costs a read per write. Only a live job needs watching.
+        watched = {f"{_STATE}.rocksdb.trackTotalNumberOfRows": str(self.trigger.until == "stopped")}
         local = storage.is_on_local_disk(self.spark, self._checkpoint)
-        own = {
-            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
-            # Counting the state's rows costs a read per write. Only a live job needs watching.
-            f"{_STATE}.rocksdb.trackTotalNumberOfRows": str(self.trigger.until == "stopped"),
-        }
-        return _STREAM_SETTINGS | own | (_LOCAL_DISK_SETTINGS if local else {})
+        defaults = _STREAM_SETTINGS | watched | (_LOCAL_DISK_SETTINGS if local else {})
+        chosen = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+        # Spark never merges the partitions of a state, and each costs files in every batch.
+        partitions = max(1, math.ceil(min(task_count(self.spark), self._useful_tasks)))
+        return chosen | {"spark.sql.shuffle.partitions": str(partitions)}
 
     def _lossless_delay(self, time: str) -> str:
         if len(self._feeds) == 1 and self._feeds[0].ordered_by == time:

@@ -20,7 +20,7 @@ _MANY_DAYS_US = 7 * 86_400 * 10**6
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table with one folder per batch, ``batch=N``, that appears whole or not at all."""
+    """An append-only table of folders ``batch=N``, each of which appears whole or not at all."""
 
     spark: SparkSession
     path: str
@@ -118,8 +118,8 @@ class UpsertTable:
 class DistinctTable:
     """An append-only table that holds each key once, in folders by the UTC date of ``time``.
 
-    ``time`` must be part of the key. A repeat is then found among the stored rows of the batch's own
-    time span, however late it comes, and the stream needs no state that would grow forever.
+    ``time`` must be part of the key. However late a repeat comes, it is then found among the stored
+    rows of the batch's own time span, and the stream needs no state that would grow forever.
     """
 
     spark: SparkSession

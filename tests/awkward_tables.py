@@ -69,8 +69,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
             (n, rng.choice([1, 1, -2, None]), rng.choice([2**31 - 1, -1, None]), at(_moment(rng)))
             for n in range(150)
         ],
-        "window_log_lines": [(log, 2 * n + 1, _line(rng)) for log in (1, 2, 3) for n in range(60 * log)]
-        + [(4, 1, NOISE[2]), (5, 1, result_line(0, records=0, prefix="WINDOW_STATS:1> "))],
+        "window_log_lines": _logs(rng),
         "progress_reports": [(n, at(n), _report(rng)) for n in range(400)],
         "progress_log_lines": [(log, n + 1, _poll(rng)) for log in (1, 2) for n in range(80)],
         "bench_runs": [
@@ -93,7 +92,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
 
 def _moment(rng: Random) -> float:
-    return rng.choice([-100, -70, -10, -5, 0, 5, 10, 15, 25, 55, 60]) + rng.choice([0, 0, 1e-6, -1e-6])
+    return rng.choice(
+        [-100, -70, -10, -5, 0, 5, 10, 15, 25, 55, 60]
+    ) + rng.choice([0, 0, 1e-6, -1e-6])
 
 
 def _messages(rng: Random, topic: str, payload) -> list[dict]:
@@ -139,13 +140,20 @@ def _commit(rng: Random, number: int) -> tuple:
     return number, group, topic, rng.choice([0, 1, 9]), offset, at(-number)
 
 
+def _logs(rng: Random) -> list[tuple]:
+    long = [(log, 2 * n + 1, _line(rng)) for log in (1, 2, 3) for n in range(60 * log)]
+    return [*long, (4, 1, NOISE[2]), (5, 1, result_line(0, records=0, prefix="WINDOW_STATS:1> "))]
+
+
 def _line(rng: Random) -> str:
     if rng.random() < 0.45:
         return rng.choice(NOISE)
     second = 5 * rng.randrange(55) + rng.choice([0, 0, 0, 1])
     mean = 9000.5 if second < 20 else rng.choice([0, 100.25, 100.25, 300.5])
     prefix = rng.choice(["", "WINDOW_STATS:1> ", "WINDOW_STATS:02> ", "x WINDOW_STATS:3> "])
-    line = result_line(second, rng.choice([0, 5, 50]), mean, rng.choice([10] * 9 + [30, 31]), prefix)
+    line = result_line(
+        second, rng.choice([0, 5, 50]), mean, rng.choice([10] * 9 + [30, 31]), prefix
+    )
     return line + rng.choice(["", "", "\r", result_line(9000)])
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from streamgauge.operators import ordered
 from streamgauge.session import build_session
+from tests.support import NARROW_BLOCK
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,8 @@ def spark():
     time.tzset()
     settings = {
         "spark.driver.memory": "6g",
+        # No test runs long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -50,4 +53,4 @@ def folder(tmp_path) -> str:
 @pytest.fixture
 def narrow_blocks(monkeypatch):
     """Make even a few rows span many blocks, as large keys do."""
-    monkeypatch.setattr(ordered, "BLOCK_WIDTH", 7)
+    monkeypatch.setattr(ordered, "BLOCK_WIDTH", NARROW_BLOCK)

@@ -22,6 +22,7 @@ from streamgauge.sources.topics import FileTopic
 
 START = datetime(2025, 3, 1)
 START_MS = int(START.replace(tzinfo=UTC).timestamp()) * 1000
+NARROW_BLOCK = 7
 
 
 def at(seconds: float) -> datetime:

@@ -27,7 +27,9 @@ def test_load_can_be_published_measured_and_reported_on(spark, run, folder):
     plans = deliver(f"{folder}/plans", [(1, "sales", at(0), 100, 3)], LOAD_PLAN)
     run(f"publish-sales-load {plans} {folder}/topic --seed 3 --max-amount 500")
     assert "north" in run(f"keep-regional-totals {folder}/topic {folder}/totals --until drained")
-    printed = run(f"measure-regional-latency {folder}/topic --output-root {folder}/runs --show --until closed")
+    printed = run(
+        f"measure-regional-latency {folder}/topic --output-root {folder}/runs --show --until closed"
+    )
     assert printed.count("WINDOW_STATS:") == 4
     run(f"report-on-logs {folder}/runs {folder}/report")
     assert spark.read.parquet(f"{folder}/report/report").select("records").collect() == [(300,)]
@@ -42,16 +44,22 @@ def test_queries_can_be_listed_and_run(spark, run, small_dir, folder):
 def test_options_default_to_the_jobs_own_settings():
     parse = cli.build_parser().parse_args
     defaults = parse("measure-global-latency in out".split())
-    assert (defaults.start, defaults.max_per_trigger, defaults.every) == ("latest", 100_000, "100 milliseconds")
-    chosen = parse("measure-global-latency in out --max-per-trigger none --start 2025-03-01T00:00Z".split())
+    found = (defaults.start, defaults.max_per_trigger, defaults.every)
+    assert found == ("latest", 100_000, "100 milliseconds")
+    chosen = parse(
+        "measure-global-latency in out --max-per-trigger none --start 2025-03-01T00:00Z".split()
+    )
     assert chosen.max_per_trigger is None and chosen.start.year == 2025
 
 
 def test_source_addresses(spark, small_dir):
-    assert cli.open_source(spark, "kafka://a.invalid:1,b.invalid:2/t") == KafkaTopic("a.invalid:1,b.invalid:2", "t")
+    found = cli.open_source(spark, "kafka://a.invalid:1,b.invalid:2/t")
+    assert found == KafkaTopic("a.invalid:1,b.invalid:2", "t")
     assert cli.open_source(spark, "hdfs:///capture?topic=t") == FileTopic("hdfs:///capture", "t")
     assert cli.open_source(spark, "paced:sensor_topic?rate=2") == PacedLoad(2, "sensor_topic")
-    replay = cli.open_source(spark, f"replay:{small_dir}/keyed_pairs.parquet?order=arrival_time,pair_id")
+    replay = cli.open_source(
+        spark, f"replay:{small_dir}/keyed_pairs.parquet?order=arrival_time,pair_id"
+    )
     assert (replay.order_by, replay.chunks) == (["arrival_time", "pair_id"], 5)
 
 

@@ -63,7 +63,9 @@ def test_many_keys_are_estimated_from_sketches_of_bounded_size(spark, folder):
         F.timestamp_seconds(minute * 86_400).alias("arrival_time"),
     ).write.parquet(f"{folder}/pairs")
     job = estimate_distinct_keys(spark, TableStream(f"{folder}/pairs"), folder, trigger=DRAIN)
-    for row, so_far in zip(sorted(job.result().collect()), (400_000, 500_000, 600_000), strict=True):
+    for row, so_far in zip(
+        sorted(job.result().collect()), (400_000, 500_000, 600_000), strict=True
+    ):
         assert math.isclose(row.keys_in_minute, 400_000, rel_tol=0.04)
         assert math.isclose(row.keys_so_far, so_far, rel_tol=0.04)
     stored = spark.read.parquet(f"{folder}/minutes/changes")
@@ -85,15 +87,17 @@ def test_hot_keys_of_the_stored_pairs(spark, medium_dir):
 
 
 def test_hot_keys_stand_out_from_a_long_tail(spark):
-    key = "CASE WHEN id % 1000 < 333 THEN -1 WHEN id % 1000 < 343 THEN -2 WHEN id % 1000 < 350 THEN -3"
-    rows = spark.range(1_000_000, numPartitions=12).selectExpr(f"{key} ELSE id END AS pair_key")
+    slot = F.col("id") % 1000
+    key = F.when(slot < 333, -1).when(slot < 343, -2).when(slot < 350, -3).otherwise(F.col("id"))
+    rows = spark.range(1_000_000, numPartitions=12).select(key.alias("pair_key"))
     found = sketches.hot_keys(rows.union(rows.limit(9).select(F.lit(None)))).collect()
     assert sorted(row.pair_key for row in found) == [-2, -1]
     assert_hot_keys(found, Counter({-1: 333_000, -2: 10_000, -3: 7000}) + Counter(range(650_000)))
 
 
 def test_the_sample_is_fair_and_weighted(spark, medium_dir):
-    sql = f"""WITH {TRACES} SELECT run_id, list(DISTINCT [processing_time, sale_id, event_time, latency_ms])
+    sql = f"""WITH {TRACES}
+        SELECT run_id, list(DISTINCT [processing_time, sale_id, event_time, latency_ms])
         FROM timed GROUP BY 1"""
     sample = sorted(runs.sample_traces_per_run(spark, medium_dir).collect())
     for run_id, population in select(medium_dir, sql):
@@ -113,5 +117,6 @@ def test_the_sample_is_fair_and_weighted(spark, medium_dir):
 def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, small_dir):
     traces = read_table(spark, small_dir, "run_traces")
     drawn = tuples(run_latency.sample_traces(traces, 5, seed=1))
-    assert drawn == tuples(run_latency.sample_traces(traces.union(traces).repartition(5), 5, seed=1))
+    shuffled = traces.union(traces).repartition(5)
+    assert drawn == tuples(run_latency.sample_traces(shuffled, 5, seed=1))
     assert drawn != tuples(run_latency.sample_traces(traces, 5, seed=2))

@@ -23,7 +23,8 @@ def test_two_decimals_follows_the_exact_binary_value(spark):
     rng = Random(0)
     values = [n / 200 for n in range(4000)] + [0.125, 0.375, 2.675, 0.995, 99.999, 2.0**62, -1.005]
     values += [rng.randrange(10**15) / rng.choice([8, 40, 200, 7]) for _ in range(4000)]
-    assert evaluate(spark, values, "double", numbers.two_decimals("x")) == [f"{v:.2f}" for v in values]
+    found = evaluate(spark, values, "double", numbers.two_decimals("x"))
+    assert found == [f"{v:.2f}" for v in values]
 
 
 def test_parse_number_takes_only_whole_decimals(spark):
@@ -61,7 +62,9 @@ def test_times_round_down_on_both_sides_of_the_epoch(spark):
 
 
 def test_times_print_and_parse_in_utc_even_in_a_daylight_saving_gap(spark):
-    texts = ["2025-03-09 02:30:00", "2024-02-29 23:59:59", "2025-02-29 00:00:00", "2025-03-01 24:00:00"]
+    texts = [
+        "2025-03-09 02:30:00", "2024-02-29 23:59:59", "2025-02-29 00:00:00", "2025-03-01 24:00:00"
+    ]
     round_trip = clock.format_time(clock.parse_time("x"))
     assert evaluate(spark, texts, "string", round_trip) == [*texts[:2], None, None]
 
@@ -78,7 +81,8 @@ RESULT = ", ".join(f"{name} {kind}" for name, kind in lines.RESULT_FIELDS.items(
 
 def test_result_and_summary_lines(spark):
     rows = [(at(0), at(5), 8, 0.125, 1, 2, 3), (at(5), at(10), 0, None, None, None, None)]
-    assert sorted(row[0] for row in frame(spark, rows, RESULT).select(lines.window_line()).collect()) == [
+    printed = frame(spark, rows, RESULT).select(lines.window_line()).collect()
+    assert sorted(row[0] for row in printed) == [
         f"window_start={START_MS + 5000}, window_end={START_MS + 10_000}, records=0",
         "window_start=2025-03-01 00:00:00, window_end=2025-03-01 00:00:05, records=8, "
         "avg_latency_ms=0.12, p50_ms=1, p95_ms=2, p99_ms=3",

@@ -73,7 +73,9 @@ def test_sketched_percentiles_are_exact_in_small_windows(spark, medium_dir):
 
     found = window_steps.window_percentiles_approx(spark, medium_dir)
     sql = f"WITH {TRACES} SELECT run_id, window_start, list(latency_ms) FROM timed GROUP BY ALL"
-    expected = Counter((run, start, *nearest_ranks(xs)) for run, start, xs in select(medium_dir, sql))
+    expected = Counter(
+        (run, start, *nearest_ranks(xs)) for run, start, xs in select(medium_dir, sql)
+    )
     assert tuples(found, "run_id", "window_start", *percentiles) == expected
 
 
@@ -86,12 +88,15 @@ def test_record_latency_appends_each_row_once_across_a_failure(spark, folder):
     stamped = job.result().select("msg_offset", "latency_ms").collect()
     assert sorted(stamped) == [(0, 5), (1, None), (2, -7), (3, None)]
     assert all(len(line) == 8 for line in json_lines(f"{output}/records"))
-    assert {tuple(sample) for sample in json_lines(f"{output}/progress")} == {tuple(CONTINUOUS_SAMPLE)}
+    found = {tuple(sample) for sample in json_lines(f"{output}/progress")}
+    assert found == {tuple(CONTINUOUS_SAMPLE)}
 
 
 def test_record_latency_runs_continuously_where_the_source_allows(spark, folder):
     with pytest.raises(ValueError, match="micro-batches"):
-        latency.measure_record_latency(spark, topic_of(folder, []), f"{folder}/a", trigger=CONTINUOUS)
+        latency.measure_record_latency(
+            spark, topic_of(folder, []), f"{folder}/a", trigger=CONTINUOUS
+        )
     job = latency.measure_record_latency(spark, PacedLoad(2), f"{folder}/b", trigger=CONTINUOUS)
     job.stop_when(Path(folder, "b", "_checkpoint", "query", "commits", "1").exists, 60)
     assert job.query.exception() is None
@@ -120,7 +125,9 @@ def test_regional_windows_are_emitted_once_as_they_close(spark, folder, capsys):
     rejects = regional_latency.RunFolder(spark, str(run)).rejects.read()
     assert rejects.collect() == [(0, 1, b"{", "not_json", 1)]
     with pytest.raises(ValueError, match="closed for good"):
-        regional_latency.measure_regional_latency(spark, topic, root, resume=run.name, trigger=DRAIN)
+        regional_latency.measure_regional_latency(
+            spark, topic, root, resume=run.name, trigger=DRAIN
+        )
 
 
 def test_windows_close_on_an_idle_stream(spark, small_dir):
@@ -129,7 +136,9 @@ def test_windows_close_on_an_idle_stream(spark, small_dir):
     for window in windows:
         counted[window.region] += window.records
         assert 0 <= window.close_delay_ms < 30_000
-    expected = select(small_dir, f"WITH {SALES} SELECT region, count(*) FROM timed_sales GROUP BY 1")
+    expected = select(
+        small_dir, f"WITH {SALES} SELECT region, count(*) FROM timed_sales GROUP BY 1"
+    )
     assert counted == dict(expected)
 
 

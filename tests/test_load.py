@@ -57,11 +57,13 @@ def test_draws_depend_on_the_seed_and_not_on_the_partitioning(spark):
     for generate, count in ((planned_sales, 210), (planned_readings, 150)):
         drawn = tuples(generate(plans, seed=1))
         assert drawn.total() == count
-        assert drawn == tuples(generate(plans.coalesce(1), seed=1)) != tuples(generate(plans, seed=2))
+        assert drawn == tuples(generate(plans.coalesce(1), seed=1))
+        assert drawn != tuples(generate(plans, seed=2))
 
 
 def test_planned_sales_are_published_without_keys(spark, folder):
-    plans, topic = frame(spark, awkward_tables(0)["load_plans"], LOAD_PLAN), FileTopic(f"{folder}/t")
+    plans = frame(spark, awkward_tables(0)["load_plans"], LOAD_PLAN)
+    topic = FileTopic(f"{folder}/topic")
     sales = producers.publish_sales_load(plans, topic, max_amount=2).collect()
     assert {row.amount for row in sales} == {1, 2}
     assert min(row.event_time for row in sales) == START_MS

@@ -39,7 +39,9 @@ def segments(windows):
     def cost(piece):
         return np.var([math.log1p(latency) for _, latency in piece]) * len(piece)
 
-    cuts = [(round(cost(windows[:k]) + cost(windows[k:]), 9), k) for k in range(3, len(windows) - 2)]
+    cuts = [
+        (round(cost(windows[:k]) + cost(windows[k:]), 9), k) for k in range(3, len(windows) - 2)
+    ]
     if cuts and cost(windows) - min(cuts)[0] > 2:
         return segments(windows[: min(cuts)[1]]) + segments(windows[min(cuts)[1] :])
     return [(windows[0][0], windows[-1][0], len(windows), fmean(latency for _, latency in windows))]
@@ -58,10 +60,11 @@ def test_change_points_equal_an_exhaustive_search(spark, medium_dir):
 
 def test_long_logs_are_cut_by_spark_with_the_same_result(spark, narrow_blocks):
     series = {1: [9000] * 3 + [100] * 14 + [9000] * 3, 2: [5, 9000], 3: [0] * 3 + [900] * 3}
+    starts = [at(5 * n) for n in range(20)]
     expected = [
         (log, number, *segment)
         for log, latencies in series.items()
-        for number, segment in enumerate(segments([(at(5 * n), x) for n, x in enumerate(latencies)]), 1)
+        for number, segment in enumerate(segments(list(zip(starts, latencies))), start=1)
     ]
     found = change_points.level_stretches(log_lines(spark, series), windows_per_task=8)
     assert_same_rows(found.collect(), expected)
@@ -72,13 +75,15 @@ def assert_regimes(rows):
     numbers = np.array([row.regime for row in rows])
     centres = np.array(sorted({(row.centre_y, row.centre_x) for row in rows}))
     assert len(centres) == min(3, len(np.unique(points, axis=0)))
-    assert [tuple(centres[row.regime - 1]) for row in rows] == [(r.centre_y, r.centre_x) for r in rows]
+    found = [tuple(centres[row.regime - 1]) for row in rows]
+    assert found == [(r.centre_y, r.centre_x) for r in rows]
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances[np.arange(len(rows)), numbers - 1] <= distances.min(axis=1) + 1e-12).all()
     for number, centre in enumerate(centres, start=1):
         assert math.dist(points[numbers == number].mean(axis=0), centre) <= 0.01
     bands = np.array_split(np.array(sorted(map(tuple, points))), min(3, len(points)))
-    assert distances.min(axis=1).sum() <= sum(b.var(axis=0).sum() * len(b) for b in bands) * 1.01 + 1e-3
+    banded = sum(band.var(axis=0).sum() * len(band) for band in bands)
+    assert distances.min(axis=1).sum() <= banded * 1.01 + 1e-3
 
 
 def test_regimes_are_a_settled_clustering(spark, medium_dir):
@@ -95,7 +100,7 @@ def test_regimes_of_few_distinct_points(spark, latencies):
 
 
 def plain_mixture(latencies, iterations):
-    """Expectation-maximization over the rows themselves, with densities and not their logarithms."""
+    """Expectation-maximization over the rows themselves, with plain densities."""
     y = np.log1p(np.sort(latencies))
     parts = [[0.5, y[percent * (len(y) - 1) // 100], 1.0] for percent in (25, 99)]
     for _ in range(iterations):
@@ -109,14 +114,20 @@ def plain_mixture(latencies, iterations):
 
 
 def test_mixtures_equal_a_plain_fit(spark, medium_dir):
-    by_run = select(medium_dir, f"WITH {TRACES} SELECT run_id, list(latency_ms) FROM timed GROUP BY 1")
+    by_run = select(
+        medium_dir, f"WITH {TRACES} SELECT run_id, list(latency_ms) FROM timed GROUP BY 1"
+    )
     expected = [(run, *plain_mixture(latencies, 20)) for run, latencies in by_run]
     assert_same_rows(runs.latency_mixture_fit(spark, medium_dir).collect(), expected)
 
 
 def test_large_runs_are_fitted_by_spark_with_the_same_result(spark):
-    by_run = {1: [0, 1, 1, 1, 2, 3, 5, 900, 1000, 1000], 2: [7], 3: [4, 4, 5], 4: [100, 101, 102, 103]}
-    traces = traces_of(spark, [(run, None, 0, ms) for run, values in by_run.items() for ms in values])
+    by_run = {
+        1: [0, 1, 1, 1, 2, 3, 5, 900, 1000, 1000], 2: [7], 3: [4, 4, 5], 4: [100, 101, 102, 103]
+    }
+    traces = traces_of(
+        spark, [(run, None, 0, ms) for run, values in by_run.items() for ms in values]
+    )
     found = mixture.fit_mixtures(traces, iterations=4, latencies_per_task=3).collect()
     assert_same_rows(found, [(run, *plain_mixture(values, 4)) for run, values in by_run.items()])
 
@@ -141,7 +152,11 @@ def test_effects_leave_no_mean_residual(spark, medium_dir):
 
 def test_effects_converge_when_runs_share_few_regions(spark):
     rng = Random(0)
-    chain = [(run, f"r{run + step}", rng.randrange(9000)) for run in range(1, 6) for step in [0] * 9 + [1]]
+    chain = [
+        (run, f"r{run + step}", rng.randrange(9000))
+        for run in range(1, 6)
+        for step in [0] * 9 + [1]
+    ]
     rows = [*chain, (9, None, 5), (9, None, 0)]
     traces = traces_of(spark, [(run, region, 0, latency) for run, region, latency in rows])
     assert_effects_fit(effects.fit_effects(traces).collect(), rows)
@@ -159,14 +174,18 @@ def test_the_curve_is_the_closest_rising_one(spark, medium_dir):
         sums = np.cumsum([0, *(point[3] * point[4] for point in points)])
         for at_point, point in enumerate(points):
             after = slice(at_point + 1, None)
-            lows = [((sums[after] - sums[i]) / (weights[after] - weights[i])).min() for i in range(at_point + 1)]
+            lows = [
+                ((sums[after] - sums[i]) / (weights[after] - weights[i])).min()
+                for i in range(at_point + 1)
+            ]
             expected.append((*point, float(max(lows))))
     assert_same_rows(runs.throughput_latency_curve(spark, medium_dir).collect(), expected)
 
 
 def test_intervals_agree_with_a_much_larger_bootstrap(spark, medium_dir):
     sql = f"""WITH {TRACES} SELECT run_id, list([n, total]) FROM (
-        SELECT run_id, count(*) AS n, sum(latency_ms) AS total FROM timed GROUP BY run_id, window_start)
+        SELECT run_id, count(*) AS n, sum(latency_ms) AS total
+        FROM timed GROUP BY run_id, window_start)
         GROUP BY 1"""
     found = {row.run_id: row for row in runs.run_latency_confidence(spark, medium_dir).collect()}
     by_run = select(medium_dir, sql)
@@ -190,7 +209,8 @@ def test_intervals_of_tiny_runs_repeat_with_their_seed(spark):
 
 EXAMPLES = f"""WITH {RESULT_LOGS}, ahead AS (
     SELECT *, max(worst_p99_ms) OVER (PARTITION BY log_id ORDER BY window_start
-        RANGE BETWEEN INTERVAL 1 SECOND FOLLOWING AND INTERVAL 30 SECOND FOLLOWING) > 2000 AS breached
+        RANGE BETWEEN INTERVAL 1 SECOND FOLLOWING AND INTERVAL 30 SECOND FOLLOWING) > 2000
+        AS breached
     FROM log_windows)
 SELECT a.log_id, a.window_start, a.avg_latency, b.avg_latency, a.breached
 FROM ahead a JOIN log_windows b
@@ -245,4 +265,5 @@ def test_held_out_errors_are_saved_beside_the_baseline(spark, medium_dir, folder
     predictions = forecasts.predict_breaches(lines).report(folder).collect()
     errors = spark.read.parquet(f"{folder}/errors").first()
     assert errors.examples == len(predictions) and errors.model < errors.training_share
-    assert errors.model == pytest.approx(fmean((r.probability - r.breached) ** 2 for r in predictions))
+    squares = [(row.probability - row.breached) ** 2 for row in predictions]
+    assert errors.model == pytest.approx(fmean(squares))

@@ -93,7 +93,12 @@ def test_percentiles_equal_a_lookup_in_the_sorted_values(spark, groups):
     percents = (0, 29, 50, 95, 99, 100)
     found = values.summarize(n=values.count(), mean=values.mean(), **values.percentiles(percents))
     assert set(tuples(found)) == {
-        (key, len(xs), float(sum(xs)) / len(xs), *(sorted(xs)[p * (len(xs) - 1) // 100] for p in percents))
+        (
+            key,
+            len(xs),
+            float(sum(xs)) / len(xs),
+            *(sorted(xs)[p * (len(xs) - 1) // 100] for p in percents),
+        )
         for key, xs in groups.items()
     }
 
@@ -101,10 +106,13 @@ def test_percentiles_equal_a_lookup_in_the_sorted_values(spark, groups):
 def test_exact_and_approximate_percentiles_are_different_definitions(spark):
     rows = [(n, at(0), latency) for n in (1, 2, 4, 10, 100) for latency in range(1, n + 1)]
     sales = frame(spark, rows, "n int, time timestamp, latency_ms bigint")
-    exact = windows.exact_latency_metrics(windows.window_histogram(sales, "time", keys=["n"]), ["n"])
+    exact = windows.exact_latency_metrics(
+        windows.window_histogram(sales, "time", keys=["n"]), ["n"]
+    )
     sketched = windows.approximate_latency_metrics(sales, "time", keys=["n"])
     assert dict(exact.select("n", "p95_ms").collect()) == {1: 1, 2: 1, 4: 3, 10: 9, 100: 95}
-    assert dict(sketched.select("n", "p95_latency_ms").collect()) == {1: 1, 2: 2, 4: 4, 10: 10, 100: 95}
+    found = dict(sketched.select("n", "p95_latency_ms").collect())
+    assert found == {1: 1, 2: 2, 4: 4, 10: 10, 100: 95}
 
 
 def test_sketched_percentiles_of_a_large_window_are_within_one_rank_in_ten_thousand(spark):
@@ -117,8 +125,12 @@ def test_sketched_percentiles_of_a_large_window_are_within_one_rank_in_ten_thous
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_if_it_is_small(spark, series, monkeypatch, how, limit, strategy):
+@pytest.mark.parametrize(
+    ("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
+def test_a_lookup_is_broadcast_only_if_it_is_small(
+    spark, series, monkeypatch, how, limit, strategy
+):
     monkeypatch.setattr(spreading, "BROADCAST_BYTES", limit)
     lookup = frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("absent", 4)], "key string, tag int")
     joined = spreading.join_lookup(series, lookup, ["key"], how)
@@ -130,7 +142,11 @@ def test_expand_numbers_the_copies_and_deals_out_a_large_row(spark):
     counts = {1: 200_001, 2: 8192, 3: 1, 4: 0, 5: -1, 6: None}
     copies = spreading.expand(frame(spark, list(counts.items()), "id int, n int"), "n", "copy")
     summary = copies.withColumn("task", F.spark_partition_id()).groupBy("id").agg(
-        F.count("*"), F.count_distinct("copy"), F.min("copy"), F.max("copy"), F.count_distinct("task")
+        F.count("*"),
+        F.count_distinct("copy"),
+        F.min("copy"),
+        F.max("copy"),
+        F.count_distinct("task"),
     )
     assert sorted(summary.collect()) == [
         (1, 200_001, 200_001, 0, 200_000, 8),

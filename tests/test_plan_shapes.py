@@ -60,4 +60,6 @@ def test_scans_read_only_what_they_need(spark, small_dir):
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, small_dir):
-    assert re.search("WindowGroupLimit .*Partial", final_plan(QUERIES["slowest_sales"](spark, small_dir)))
+    assert re.search(
+        "WindowGroupLimit .*Partial", final_plan(QUERIES["slowest_sales"](spark, small_dir))
+    )

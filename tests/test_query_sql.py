@@ -1,39 +1,75 @@
-"""Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
+"""Every ready-made query against its SQL, on ordinary, awkward and empty tables.
+
+A query on little data mostly waits, so several run side by side in the one session.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
+from streamgauge.operators import ordered
 from streamgauge.plans.catalog import all_queries, sql_of
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import assert_matches_sql
+from tests.support import NARROW_BLOCK, assert_matches_sql
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+@contextmanager
+def running_checks(request, spark, data_dir):
+    """Start the check of each selected query of the requesting class; yields a future per name."""
+
+    def check(name):
+        result = QUERIES[name](spark, data_dir)
+        if sql := sql_of(QUERIES[name]):
+            assert_matches_sql(result, data_dir, sql)
+        else:
+            assert result.collect() == []
+
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
 
+class TestOrdinaryTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, small_dir):
+        with running_checks(request, spark, small_dir) as futures:
+            yield futures
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_matches_its_sql(self, checks, name):
+        checks[name].result()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, sql_of(QUERIES[name]))
+class TestAwkwardTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, tmp_path_factory):
+        data_dir = write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+        with pytest.MonkeyPatch.context() as patched:
+            patched.setattr(ordered, "BLOCK_WIDTH", NARROW_BLOCK)
+            with running_checks(request, spark, data_dir) as futures:
+                yield futures
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_matches_its_sql(self, checks, name):
+        checks[name].result()
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_on_awkward_rows(spark, awkward_dir, narrow_blocks, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_of(QUERIES[name]))
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, tmp_path_factory):
+        data_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+        with running_checks(request, spark, data_dir) as futures:
+            yield futures
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if sql := sql_of(QUERIES[name]):
-        assert_matches_sql(result, empty_dir, sql)
-    else:
-        assert result.collect() == []
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_matches_its_sql_or_is_empty(self, checks, name):
+        checks[name].result()

@@ -1,4 +1,4 @@
-"""The strict and the lenient reading of payloads. The damaged payloads are made up for the tests."""
+"""The strict and the lenient reading of payloads. The damaged ones are made up for the tests."""
 
 import json
 import re
@@ -65,7 +65,8 @@ def lenient(text: str):
     for name, default, bits in (("amount", 0, 31), ("event_time", START_MS, 63)):
         value = document.get(name, default)
         spelled = isinstance(value, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", value)
-        if not (spelled or isinstance(value, int | Decimal)) or not -(2**bits) <= int(value) < 2**bits:
+        is_number = spelled or isinstance(value, int | Decimal)
+        if not is_number or not -(2**bits) <= int(value) < 2**bits:
             return f"bad_{name}"
         values.append(int(value))
     region = document.get("region")
@@ -112,8 +113,8 @@ def test_strict_reading_keeps_every_row(spark):
 def test_only_one_whole_standard_value_is_json(spark):
     texts = random_payloads(2000)
     rows = frame(spark, [(text,) for text in texts], "text string")
-    values = with_json(rows, F.col("text")).where("json IS NOT NULL").select("text")
-    objects = with_json_fields(rows, F.col("text"), ["amount"]).where("json IS NOT NULL").select("text")
+    values = with_json(rows, F.col("text")).where("json IS NOT NULL")
+    objects = with_json_fields(rows, F.col("text"), ["amount"]).where("json IS NOT NULL")
     valid = sorted(filter(is_json, texts))
     assert sorted(row.text for row in values.collect()) == valid
     assert sorted(row.text for row in objects.collect()) == [

@@ -12,7 +12,7 @@ import pytest
 from streamgauge.jobs import consumers
 from streamgauge.plans import pairs, stream_steps, topics
 from streamgauge.schemas import COMMIT, MESSAGE, MESSAGE_ID, PAIR
-from streamgauge.session import default_settings
+from streamgauge.session import session_settings
 from streamgauge.sources.feed import Subscription
 from streamgauge.sources.logs import read_logs
 from streamgauge.sources.replay import Replay
@@ -61,8 +61,9 @@ def test_kafka_records_become_messages(spark, continuous):
             (None, b"a", "sales", 1, 2**40, at(0), 0, [("trace", b"x"), ("producer_id", b"7")]),
             (b"k", None, "sales", 2, 0, at(1), 1, None),
         ],
-        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
-        "timestampType int, headers array<struct<key: string, value: binary>>",
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int, "
+        "headers array<struct<key: string, value: binary>>",
     )
     messages = from_kafka_records(records, continuous)
     assert ", ".join(map(" ".join, messages.dtypes)) == MESSAGE
@@ -72,7 +73,9 @@ def test_kafka_records_become_messages(spark, continuous):
     ]
 
 
-@pytest.mark.parametrize("settings", [{"start": "newest"}, {"start": at(0)}, {"max_per_trigger": 0}])
+@pytest.mark.parametrize(
+    "settings", [{"start": "newest"}, {"start": at(0)}, {"max_per_trigger": 0}]
+)
 def test_senseless_subscriptions_are_refused(settings):
     with pytest.raises(ValueError):
         Subscription(**settings)
@@ -100,15 +103,21 @@ def test_a_restart_goes_on_from_its_position_and_not_from_the_newest_message(spa
 
 @pytest.mark.parametrize(("group", "offsets"), [("known", [2, 3]), ("new", [0, 1, 2, 3])])
 def test_a_job_starts_where_its_group_left_off(spark, folder, group, offsets):
-    commits = frame(spark, [(1, "known", "sales", 0, 3, at(0)), (2, "known", "sales", 0, 2, at(0))], COMMIT)
-    topic = FileTopic(deliver(f"{folder}/topic", [message(n, "x") for n in range(4)]), commits=commits)
+    commits = frame(
+        spark, [(1, "known", "sales", 0, 3, at(0)), (2, "known", "sales", 0, 2, at(0))], COMMIT
+    )
+    topic = FileTopic(
+        deliver(f"{folder}/topic", [message(n, "x") for n in range(4)]), commits=commits
+    )
     job = consumers.subscribe(spark, topic, f"{folder}/job", group=group, trigger=DRAIN)
     assert sorted(row.msg_offset for row in job.result().collect()) == offsets
 
 
 def test_groups_save_their_positions(spark, folder):
     topic = topic_of(folder, [message(0, "a"), message(1, "b")], [message(1, "b")])
-    commits = frame(spark, [(1, "g", "sales", 0, 1, at(0)), (2, "h", "sales", 0, 99, at(0))], COMMIT)
+    commits = frame(
+        spark, [(1, "g", "sales", 0, 1, at(0)), (2, "h", "sales", 0, 99, at(0))], COMMIT
+    )
 
     def start():
         delivered = consumers.deliver_to_groups(spark, topic, commits, f"{folder}/job")
@@ -144,7 +153,8 @@ def test_a_backlog_is_drained_in_capped_batches_across_a_restart(spark, folder):
 
     assert_capped(delivered, 70)
     assert sorted(row[:3] for row in delivered) == sorted(
-        (m["partition_id"], m["msg_offset"], m["payload"] and len(m["payload"])) for m in backlog + added
+        (m["partition_id"], m["msg_offset"], m["payload"] and len(m["payload"]))
+        for m in backlog + added
     )
     assert {row.partition_id for row in delivered if row.batch_no == 1} == {0, 1, 2}
 
@@ -177,7 +187,9 @@ def test_a_replay_delivers_even_chunks_in_order(spark, medium_dir, query, table,
 
 
 def test_a_replay_of_few_rows_resumes_without_repeats(spark, folder):
-    replay = Replay(frame(spark, [(2, None, None, at(0)), (1, 1, 1, at(1))], PAIR), ["arrival_time"])
+    replay = Replay(
+        frame(spark, [(2, None, None, at(0)), (1, 1, 1, at(1))], PAIR), ["arrival_time"]
+    )
     consumers.record_batches(spark, replay, folder)
     forget_last_commit(folder)
     replayed = consumers.record_batches(spark, replay, folder).result()
@@ -190,7 +202,7 @@ def test_lines_are_numbered_across_splits_and_part_files(spark, folder):
     for batch, text in ((10, b"c\xff\n"), (2, b"a\nb\n")):
         Path(folder, "run", f"batch={batch}").mkdir(parents=True)
         Path(folder, "run", f"batch={batch}", "part-00000.txt").write_bytes(text)
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_logs(spark, [f"{folder}/long.log", f"{folder}/run"]).collect()
 
     def lines_of(name):

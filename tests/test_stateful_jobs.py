@@ -36,7 +36,9 @@ def across_a_failure(job, spark, folder, schema, before, after, **settings):
     output = f"{folder}/job"
     job(spark, stream_of(folder, schema, before), output, trigger=DRAIN, **settings)
     forget_last_commit(output)
-    return job(spark, stream_of(folder, schema, after), output, trigger=TO_THE_END, **settings).result()
+    return job(
+        spark, stream_of(folder, schema, after), output, trigger=TO_THE_END, **settings
+    ).result()
 
 
 def reading(offset, second, sensor="sensor_1", taken=0, **values):
@@ -48,7 +50,9 @@ def test_regional_totals_resume_and_emit_the_whole_table(spark, folder, capsys):
     long_name = "x" * 50
     before = [sale(0, 0, amount=151), sale(1, 0, amount=150), sale(2, 0, region=long_name)]
     after = [sale(3, 1, amount=2**31 - 1)]
-    totals = across_a_failure(sales.keep_regional_totals, spark, folder, MESSAGE, before, after, show=True)
+    totals = across_a_failure(
+        sales.keep_regional_totals, spark, folder, MESSAGE, before, after, show=True
+    )
     assert sorted(totals.collect()) == [("north", 2**31 + 150, 2), (long_name, 200, 1)]
     assert f"{long_name}\t200\t1" in capsys.readouterr().out.split("Batch 1")[1]
 
@@ -69,7 +73,8 @@ def test_no_pair_is_dropped_however_late_it_is_stored(spark, folder):
     batches = [[(n, 1, 10, at(second))] for n, second in enumerate([3, 600, 1200, 4])]
     source = stream_of(folder, PAIR, *batches)
     sums = pairs.sum_pairs(spark, source, f"{folder}/job", trigger=TO_THE_END).result()
-    assert sorted(sums.select("window_start", "total").collect()) == [(at(0), 20), (at(600), 10), (at(1200), 10)]
+    found = sorted(sums.select("window_start", "total").collect())
+    assert found == [(at(0), 20), (at(600), 10), (at(1200), 10)]
     with pytest.raises(ValueError, match="needs a lateness"):
         pairs.sum_pairs(spark, source, f"{folder}/live", trigger=LIVE)
 
@@ -83,7 +88,9 @@ def test_a_late_pair_revises_its_minute_and_the_running_estimate(spark, folder):
 
 def test_numeric_mean_prints_each_summary_line(spark, folder, capsys):
     payloads = [("1.5", 0), ("x", 1), ("2.5", 9), ("{}", 10), ("inf", 20), ("1", 21)]
-    topic = topic_of(folder, [message(n, text, second) for n, (text, second) in enumerate(payloads)])
+    topic = topic_of(
+        folder, [message(n, text, second) for n, (text, second) in enumerate(payloads)]
+    )
     sensors.average_numbers(spark, topic, f"{folder}/job", show=True, trigger=TO_THE_END)
     assert capsys.readouterr().out.splitlines() == [
         "key=dummy_key, count=2, avg=2.000000000",
@@ -115,7 +122,9 @@ def test_a_late_reading_joins_two_sessions(spark, folder):
 def test_readings_are_loaded_into_a_typed_and_a_quarantine_table(spark, folder):
     good, hot = reading(0, 0, temperature=20, humidity=60), reading(1, 0, temperature=31, taken=1)
     sensors.load_readings(frame(spark, [good, good, hot], MESSAGE), folder)
-    readings, faulty = (spark.read.parquet(f"{folder}/{name}") for name in ("readings", "quarantine"))
+    readings, faulty = (
+        spark.read.parquet(f"{folder}/{name}") for name in ("readings", "quarantine")
+    )
     assert readings.select("sensor_id", "temperature").collect() == [("sensor_1", 20.0)]
     assert faulty.select("payload", "problems").collect() == [
         (hot["payload"], "temperature,humidity,timestamp")
@@ -129,7 +138,8 @@ def test_the_archive_holds_each_message_once(spark, folder):
     old, empty = message(0, b"\xff", -30 * 86_400), message(1, None, producer_id=None)
     new = message(1, "x", topic="other")
     manifest = across_a_failure(job, spark, folder, MESSAGE, [old, old, empty], [empty, new, old])
-    assert sorted(manifest.select("topic", "record_date", "messages", "null_payloads").collect()) == [
+    found = sorted(manifest.select("topic", "record_date", "messages", "null_payloads").collect())
+    assert found == [
         ("other", date(2025, 3, 1), 1, 0),
         ("sales", date(2025, 1, 30), 1, 0),
         ("sales", date(2025, 3, 1), 1, 1),
@@ -142,7 +152,9 @@ def test_the_archive_holds_each_message_once(spark, folder):
 def test_a_resend_is_recognized_after_a_restart(spark, folder):
     send = message(0, None, producer_id=None)
     resend = send | {"msg_offset": 9, "partition_id": 3, "read_time": at(9000)}
-    windows = across_a_failure(archive.drop_resends, spark, folder, MESSAGE, [send], [resend, message(1, "")])
+    windows = across_a_failure(
+        archive.drop_resends, spark, folder, MESSAGE, [send], [resend, message(1, "")]
+    )
     assert windows.collect() == [(at(0), 3, 2, 1, 0.4)]
     clean = spark.read.parquet(f"{folder}/job/clean")
     assert sorted(row.msg_offset for row in clean.collect()) == [0, 1]
@@ -151,13 +163,18 @@ def test_a_resend_is_recognized_after_a_restart(spark, folder):
 @pytest.mark.parametrize("rates_only", [False, True])
 def test_a_progress_sample_is_appended_once(spark, folder, rates_only):
     def report(report_id, batch, rows):
-        fields = {"timestamp": "2025-03-01T00:00:00.000001Z", "batchId": batch, "numInputRows": rows}
+        fields = {
+            "timestamp": "2025-03-01T00:00:00.000001Z", "batchId": batch, "numInputRows": rows
+        }
         return report_id, at(0), json.dumps(fields)
 
     before, after = [report(2, 0, 22), report(1, 0, 11)], [report(3, 0, 33), report(4, 1, 44)]
     job = progress.log_progress_metrics
-    samples = across_a_failure(job, spark, folder, PROGRESS_REPORT, before, after, rates_only=rates_only)
-    assert sorted(samples.select("batch_time", "num_input_rows").collect()) == [(at(1e-6), 11), (at(1e-6), 44)]
+    samples = across_a_failure(
+        job, spark, folder, PROGRESS_REPORT, before, after, rates_only=rates_only
+    )
+    found = sorted(samples.select("batch_time", "num_input_rows").collect())
+    assert found == [(at(1e-6), 11), (at(1e-6), 44)]
     assert len(samples.columns) == (4 if rates_only else 12)
     lines = spark.read.text(f"{folder}/job/samples").collect()
     assert len(lines) == 2 and all('"input_rows_per_second":null' in line.value for line in lines)
@@ -169,7 +186,9 @@ def trace(run, sale_id, done_ms, latency_ms=0):
 
 def test_a_late_trace_revises_only_its_own_window(spark, folder):
     before = [trace(1, 1, 0, 10), trace(1, 2, 1, 30), trace(2, 1, 0, 5), trace(1, 3, 600_000, 7)]
-    metrics = across_a_failure(traces.keep_window_metrics, spark, folder, TRACE, before, [trace(1, 4, 2, 20)])
+    metrics = across_a_failure(
+        traces.keep_window_metrics, spark, folder, TRACE, before, [trace(1, 4, 2, 20)]
+    )
     assert sorted(metrics.select("run_id", "window_start", "records", "p50_ms").collect()) == [
         (1, at(0), 3, 20),
         (1, at(600), 1, 7),

@@ -8,7 +8,7 @@ import pytest
 from streamgauge.analytics.run_latency import OUTLIER, window_outliers
 from streamgauge.jobs.user_functions import run_record_function, run_window_function
 from streamgauge.operators.user_functions import apply_window, map_records
-from streamgauge.session import default_settings
+from streamgauge.session import session_settings
 from streamgauge.sources.replay import Replay
 from streamgauge.streaming.runner import TO_THE_END
 from tests.support import at, frame, tuples
@@ -18,7 +18,7 @@ BIG = 2**63 - 1
 
 @pytest.fixture
 def small_arrow_batches(spark):
-    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         yield
 
 
@@ -27,7 +27,9 @@ def test_a_failing_record_does_not_stop_the_others(spark, folder):
         answers = {"drop": None, "mistype": {"out": "text"}, "overflow": {"out": BIG + 1}, "odd": 7}
         return (answers | {"keep": {"out": record["n"]}})[record["do"]]
 
-    cases = [("keep", BIG), ("keep", None), ("drop", 1), ("mistype", 2), ("overflow", 3), ("odd", 4)]
+    cases = [
+        ("keep", BIG), ("keep", None), ("drop", 1), ("mistype", 2), ("overflow", 3), ("odd", 4)
+    ]
     rows = frame(spark, [*cases, (None, 5)], "do string, n bigint")
     table = map_records(rows, answer, "out bigint", keep=["do"])
     failures = [(do, None, True) for do in ("mistype", "overflow", "odd", None)]
@@ -36,7 +38,9 @@ def test_a_failing_record_does_not_stop_the_others(spark, folder):
     assert table.where("do IS NULL").first().error == "KeyError(None)"
 
     stream = Replay(rows, ["n"], 2)
-    job = run_record_function(spark, stream, folder, answer, "out bigint", keep=["do"], trigger=TO_THE_END)
+    job = run_record_function(
+        spark, stream, folder, answer, "out bigint", keep=["do"], trigger=TO_THE_END
+    )
     assert tuples(job.result()) == tuples(table)
 
 
@@ -57,10 +61,13 @@ def test_a_window_function_sees_key_bounds_and_all_rows(spark, folder, small_arr
             (None, at(5), "(None,) 05-10 1: <NA>"),
         ]
     )
-    assert tuples(apply_window(rows, ["key"], "time", 5, describe, "seen string", ["n"])) == expected
+    found = tuples(apply_window(rows, ["key"], "time", 5, describe, "seen string", ["n"]))
+    assert found == expected
 
     window = {"keys": ["key"], "time": "time", "order_by": ["n"], "trigger": TO_THE_END}
-    job = run_window_function(spark, Replay(rows, ["n"], 2), folder, describe, "seen string", **window)
+    job = run_window_function(
+        spark, Replay(rows, ["n"], 2), folder, describe, "seen string", **window
+    )
     assert tuples(job.result()) == expected
 
 
