@@ -28,13 +28,12 @@ def archive_messages(
     """
     run = StreamRun(spark, output, trigger)
     messages = reduce(DataFrame.unionByName, [run.read(source) for source in sources])
-    # A topic that is created anew reuses its offsets, so the content is part of the identity.
-    content = F.xxhash64(*messages.columns).alias("content")
+    # The time tells apart the messages of a topic that was created anew and reuses its offsets.
     archive = DistinctTable(
         spark,
         f"{output}/archive",
         MESSAGE,
-        keys=["topic", *MESSAGE_ID, "record_time", content],
+        keys=["topic", *MESSAGE_ID, "record_time"],
         time="record_time",
         date="record_date",
         partition_by=["topic"],

@@ -104,7 +104,9 @@ def _run_trial(
     rate = math.ceil(messages / seconds)
     warm_up = rate * WARM_UP_SECONDS
     # A continuous task holds its core for good, so leave half of the cores free.
-    partitions = max(1, spark.sparkContext.defaultParallelism // 2)
+    partitions = spark.sparkContext.defaultParallelism // 2
+    if not partitions:
+        raise ValueError("a live trial needs at least two cores")
     load = PacedLoad(rate, partitions=partitions, messages=warm_up + messages)
 
     sales = parse_sales(run.read(load), "event_time", map_only=True)

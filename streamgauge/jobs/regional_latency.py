@@ -79,9 +79,9 @@ def measure_regional_latency(
     Each run writes to a new folder ``output_root/yyyyMMdd_HHmmss``, unless ``resume`` names an
     earlier one. Malformed messages are set aside with their errors. ``show`` prints the lines too.
 
-    Latency runs up to ``clock``, whose windows close as later messages come. With ``on_wall_clock``
-    the windows are those in which this job meets the messages, and each closes about a second after
-    its end even if the topic has gone idle.
+    Latency and windows go by ``clock``, which on a live source is the wall clock. With
+    ``on_wall_clock``, stored messages too fall into the window in which this job meets them. A
+    window of the wall clock closes shortly after its end even if the topic has gone idle.
     """
     path = f"{output_root}/{resume}" if resume else sinks.new_run_folder(spark, output_root)
     run = StreamRun(spark, path, trigger)

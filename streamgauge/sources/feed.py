@@ -17,7 +17,7 @@ MAX_PER_TRIGGER = 100_000
 
 # The least input that is worth a task, and with it a state store, of its own.
 MESSAGES_PER_TASK = 25_000
-BYTES_PER_TASK = 512 * 1024
+BYTES_PER_TASK = 128 * 1024
 
 
 @dataclass(frozen=True)
@@ -48,13 +48,14 @@ class Feed(NamedTuple):
 
     ``in_one_batch``: all that is stored when the query starts arrives in a single micro-batch.
     ``ordered_by``: a column whose values never fall from one micro-batch to the next.
+    ``live``: messages come as they are sent, even one by one, and ``read_time`` is the wall clock.
     ``stored_bytes``: the size of all that is stored when the query starts.
     """
 
     rows: DataFrame
     in_one_batch: bool = False
     ordered_by: str | None = None
-    allows_continuous: bool = False
+    live: bool = False
     stored_bytes: int | None = None
 
 

@@ -117,7 +117,7 @@ class PacedLoad:
             F.lit(None).cast("bigint").alias("producer_id"),
             read_time.alias("read_time"),
         )
-        return Feed(messages, ordered_by="read_time", allows_continuous=True)
+        return Feed(messages, ordered_by="read_time", live=True)
 
     def _released_ms(self) -> Column:
         until_release = divide_whole((self.rate - F.col("value") % self.rate) * 1000, self.rate)

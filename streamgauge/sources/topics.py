@@ -86,7 +86,7 @@ class KafkaTopic:
         """Subscribe to the topic."""
         records = spark.readStream.load(format="kafka", **self.read_options(subscription))
         messages = from_kafka_records(records, subscription.continuous)
-        return Feed(messages, ordered_by="read_time", allows_continuous=True)
+        return Feed(messages, ordered_by="read_time", live=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker retains."""

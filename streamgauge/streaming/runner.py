@@ -11,11 +11,10 @@ from time import monotonic
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamgauge import storage
-from streamgauge.session import session_settings, task_count
+from streamgauge.session import session_settings
 from streamgauge.sources.feed import (
     BYTES_PER_TASK,
     MESSAGES_PER_TASK,
@@ -25,7 +24,9 @@ from streamgauge.sources.feed import (
     Subscription,
 )
 from streamgauge.streaming import sinks
+from streamgauge.streaming.marks import UNTIL_THE_END, Marks, reached_the_end
 from streamgauge.streaming.progress_log import ProgressLog
+from streamgauge.streaming.tuning import stream_settings
 
 _log = logging.getLogger(__name__)
 
@@ -33,28 +34,6 @@ Until = Literal["stopped", "drained", "closed"]
 
 _POLL_SECONDS = 0.25
 
-# The end-of-input mark lies some 30,000 years ahead, and a watermark that waits for it trails the
-# newest row by 10,000 years. So the mark closes every real window, and no real row closes any.
-_END_OF_INPUT_SECONDS = 10**12
-_UNTIL_END_OF_INPUT = "3650000 days"
-
-_STATE = "spark.sql.streaming.stateStore"
-_ENGINE = "org.apache.spark.sql.execution.streaming"
-_STREAM_SETTINGS = {
-    # RocksDB keeps state on disk, where Spark's default store would need it all on the heap.
-    f"{_STATE}.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-# A local disk renames atomically and Hadoop checksums its files already. Spark's extra care there
-# starts several shell processes per checkpoint file.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class Trigger:
@@ -123,10 +102,9 @@ class StreamRun:
         self.folder = folder
         self.trigger = trigger
         self._checkpoint = f"{folder}/_checkpoint"
-        self._end_mark = f"{self._checkpoint}/end-of-input/mark"
         self._feeds: list[Feed] = []
         self._useful_tasks = 0.0
-        self._end_stream: DataFrame | None = None
+        self._marks: Marks | None = None
 
     def read(
         self,
@@ -139,7 +117,7 @@ class StreamRun:
         continuous = self.trigger.continuous is not None
         subscription = Subscription(start, group, max_per_trigger, continuous)
         feed = source.open(self.spark, self.source_state(len(self._feeds)), subscription)
-        if continuous and not feed.allows_continuous:
+        if continuous and not feed.live:
             raise ValueError(f"a {type(source).__name__} can only be read in micro-batches")
         self._feeds.append(feed)
         if max_per_trigger:
@@ -163,21 +141,13 @@ class StreamRun:
         Without ``lateness`` nothing is dropped: windows close at once if the source delivers in
         the order of ``time``, and otherwise when the input ends.
 
-        Only rows move Spark's watermark, so marks are mixed in and removed again behind it: one at
-        the end of the input, and with ``heartbeat`` one a second that carries the wall clock.
+        With ``heartbeat``, which the read time of a live source always has, the wall clock closes
+        windows too, even while no rows come.
         """
-        # Marks bring nulls into only some batches, and the schema of the state must not change.
-        real = F.unix_seconds(time) < _END_OF_INPUT_SECONDS
-        required = (field.name for field in rows.schema if not field.nullable)
-        rows = rows.withColumns({name: F.when(real, F.col(name)) for name in required})
-        marks = [self._end_of_input(), *([self._heartbeats()] if heartbeat else [])]
-        for mark in marks:
-            labelled = mark.select(F.col("time").alias(time), F.lit(True).alias("_mark"))
-            rows = rows.unionByName(labelled, allowMissingColumns=True)
-        # Spark would move the filter ahead of the watermark if it did not name the time column.
-        is_data = F.col("_mark").isNull() | (F.unix_seconds(time) < 0)
+        self._marks = self._marks or Marks(self.spark, f"{self._checkpoint}/end-of-input")
+        is_wall_clock = all(feed.live and feed.ordered_by == time for feed in self._feeds)
         delay = lateness or self._lossless_delay(time)
-        return rows.withWatermark(time, delay).where(is_data).drop("_mark")
+        return self._marks.watermark(rows, time, delay, heartbeat or is_wall_clock)
 
     def start(
         self,
@@ -187,16 +157,12 @@ class StreamRun:
         progress: ProgressLog | None = None,
     ) -> StreamingQuery:
         """Start the query, and see it through unless the trigger runs until it is stopped."""
-        closing = self._end_stream is not None and self.trigger.until == "closed"
-        if not closing and storage.exists(self.spark, self._end_mark):
+        closing = self._marks is not None and self.trigger.until == "closed"
+        if self._marks and not closing and self._marks.end_was_sent():
             raise ValueError(f"the windows in {self.folder} were closed for good")
         writer = sink(self.trigger.apply(result.writeStream.outputMode(mode)))
         writer = writer.option("checkpointLocation", f"{self._checkpoint}/query")
-        if closing and not storage.exists(self.spark, self._end_mark):
-            if not all(feed.in_one_batch for feed in self._feeds):
-                self._run(writer, progress)
-            storage.write_text(self.spark, self._end_mark, "end\n")
-        return self._run(writer, progress)
+        return self._run_to_close(writer, progress) if closing else self._run(writer, progress)
 
     def to_table(self, result: DataFrame, name: str) -> Job:
         """Start the query, appending each row exactly once to a table in the job's folder."""
@@ -204,18 +170,33 @@ class StreamRun:
         query = self.start(result, sinks.files(path))
         return Job(query, lambda: storage.read_folder(self.spark, path, result.schema.toDDL()))
 
+    def _run_to_close(
+        self, writer: DataStreamWriter, progress: ProgressLog | None
+    ) -> StreamingQuery:
+        def run_with_end_mark() -> StreamingQuery:
+            self._marks.send_end()
+            return self._run(writer, progress)
+
+        if not all(feed.in_one_batch for feed in self._feeds):
+            self._run(writer, progress)
+        query = run_with_end_mark()
+        # Windows are emitted by the batch after the mark's, which not every source lets Spark run.
+        return query if reached_the_end(query) else run_with_end_mark()
+
     def _run(self, writer: DataStreamWriter, progress: ProgressLog | None) -> StreamingQuery:
         name = f"streamgauge_{uuid.uuid4().hex}"
+        long_running = self.trigger.until == "stopped"
+        settings = stream_settings(self.spark, self._checkpoint, self._useful_tasks, long_running)
         if progress:
             progress.follow(name)
         try:
-            with session_settings(self.spark, self._settings()):
+            with session_settings(self.spark, settings):
                 query = writer.queryName(name).start()
         except Exception:
             if progress:
                 progress.detach()
             raise
-        if self.trigger.until != "stopped":
+        if not long_running:
             self._drain(query)
             if progress:
                 progress.wait()
@@ -229,39 +210,16 @@ class StreamRun:
                 query.awaitTermination()
         finally:
             query.stop()
-        if self._end_stream is not None and any(
+        if self._marks is not None and any(
             state.numRowsDroppedByWatermark
             for report in query.recentProgress
             for state in report.stateOperators
         ):
             _log.warning("rows came too late for their windows and were dropped in %s", self.folder)
 
-    def _settings(self) -> dict[str, str]:
-        """This query's settings. Those that the session has made itself take precedence."""
-        # Counting the state's rows costs a read per write. Only a live job needs watching.
-        watched = {f"{_STATE}.rocksdb.trackTotalNumberOfRows": str(self.trigger.until == "stopped")}
-        local = storage.is_on_local_disk(self.spark, self._checkpoint)
-        defaults = _STREAM_SETTINGS | watched | (_LOCAL_DISK_SETTINGS if local else {})
-        chosen = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
-        # Spark never merges the partitions of a state, and each costs files in every batch.
-        partitions = max(1, math.ceil(min(task_count(self.spark), self._useful_tasks)))
-        return chosen | {"spark.sql.shuffle.partitions": str(partitions)}
-
     def _lossless_delay(self, time: str) -> str:
         if len(self._feeds) == 1 and self._feeds[0].ordered_by == time:
             return "1 millisecond"
         if self.trigger.until == "stopped":
             raise ValueError(f"the source is not ordered by {time}: a live job needs a lateness")
-        return _UNTIL_END_OF_INPUT
-
-    def _end_of_input(self) -> DataFrame:
-        if self._end_stream is None:
-            folder = self._end_mark.rpartition("/")[0]
-            storage.make_folder(self.spark, folder)
-            end = F.timestamp_seconds(F.lit(_END_OF_INPUT_SECONDS))
-            self._end_stream = self.spark.readStream.text(folder).select(end.alias("time"))
-        return self._end_stream
-
-    def _heartbeats(self) -> DataFrame:
-        ticks = self.spark.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
-        return ticks.select(F.current_timestamp().alias("time"))
+        return UNTIL_THE_END

@@ -125,7 +125,7 @@ class DistinctTable:
     spark: SparkSession
     path: str
     schema: str
-    keys: Sequence[Column | str]
+    keys: Sequence[str]
     time: str
     date: str
     partition_by: Sequence[str] = ()

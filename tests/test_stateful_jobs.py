@@ -9,6 +9,8 @@ import pytest
 
 from streamgauge.jobs import archive, pairs, progress, sales, sensors, traces
 from streamgauge.schemas import MESSAGE, PAIR, PROGRESS_REPORT, RUN, TRACE
+from streamgauge.session import session_settings
+from streamgauge.sources.generators import PacedLoad
 from streamgauge.sources.tables import TableStream
 from streamgauge.streaming.runner import DRAIN, LIVE, TO_THE_END
 from streamgauge.streaming.tables import UpsertTable
@@ -79,6 +81,23 @@ def test_no_pair_is_dropped_however_late_it_is_stored(spark, folder):
         pairs.sum_pairs(spark, source, f"{folder}/live", trigger=LIVE)
 
 
+def test_windows_close_even_where_spark_runs_no_batch_without_data(spark, folder):
+    source = stream_of(folder, PAIR, [(1, 1, 10, at(0))])
+    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        job = pairs.sum_pairs(spark, source, f"{folder}/job", trigger=TO_THE_END)
+    assert job.result().collect() == [(1, at(0), at(5), 10)]
+
+
+def test_a_large_backlog_is_taken_in_several_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr("streamgauge.sources.tables.BATCH_BYTES_PER_TASK", 1)
+    for n, second in enumerate([600, 3, 4]):
+        deliver(f"{folder}/input", [(n, 1, 10, at(second))], PAIR)
+    source = TableStream(f"{folder}/input", PAIR)
+    job = pairs.sum_pairs(spark, source, f"{folder}/job", trigger=TO_THE_END)
+    assert job.query.lastProgress.batchId >= 3
+    assert tuples(job.result(), "window_start", "total") == Counter([(at(0), 20), (at(600), 10)])
+
+
 def test_a_late_pair_revises_its_minute_and_the_running_estimate(spark, folder):
     before = [(1, 1, 0, at(0)), (2, 1, 0, at(61)), (3, None, 0, at(120))]
     after = [(4, 2, 0, at(59)), (5, 1, 0, at(1))]
@@ -99,6 +118,24 @@ def test_numeric_mean_prints_each_summary_line(spark, folder, capsys):
     ]
 
 
+def test_windows_of_a_live_source_close_when_it_goes_idle(spark, folder):
+    load = PacedLoad(5, "sensor_topic", messages=5)
+
+    def readings(job):
+        return sum(row.readings for row in job.result().collect())
+
+    live = sensors.summarize_sensors(spark, load, f"{folder}/short", seconds=2)
+    live.stop_when(lambda: readings(live) == 5, 120)
+
+    unfinished = sensors.summarize_sensors(spark, load, f"{folder}/long", seconds=10**9)
+    unfinished.stop_when(lambda: any(p.numInputRows >= 5 for p in unfinished.query.recentProgress))
+    assert readings(unfinished) == 0
+    closed = sensors.summarize_sensors(
+        spark, load, f"{folder}/long", seconds=10**9, trigger=TO_THE_END
+    )
+    assert readings(closed) == 5
+
+
 def test_only_a_newer_reading_replaces_the_stored_one(spark, folder):
     before = [reading(0, 9, taken=5, humidity=40), reading(1, 9, "sensor_2", taken=1, humidity=41)]
     after = [reading(2, 10, taken=4), reading(3, 10, taken=11), reading(4, 10, "sensor_2", taken=2)]
