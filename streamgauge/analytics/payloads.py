@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.payloads import decode, json_type, members
-from streamgauge.operators.records import with_json
+from streamgauge.operators.records import JSON, with_json
 from streamgauge.operators.sales import parse_lenient, parse_sales
 from streamgauge.operators.spreading import join_lookup
 from streamgauge.storage import materialize
@@ -51,8 +51,8 @@ def profile_fields(messages: DataFrame) -> DataFrame:
     texts = messages.select("topic", "record_time", decode().alias("text"))
     parsed = with_json(texts.withColumn("text", typed_alike), text)
 
-    whole = F.struct(F.lit(None).cast("string").alias("key"), F.col("json").alias("value"))
-    values = F.array_append(F.coalesce(F.map_entries(members("json")), F.array()), whole)
+    whole = F.struct(F.lit(None).cast("string").alias("key"), F.col(JSON).alias("value"))
+    values = F.array_append(F.coalesce(F.map_entries(members(JSON)), F.array()), whole)
     profile = materialize(
         parsed.select("topic", "record_time", F.inline(values))
         .groupBy(

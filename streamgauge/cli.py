@@ -5,6 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
+import threading
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -145,11 +147,23 @@ def main(argv: Sequence[str] | None = None) -> None:
         parameters = _parameters(arguments.job)
         result = arguments.job(**{p.name: _value(spark, p, arguments) for p in parameters})
     if isinstance(result, Job):
-        result.query.awaitTermination()
+        _run_until_interrupted(result)
         result = result.result()
     result.show(truncate=False)
 
 
+def _run_until_interrupted(job: Job) -> None:
+    """Wait for a job, and stop it in good order if the process is told to end."""
+    interrupted = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: interrupted.set()) for number in signals}
+    try:
+        job.stop_when(interrupted.is_set)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())
 

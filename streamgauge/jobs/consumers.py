@@ -13,7 +13,6 @@ from streamgauge.sources.feed import MAX_PER_TRIGGER, Source, StartPosition, Sub
 from streamgauge.sources.positions import group_offsets
 from streamgauge.sources.topics import FileTopic
 from streamgauge.storage import materialize
-from streamgauge.streaming import sinks
 from streamgauge.streaming.runner import DRAIN, LIVE, Job, StreamRun, Trigger
 from streamgauge.streaming.tables import BatchTable
 
@@ -126,8 +125,12 @@ def drain_backlog(
     messages = run.read(source, max_per_trigger=max_per_trigger)
     sizes = messages.select(*MESSAGE_ID, F.length("payload").cast("bigint").alias("payload_bytes"))
     batches = BatchTable(spark, f"{output}/batches", MESSAGE_SIZES)
-    emit = sinks.each_batch(lambda batch, batch_id: batches.write(batch.distinct(), batch_id))
-    return Job(run.start(sizes, emit), lambda: _with_batch_numbers(batches))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batches.write(batch.distinct(), batch_id)
+
+    query = run.start(sizes, lambda writer: writer.foreachBatch(store))
+    return Job(query, lambda: _with_batch_numbers(batches))
 
 
 def record_batches(

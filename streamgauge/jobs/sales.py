@@ -101,7 +101,7 @@ def count_by_event_time(
 
     A window is emitted and forgotten once a sale is ``disorder`` past its end, and its stragglers
     are dropped. The reports under ``progress`` show drops batch by batch, and when the input ends
-    their exact number is logged and saved as the table ``late``.
+    their number is logged and saved as the table ``late``. It is exact unless a crash lost reports.
     """
     run = StreamRun(spark, output, trigger)
     timed = with_event_time(run.read(source)).select("happened_at")

@@ -13,8 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.functions.numbers import divide_whole
-from streamgauge.operators.ordered import count_before, key_total, scan
+from streamgauge.operators.ordered import key_total, scan, sum_before
 from streamgauge.operators.result_logs import log_windows
 
 
@@ -45,11 +44,18 @@ def cluster_windows(
 
 
 def _band_means(points: DataFrame, bands: int) -> list[Centre]:
-    order = ["y", "x", "log_id", "window_start"]
-    ranked = scan(points, [], order, position=count_before(), size=key_total(F.lit(1)))
-    band = divide_whole(F.col("position") * bands, F.col("size"))
-    means = ranked.groupBy(band).agg(F.avg("y").alias("y"), F.avg("x").alias("x")).collect()
-    return sorted({Centre(mean.y, mean.x) for mean in means}) or [Centre(0.0, 0.0)]
+    """The means of equally large bands of rising latency. Equal points are ranked as one."""
+    distinct = points.groupBy("y", "x").count()
+    ranked = scan(distinct, [], ["y", "x"], below=sum_before("count"), size=key_total("count"))
+    below, band_size = F.col("below"), F.col("size") / bands
+
+    def mean(band: int) -> Column:
+        top = F.least(below + F.col("count"), band_size * (band + 1))
+        inside = F.greatest(top - F.greatest(below, band_size * band), F.lit(0.0))
+        return F.struct(*(F.sum(inside * F.col(axis)) / F.sum(inside) for axis in Centre._fields))
+
+    means = ranked.agg(*map(mean, range(bands))).first()
+    return sorted({Centre(y or 0.0, x or 0.0) for y, x in means})
 
 
 def _improve(

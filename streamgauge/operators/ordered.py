@@ -81,8 +81,8 @@ def block_of(position: Column | str) -> Column:
 
 
 def block_of_time(time: Column | str) -> Column:
-    """The block of a timestamp: ``BLOCK_WIDTH`` consecutive seconds."""
-    return block_of(F.unix_seconds(time))
+    """The block of a timestamp: about half an hour, which fills up at eight rows a second."""
+    return block_of(F.unix_seconds(time) * 8)
 
 
 def block_of_real(value: Column | str) -> Column:

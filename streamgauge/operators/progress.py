@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamgauge.functions.clock import parse_instant
 from streamgauge.functions.payloads import member, typed
 from streamgauge.operators.ordered import last_before, scan, sum_before
-from streamgauge.operators.records import fence, with_json_fields
+from streamgauge.operators.records import JSON, fence, with_json_fields
 from streamgauge.storage import materialize
 
 REPORT_KEY = ("run_id", "batch_id", "batch_time")
@@ -45,7 +45,7 @@ _REPORT_NAMES = (
 def report_value(path: str, sql_type: str | None = None) -> Column:
     """A field of the report being read: typed and null if mistyped, or else as a JSON value."""
     name, _, inner = path.partition(".")
-    value = member(F.col("json")[name], inner) if inner else F.col("json")[name]
+    value = member(F.col(JSON)[name], inner) if inner else F.col(JSON)[name]
     return value if sql_type is None else typed(value, sql_type)
 
 

@@ -1,7 +1,7 @@
 """Turning JSON texts into typed columns. Every operator here serves tables and streams alike.
 
 Nearly all payloads are spelled just as their producer writes them. One regular expression reads
-those, at less than half the cost of a JSON reader, and only the rest go through one.
+those, and only the rest pay for a JSON reader and for checking the type of each field.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from streamgauge.functions.payloads import is_object, member, typed
 from streamgauge.schemas import MESSAGE_ID, JsonShape
 
+# Working columns that the steps of parsing hand to each other.
+JSON, USUAL, UNUSUAL = "_json", "_usual", "_unusual"
+
 # Spellings that fit their type for certain and need no unescaping.
 _USUAL_VALUES = {
     "int": r"(-?+(?:0|[1-9]\d{0,8}+))",
@@ -41,8 +44,8 @@ def fence(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
-def with_json(rows: DataFrame, text: Column, name: str = "json") -> DataFrame:
-    """Add the text as a ``VARIANT``, null unless it is exactly one standard JSON value.
+def with_json(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the text as the ``VARIANT`` ``JSON``, null unless it is exactly one standard JSON value.
 
     Spark stops reading after the first value and would overlook what follows it. So the text is
     parsed inside an array with its own hash behind it: only a whole, single value leaves that hash
@@ -51,14 +54,14 @@ def with_json(rows: DataFrame, text: Column, name: str = "json") -> DataFrame:
     rows.sparkSession.conf.set(_ALLOW_REPEATED_NAMES, "true")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    value = F.when(whole, F.try_variant_get(name, "$[0]", "variant"))
-    parsed = rows.withColumn(name, F.when(text.isNotNull(), F.try_parse_json(sealed)))
-    return parsed.withColumn(name, value)
+    whole = F.try_variant_get(JSON, "$[1]", "bigint") == seal
+    value = F.when(whole, F.try_variant_get(JSON, "$[0]", "variant"))
+    parsed = rows.withColumn(JSON, F.when(text.isNotNull(), F.try_parse_json(sealed)))
+    return parsed.withColumn(JSON, value)
 
 
 def with_json_fields(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
-    """As :func:`with_json`, but ``json`` is a struct of an object's named top-level values.
+    """As :func:`with_json`, but ``JSON`` is a struct of an object's named top-level values.
 
     For large objects of which several fields are read, this is twice as fast.
     """
@@ -69,20 +72,20 @@ def with_json_fields(rows: DataFrame, text: Column, names: Sequence[str]) -> Dat
     )
     fields = "".join(f"`{name}` variant, " for name in names)
     schema = f"pair array<struct<{fields}_seal bigint>>, damage string"
-    pair = F.col("json.pair")
-    whole = F.col("json.damage").isNull() & (F.get(pair, 1)["_seal"] == seal)
-    parsed = rows.withColumn("json", F.from_json(sealed, schema, _STANDARD_JSON))
-    return fence(parsed.withColumn("json", F.when(whole, F.get(pair, 0))), "json")
+    pair = F.col(JSON)["pair"]
+    whole = F.col(JSON)["damage"].isNull() & (F.get(pair, 1)["_seal"] == seal)
+    parsed = rows.withColumn(JSON, F.from_json(sealed, schema, _STANDARD_JSON))
+    return fence(parsed.withColumn(JSON, F.when(whole, F.get(pair, 0))), JSON)
 
 
 def split_usual(rows: DataFrame, text: Column, shape: JsonShape) -> DataFrame:
-    """Add the values of a usually spelled object as ``usual``, any other text as ``unusual``."""
+    """Add the values of a usually spelled object as ``USUAL``, any other text as ``UNUSUAL``."""
     # No captured value holds a quote, so quotes can separate them. The brace marks a match.
     groups = '"'.join(f"${number}" for number in range(1, len(shape.fields) + 2))
     values = F.split(F.regexp_replace(text, _usual_pattern(shape), groups), '"')
-    matched = F.get("usual", len(shape.fields)) == "}"
-    return rows.withColumn("usual", values).withColumns(
-        {"usual": F.when(matched, F.col("usual")), "unusual": F.when(~matched, text)}
+    matched = F.get(USUAL, len(shape.fields)) == "}"
+    return rows.withColumn(USUAL, values).withColumns(
+        {USUAL: F.when(matched, F.col(USUAL)), UNUSUAL: F.when(~matched, text)}
     )
 
 
@@ -90,8 +93,8 @@ def usual_or(shape: JsonShape, otherwise: Mapping[str, Column]) -> dict[str, Col
     """For each named field, its value from :func:`split_usual` or else the given expression."""
     places = {name: at for at, name in enumerate(shape.fields)}
     return {
-        name: F.when(F.col("usual").isNull(), value).otherwise(
-            _usual_value(F.get("usual", places[name]), shape.fields[name])
+        name: F.when(F.col(USUAL).isNull(), value).otherwise(
+            _usual_value(F.get(USUAL, places[name]), shape.fields[name])
         )
         for name, value in otherwise.items()
     }
@@ -103,11 +106,11 @@ def parse_standard_json(rows: DataFrame, text: Column, shape: JsonShape) -> Data
     A missing or mistyped field is null, as are all fields of a text that is not exactly one
     standard JSON object. Of a repeated name the last value counts.
     """
-    parsed = with_json(split_usual(rows, text, shape), F.col("unusual"))
-    fields = {name: typed(member("json", name), kind) for name, kind in shape.fields.items()}
+    parsed = with_json(split_usual(rows, text, shape), F.col(UNUSUAL))
+    fields = {name: typed(member(JSON, name), kind) for name, kind in shape.fields.items()}
     columns = usual_or(shape, fields)
-    columns["is_object"] = F.col("usual").isNotNull() | is_object("json")
-    return fence(parsed.withColumns(columns).drop("usual", "unusual", "json"), *columns)
+    columns["is_object"] = F.col(USUAL).isNotNull() | is_object(JSON)
+    return fence(parsed.withColumns(columns).drop(USUAL, UNUSUAL, JSON), *columns)
 
 
 def parse_json(
@@ -127,13 +130,13 @@ def parse_json(
     # Parsed as their own type, numbers would keep an earlier value if the last one is mistyped.
     numbers = {name for name, kind in wanted.items() if kind != "string"}
     schema = ", ".join(f"`{n}` {'variant' if n in numbers else kind}" for n, kind in wanted.items())
-    found = F.col("json")
+    found = F.col(JSON)
     fields = {n: typed(found[n], kind) if n in numbers else found[n] for n, kind in wanted.items()}
     values = (
         split_usual(rows, text, shape)
-        .withColumn("json", F.from_json("unusual", schema))
+        .withColumn(JSON, F.from_json(UNUSUAL, schema))
         .withColumns(usual_or(shape, fields))
-        .drop("usual", "unusual", "json")
+        .drop(USUAL, UNUSUAL, JSON)
     )
     return values if map_only else fence(values, *wanted)
 

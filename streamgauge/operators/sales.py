@@ -13,6 +13,9 @@ from streamgauge.functions.clock import WINDOW_SECONDS, from_epoch, latency, to_
 from streamgauge.functions.numbers import floor_to
 from streamgauge.functions.payloads import coerced_integer, decode, is_object, member, typed
 from streamgauge.operators.records import (
+    JSON,
+    UNUSUAL,
+    USUAL,
     fence,
     parse_json,
     split_malformed,
@@ -37,7 +40,7 @@ def parse_lenient(messages: DataFrame, clock: Column | str = "read_time") -> Dat
     ``event_time_missing`` tell when. ``error`` is null for a well-formed sale, and otherwise the
     first of null_payload, not_json, not_object, bad_amount, bad_event_time and bad_region.
     """
-    given = {f"given_{name}": member("json", name) for name in ("region", "amount", "event_time")}
+    given = {f"given_{name}": member(JSON, name) for name in ("region", "amount", "event_time")}
     region, amount, event_time = map(F.col, given)
     coerced = {
         "region": typed(region, "string"),
@@ -46,7 +49,7 @@ def parse_lenient(messages: DataFrame, clock: Column | str = "read_time") -> Dat
             coerced_integer(event_time, "bigint")
         ),
     }
-    usual = F.col("usual").isNotNull()
+    usual = F.col(USUAL).isNotNull()
     values = usual_or(SALE, coerced) | {
         "amount_missing": ~usual & amount.isNull(),
         "event_time_missing": ~usual & event_time.isNull(),
@@ -55,18 +58,18 @@ def parse_lenient(messages: DataFrame, clock: Column | str = "read_time") -> Dat
     error = (
         F.when(usual, None)
         .when(F.col("payload").isNull(), "null_payload")
-        .when(F.col("json").isNull(), "not_json")
-        .when(~is_object("json"), "not_object")
+        .when(F.col(JSON).isNull(), "not_json")
+        .when(~is_object(JSON), "not_object")
         .when(F.col("amount").isNull(), "bad_amount")
         .when(F.col("event_time").isNull(), "bad_event_time")
         .when(F.col("region").isNull() & has_region, "bad_region")
     )
     checked = (
-        with_json(split_usual(messages, decode(), SALE), F.col("unusual"))
+        with_json(split_usual(messages, decode(), SALE), F.col(UNUSUAL))
         .withColumns(given)
         .withColumns(values)
         .withColumn("error", error)
-        .drop("usual", "unusual", "json", *given)
+        .drop(USUAL, UNUSUAL, JSON, *given)
     )
     return fence(checked, *values, "error")
 

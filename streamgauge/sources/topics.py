@@ -175,7 +175,7 @@ class FileTopic:
         """
         highest = self.read(rows.sparkSession).agg(F.max("msg_offset")).first()[0]
         first = 0 if highest is None else highest + 1
-        rows.select(
+        messages = rows.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"),
             (F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + first).alias("msg_offset"),
             F.lit(self.name).alias("topic"),
@@ -185,7 +185,8 @@ class FileTopic:
             F.lit(0).alias("timestamp_type"),
             F.lit(None).cast("bigint").alias("producer_id"),
             F.current_timestamp().alias("read_time"),
-        ).write.parquet(self.path, mode="append")
+        )
+        storage.appending(messages).parquet(self.path)
 
     def _resolve_start(self, spark: SparkSession, subscription: Subscription) -> DataFrame | None:
         start = subscription.start

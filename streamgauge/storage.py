@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -99,7 +99,7 @@ def usage(spark: SparkSession, location: str) -> Usage:
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """Sorted names of the entries of ``folder`` that match a glob pattern."""
+    """Sorted paths, relative to ``folder``, of the entries that match a glob pattern."""
     system, path = _locate(spark, f"{folder}/{pattern}")
     found = system.globStatus(path)
     if not found:
@@ -107,7 +107,8 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     # One joined string crosses from the JVM, instead of several calls per entry.
     paths = _hadoop(spark, "fs.FileUtil").stat2Paths(found)
     joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-    return sorted(entry.rpartition("/")[2] for entry in joined.splitlines())
+    depth = pattern.count("/") + 1
+    return sorted("/".join(entry.split("/")[-depth:]) for entry in joined.splitlines())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -154,6 +155,16 @@ def write_whole(rows: DataFrame, folder: str, file_format: str = "parquet") -> N
     publish(rows.sparkSession, pending, folder)
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds ``rows`` to a folder.
+
+    All appends normally stage their files in the same place, where one would find and commit what
+    a crashed one left. An attempt number of its own keeps this one apart.
+    """
+    attempt = uuid.uuid4().int % 2**31
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
 

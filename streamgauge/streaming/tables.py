@@ -144,7 +144,7 @@ class DistinctTable:
             # Otherwise every task would leave a small file in the folder of every day.
             rows = rows.hint("rebalance", *folders)
         options = sinks.JSON_OPTIONS if self.file_format == "json" else {}
-        rows.write.save(self.path, self.file_format, "append", folders, **options)
+        storage.appending(rows).partitionBy(*folders).save(self.path, self.file_format, **options)
 
     def read(self) -> DataFrame:
         """All rows, with their date."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.analytics.payloads import profile_fields
 from streamgauge.functions.payloads import encode_json
-from streamgauge.operators.records import above, parse_json, with_json, with_json_fields
+from streamgauge.operators.records import JSON, above, parse_json, with_json, with_json_fields
 from streamgauge.operators.sales import parse_lenient, parse_sales
 from streamgauge.schemas import MESSAGE, SALE
 from tests.support import START_MS, frame, message, tuples
@@ -113,8 +113,8 @@ def test_strict_reading_keeps_every_row(spark):
 def test_only_one_whole_standard_value_is_json(spark):
     texts = random_payloads(2000)
     rows = frame(spark, [(text,) for text in texts], "text string")
-    values = with_json(rows, F.col("text")).where("json IS NOT NULL")
-    objects = with_json_fields(rows, F.col("text"), ["amount"]).where("json IS NOT NULL")
+    values = with_json(rows, F.col("text")).where(F.col(JSON).isNotNull())
+    objects = with_json_fields(rows, F.col("text"), ["amount"]).where(F.col(JSON).isNotNull())
     valid = sorted(filter(is_json, texts))
     assert sorted(row.text for row in values.collect()) == valid
     assert sorted(row.text for row in objects.collect()) == [

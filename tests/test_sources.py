@@ -18,7 +18,7 @@ from streamgauge.sources.logs import read_logs
 from streamgauge.sources.replay import Replay
 from streamgauge.sources.tables import read_table
 from streamgauge.sources.topics import FileTopic, KafkaTopic, from_kafka_records
-from streamgauge.streaming.runner import DRAIN
+from streamgauge.streaming.runner import DRAIN, StreamRun
 from tests.support import (
     START_MS,
     at,
@@ -159,6 +159,17 @@ def test_a_backlog_is_drained_in_capped_batches_across_a_restart(spark, folder):
     assert {row.partition_id for row in delivered if row.batch_no == 1} == {0, 1, 2}
 
 
+def test_batches_of_several_files_stay_apart_when_deliveries_queue_up(spark, folder, monkeypatch):
+    monkeypatch.setattr("streamgauge.sources.replay.MESSAGES_PER_TASK", 2)
+    topic, output = topic_of(folder, [message(n, "x") for n in range(9)]), f"{folder}/job"
+    StreamRun(spark, output).read(topic, max_per_trigger=8)
+    deliver(topic.path, [message(n, "x") for n in range(9, 17)])
+    delivered = consumers.drain_backlog(spark, topic, output, max_per_trigger=8).result().collect()
+    assert [row.batch_no for row in sorted(delivered)] == [1] * 8 + [2] + [3] * 8
+    with pytest.raises(ValueError, match="another cap"):
+        consumers.drain_backlog(spark, topic, output, max_per_trigger=4)
+
+
 def test_capped_queries_deliver_every_message_once(spark, small_dir):
     delivered = topics.capped_micro_batches(spark, small_dir)
     stored = "SELECT DISTINCT partition_id, msg_offset, octet_length(payload) FROM sale_messages"

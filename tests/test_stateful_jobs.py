@@ -186,6 +186,14 @@ def test_the_archive_holds_each_message_once(spark, folder):
     assert tuples(stored, *old) == Counter(tuple(row.values()) for row in (old, empty, new))
 
 
+def test_files_left_by_a_crashed_append_never_join_the_table(spark, folder):
+    stale = "_temporary/0/task_202503010000000000_0001_m_000000/topic=sales/record_date=2025-03-01"
+    deliver(f"{folder}/job/archive/{stale}", [message(0, "x")])
+    source = stream_of(folder, MESSAGE, [message(0, "x")])
+    job = archive.archive_messages(spark, [source], f"{folder}/job", trigger=DRAIN)
+    assert job.result().select("messages").collect() == [(1,)]
+
+
 def test_a_resend_is_recognized_after_a_restart(spark, folder):
     send = message(0, None, producer_id=None)
     resend = send | {"msg_offset": 9, "partition_id": 3, "read_time": at(9000)}
