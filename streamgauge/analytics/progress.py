@@ -1,4 +1,7 @@
-"""The health of streaming queries, by their saved progress reports and polled progress logs."""
+"""The health of streaming queries, by their saved progress reports and polled progress logs.
+
+The numbers come from foreign JSON, so a result beyond 64 bits is null and does not fail the job.
+"""
 
 from __future__ import annotations
 
@@ -41,7 +44,8 @@ def summarize_polled_runs(lines: DataFrame, trigger_ms: int = 100) -> DataFrame:
     rows, input_rate, rate = (F.when(active, F.col(name)) for name in RATE_FIELDS)
     samples = materialize(polled_runs(lines).withColumn("rate", rate))
     batch_ms = F.round(F.lit(1000.0) * rows / rate)
-    unseen = F.max("batch_id") - F.min("batch_id") + 1 - F.count_distinct("batch_id")
+    span = F.try_subtract(F.max("batch_id"), F.min("batch_id"))
+    unseen = span - F.count_distinct("batch_id") + 1
     summary = samples.groupBy(*run, "mode").agg(
         F.count("*").alias("samples"),
         unseen.alias("unseen_batches"),
@@ -98,7 +102,7 @@ def find_backpressure(reports: DataFrame, min_reports: int = 3) -> DataFrame:
             F.min("batch_time").alias("first_time"),
             F.max("batch_time").alias("last_time"),
             F.count("*").alias("reports"),
-            F.sum(F.coalesce("num_input_rows", F.lit(0))).alias("input_rows"),
+            F.try_sum(F.coalesce("num_input_rows", F.lit(0))).alias("input_rows"),
             F.max("input_rows_per_second").alias("peak_input_rps"),
         )
         .where(F.col("reports") >= min_reports)
@@ -121,15 +125,15 @@ def partition_lag(reports: DataFrame) -> DataFrame:
         .select("*", F.explode("partitions").alias("partition_name", "end"))
         .withColumns(
             {
-                "advance": F.col("end") - offset("startOffset"),
-                "lag": offset("latestOffset") - F.col("end"),
+                "advance": F.try_subtract("end", offset("startOffset")),
+                "lag": F.try_subtract(offset("latestOffset"), "end"),
                 "turn": F.struct(*_REPORT_ORDER, "place"),
             }
         )
     )
     return entries.groupBy("run_id", "topic", "partition_name").agg(
         F.count("*").alias("entries"),
-        F.sum("advance").alias("consumed"),
+        F.try_sum("advance").alias("consumed"),
         F.avg("lag").alias("mean_lag"),
         F.max("lag").alias("max_lag"),
         F.max_by("lag", F.when(F.col("lag").isNotNull(), F.col("turn"))).alias("last_lag"),
@@ -164,7 +168,7 @@ def state_trends(reports: DataFrame) -> DataFrame:
         middle.alias("middle_rows"),
         last.alias("last_rows"),
         F.max("bytes").alias("peak_bytes"),
-        F.try_divide(last - first, minutes).alias("rows_per_minute"),
+        F.try_divide(F.try_subtract(last, first), minutes).alias("rows_per_minute"),
         (never_fell & (last > middle)).alias("growing"),
     )
 
@@ -192,22 +196,22 @@ def audit_restarts(reports: DataFrame) -> DataFrame:
     )
 
     def jumped(direction: int) -> Column:
-        distances = F.transform(jumps, lambda jump: F.greatest(jump * direction, F.lit(0)))
-        return F.when(F.size(jumps) > 0, _array_sum(distances))
+        distances = F.transform(jumps, lambda jump: F.try_multiply(jump, F.lit(direction)))
+        return F.when(F.size(jumps) > 0, _array_sum(F.filter(distances, lambda by: by > 0)))
 
     return restarts.where("previous IS NOT NULL").select(
         "query_id",
         "run_id",
         F.col("previous.run_id").alias("previous_run_id"),
         (F.unix_millis("batch_time") - F.unix_millis("previous.batch_time")).alias("downtime_ms"),
-        (F.col("batch_id") - F.col("previous.batch_id")).alias("batch_step"),
+        F.try_subtract("batch_id", "previous.batch_id").alias("batch_step"),
         jumped(-1).alias("reread_offsets"),
         jumped(1).alias("unreported_offsets"),
     )
 
 
 def _array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, n: F.try_add(total, n))
 
 
 def _integers(value: Column) -> Column:
@@ -226,7 +230,8 @@ def _offset_changes(old: Column, new: Column) -> Column:
     """By how much the offset rose in each partition that is in both."""
 
     def in_topic(topic: Column, earlier: Column, later: Column) -> Column:
-        return F.map_values(F.map_zip_with(earlier, later, lambda _, before, after: after - before))
+        changes = F.map_zip_with(earlier, later, lambda _, was, now: F.try_subtract(now, was))
+        return F.map_values(changes)
 
     topics = F.array_compact(F.map_values(F.map_zip_with(old, new, in_topic)))
     return F.array_compact(F.flatten(topics))

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import WINDOW_SECONDS, from_epoch, latency, throughput, to_epoch
+from streamgauge.functions.clock import (
+    WINDOW_SECONDS,
+    from_epoch,
+    latency,
+    throughput,
+    to_epoch,
+    window_end_ms,
+)
 from streamgauge.functions.numbers import divide_whole, floor_to
 from streamgauge.operators.ordered import max_before, min_before, scan, sum_before, with_neighbours
 from streamgauge.operators.percentiles import lower_position
@@ -93,11 +100,11 @@ def backlog_timeline(traces: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFr
         .groupBy("run_id", "sale_id")
         .agg(done.alias("done"), F.least(F.min("event_time"), done).alias("made"))
     )
-    moments = F.posexplode(F.array(floor_to("made", step), floor_to("done", step)))
+    moments = F.posexplode(F.array(window_end_ms("made", seconds), window_end_ms("done", seconds)))
     is_done = F.col("moment") == 1
     busy = materialize(
-        sales.select("run_id", "made", moments.alias("moment", "start_ms"))
-        .groupBy("run_id", "start_ms")
+        sales.select("run_id", "made", moments.alias("moment", "end_ms"))
+        .groupBy("run_id", "end_ms")
         .agg(
             F.count_if(~is_done).alias("offered"),
             F.count_if(is_done).alias("handled"),
@@ -107,14 +114,14 @@ def backlog_timeline(traces: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFr
     spans = (
         busy.where("handled > 0")
         .groupBy("run_id")
-        .agg(F.min("start_ms").alias("first_ms"), F.max("start_ms").alias("last_ms"))
+        .agg(F.min("end_ms").alias("first_ms"), F.max("end_ms").alias("last_ms"))
     )
     windows = expand(spans, divide_whole(F.col("last_ms") - F.col("first_ms"), step) + 1, "number")
     timeline = (
-        windows.select("run_id", (F.col("first_ms") + F.col("number") * step).alias("start_ms"))
-        .join(busy, ["run_id", "start_ms"], "left")
+        windows.select("run_id", (F.col("first_ms") + F.col("number") * step).alias("end_ms"))
+        .join(busy, ["run_id", "end_ms"], "left")
         .fillna(0, ["offered", "handled"])
-        .withColumn("window_start", from_epoch("start_ms"))
+        .withColumn("window_start", from_epoch(F.col("end_ms") - step))
     )
     from_end = scan(
         timeline,
@@ -124,7 +131,7 @@ def backlog_timeline(traces: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFr
         backlog=sum_before(F.col("handled") - F.col("offered")),
         oldest=min_before("oldest_handled"),
     )
-    wait = F.when(F.col("backlog") > 0, F.try_subtract(F.col("start_ms") + step, "oldest"))
+    wait = F.when(F.col("backlog") > 0, F.try_subtract("end_ms", "oldest"))
     return from_end.select(
         "run_id", "window_start", "offered", "handled", "backlog", wait.alias("oldest_wait_ms")
     )
