@@ -54,3 +54,13 @@ def folder(tmp_path) -> str:
 def narrow_blocks(monkeypatch):
     """Make even a few rows span many blocks, as large keys do."""
     monkeypatch.setattr(ordered, "BLOCK_WIDTH", NARROW_BLOCK)
+
+
+@pytest.fixture
+def two_partitions(spark):
+    """For streams of many tiny batches, in each of which every partition writes its own files."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    yield
+    spark.conf.set(key, before)

@@ -30,6 +30,8 @@ from tests.support import (
     tuples,
 )
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 
 def json_lines(folder: str) -> list[dict]:
     files = sorted(Path(folder).glob("part-*"))

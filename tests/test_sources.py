@@ -31,6 +31,8 @@ from tests.support import (
     tuples,
 )
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 
 def test_kafka_options():
     topic = KafkaTopic("broker.invalid:9092", "sales")

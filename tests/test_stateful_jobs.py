@@ -26,6 +26,8 @@ from tests.support import (
     tuples,
 )
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 
 def stream_of(folder, schema, *batches):
     for batch in batches:
