@@ -52,8 +52,11 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + size)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def rewrite(self, data: np.ndarray, bounds: np.ndarray) -> Aligned:
-        """Replace, from left to right, the longest prefix that has a rule."""
+    def rewrite(self, data: np.ndarray, bounds: np.ndarray) -> tuple[Aligned, np.ndarray]:
+        """Replace, from left to right, the longest prefix that has a rule.
+
+        Also tells for each byte of the source whether it is part of what became a single space.
+        """
         places, sizes, values = self._longest_matches(data, bounds)
         # Only a match that reaches over the start of the next can hide others.
         hidden = np.zeros(len(places), bool)
@@ -67,9 +70,12 @@ class CharacterMap:
         counts[ranges(places, sizes)] = 0
         counts[places] = self._terminators[np.searchsorted(self._terminators, values)] - values
         firsts[places] = len(data) + values
-        rewritten = np.concatenate([data, self._replacements])[ranges(firsts, counts)]
+        pool = np.concatenate([data, self._replacements])
+        spaces = (counts == 1) & (pool[firsts] == SPACE)
+        spaces[ranges(places, sizes)] = np.repeat(spaces[places], sizes)
+        rewritten = pool[ranges(firsts, counts)]
         sources = np.repeat(_character_starts(data), counts)
-        return Aligned(rewritten, bounds_of(counts)[bounds], sources, bounds[1:])
+        return Aligned(rewritten, bounds_of(counts)[bounds], sources, bounds[1:]), spaces
 
     def _longest_matches(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Place, size and replacement of the longest rule at each character that has one."""
@@ -132,14 +138,16 @@ class PieceModel:
     def normalize(self, data: np.ndarray, bounds: np.ndarray) -> Aligned:
         """Normalize texts of valid UTF-8 that lie end to end. Spaces stay plain spaces."""
         if self.character_map:
-            texts = self.character_map.rewrite(data, bounds)
+            texts, spaces = self.character_map.rewrite(data, bounds)
         else:
             texts = Aligned(data, bounds, _character_starts(data), bounds[1:])
+            spaces = data == SPACE
         origins, filled = bounds[:-1], np.diff(bounds) > 0
         if self.collapse_spaces:
             texts = _without_trailing_spaces(_without_extra_spaces(texts))
             filled = np.diff(texts.bounds) > 0
-            origins = np.append(texts.sources, 0)[texts.bounds[:-1]]
+            others = np.append(np.flatnonzero(~spaces), len(data))
+            origins = others[np.searchsorted(others, origins)]
         if not self.dummy_prefix:
             return texts
         firsts = texts.bounds[:-1][filled]
