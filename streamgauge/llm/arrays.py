@@ -14,6 +14,9 @@ import xxhash
 SLICE_BYTES = 2 * 1024 * 1024
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
+_LONG_WORD_BYTES = 32
+_MEMO_SLOT_BITS = 22
+
 
 class Words(NamedTuple):
     """The words of several texts: text ``i`` has ``values[bounds[i]:bounds[i + 1]]``."""
@@ -79,6 +82,11 @@ def cut_texts(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> Words:
     return Words(parts, np.searchsorted(edges, bounds))
 
 
+def strings(texts: pa.Array) -> list:
+    """As ``to_pylist``, which makes an Arrow scalar of every value and is ten times slower."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
     parts = pc.ascii_split_whitespace(texts)
@@ -88,10 +96,22 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    coded = words.cast(pa.binary()).dictionary_encode()
-    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-    return distinct[coded.indices.to_numpy()]
+    """A 64-bit hash of each word. Short ones are hashed together, eight bytes at a time."""
+    data, bounds = utf8(words)
+    sizes = np.diff(bounds)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+    masks = np.array([256**size - 1 for size in range(9)], np.uint64)
+    hashes, going = sizes.view(np.uint64) * np.uint64(MULTIPLIERS[0]), slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        part = eights[bounds[:-1][going] + done] & masks.take(sizes[going] - done, mode="clip")
+        part ^= hashes[going]
+        for multiplier in MULTIPLIERS:
+            part *= np.uint64(multiplier)
+            part ^= part >> 32
+        hashes[going] = part
+        going = np.flatnonzero(sizes > done + 8)
+    hashes[going] = list(map(xxhash.xxh3_64_intdigest, strings(words.take(going).cast("binary"))))
+    return hashes
 
 
 def hash_runs(hashes: np.ndarray, width: int, multiplier: int = MULTIPLIERS[0]) -> np.ndarray:
@@ -107,29 +127,35 @@ def hash_runs(hashes: np.ndarray, width: int, multiplier: int = MULTIPLIERS[0])
 def id_lists(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
     """The ids that a tokenizer gives each text, with only a few held as Python objects at once."""
     kind = pa.list_(pa.int32())
-    parts = [pa.array(encode(texts[rows].to_pylist()), kind) for rows in slices(texts, 64 * 1024)]
+    parts = [pa.array(encode(strings(texts[rows])), kind) for rows in slices(texts, 64 * 1024)]
     return pa.concat_arrays([pa.array([], kind), *parts])
 
 
 class WordMemo:
-    """A function of single words that is computed once for each of the first distinct words."""
+    """A function of single words whose results for the first distinct words are remembered.
+
+    A word's hash names the one slot where it can be found. If another word has that slot, the
+    function is simply called again.
+    """
 
     def __init__(self, function: Callable[[pa.Array], pa.Array], capacity: int = 750_000):
         self._function = function
         self._capacity = capacity
-        self._words = pa.array([], pa.string())
+        # Free slots point to the empty word.
+        self._slots = np.zeros(2**_MEMO_SLOT_BITS, np.int32)
+        self._words = pa.array([""])
         self._values = function(self._words)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.string())
-        # The smaller side is hashed, and the memo is looked up in it.
-        hits = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
-        fresh = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(fresh))
-        values = pa.concat_arrays([self._values, self._function(fresh)])
+        words = words.cast(pa.string())
+        slots = (hash_words(words) >> (64 - _MEMO_SLOT_BITS)).view(np.int64)
+        places = self._slots.take(slots)
+        missed = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        fresh = words.take(missed).dictionary_encode()
+        free = missed[places[missed] == 0]
+        places[missed] = len(self._words) + fresh.indices.to_numpy()
+        values = pa.concat_arrays([self._values, self._function(fresh.dictionary)])
         if len(self._words) < self._capacity:
-            self._words, self._values = pa.concat_arrays([self._words, fresh]), values
-        return values.take(places[coded.indices.to_numpy()])
+            self._words, self._values = pa.concat_arrays([self._words, fresh.dictionary]), values
+            self._slots[slots[free]] = places[free]
+        return values.take(places)

@@ -113,8 +113,11 @@ class TextBlocks:
 def _answer(questions: pa.Table) -> pa.Table:
     """For each block's keys in one bucket, the totals of those that occur more than once."""
     bounds, tags, counts = _entries(questions)
-    places = pa.array(tags).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(places, counts)[places]
+    # Sorting each tag with its place in one number is far faster than sorting places by tag.
+    ordered = np.sort(tags.astype(np.int64) << 32 | np.arange(len(tags)))
+    places, groups = ordered.astype(np.uint32), np.cumsum(run_starts(ordered >> 32), dtype="i4")
+    totals = np.empty(len(tags), np.float32)
+    totals[places] = np.bincount(groups, counts[places])[groups]
     again = totals > 1
     bounds = bounds_of(again)[bounds]
     answers = _tallies(questions["bucket"], questions["block"], bounds, tags[again], totals[again])

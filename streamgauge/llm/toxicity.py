@@ -23,6 +23,7 @@ from streamgauge.llm.arrays import (
     ranges,
     run_starts,
     split_words,
+    strings,
 )
 from streamgauge.llm.frames import labelled_texts, store, text_udf, whole_text
 from streamgauge.llm.string_kernel import WordMachine, fit_machine
@@ -155,7 +156,7 @@ def _worst_margins(spark: SparkSession, machine: WordMachine, text: Column, coun
 
     def start():
         local = WordMachine(weights.value, bias)
-        margins_of = WordMemo(lambda words: pa.array(local.margins(words.to_pylist())))
+        margins_of = WordMemo(lambda words: pa.array(local.margins(strings(words))))
 
         def worst(texts: pa.Array) -> pa.Array:
             vocabulary, places, bounds = _bare_words(texts)
