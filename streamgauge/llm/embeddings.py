@@ -19,7 +19,7 @@ from streamgauge.storage import materialize
 
 BLOCK_ROWS = 1024
 _FEWEST_BLOCK_ROWS = 64
-_SAMPLES_PER_CELL = 32
+_SAMPLES_PER_CELL, _FEWEST_SAMPLES_PER_CELL = 32, 16
 _ITERATIONS = 10
 _SIMILARITIES_AT_ONCE = 2**21
 
@@ -52,9 +52,9 @@ def near_duplicate_vectors(
     members = store(with_summary(usable, ["vector"], *copies), "distinct-vectors")
     distinct = members.where(F.col("vec_id") == F.col("first_id")).drop("first_id")
 
-    tiles = _tiles(distinct, probes, max_sample_values).groupBy("cell", "length", "low", "high")
+    tiles = _tiles(distinct, threshold, probes, max_sample_values)
     found = materialize(
-        tiles.applyInArrow(
+        tiles.groupBy("cell", "length", "low", "high").applyInArrow(
             lambda tile: _compare(tile, threshold), "first_id bigint, root bigint, links bigint"
         )
     )
@@ -77,15 +77,19 @@ def near_duplicate_vectors(
     )
 
 
-def spherical_kmeans(sample: np.ndarray, cells: int) -> np.ndarray:
-    """The unit centroids of so many cells, for unit vectors that come in random order."""
-    centroids = sample[:cells].copy()
+def spherical_kmeans(sample: np.ndarray, cells: int, max_cosine: float) -> np.ndarray:
+    """The unit centroids of up to so many cells, for unit vectors that come in random order.
+
+    No two are closer than ``max_cosine``. A crowd of near copies would otherwise be shared out
+    among more cells than a vector lies in, and lose links.
+    """
+    centroids = _spaced(sample[:cells], max_cosine)
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest_cells(sample, centroids, 1)[:, 0], sample)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, norms, out=centroids, where=norms > 0)
-    return centroids
+    return _spaced(centroids, max_cosine)
 
 
 def nearest_cells(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
@@ -100,7 +104,15 @@ def nearest_cells(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.
     return nearest
 
 
-def _tiles(distinct: DataFrame, probes: int, max_sample_values: int) -> DataFrame:
+def _spaced(centroids: np.ndarray, max_cosine: float) -> np.ndarray:
+    kept = np.ones(len(centroids), bool)
+    for at, centroid in enumerate(centroids):
+        if kept[at]:
+            kept[at + 1 :] &= centroids[at + 1 :] @ centroid <= max_cosine
+    return centroids[kept]
+
+
+def _tiles(distinct: DataFrame, threshold: float, probes: int, max_sample_values: int) -> DataFrame:
     """Each vector once for every pair of blocks, ``low`` and ``high``, of a cell that it is in."""
     spark = distinct.sparkSession
     count, width = distinct.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
@@ -111,7 +123,8 @@ def _tiles(distinct: DataFrame, probes: int, max_sample_values: int) -> DataFram
     sample = bounded_sample(distinct.where(F.size("vector") == width), limit, "vec_id")
     sample = _directions(sample.toArrow()["vector"].combine_chunks(), width)
     if len(sample):
-        centroids = spherical_kmeans(sample, max(1, min(cells, len(sample) // 4)))
+        cells = max(1, min(cells, len(sample) // _FEWEST_SAMPLES_PER_CELL))
+        centroids = spherical_kmeans(sample, cells, max_cosine=2 * threshold - 1)
     else:
         centroids = np.zeros((1, width), np.float32)
 
