@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from streamgauge.session import send_code_with_tasks
 from streamgauge.storage import materialize
 
 LINK_SCHEMA = "node bigint, root bigint"
-_LINKS_AT_ONCE = 1_000_000
+LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,14 +23,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the two ends of a link as its columns. Large-star and small-star steps (Kiveris et
     al., 2014) take a number of passes that grows only with the logarithm of a component's size, and
-    each task merges the links that it holds in between.
+    before each pass every task merges the ``LINKS_PER_TASK`` links that it holds.
     """
+    send_code_with_tasks()
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = _merged_in_tasks(links.where(F.col("node") != F.col("root")))
-    while not _are_stars(links):
-        links = _merged_in_tasks(_small_star(materialize(_large_star(links))))
-    return links
+    while True:
+        links = materialize(links.where(F.col("node") != F.col("root")))
+        tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+        links = materialize(links.coalesce(tasks).mapInArrow(_merge, LINK_SCHEMA))
+        if tasks == 1 or _are_stars(links):
+            return links
+        links = _small_star(materialize(_large_star(links))).distinct()
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -65,17 +70,12 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("is_upper") == 1) & (F.col("n") > 1)).count() == 0
 
 
-def _merged_in_tasks(links: DataFrame) -> DataFrame:
-    send_code_with_tasks()
-    return materialize(links.hint("rebalance", "root").mapInArrow(_merge, LINK_SCHEMA).distinct())
-
-
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
         held.append(np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]))
         count += len(batch)
-        if count >= _LINKS_AT_ONCE:
+        if count >= LINKS_PER_TASK:
             yield _stars(np.hstack(held))
             held, count = [], 0
     if held:

@@ -42,7 +42,6 @@ from streamgauge.llm.blocks import Block, Counts, TextBlocks
 from streamgauge.llm.components import LINK_SCHEMA, connected_components, local_roots
 from streamgauge.llm.frames import keep_documents, store, summarize, with_summary
 from streamgauge.session import task_count
-from streamgauge.storage import materialize
 
 BLOCK_WEIGHT = 2**18
 # What a row weighs beside its entries, so that a block of short rows is bounded too.
@@ -60,28 +59,21 @@ def jaccard_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     That is the smallest id which it reaches, step by step, through documents whose sets of
     ``width``-word n-grams have a similarity of ``threshold`` or more.
 
-    A first product takes, for each column, one block against the others. That costs a large group
-    of near copies only linear work and joins most of it. A second product then covers all pairs
-    that are still in different classes, so no link is lost.
+    The tiles on the diagonal come first. Likely near copies lie in the same block, or in blocks
+    that all hold the first of them, so that joins most of even a very large group in linear time.
+    The other tiles then cover the pairs that are still in different classes, and no link is lost.
     """
     matrix = _Incidence(docs, width, threshold)
-    rows = matrix.in_blocks(matrix.rows, F.col("family"), 2 * matrix.tasks)
-    entries = _with_commonest(_prefix_entries(rows), "block")
-    leads = F.col("block") == F.col("commonest")
-    first = connected_components(matrix.product(entries, leads, _spanning_links, LINK_SCHEMA))
-
-    rows = matrix.rows.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    entries = _prefix_entries(materialize(rows.withColumn("root", F.coalesce("root", "doc_id"))))
-    entries = _with_commonest(entries, "root").where(F.col("distinct") > 1)
-    entries = materialize(entries.withColumn("stray", F.col("root") != F.col("commonest")))
-    # Strays get blocks of their own, so that the bulk of a class meets few other blocks.
-    kin = F.when(F.max("stray"), F.col("family")).otherwise(F.col("root"))
-    unsettled = entries.groupBy("doc_id", "weight", "family", "root").agg(kin.alias("kin"))
-    rows = matrix.in_blocks(unsettled, F.col("kin"), math.isqrt(2 * matrix.tasks))
-    entries = entries.join(rows.select("doc_id", "block"), "doc_id")
-    second = matrix.product(entries, F.col("stray"), _spanning_links, LINK_SCHEMA)
-
-    roots = connected_components(first.union(second).union(matrix.members))
+    rows = matrix.diagonal_classes()
+    entries = _prefix_entries(rows.where("at_home"))
+    tallies = entries.groupBy("column", "root").count()
+    commonest = F.max(F.struct("count", "root"))["root"].alias("commonest")
+    columns = summarize(tallies, ["column"], commonest, F.count("*").alias("classes"))
+    unsettled = entries.join(columns.where(F.col("classes") > 1), "column")
+    is_stray = F.col("root") != F.col("commonest")
+    links = matrix.product(unsettled, is_stray, _spanning_links, LINK_SCHEMA)
+
+    roots = connected_components(links.union(rows.select("doc_id", "root")).union(matrix.members))
     classes = matrix.profiles.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("root", "doc_id").alias("component_id")
     return classes.select("doc_id", "n_shingles", component)
@@ -98,8 +90,7 @@ def jaccard_pairs(
     does without.
     """
     matrix = _Incidence(docs, width, threshold)
-    rows = matrix.in_blocks(matrix.rows, F.col("family"), math.isqrt(2 * matrix.tasks))
-    pairs = matrix.product(_prefix_entries(rows), F.lit(True), _all_links, _PAIR_SCHEMA)
+    pairs = matrix.product(_prefix_entries(matrix.rows), F.lit(True), _all_links, _PAIR_SCHEMA)
     return pairs, matrix.members.where(F.col("doc_id") != F.col("set_id"))
 
 
@@ -110,13 +101,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 
 class _Incidence:
-    """The distinct rows of the matrix that can be similar to another, without private columns."""
+    """The distinct rows of the matrix that can be similar to another, without private columns.
+
+    Rows with the same least hash are a ``family``, which is cut into parts of bounded weight.
+    """
 
     def __init__(self, docs: DataFrame, width: int, threshold: float):
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("n-grams need a word, and the threshold must be above 0 and at most 1")
         self._threshold = exact = Fraction(threshold).limit_denominator(1_000_000)
-        self.tasks = task_count(docs.sparkSession)
+        self._tasks = task_count(docs.sparkSession)
         profiles = TextBlocks(docs).with_counts(
             lambda block: _shingle_sets(block.texts, width)[0],
             lambda block, counts_of: _profiles(block, counts_of, width, exact),
@@ -124,22 +118,42 @@ class _Incidence:
         )
         self.profiles = store(profiles, "shingle-sets")
         viable = self.profiles.where(F.col("digest").isNotNull())
-        self._sets = viable.select("doc_id", "n_shingles", "shared")
-        named = with_summary(viable.drop("shared"), ["digest"], F.min("doc_id").alias("set_id"))
-        named = materialize(named.drop("digest", "n_shingles"))
-        self.members = named.select("doc_id", "set_id")
-        self.rows = named.where(F.col("doc_id") == F.col("set_id")).drop("set_id")
-
-    def in_blocks(self, rows: DataFrame, kin: Column, at_least: int) -> DataFrame:
-        """Add ``block``: rows of one ``kin`` stay together, unless they outweigh a block."""
-        total = rows.agg(F.sum("weight")).first()[0] or 1
-        limit = min(BLOCK_WEIGHT, math.ceil(total / at_least))
-        bins = math.ceil(total / limit)
-        binned = rows.withColumn("bin", F.pmod(F.xxhash64(kin), F.lit(bins)))
-        parts = F.greatest(F.lit(1), F.round(F.sum("weight") / limit).cast("bigint"))
-        block = F.col("bin") + bins * F.pmod(F.xxhash64("doc_id", "bin"), F.col("parts"))
-        blocked = with_summary(binned, ["bin"], parts.alias("parts")).withColumn("block", block)
-        return materialize(blocked.drop("bin", "parts"))
+        alike = [name for name in viable.columns if name not in ("doc_id", "digest")]
+        distinct = viable.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"), *(F.any_value(name).alias(name) for name in alike)
+        )
+        self._sets = store(distinct, "distinct-sets")
+        names = self._sets.select("digest", F.col("doc_id").alias("set_id"))
+        self.members = viable.join(names.hint("merge"), "digest").select("doc_id", "set_id")
+
+        total = self._sets.agg(F.sum("weight")).first()[0] or 1
+        self._diagonal = max(2 * self._tasks, math.ceil(2 * total / BLOCK_WEIGHT))
+        parts = F.ceil(F.sum("weight") / (total / self._diagonal)).alias("parts")
+        placed = with_summary(self._sets, ["family"], parts, F.min("doc_id").alias("first_id"))
+        self.rows = placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+
+    def diagonal_classes(self) -> DataFrame:
+        """The rows with the ``root`` that each reaches in its block.
+
+        The first row of a family visits all of its parts, and is ``at_home`` in one of them.
+        """
+        is_first = F.col("doc_id") == F.col("first_id")
+        visited = F.when(is_first, F.expr("sequence(0, parts - 1)")).otherwise(F.array("part"))
+        visits = self.rows.withColumn("visited", F.explode(visited)).withColumns(
+            {
+                "at_home": F.col("visited") == F.col("part"),
+                "block": F.pmod(F.xxhash64("family", "visited"), F.lit(self._diagonal)),
+            }
+        )
+        kept = visits.select("doc_id", "at_home", "family", "part", "weight", "prefix", "n_rarest")
+        names, threshold = kept.columns, self._threshold
+
+        def classes(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("doc_id")
+            return tile.select(names).append_column("root", pa.array(_roots(tile, threshold)))
+
+        schema = f"{kept.schema.toNullable().toDDL()}, root bigint"
+        return store(visits.groupBy("block").applyInArrow(classes, schema), "block-classes")
 
     def product(
         self,
@@ -153,8 +167,10 @@ class _Incidence:
         Two entries of a column call for a tile if one of them leads and one of them is among the
         rarest of its row.
         """
-        role = leads.cast("int") * _LEADS + F.col("is_rarest").cast("int") * _RAREST
-        entries = materialize(entries.select("doc_id", "block", "column", role.alias("role")))
+        wanted = ["doc_id", "family", "part", "weight", "column", "is_rarest", leads.alias("leads")]
+        entries = store(entries.select(wanted), "prefix-entries")
+        role = F.col("leads").cast("int") * _LEADS + F.col("is_rarest").cast("int") * _RAREST
+        entries = entries.withColumns({"role": role, "block": self._block_of(entries)})
         complete = _LEADS | _RAREST
         roles = F.lit(list(range(complete + 1)))
         suited = F.filter(roles, lambda other: other.bitwiseOR(F.col("role")) == complete)
@@ -165,28 +181,34 @@ class _Incidence:
             F.least("block", "to").alias("low"),
             F.greatest("block", "to").alias("high"),
         )
-        tiles = routes.distinct().join(self._sets, "doc_id").groupBy("low", "high")
+        sets = self._sets.select("doc_id", "n_shingles", "shared")
+        tiles = routes.distinct().join(sets, "doc_id").groupBy("low", "high")
         threshold = self._threshold
         return tiles.applyInArrow(lambda tile: report(tile.sort_by("doc_id"), threshold), schema)
 
+    def _block_of(self, entries: DataFrame) -> Column:
+        """Blocks as large as memory allows while every task still gets a tile.
+
+        Leading entries have blocks of their own, so that the bulk of a class meets few others.
+        """
+        weights = [
+            F.approx_count_distinct(F.when(side, F.col("doc_id")))
+            * F.avg(F.when(side, F.col("weight")))
+            for side in (F.col("leads"), ~F.col("leads"))
+        ]
+        leading, others = (
+            max(math.isqrt(self._tasks), math.ceil((weight or 0) / BLOCK_WEIGHT))
+            for weight in entries.agg(*weights).first()
+        )
+        unit = F.xxhash64("family", "part")
+        return F.when(F.col("leads"), F.pmod(unit, F.lit(leading))).otherwise(
+            F.pmod(unit, F.lit(others)) + leading
+        )
+
 
 def _prefix_entries(rows: DataFrame) -> DataFrame:
     entries = rows.select("*", F.posexplode("prefix").alias("place", "column"))
-    is_rarest = F.col("place") < F.col("n_rarest")
-    return entries.withColumn("is_rarest", is_rarest).drop("prefix", "place", "n_rarest")
-
-
-def _with_commonest(entries: DataFrame, label: str) -> DataFrame:
-    """The entries that share their column, with its commonest ``label`` and number of labels."""
-    tallies = entries.groupBy("column", label).count()
-    columns = summarize(
-        tallies,
-        ["column"],
-        F.max(F.struct("count", label))[label].alias("commonest"),
-        F.count("*").alias("distinct"),
-        F.sum("count").alias("entries"),
-    )
-    return entries.join(columns.where(F.col("entries") > 1), "column")
+    return entries.withColumn("is_rarest", F.col("place") < F.col("n_rarest"))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -277,11 +299,15 @@ def _similar(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarra
     return left[enough], right[enough], overlap[enough].astype(np.int64)
 
 
+def _roots(tile: pa.Table, threshold: Fraction) -> np.ndarray:
+    """For each row, the smallest id that it reaches within a tile that is in the order of ids."""
+    left, right, _ = _similar(tile, threshold)
+    return tile["doc_id"].to_numpy()[local_roots(len(tile), left, right)]
+
+
 def _spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Just enough links to connect what the tile's similar pairs connect."""
-    ids = tile["doc_id"].to_numpy()
-    left, right, _ = _similar(tile, threshold)
-    roots = ids[local_roots(len(ids), left, right)]
+    ids, roots = tile["doc_id"].to_numpy(), _roots(tile, threshold)
     return pa.table({"node": ids, "root": roots}).filter(ids != roots)
 
 
