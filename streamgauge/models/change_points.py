@@ -1,15 +1,12 @@
 """Cutting a logged run into stretches of level latency, by binary segmentation.
 
-Segments too long for one task are cut by Spark, all at once and one level per pass. Once a segment
-is short enough, one task finishes it in memory.
+All segments of all logs are cut at once, one level per pass, and none is gathered in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,52 +15,30 @@ from streamgauge.functions.numbers import LONG_MIN
 from streamgauge.operators.ordered import count_before, key_total, scan, sum_before
 from streamgauge.operators.result_logs import log_windows
 from streamgauge.operators.spreading import join_lookup
-from streamgauge.session import send_code_with_tasks, task_count
 from streamgauge.storage import materialize
 
-WINDOWS_PER_TASK = 2_000_000
+# Levels are summed as whole numbers of this many per unit, which is exact at any length.
+_UNITS = 1e13
 # Gains are compared at this many decimals, so that rounding noise does not decide a tie.
 _GAIN_DECIMALS = 9
 _SEGMENT = ["log_id", "segment"]
-_STRETCH = "log_id bigint, first bigint, last bigint, windows bigint, avg_latency double"
 
 
-def level_stretches(
-    lines: DataFrame,
-    penalty: float = 2.0,
-    min_windows: int = 3,
-    windows_per_task: int = WINDOWS_PER_TASK,
-) -> DataFrame:
+def level_stretches(lines: DataFrame, penalty: float = 2.0, min_windows: int = 3) -> DataFrame:
     """Cut each log wherever that saves over ``penalty`` in squared error of ``ln(1+latency)``."""
-    send_code_with_tasks()
     pending = log_windows(lines, "avg_latency").select(
         "log_id",
         F.lit(LONG_MIN).alias("segment"),
         to_epoch("window_start", "s").alias("second"),
         "avg_latency",
     )
-    short, stretches = [], []
-    while True:
-        sizes = pending.groupBy(*_SEGMENT).count()
-        long_segments = materialize(sizes.where(F.col("count") > windows_per_task))
-        if long_segments.isEmpty():
-            break
-        sized = join_lookup(pending, long_segments, _SEGMENT, "left")
-        short.append(sized.where("count IS NULL").drop("count"))
-        long = sized.where("count IS NOT NULL").drop("count")
-        marked = join_lookup(long, _best_cuts(long, penalty, min_windows), _SEGMENT, "left")
-        stretches.append(_as_stretches(marked.where("cut IS NULL")))
+    pending, stretches = materialize(pending), []
+    while not (cuts := _best_cuts(pending, penalty, min_windows)).isEmpty():
+        marked = materialize(join_lookup(pending, cuts, _SEGMENT, "left"))
+        stretches.append(marked.where("cut IS NULL").drop("cut"))
         piece = F.expr("if(second >= cut, cut, segment)")
-        halves = marked.where("cut IS NOT NULL").withColumn("segment", piece)
-        pending = materialize(halves.drop("cut"))
-
-    def finish(segment: pa.Table) -> pa.Table:
-        return _cut_in_memory(segment.sort_by("second"), penalty, min_windows)
-
-    remaining = reduce(DataFrame.unionByName, short, pending)
-    remaining = remaining.repartition(task_count(lines.sparkSession), *_SEGMENT)
-    stretches.append(remaining.groupBy(*_SEGMENT).applyInArrow(finish, _STRETCH))
-    found = materialize(reduce(DataFrame.unionByName, stretches))
+        pending = marked.where("cut IS NOT NULL").withColumn("segment", piece).drop("cut")
+    found = materialize(_as_stretches(reduce(DataFrame.unionByName, stretches, pending)))
     return scan(found, ["log_id"], ["first"], earlier=count_before()).select(
         "log_id",
         (F.col("earlier") + 1).alias("segment_no"),
@@ -74,14 +49,9 @@ def level_stretches(
     )
 
 
-def _gain(left_size, left_sum, size, total):
-    """By how much a cut lowers the squared error. It takes arrays as well as columns."""
-    return (left_sum - total / size * left_size) ** 2 * size / left_size / (size - left_size)
-
-
 def _best_cuts(windows: DataFrame, penalty: float, min_windows: int) -> DataFrame:
     """For each segment that is worth cutting, the second at which its later piece starts."""
-    level = F.log1p("avg_latency")
+    level = (F.log1p("avg_latency") * _UNITS).try_cast("decimal(17, 0)")
     placed = scan(
         windows,
         _SEGMENT,
@@ -91,7 +61,10 @@ def _best_cuts(windows: DataFrame, penalty: float, min_windows: int) -> DataFram
         size=key_total(F.lit(1)),
         total=key_total(level),
     )
-    gain = F.round(_gain(*map(F.col, ("left_size", "left_sum", "size", "total"))), _GAIN_DECIMALS)
+    left_size, size = F.col("left_size"), F.col("size")
+    excess = (F.col("left_sum") * size - F.col("total") * left_size).cast("double") / _UNITS
+    # By how much the cut lowers the squared error.
+    gain = F.round(excess**2 / size / left_size / (size - left_size), _GAIN_DECIMALS)
     return materialize(
         placed.where(F.col("left_size").between(min_windows, F.col("size") - min_windows))
         .groupBy(*_SEGMENT)
@@ -112,24 +85,3 @@ def _as_stretches(windows: DataFrame) -> DataFrame:
         F.avg("avg_latency").alias("avg_latency"),
     )
     return summarized.drop("segment")
-
-
-def _cut_in_memory(segment: pa.Table, penalty: float, min_windows: int) -> pa.Table:
-    log_id = segment["log_id"][0].as_py()
-    seconds, latencies = segment["second"].to_numpy(), segment["avg_latency"].to_numpy()
-    levels = np.log1p(latencies)
-    pieces, stretches = [(0, len(levels))], []
-    while pieces:
-        begin, end = pieces.pop()
-        size = end - begin
-        sums = np.cumsum(levels[begin:end] - levels[begin])
-        left_sizes = np.arange(min_windows, size - min_windows + 1)
-        gains = _gain(left_sizes, sums[left_sizes - 1], size, sums[-1]).round(_GAIN_DECIMALS)
-        if gains.size and gains.max() > penalty:
-            cut = begin + left_sizes[gains.argmax()]
-            pieces += [(begin, cut), (cut, end)]
-        else:
-            mean = latencies[begin:end].mean()
-            stretches.append((log_id, seconds[begin], seconds[end - 1], size, mean))
-    columns = [pa.array(column) for column in zip(*stretches)]
-    return pa.table(columns, ["log_id", "first", "last", "windows", "avg_latency"])

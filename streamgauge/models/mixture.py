@@ -1,49 +1,37 @@
 """A fast and a slow population in each run's latencies, by expectation-maximization.
 
-The fit needs only the histogram of a run. A histogram of ordinary size is fitted in one task. One
-that is larger stays spread over the cluster, at the price of an aggregation per iteration.
+The fit needs only the histogram of a run, which stays spread over the cluster. Each iteration is
+one aggregation of it for all runs at once.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.operators.percentiles import Distribution
 from streamgauge.operators.sales import trace_latencies
-from streamgauge.operators.spreading import join_lookup
-from streamgauge.session import send_code_with_tasks
+from streamgauge.operators.spreading import fits_broadcast
 from streamgauge.storage import materialize
 
 # The components, each with the percentile at which its mean starts.
 COMPONENTS = {"fast": 25, "slow": 99}
 MIN_VARIANCE = 0.01
-LATENCIES_PER_TASK = 500_000
+_ITERATIONS_PER_CHECKPOINT = 4
 
-_PARAMETERS = [f"{name}_{what}" for what in ("weight", "mean", "variance") for name in COMPONENTS]
-_FIT = "run_id bigint, records bigint, " + ", ".join(f"{name} double" for name in _PARAMETERS)
 
-
-def fit_mixtures(
-    traces: DataFrame, iterations: int = 20, latencies_per_task: int = LATENCIES_PER_TASK
-) -> DataFrame:
+def fit_mixtures(traces: DataFrame, iterations: int = 20) -> DataFrame:
     """Fit two normal distributions to ``ln(1 + latency)`` per run; a centre is e to the mean."""
-    send_code_with_tasks()
     histogram = materialize(trace_latencies(traces).groupBy("run_id", "latency_ms").count())
-    sizes = histogram.groupBy("run_id").agg(F.count("*").alias("latencies"))
-    large_runs = materialize(sizes.where(F.col("latencies") > latencies_per_task))
-
-    def fit(run: pd.DataFrame) -> pd.DataFrame:
-        return _fit_in_memory(run.sort_values("latency_ms"), iterations)
-
-    if large_runs.isEmpty():
-        fits = histogram.groupBy("run_id").applyInPandas(fit, _FIT)
-    else:
-        sized = join_lookup(histogram, large_runs, ["run_id"], "left")
-        small = sized.where("latencies IS NULL").groupBy("run_id").applyInPandas(fit, _FIT)
-        fits = small.unionByName(_fit_spread(sized.where("latencies IS NOT NULL"), iterations))
+    fits = materialize(_first_guess(histogram))
+    # The fits keep one row per run, so their size is measured only once.
+    strategy = "broadcast" if fits_broadcast(fits) else "merge"
+    updates = [*_updates("fast", rival="slow"), *_updates("slow", rival="fast")]
+    for done in range(1, iterations + 1):
+        weighed = histogram.join(fits.hint(strategy), "run_id")
+        fits = weighed.groupBy("run_id", "records").agg(*updates)
+        if done % _ITERATIONS_PER_CHECKPOINT == 0:
+            fits = materialize(fits)
     return fits.select(
         "run_id",
         "records",
@@ -55,38 +43,14 @@ def fit_mixtures(
     )
 
 
-def _fit_in_memory(run: pd.DataFrame, iterations: int) -> pd.DataFrame:
-    levels, counts = np.log1p(run["latency_ms"].to_numpy()), run["count"].to_numpy()
-    records = int(counts.sum())
-    positions = [percent * (records - 1) // 100 for percent in COMPONENTS.values()]
-    mean = levels[np.searchsorted(counts.cumsum(), positions, side="right")][:, None]
-    weight, variance = np.full_like(mean, 0.5), np.ones_like(mean)
-    for _ in range(iterations):
-        with np.errstate(divide="ignore"):
-            scores = np.log(weight) - np.log(variance) / 2 - (levels - mean) ** 2 / (2 * variance)
-        members = counts * np.exp(scores - np.logaddexp(*scores))
-        mass = members.sum(axis=1, keepdims=True)
-        weight, alive = mass / records, mass > 0
-        np.divide((members * levels).sum(axis=1, keepdims=True), mass, out=mean, where=alive)
-        squares = (members * (levels - mean) ** 2).sum(axis=1, keepdims=True)
-        variance = np.maximum(np.divide(squares, mass, out=variance, where=alive), MIN_VARIANCE)
-    fitted = (run["run_id"].iat[0], records, *np.concatenate([weight, mean, variance]).ravel())
-    return pd.DataFrame([fitted], columns=["run_id", "records", *_PARAMETERS])
-
-
-def _fit_spread(histogram: DataFrame, iterations: int) -> DataFrame:
+def _first_guess(histogram: DataFrame) -> DataFrame:
     latencies = Distribution(histogram, ["run_id"], "latency_ms", "count")
     start = {"records": latencies.count()}
     for name, percent in COMPONENTS.items():
         start[f"{name}_weight"] = F.lit(0.5)
         start[f"{name}_mean"] = F.log1p(latencies.percentile(percent))
         start[f"{name}_variance"] = F.lit(1.0)
-    fits = latencies.summarize(**start)
-    updates = [*_updates("fast", rival="slow"), *_updates("slow", rival="fast")]
-    for _ in range(iterations):
-        weighed = join_lookup(histogram, materialize(fits), ["run_id"])
-        fits = weighed.groupBy("run_id", "records").agg(*updates)
-    return fits
+    return latencies.summarize(**start)
 
 
 def _updates(name: str, rival: str) -> list[Column]:

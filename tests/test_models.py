@@ -58,7 +58,7 @@ def test_change_points_equal_an_exhaustive_search(spark, medium_dir):
     assert_same_rows(logs.latency_change_points(spark, medium_dir).collect(), expected)
 
 
-def test_long_logs_are_cut_by_spark_with_the_same_result(spark, narrow_blocks):
+def test_logs_that_span_many_blocks_are_cut_at_the_earliest_of_tied_places(spark, narrow_blocks):
     series = {1: [9000] * 3 + [100] * 14 + [9000] * 3, 2: [5, 9000], 3: [0] * 3 + [900] * 3}
     starts = [at(5 * n) for n in range(20)]
     expected = [
@@ -66,7 +66,7 @@ def test_long_logs_are_cut_by_spark_with_the_same_result(spark, narrow_blocks):
         for log, latencies in series.items()
         for number, segment in enumerate(segments(list(zip(starts, latencies))), start=1)
     ]
-    found = change_points.level_stretches(log_lines(spark, series), windows_per_task=8)
+    found = change_points.level_stretches(log_lines(spark, series))
     assert_same_rows(found.collect(), expected)
 
 
@@ -121,14 +121,14 @@ def test_mixtures_equal_a_plain_fit(spark, medium_dir):
     assert_same_rows(runs.latency_mixture_fit(spark, medium_dir).collect(), expected)
 
 
-def test_large_runs_are_fitted_by_spark_with_the_same_result(spark):
+def test_tiny_and_level_runs_are_fitted(spark):
     by_run = {
         1: [0, 1, 1, 1, 2, 3, 5, 900, 1000, 1000], 2: [7], 3: [4, 4, 5], 4: [100, 101, 102, 103]
     }
     traces = traces_of(
         spark, [(run, None, 0, ms) for run, values in by_run.items() for ms in values]
     )
-    found = mixture.fit_mixtures(traces, iterations=4, latencies_per_task=3).collect()
+    found = mixture.fit_mixtures(traces, iterations=4).collect()
     assert_same_rows(found, [(run, *plain_mixture(values, 4)) for run, values in by_run.items()])
 
 
