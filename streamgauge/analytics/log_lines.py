@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from streamgauge.functions.lines import SKIPPED_NOTE
 from streamgauge.operators.ordered import last_before, max_before, scan
 from streamgauge.operators.result_logs import mark_results, parse_results
-from streamgauge.operators.spreading import join_lookup
 from streamgauge.storage import materialize
 
 TRACEBACK_HEADER = "Traceback (most recent call last):"
@@ -107,7 +106,7 @@ def find_tracebacks(lines: DataFrame) -> DataFrame:
             F.max(F.when(is_header, F.col("last_window"))).alias("last_window"),
         )
     )
-    with_error = join_lookup(lines, tracebacks, ["log_id", "line_no"])
+    with_error = lines.join(tracebacks, ["log_id", "line_no"])
     cut_short = tracebacks.where(line_no.isNull())
     parts = F.split(line, ":", 2)
     return with_error.unionByName(cut_short, allowMissingColumns=True).select(

@@ -26,14 +26,16 @@ def join_lookup(
 ) -> DataFrame:
     """Join a table or stream to a table that has few rows per key; ``how`` is inner or left.
 
-    The lookup is broadcast if its measured size allows. Otherwise each key of ``rows`` is salted
-    over several tasks, which adaptive execution splits further where needed. As it is measured
-    first, the lookup should be stored or materialized.
+    The lookup is broadcast if its measured size allows, so it should be stored or materialized.
+    Otherwise adaptive execution splits the hot keys of a table, and copies only their lookup rows.
+    A stream, which Spark does not plan adaptively, is salted instead.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup join is inner or left, not {how}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if not rows.isStreaming:
+        return rows.join(lookup.hint("merge"), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

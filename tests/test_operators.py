@@ -134,7 +134,8 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(
     monkeypatch.setattr(spreading, "BROADCAST_BYTES", limit)
     lookup = frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("absent", 4)], "key string, tag int")
     joined = spreading.join_lookup(series, lookup, ["key"], how)
-    assert strategy in joined._jdf.queryExecution().executedPlan().toString()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert strategy in plan and "explode" not in plan
     assert tuples(joined) == tuples(series.join(lookup, "key", how))
 
 
