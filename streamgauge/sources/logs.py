@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamgauge.operators.spreading import join_lookup
 from streamgauge.storage import materialize
 
 _PART_FILE = r"(?:/batch=(\d+))?/part-[^/]*$"
@@ -19,7 +18,7 @@ def read_logs(spark: SparkSession, paths: str | Sequence[str], numbered: bool =
 
     Each file is one log, except that the part files which a job wrote into a folder form one
     together. ``log_id`` is a hash of the path. A large file is read in parallel; numbering its
-    lines takes a pass to count those of each split, so turn that off where order does not matter.
+    lines takes a copy of them in shared storage, so turn that off where order does not matter.
     """
     text = spark.read.text(
         paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True
@@ -36,14 +35,15 @@ def read_logs(spark: SparkSession, paths: str | Sequence[str], numbered: bool =
     if not numbered:
         return lines.drop(*_SPLIT)
 
-    # These ids are consecutive within a split, and both passes pack the splits into the same tasks.
-    lines = lines.withColumn("row_id", F.monotonically_increasing_id())
+    # These ids are consecutive within a split. Another scan might cut other splits, so the lines
+    # are counted and numbered from one copy.
+    lines = materialize(lines.withColumn("row_id", F.monotonically_increasing_id()))
     splits = lines.groupBy("log_id", *_SPLIT).agg(
         F.count("*").alias("lines"), F.max("row_id").alias("last_row_id")
     )
     batch = F.regexp_extract("file", _PART_FILE, 1).try_cast("bigint")
     last_line_no = F.sum("lines").over(Window.partitionBy("log_id").orderBy(batch, *_SPLIT))
     shifts = splits.select(*_SPLIT, (last_line_no - F.col("last_row_id")).alias("shift"))
-    return join_lookup(lines, materialize(shifts), _SPLIT).select(
+    return lines.join(shifts, _SPLIT).select(
         "log_id", "log_path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
     )
