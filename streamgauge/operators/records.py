@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.payloads import is_object, member, typed
 from streamgauge.schemas import MESSAGE_ID, JsonShape
+from streamgauge.session import prepare_for_json
 
 # Working columns that the steps of parsing hand to each other.
 JSON, USUAL, UNUSUAL = "_json", "_usual", "_unusual"
@@ -25,7 +26,6 @@ _USUAL_VALUES = {
     "double": r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+)",
     "string": r'"([^"\\\x00-\x1f]*+)"',
 }
-_ALLOW_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,9 +49,9 @@ def with_json(rows: DataFrame, text: Column) -> DataFrame:
 
     Spark stops reading after the first value and would overlook what follows it. So the text is
     parsed inside an array with its own hash behind it: only a whole, single value leaves that hash
-    in second place. JSON also lets a name repeat, which takes a session setting that this turns on.
+    in second place.
     """
-    rows.sparkSession.conf.set(_ALLOW_REPEATED_NAMES, "true")
+    prepare_for_json(rows.sparkSession)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     whole = F.try_variant_get(JSON, "$[1]", "bigint") == seal
@@ -65,7 +65,7 @@ def with_json_fields(rows: DataFrame, text: Column, names: Sequence[str]) -> Dat
 
     For large objects of which several fields are read, this is twice as fast.
     """
-    rows.sparkSession.conf.set(_ALLOW_REPEATED_NAMES, "true")
+    prepare_for_json(rows.sparkSession)
     seal = F.xxhash64(text)
     sealed = F.concat(
         F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")

@@ -10,7 +10,10 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+REPEATED_JSON_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 _DEFAULTS = {
+    REPEATED_JSON_NAMES: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -32,6 +35,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare_for_json(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a name, as :func:`build_session` does.
+
+    The parsers call this on any other session. The setting then stays on, as their results are
+    lazy. A session that has turned it off is refused and left as it is.
+    """
+    chosen = spark.conf.get(REPEATED_JSON_NAMES, None)
+    if chosen is None:
+        spark.conf.set(REPEATED_JSON_NAMES, "true")
+    elif chosen.lower() != "true":
+        raise ValueError(f"parsing payloads needs {REPEATED_JSON_NAMES} to be on")
+
+
 def send_code_with_tasks() -> None:
     """Have this package's functions travel with their tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
