@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from streamgauge.schemas import MESSAGE, TABLES
+from streamgauge.schemas import MESSAGE
 from streamgauge.sources.topics import FileTopic
 
 START = datetime(2025, 3, 1)
@@ -78,9 +78,10 @@ def deliver(folder: str, rows: list, schema: str = MESSAGE) -> str:
     """Add one file to a folder, behind all files that are there."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     number = len(os.listdir(folder))
-    path = f"{folder}/delivery-{number}.parquet"
-    pq.write_table(arrow_table(rows, schema), path)
-    os.utime(path, (time.time() + number,) * 2)
+    hidden = Path(folder, f"_delivery-{number}.parquet")
+    pq.write_table(arrow_table(rows, schema), hidden)
+    os.utime(hidden, (time.time() + number,) * 2)
+    hidden.rename(hidden.with_name(hidden.name[1:]))
     return folder
 
 
@@ -107,8 +108,8 @@ def tuples(rows: DataFrame, *columns: str) -> Counter:
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
