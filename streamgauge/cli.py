@@ -78,7 +78,8 @@ JOBS = (
 )
 
 SOURCES = """sources and topics:
-  kafka://HOST:PORT[,HOST:PORT]/TOPIC         a topic on a broker
+  kafka://HOST:PORT[,HOST:PORT]/TOPIC         a topic on a broker, after which may follow
+    [?commits=PATH][&PROPERTY=VALUE]          groups' positions, and client properties
   PATH[?topic=NAME][&commits=PATH]            a topic as Parquet files
   table:PATH                                  any Parquet table, file by file
   replay:PATH?order=COLUMN[,COLUMN]&chunks=N  any Parquet table, in order
@@ -92,9 +93,10 @@ def open_source(spark: SparkSession, address: str) -> Source:
     location, _, query = address.partition("?")
     options = dict(parse_qsl(query))
     kind, _, path = location.partition(":")
+    commits = spark.read.parquet(options.pop("commits")) if "commits" in options else None
     if kind == "kafka":
-        broker = urlsplit(location)
-        return KafkaTopic(broker.netloc, broker.path.strip("/"))
+        url = urlsplit(location)
+        return KafkaTopic(url.netloc, url.path.strip("/"), commits=commits, properties=options)
     if kind == "table":
         return TableStream(path)
     if kind == "replay":
@@ -102,7 +104,6 @@ def open_source(spark: SparkSession, address: str) -> Source:
         return Replay(spark.read.parquet(path), options["order"].split(","), chunks)
     if kind == "paced":
         return PacedLoad(int(options["rate"]), path, int(options.get("seed", 0)))
-    commits = spark.read.parquet(options["commits"]) if "commits" in options else None
     return FileTopic(location, options.get("topic", SALES_TOPIC), commits)
 
 
@@ -183,8 +184,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif default is parameter.empty:
         command.add_argument(parameter.name, nargs=count)
     else:
-        readers = {int: int, int | None: _optional_int, StartPosition: _start_position}
-        reader = readers.get(kind, str)
+        readers = {int | None: _optional_int, StartPosition: _start_position}
+        reader = kind if kind in (int, float) else readers.get(kind, str)
         command.add_argument(
             option, nargs=count, type=reader, default=default, help="default: %(default)s"
         )

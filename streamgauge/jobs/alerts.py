@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import WINDOW_SECONDS, to_epoch
@@ -13,7 +13,7 @@ from streamgauge.sources.feed import Source
 from streamgauge.storage import materialize
 from streamgauge.streaming import sinks
 from streamgauge.streaming.runner import LIVE, Job, StreamRun, Trigger
-from streamgauge.streaming.tables import BatchTable, TimeSpan
+from streamgauge.streaming.tables import BatchTable
 
 LATENCY_LIMIT_MS = 2000
 EPISODES = (
@@ -35,31 +35,41 @@ def alert_on_breaches(
 ) -> Job:
     """Append to ``alerts`` each unbroken series of a region's windows with p99 over the limit.
 
-    An episode is raised once, when it is over. One that reaches up to the newest closed window may
-    still go on, so it is carried in the table ``episodes`` to the next batch, or the next start.
+    An episode is raised once, as soon as the window after it has closed without a breach, be that
+    window empty. Until then it is carried in the table ``episodes`` to the next batch or start.
     """
     run = StreamRun(spark, output, trigger)
-    sales = timed_sales(run.read(source)).select("read_time", "region", "latency_ms")
-    closing = run.watermark(sales, "read_time", lateness)
+    histogram = run.windowed(
+        timed_sales(run.read(source)).select("read_time", "region", "latency_ms"),
+        "read_time",
+        lambda sales: window_histogram(sales, "read_time", seconds, ["region"]),
+        seconds,
+        lateness,
+    )
     episodes = BatchTable(spark, f"{output}/episodes", f"{EPISODES}, ongoing boolean")
     alerts = BatchTable(spark, f"{output}/alerts", EPISODES)
 
-    def raise_alerts(ended: DataFrame, batch_id: int) -> None:
-        alerts.write(ended.where(F.col("windows") >= min_windows).drop("ongoing"), batch_id)
+    def carried(batch_id: int) -> DataFrame:
+        previous = [n for n in episodes.batch_ids() if n < batch_id][-1:]
+        return episodes.read(previous).where("ongoing").drop("ongoing")
+
+    def may_go_on(batch_id: int) -> Column:
+        return to_epoch("episode_end") + seconds * 1000 > run.closed_until_ms(batch_id)
+
+    def settle(current: DataFrame, batch_id: int) -> None:
+        episodes.write(current.withColumn("ongoing", may_go_on(batch_id)), batch_id)
+        ended = episodes.read([batch_id]).where("NOT ongoing").drop("ongoing")
+        alerts.write(ended.where(F.col("windows") >= min_windows), batch_id)
 
     def extend(closed: DataFrame, batch_id: int) -> None:
-        previous = [n for n in episodes.batch_ids() if n < batch_id][-1:]
-        carried = episodes.read(previous).where("ongoing").drop("ongoing")
-        joined = join_adjacent(carried.unionByName(breaches(closed, limit_ms)), seconds)
-        ongoing = to_epoch("episode_end", "us") == TimeSpan.of(closed, "window_end").last_us
-        episodes.write(joined.withColumn("ongoing", ongoing), batch_id)
-        raise_alerts(episodes.read([batch_id]).where("NOT ongoing"), batch_id)
-
-    histogram = window_histogram(closing, "read_time", seconds, ["region"])
-    query = run.start(histogram, sinks.each_batch(extend))
-    if trigger.until == "closed" and (stored := episodes.batch_ids()):
-        raise_alerts(episodes.latest().where("ongoing"), stored[-1] + 1)
-    return Job(query, alerts.read)
+        pieces = carried(batch_id).unionByName(breaches(closed, limit_ms))
+        settle(join_adjacent(pieces, seconds), batch_id)
+
+    def end_in_silence(nothing: DataFrame, batch_id: int) -> None:
+        if not carried(batch_id).where(~may_go_on(batch_id)).isEmpty():
+            settle(carried(batch_id), batch_id)
+
+    return Job(run.start(histogram, sinks.each_batch(extend, if_empty=end_in_silence)), alerts.read)
 
 
 def breaches(histogram: DataFrame, limit_ms: int) -> DataFrame:

@@ -80,7 +80,9 @@ def drop_resends(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         details = [name for name in batch.columns if name not in (*SEND, "read_time")]
-        first = batch.groupBy(*SEND).agg(F.min(F.struct("read_time", *details)).alias("first"))
+        # With a hash ahead of them, payloads are compared only where it matches.
+        sends = batch.groupBy(F.xxhash64(*SEND), *SEND)
+        first = sends.agg(F.min(F.struct("read_time", *details)).alias("first"))
         clean.add(first.select(*SEND, "first.*"), TimeSpan.of(batch, "record_time"))
         received.write(count_per_window(batch, "received"), batch_id)
 

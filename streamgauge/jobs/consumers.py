@@ -13,7 +13,7 @@ from streamgauge.sources.feed import MAX_PER_TRIGGER, Source, StartPosition, Sub
 from streamgauge.sources.positions import group_offsets
 from streamgauge.sources.topics import FileTopic
 from streamgauge.storage import materialize
-from streamgauge.streaming.runner import DRAIN, LIVE, Job, StreamRun, Trigger
+from streamgauge.streaming.runner import DRAIN, LIVE, TO_THE_END, Job, StreamRun, Trigger
 from streamgauge.streaming.tables import BatchTable
 
 RECEIVED = "partition_id bigint, msg_offset bigint, record_time timestamp, payload_text string"
@@ -93,11 +93,15 @@ def deliver_to_groups(
     known = commits.unionByName(saved.read())
     positions = materialize(group_offsets(topic.read(spark), known, topic.name))
 
-    run = StreamRun(spark, f"{output}/delivery-{number}", DRAIN)
-    messages = run.read(topic).select(*MESSAGE_ID, "payload").dropDuplicates(list(MESSAGE_ID))
-    unread = join_lookup(messages, positions, ["partition_id"]).where("msg_offset >= start_offset")
-    decoded = unread.select("group_name", *MESSAGE_ID, decode().alias("payload_text"))
-    delivered = run.to_table(decoded, "messages").result()
+    def hand_out(messages: DataFrame) -> DataFrame:
+        placed = join_lookup(distinct_messages(messages, "payload"), positions, ["partition_id"])
+        unread = placed.where("msg_offset >= start_offset")
+        return unread.select("group_name", *MESSAGE_ID, decode().alias("payload_text"))
+
+    run = StreamRun(spark, f"{output}/delivery-{number}", TO_THE_END)
+    hindmost = positions.groupBy("partition_id").agg(F.min("start_offset").alias("lowest"))
+    wanted = join_lookup(run.read(topic), hindmost, ["partition_id"]).where("msg_offset >= lowest")
+    delivered = run.spool(wanted.select(*MESSAGE_ID, "payload"), hand_out, "messages").result()
 
     first_id = (known.agg(F.max("commit_id")).first()[0] or 0) + 1
     reached = delivered.groupBy("group_name", "partition_id").agg(

@@ -43,14 +43,16 @@ def measure_global_latency(
     """Measure throughput, mean latency and approximate percentiles per window of a clock.
 
     No window is ever closed, so no message is late. After each micro-batch all windows are saved
-    under ``windows``, and printed with ``show``. Progress samples go to ``progress``.
+    under ``windows``, which keeps the last few such snapshots, and printed with ``show``. A cap of
+    ``max_per_trigger`` only delays messages. Progress samples go to ``progress``.
     """
     run = StreamRun(spark, output, trigger)
     sales = parse_sales(run.read(source, start, max_per_trigger=max_per_trigger), "event_time")
     metrics = approximate_latency_metrics(with_latency(sales, clock), clock, seconds)
     windows = BatchTable(spark, f"{output}/windows", GLOBAL_WINDOWS)
     progress = ProgressLog(spark, f"{output}/progress", MICRO_BATCH_SAMPLE)
-    return Job(run.start(metrics, windows.sink(show), "complete", progress), windows.latest)
+    sink = windows.sink(show, snapshots=True)
+    return Job(run.start(metrics, sink, "complete", progress), windows.latest)
 
 
 def stamp_records(messages: DataFrame, clock: Column | str = "record_time") -> DataFrame:
@@ -72,16 +74,21 @@ def measure_record_latency(
     """Stamp every message with its latency and append it to the JSON lines under ``records``.
 
     Where the producer sets the record's timestamp, the default clock leaves out the broker and this
-    job. Under the ``CONTINUOUS`` trigger, which Kafka and paced load allow, Spark cannot write
-    files, so the rows are printed instead. Progress samples go to ``progress``.
+    job. Under the ``CONTINUOUS`` trigger, which Kafka and paced load allow, the tasks write the
+    lines themselves, and a restart may repeat a second of them. Progress samples go to
+    ``progress``.
     """
     run = StreamRun(spark, output, trigger)
     records = stamp_records(run.read(source, start), clock)
     folder = f"{output}/records"
-    sink = sinks.console() if trigger.continuous else sinks.json_lines(folder)
     progress = ProgressLog(spark, f"{output}/progress", CONTINUOUS_SAMPLE)
+    if trigger.continuous:
+        line = F.to_json(F.struct("*"), sinks.JSON_OPTIONS)
+        rows, sink = sinks.saved_by_tasks(records, line, folder), sinks.discard
+    else:
+        rows, sink = records, sinks.json_lines(folder)
     return Job(
-        run.start(records, sink, progress=progress),
+        run.start(rows, sink, progress=progress),
         lambda: storage.read_folder(spark, folder, records.schema, "json"),
     )
 
@@ -106,13 +113,13 @@ def track_latency_trend(
     run = StreamRun(spark, output, trigger)
     sales = timed_sales(run.read(source)).select("read_time", "latency_ms")
     step = f"{step_seconds} seconds"
-    histogram = (
-        run.watermark(sales, "read_time", lateness)
-        .groupBy(F.window("read_time", step), "latency_ms")
-        .count()
-        .groupBy(F.window("window", f"{seconds} seconds", step), "latency_ms")
-        .agg(F.sum("count").alias("records"))
-    )
+
+    def count(rows: DataFrame) -> DataFrame:
+        steps = rows.groupBy(F.window("read_time", step), "latency_ms").count()
+        slid = steps.groupBy(F.window("window", f"{seconds} seconds", step), "latency_ms")
+        return flatten_window(slid.agg(F.sum("count").alias("records")))
+
+    histogram = run.windowed(sales, "read_time", count, step_seconds, lateness)
     trend = BatchTable(spark, f"{output}/trend", TREND)
 
     def summarize(closed: DataFrame, batch_id: int) -> None:
@@ -126,4 +133,4 @@ def track_latency_trend(
         )
         trend.write(windows, batch_id)
 
-    return Job(run.start(flatten_window(histogram), sinks.each_batch(summarize)), trend.read)
+    return Job(run.start(histogram, sinks.each_batch(summarize)), trend.read)

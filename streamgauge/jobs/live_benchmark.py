@@ -1,159 +1,187 @@
-"""Measuring micro-batch against continuous processing under paced load, on the wall clock.
+"""Measuring micro-batch against continuous processing of the planned sales, on the wall clock.
 
-Both modes run the same plan into the same sink. Each message is generated, encoded, parsed and then
-stamped with the executor's clock, so on a cluster the machines' clocks must agree.
+Both modes run the same plan on the same schedule. Spark's rate source serves only as a clock. Each
+tick sends the planned sales that have fallen due since the last, as a producer sends a batch. They
+are encoded, parsed and stamped with the executor's clock, so a cluster's clocks must agree.
+
+Latency counts from the moment a sale fell due. The rate source hands micro-batches their ticks once
+a second, which accounts for half a second of that mode's mean.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-import pandas as pd
-from pyarrow import fs
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge import storage
-from streamgauge.functions.clock import latency, wall_clock_ms
+from streamgauge.functions.clock import latency, to_epoch, wall_clock_ms
+from streamgauge.functions.numbers import divide_whole
 from streamgauge.operators.percentiles import Distribution
-from streamgauge.operators.sales import parse_sales
 from streamgauge.schemas import SALES_TOPIC
-from streamgauge.session import send_code_with_tasks
-from streamgauge.sources.generators import PacedLoad, usable_plans
+from streamgauge.sources.generators import planned_time, sale_columns, usable_plans
+from streamgauge.streaming import sinks
 from streamgauge.streaming.runner import CONTINUOUS, EVERY_100_MS, Job, StreamRun
-from streamgauge.streaming.sinks import new_run_folder
 
 _log = logging.getLogger(__name__)
 
 MODES = {"micro_batch": EVERY_100_MS, "continuous": CONTINUOUS}
-TALLIES = "latency_ms bigint, records bigint, first_handled_ms bigint, last_handled_ms bigint"
-SENDING_SECONDS = 3
+TICK_MS = 10
 WARM_UP_SECONDS = 2
 RETRIES = 2
+# Continuous processing cannot join, so every task holds the plans. This many take about 10 MB.
+MAX_PLANS = 100_000
 # A trial is given up if it takes a minute longer than this many messages a second would.
 _SLOWEST_RATE = 1000
+_PLANS = "array<struct<plan_id bigint, start_ms bigint, rate_per_s bigint, duration_s bigint>>"
+_TICK_LINES = "value bigint, sales array<struct<due_ms bigint, handled_ms bigint>>"
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """The usable plans for sales, to be sent ``speed_up`` times as fast as they were planned."""
+
+    plans: tuple[dict, ...]
+    speed_up: float = 1.0
+
+    @classmethod
+    def of(cls, plans: DataFrame, speed_up: float = 1.0) -> Schedule:
+        """The schedule of a table of plans. One of more than ``MAX_PLANS`` is refused."""
+        usable = usable_plans(plans, SALES_TOPIC).withColumn("start_ms", to_epoch("start_time"))
+        rows = usable.select("plan_id", "start_ms", "rate_per_s", "duration_s").take(MAX_PLANS + 1)
+        if len(rows) > MAX_PLANS or speed_up <= 0:
+            raise ValueError(f"a trial needs a positive speed-up and at most {MAX_PLANS} plans")
+        return cls(tuple(row.asDict() for row in rows), float(speed_up))
+
+    @property
+    def messages(self) -> int:
+        """The number of sales that all plans send together."""
+        return sum(plan["rate_per_s"] * plan["duration_s"] for plan in self.plans)
+
+    @property
+    def first_ms(self) -> int:
+        """When the first plan starts."""
+        return min((plan["start_ms"] for plan in self.plans), default=0)
+
+    @property
+    def seconds(self) -> float:
+        """The time on the wall clock from the start of the first plan to the end of the last."""
+        ends = (plan["start_ms"] + 1000 * plan["duration_s"] for plan in self.plans)
+        return (max(ends, default=0) - self.first_ms) / 1000 / self.speed_up
+
+    def within(self, seconds: float) -> Schedule:
+        """The same plans, sped up as far as it takes to send them in ``seconds``."""
+        return Schedule(self.plans, self.speed_up * max(1.0, self.seconds / seconds))
+
+    def sales_at(self, tick: Column, lane: Column, lanes: int) -> Column:
+        """The payloads that fall due in a tick and are sent by one of several parallel lanes."""
 
+        def of_plan(plan: Column) -> Column:
+            def sent_before(tick: Column) -> Column:
+                now = F.floor(tick * (TICK_MS * self.speed_up)) + self.first_ms
+                elapsed = F.greatest(F.lit(0), F.least(now - plan.start_ms, plan.duration_s * 1000))
+                return divide_whole(elapsed * plan.rate_per_s + 999, 1000)
 
-def planned_messages(plans: DataFrame) -> int:
-    """The number of sales that all usable plans send together."""
-    return usable_plans(plans, SALES_TOPIC).agg(F.sum("messages")).first()[0] or 0
+            def payload(seq: Column) -> Column:
+                event_time = planned_time(plan.start_ms, plan.rate_per_s, seq)
+                return sale_columns([plan.plan_id, seq], event_time)["payload"]
+
+            first, last = sent_before(tick), sent_before(tick + 1) - 1
+            first += F.pmod(lane - first, F.lit(lanes))
+            numbers = F.when(first <= last, F.sequence(first, last, F.lit(lanes)))
+            return F.transform(F.coalesce(numbers, F.array()), payload)
+
+        return F.flatten(F.transform(F.from_json(F.lit(json.dumps(self.plans)), _PLANS), of_plan))
 
 
 def compare_modes(
-    plans: DataFrame,
-    output: str,
-    *,
-    seconds: int = SENDING_SECONDS,
-    modes: Sequence[str] = tuple(MODES),
+    plans: DataFrame, output: str, *, speed_up: float = 1.0, modes: Sequence[str] = tuple(MODES)
 ) -> DataFrame:
-    """Send the whole planned volume of sales within ``seconds``, through one mode after the other.
+    """Send the planned sales on their schedule, or faster, through one mode after the other.
 
-    One row per mode, with exact latency percentiles. ``throughput_rps`` is the messages over the
-    time from handling the first to handling the last, or over the sending time if that is longer.
+    One row per mode, with exact latency percentiles. ``offered_rps`` is the schedule's mean rate,
+    and ``throughput_rps`` counts from the moment the first sale fell due until the last is handled.
     """
-    spark, messages = plans.sparkSession, planned_messages(plans)
+    schedule = Schedule.of(plans, speed_up)
 
     def trial(mode: str) -> DataFrame:
-        tallies = drive_load(spark, f"{output}/{mode}", messages, mode, seconds)
-        return tallies.withColumn("mode", F.lit(mode))
-
-    tallies = reduce(DataFrame.unionByName, map(trial, modes))
-    handling = (F.max("last_handled_ms") - F.min("first_handled_ms")) / 1000
-    rates = tallies.groupBy("mode").agg(
-        F.sum("records").alias("records"),
-        F.lit(messages / seconds).alias("offered_rps"),
-        (F.sum("records") / F.greatest(handling, F.lit(seconds))).alias("throughput_rps"),
+        timings = drive_load(plans.sparkSession, f"{output}/{mode}", schedule, mode)
+        return timings.withColumn("mode", F.lit(mode))
+
+    timings = reduce(DataFrame.unionByName, map(trial, modes))
+    rates = timings.groupBy("mode").agg(
+        F.lit(schedule.speed_up).alias("speed_up"),
+        F.count("*").alias("records"),
+        F.try_divide(F.count("*"), F.lit(schedule.seconds)).alias("offered_rps"),
+        F.try_divide(F.count("*") * 1000, F.max("handled_ms") - F.min("due_ms")).alias(
+            "throughput_rps"
+        ),
     )
-    latencies = Distribution.of(tallies, ["mode"], "latency_ms", "records")
+    latencies = Distribution.of(timings, ["mode"], "latency_ms")
     summary = latencies.summarize(
         avg_latency_ms=latencies.mean(), **latencies.percentiles(), max_ms=latencies.greatest()
     )
     return rates.join(summary, "mode")
 
 
-def drive_load(
-    spark: SparkSession, output: str, messages: int, mode: str, seconds: int = SENDING_SECONDS
-) -> DataFrame:
-    """Send ``messages`` sales evenly over ``seconds`` through one mode, and tally their latencies.
+def drive_load(spark: SparkSession, output: str, schedule: Schedule, mode: str) -> DataFrame:
+    """Send a schedule through one mode: ``due_ms``, ``handled_ms`` and ``latency_ms`` per sale.
 
-    The same load runs for a warm-up first, which is not counted. A mode that cannot keep up shows
-    it as rising latency. Spark does not retry continuous tasks, so a trial that loses an executor
-    is started over in a new folder.
+    The start of the schedule runs for a warm-up first, which is not counted. A mode that cannot
+    keep up shows it as rising latency. Spark does not retry continuous tasks, so a trial that loses
+    an executor is started over in a new folder.
     """
-    if not messages:
-        return storage.no_rows(spark, TALLIES)
+    if not schedule.messages:
+        return _timings(storage.no_rows(spark, _TICK_LINES))
     for _ in range(RETRIES):
         try:
-            return _run_trial(spark, output, messages, mode, seconds)
+            return _run_trial(spark, output, schedule, mode)
         except StreamingQueryException:
             _log.warning("the %s trial failed and is started over", mode, exc_info=True)
-    return _run_trial(spark, output, messages, mode, seconds)
+    return _run_trial(spark, output, schedule, mode)
 
 
-def _run_trial(
-    spark: SparkSession, output: str, messages: int, mode: str, seconds: int
-) -> DataFrame:
-    run = StreamRun(spark, new_run_folder(spark, output), MODES[mode])
-    folder = f"{run.folder}/tallies"
-    storage.make_folder(spark, folder)
-    rate = math.ceil(messages / seconds)
-    warm_up = rate * WARM_UP_SECONDS
+def _run_trial(spark: SparkSession, output: str, schedule: Schedule, mode: str) -> DataFrame:
+    run = StreamRun(spark, sinks.new_run_folder(spark, output), MODES[mode])
     # A continuous task holds its core for good, so leave half of the cores free.
-    partitions = spark.sparkContext.defaultParallelism // 2
-    if not partitions:
+    lanes = spark.sparkContext.defaultParallelism // 2
+    if not lanes:
         raise ValueError("a live trial needs at least two cores")
-    load = PacedLoad(rate, partitions=partitions, messages=warm_up + messages)
-
-    sales = parse_sales(run.read(load), "event_time", map_only=True)
-    stamped = sales.select("msg_offset", "event_time", wall_clock_ms().alias("handled_ms"))
-    timing = F.struct(
-        (F.col("msg_offset") >= warm_up).alias("measured"),
-        "msg_offset",
-        "handled_ms",
-        latency("handled_ms", "event_time", clamp=True).alias("latency_ms"),
+    ticks = spark.readStream.load(
+        format="rate", rowsPerSecond=lanes * 1000 // TICK_MS, numPartitions=lanes
+    )
+    counted = divide_whole("value", lanes)
+    tick = counted - WARM_UP_SECONDS * 1000 // TICK_MS
+    sent = schedule.sales_at(F.when(tick < 0, counted).otherwise(tick), ticks.value % lanes, lanes)
+    started_ms = to_epoch("timestamp") - (tick + 1) * TICK_MS
+
+    def handle(payload: Column) -> Column:
+        planned_ms = F.from_json(payload, "event_time bigint")["event_time"] - schedule.first_ms
+        due_ms = started_ms + F.floor(planned_ms / schedule.speed_up)
+        return F.struct(due_ms.alias("due_ms"), wall_clock_ms().alias("handled_ms"))
+
+    handled = ticks.select("value", F.transform(sent, handle).alias("sales"))
+    line = F.when((tick >= 0) & (F.size("sales") > 0), F.to_json(F.struct("value", "sales")))
+    folder = f"{run.folder}/ticks"
+    query = run.start(sinks.saved_by_tasks(handled, line, folder), sinks.discard)
+    job = Job(query, lambda: _timings(storage.read_folder(spark, folder, _TICK_LINES, "json")))
+    sent_by = time.monotonic() + WARM_UP_SECONDS + schedule.seconds
+    job.stop_when(
+        lambda: time.monotonic() >= sent_by and job.result().count() == schedule.messages,
+        60 + schedule.seconds + schedule.messages / _SLOWEST_RATE,
     )
-    tallied = stamped.select(_tally(storage.qualified(spark, folder), timing))
-    query = run.start(tallied, lambda writer: writer.format("noop"))
-    job = Job(query, lambda: storage.read_folder(spark, folder, TALLIES))
-    sent_by = time.monotonic() + WARM_UP_SECONDS + seconds
-
-    def all_handled() -> bool:
-        if time.monotonic() < sent_by:
-            return False
-        return job.result().agg(F.sum("records")).first()[0] == messages
-
-    job.stop_when(all_handled, 60 + seconds + load.messages / _SLOWEST_RATE)
     return job.result()
 
 
-def _tally(folder: str, timing: Column) -> Column:
-    """A column whose evaluation saves each task's latency counts, once per batch or epoch.
-
-    Continuous processing can neither aggregate nor write files, and its own sinks would gather
-    every row in one place. A function inside the projection runs on the executors in both modes.
-    """
-    send_code_with_tasks()
-    folder = folder.replace("s3a://", "s3://")
-    measures = {"records": "size", "first_handled_ms": "min", "last_handled_ms": "max"}
-
-    def save(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        tallies, last_offset = [], None
-        for batch in batches:
-            measured = batch[batch["measured"]]
-            if len(measured):
-                last_offset = measured["msg_offset"].iat[-1]
-                tallies.append(measured.groupby("latency_ms")["handled_ms"].agg(**measures))
-            yield batch["measured"]
-        if tallies:
-            # Named after its last message, the file of a retried task is not counted twice.
-            name = f"part-{last_offset}.parquet"
-            system, path = fs.FileSystem.from_uri(folder)
-            pd.concat(tallies).reset_index().to_parquet(f"{path}/_{name}", filesystem=system)
-            system.move(f"{path}/_{name}", f"{path}/{name}")
-
-    return F.pandas_udf(save, "boolean").asNondeterministic()(timing)
+def _timings(lines: DataFrame) -> DataFrame:
+    """One row per sale. A tick that a retried task wrote again counts as it was first handled."""
+    sales = lines.groupBy("value").agg(F.min("sales").alias("sales")).select(F.inline("sales"))
+    return sales.withColumn("latency_ms", latency("handled_ms", "due_ms", clamp=True))

@@ -11,7 +11,7 @@ from streamgauge.operators.windows import window_sum
 from streamgauge.sources.feed import Source
 from streamgauge.streaming import sinks
 from streamgauge.streaming.runner import LIVE, Job, StreamRun, Trigger
-from streamgauge.streaming.tables import UpsertTable
+from streamgauge.streaming.tables import BatchTable, UpsertTable
 
 # A sketch of 2**14 keys is exact up to that many and has a standard error of 0.8% beyond.
 SKETCH_BITS = 14
@@ -25,13 +25,23 @@ def sum_pairs(
     *,
     seconds: int = WINDOW_SECONDS,
     lateness: str | None = None,
+    show: bool = False,
     trigger: Trigger = LIVE,
 ) -> Job:
-    """Append the sum of each key's values per window of arrival to ``sums`` when it closes."""
+    """Append the sum of each key's values per window of arrival to ``sums`` when it closes.
+
+    With ``show`` the sums are printed too.
+    """
     run = StreamRun(spark, output, trigger)
-    pairs = run.watermark(run.read(source), "arrival_time", lateness)
-    sums = window_sum(pairs, ["pair_key"], "pair_value", "arrival_time", seconds)
-    return run.to_table(sums, "sums")
+    sums = run.windowed(
+        run.read(source),
+        "arrival_time",
+        lambda pairs: window_sum(pairs, ["pair_key"], "pair_value", "arrival_time", seconds),
+        seconds,
+        lateness,
+    )
+    table = BatchTable(spark, f"{output}/sums", sums.schema.toDDL())
+    return Job(run.start(sums, table.sink(show)), table.read)
 
 
 def estimate_distinct_keys(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamgauge.operators.progress import (
     DURATION_FIELDS,
@@ -15,7 +16,7 @@ from streamgauge.operators.progress import (
 from streamgauge.sources.feed import Source
 from streamgauge.streaming import sinks
 from streamgauge.streaming.runner import LIVE, Job, StreamRun, Trigger
-from streamgauge.streaming.tables import DistinctTable, TimeSpan
+from streamgauge.streaming.tables import BatchTable, DistinctTable, TimeSpan
 
 
 def log_progress_metrics(
@@ -28,25 +29,45 @@ def log_progress_metrics(
 ) -> Job:
     """Append one JSON line per run, batch and time to ``samples``, however often it was reported.
 
-    ``rates_only`` gives the four-field form for continuous runs, which have no batch durations: the
-    time, the rows and the two rates. Its lines still name run and batch, to recognize repeats.
+    Stored reports are taken in the order of ``report_id``, so the first one saved counts.
+    ``rates_only`` gives the form for continuous runs, whose reports need not name a batch. Its
+    lines have four fields, the time, the rows and the two rates, and ``ledger`` has their keys.
     """
     run = StreamRun(spark, output, trigger)
     fields = RATE_FIELDS if rates_only else RATE_FIELDS | DURATION_FIELDS
-    reports = parse_reports(run.read(source), metrics(*fields))
-    samples = DistinctTable(
-        spark,
-        f"{output}/samples",
-        reports.drop("report_id").schema.toDDL(),
-        keys=REPORT_KEY,
-        time="batch_time",
-        date="batch_date",
-        file_format="json",
-    )
+    stored = run.read(source, order_by=["report_id"])
+    reports = parse_reports(stored, metrics(*fields), batched_only=not rates_only)
+    return _log_rates(run, reports) if rates_only else _log_batches(run, reports)
+
+
+def _log_batches(run: StreamRun, reports: DataFrame) -> Job:
+    samples = _once_per_key(run, "samples", reports.drop("report_id").schema.toDDL(), "json")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         samples.add(first_saved(batch), TimeSpan.of(batch, "batch_time"))
 
-    shown = ["batch_time"] if rates_only else REPORT_KEY
     query = run.start(reports, sinks.each_batch(append))
-    return Job(query, lambda: samples.read().select(*shown, *fields))
+    return Job(query, lambda: samples.read().drop(samples.date))
+
+
+def _log_rates(run: StreamRun, reports: DataFrame) -> Job:
+    entry = f"{reports.drop('report_id').schema.toDDL()}, logged_by bigint"
+    ledger = _once_per_key(run, "ledger", entry, "parquet")
+    lines = BatchTable(run.spark, f"{run.folder}/samples", "line string", "text")
+    sample = reports.select("batch_time", *RATE_FIELDS).schema
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        span = TimeSpan.of(batch, "batch_time")
+        ledger.add(first_saved(batch).withColumn("logged_by", F.lit(batch_id).cast("bigint")), span)
+        new = ledger.read().where(span.covers_date(ledger.date) & (F.col("logged_by") == batch_id))
+        lines.write(new.select(F.to_json(F.struct(*sample.names), sinks.JSON_OPTIONS)), batch_id)
+
+    query = run.start(reports, sinks.each_batch(append))
+    return Job(query, BatchTable(run.spark, lines.path, sample.toDDL(), "json").read)
+
+
+def _once_per_key(run: StreamRun, name: str, schema: str, file_format: str) -> DistinctTable:
+    path = f"{run.folder}/{name}"
+    return DistinctTable(
+        run.spark, path, schema, REPORT_KEY, "batch_time", "batch_date", file_format=file_format
+    )

@@ -1,7 +1,8 @@
 """Exact latency per region and window, written as text lines into one folder per run.
 
 The stream's state is a histogram of latencies, spread over all state stores. Percentiles are taken
-from it when a window closes, so the sales of a busy region never meet in one task.
+from it when a window closes, so the sales of a busy region never meet in one task. Malformed
+messages bypass the state and are stored by the batch that reads them.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import WINDOW_SECONDS, from_epoch, to_epoch
+from streamgauge.functions.clock import WINDOW_SECONDS, from_epoch, to_epoch, wall_clock_ms
 from streamgauge.functions.lines import RESULT_FIELDS, RESULT_LABEL, skipped_note, window_line
 from streamgauge.functions.payloads import decode
+from streamgauge.operators.records import split_malformed
 from streamgauge.operators.result_logs import parse_results, rollup_windows, timeline
 from streamgauge.operators.sales import parse_lenient, with_latency
 from streamgauge.operators.windows import exact_latency_metrics, window_histogram
@@ -27,7 +29,10 @@ from streamgauge.streaming.runner import LIVE, TO_THE_END, Job, StreamRun, Trigg
 from streamgauge.streaming.tables import BatchTable
 
 OUTPUT_ROOT = "latency_output"
+# All rejects are stored, but a batch prints no more than this many.
+SHOWN_REJECTS = 1000
 
+_REJECT = (*MESSAGE_ID, "payload", "error")
 _METRICS = ", ".join(f"{name} {kind}" for name, kind in RESULT_FIELDS.items())
 WINDOWS = f"region string, {_METRICS}, line string, emitted_at timestamp"
 REJECTS = "partition_id bigint, msg_offset bigint, payload binary, error string, copies bigint"
@@ -43,18 +48,29 @@ class RunFolder:
         self.rejects = BatchTable(spark, f"{path}/_rejects", REJECTS)
         self._show = show
 
-    def emit(self, closed: DataFrame, batch_id: int) -> None:
-        """Write out the histograms and rejects of the windows that a batch closed."""
-        malformed = F.col("reject").isNotNull()
-        metrics = exact_latency_metrics(closed.where(~malformed), ["region"])
+    def emit(self, batch: DataFrame, batch_id: int) -> None:
+        """Write out the rejects that a batch read, and the histograms that it closed."""
+        closed, rejects = split_malformed(batch, "error")
+        n_closed, n_rejects = batch.agg(F.count("records"), F.count("error")).first()
+        if n_rejects:
+            self._emit_rejects(rejects, batch_id)
+        if n_closed:
+            self._emit_windows(closed, batch_id)
+
+    def _emit_rejects(self, rejects: DataFrame, batch_id: int) -> None:
+        counted = rejects.groupBy(*_REJECT).agg(F.count("*").alias("copies"))
+        self.rejects.write(counted, batch_id)
+        if self._show:
+            notes = self.rejects.read([batch_id]).select(skipped_note(decode(), "error"))
+            sinks.print_rows(notes.limit(SHOWN_REJECTS))
+
+    def _emit_windows(self, closed: DataFrame, batch_id: int) -> None:
+        metrics = exact_latency_metrics(closed, ["region"])
         now = from_epoch(F.lit(time.time_ns() // 1_000_000))
         results = metrics.withColumns({"line": window_line(), "emitted_at": now})
         self.windows.write(results, batch_id)
         self.lines.write(self.windows.read([batch_id]).select("line"), batch_id)
-        rejects = closed.where(malformed).select("reject.*", F.col("records").alias("copies"))
-        self.rejects.write(rejects, batch_id)
         if self._show:
-            sinks.print_rows(rejects.select(skipped_note(decode(), "error")))
             labelled = F.format_string(f"{RESULT_LABEL}:%d> %s", F.spark_partition_id() + 1, "line")
             sinks.print_rows(self.lines.read([batch_id]).select(labelled))
 
@@ -70,6 +86,7 @@ def measure_regional_latency(
     seconds: int = WINDOW_SECONDS,
     lateness: str | None = None,
     on_wall_clock: bool = False,
+    per_record_clock: bool = False,
     resume: str | None = None,
     show: bool = False,
     trigger: Trigger = LIVE,
@@ -82,23 +99,27 @@ def measure_regional_latency(
     Latency and windows go by ``clock``, which on a live source is the wall clock. With
     ``on_wall_clock``, stored messages too fall into the window in which this job meets them. A
     window of the wall clock closes shortly after its end even if the topic has gone idle.
+
+    A micro-batch reads the wall clock once, at its start. With ``per_record_clock``, latency goes
+    by the executor's clock as each sale is parsed, and so includes the batch's own running time.
     """
     path = f"{output_root}/{resume}" if resume else sinks.new_run_folder(spark, output_root)
     run = StreamRun(spark, path, trigger)
-    sales = with_latency(parse_lenient(run.read(source, start, group), clock), clock, clamp=True)
-    good = F.col("error").isNull()
-    # Rejects ride along as groups of their own, so the topic is read and parsed only once.
-    rows = sales.select(
-        (F.current_timestamp() if on_wall_clock else F.col(clock)).alias(clock),
-        "region",
-        "latency_ms",
-        F.when(~good, F.struct(*MESSAGE_ID, "payload", "error")).alias("reject"),
+    sales, rejects = split_malformed(parse_lenient(run.read(source, start, group), clock))
+    handled_at = from_epoch(wall_clock_ms()) if per_record_clock else F.col(clock)
+    timed = with_latency(sales.withColumn("handled_at", handled_at), "handled_at", clamp=True)
+    window_time = F.current_timestamp() if on_wall_clock else F.col(clock)
+    histogram = run.windowed(
+        timed.select(window_time.alias(clock), "region", "latency_ms"),
+        clock,
+        lambda rows: window_histogram(rows, clock, seconds, ["region"]),
+        seconds,
+        "0 seconds" if on_wall_clock else lateness,
+        heartbeat=on_wall_clock,
     )
-    delay = "0 seconds" if on_wall_clock else lateness
-    closing = run.watermark(rows, clock, delay, heartbeat=on_wall_clock)
-    histogram = window_histogram(closing, clock, seconds, ["region", "reject"])
     folder = RunFolder(spark, path, show)
-    return Job(run.start(histogram, sinks.each_batch(folder.emit)), folder.windows.read)
+    both = histogram.unionByName(rejects.select(*_REJECT), allowMissingColumns=True)
+    return Job(run.start(both, sinks.each_batch(folder.emit)), folder.windows.read)
 
 
 def measure_until_idle(
@@ -107,14 +128,17 @@ def measure_until_idle(
     output_root: str = OUTPUT_ROOT,
     *,
     seconds: int = WINDOW_SECONDS,
+    every: str | None = None,
     show: bool = False,
 ) -> DataFrame:
     """Measure on the wall clock until the source is idle and its last window has closed by itself.
 
-    ``close_delay_ms`` in the result tells how long after its end each window was emitted.
+    Batches run back to back or at the interval ``every``, which paces a replay. ``close_delay_ms``
+    in the result tells how long after its end each window was emitted.
     """
+    trigger = Trigger(every)
     job = measure_regional_latency(
-        spark, source, output_root, seconds=seconds, on_wall_clock=True, show=show
+        spark, source, output_root, seconds=seconds, on_wall_clock=True, show=show, trigger=trigger
     )
     open_until = -math.inf
 

@@ -46,13 +46,14 @@ def keep_regional_totals(
 ) -> Job:
     """Keep the sum and count of the sales above a threshold per region, across restarts.
 
-    After each micro-batch the whole table is saved under ``totals`` in the checkpoint folder, and
-    with ``show`` it is printed too.
+    After each micro-batch the whole table is saved under ``totals`` in the checkpoint folder, which
+    keeps the last few such snapshots, and with ``show`` it is printed too.
     """
     run = StreamRun(spark, checkpoint, trigger)
     large = above(parse_sales(run.read(source, start), "region", "amount"), "amount", threshold)
     totals = BatchTable(spark, f"{checkpoint}/totals", TOTALS)
-    return Job(run.start(regional_totals(large), totals.sink(show), "complete"), totals.latest)
+    sink = totals.sink(show, snapshots=True)
+    return Job(run.start(regional_totals(large), sink, "complete"), totals.latest)
 
 
 def quarantine_malformed(
@@ -95,19 +96,27 @@ def count_by_event_time(
     *,
     disorder: str = ALLOWED_DISORDER,
     seconds: int = WINDOW_SECONDS,
+    min_batches: int = 4,
     trigger: Trigger = LIVE,
 ) -> Job:
     """Count the sales per window of event time, keeping only the open windows.
 
+    Stored messages are taken in the order of their read time, in ``min_batches`` or more, however
+    their files lie. So a sale that was read within the allowed ``disorder`` is always counted.
+
     A window is emitted and forgotten once a sale is ``disorder`` past its end, and its stragglers
     are dropped. The reports under ``progress`` show drops batch by batch, and when the input ends
     their number is logged and saved as the table ``late``. It is exact unless a crash lost reports.
     """
     run = StreamRun(spark, output, trigger)
-    timed = with_event_time(run.read(source)).select("happened_at")
-    timed = timed.observe("input", F.count("*").alias("received"))
-    counts = per_window(
-        run.watermark(timed, "happened_at", disorder), "happened_at", seconds, records=F.count("*")
+    messages = run.read(source, order_by=["read_time"], min_batches=min_batches)
+    timed = with_event_time(messages).select("happened_at")
+    counts = run.windowed(
+        timed.observe("input", F.count("*").alias("received")),
+        "happened_at",
+        lambda rows: per_window(rows, "happened_at", seconds, records=F.count("*")),
+        seconds,
+        disorder,
     ).select(
         to_epoch("window_start").alias("window_start_ms"),
         to_epoch("window_end").alias("window_end_ms"),

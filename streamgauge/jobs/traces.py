@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import WINDOW_SECONDS, from_epoch, throughput
+from streamgauge.functions.numbers import divide_whole
 from streamgauge.operators.percentiles import Distribution
 from streamgauge.operators.sales import trace_latencies, trace_window
 from streamgauge.operators.spreading import join_lookup
@@ -74,29 +75,62 @@ def match_engines(
     """Pair two engines' traces of the same sale in a trial, and append them to ``matches``.
 
     Traces pair up if they are at most ``tolerance_ms`` apart. One without a partner is emitted on
-    its own once none can come any more, and then leaves the state.
+    its own once none can come any more, and then leaves the state. Traces that may come in any
+    order wait in files instead, and are paired when the input ends.
     """
     run = StreamRun(spark, output, trigger)
-    traces = run.read(source).select("run_id", "sale_id", "processing_time")
-
-    def side(name: str, engine: str) -> DataFrame:
-        listed = runs.where(F.col("engine") == engine).select("run_id", "trial_id")
-        own = join_lookup(traces, listed, ["run_id"]).select(
-            F.col("trial_id").alias(f"{name}_trial"),
-            F.col("sale_id").alias(f"{name}_sale"),
-            F.col("run_id").alias(f"{name}_run_id"),
-            F.col("processing_time").alias(f"{name}_time"),
-            from_epoch("processing_time").alias(f"{name}_at"),
-        )
-        return run.watermark(own, f"{name}_at", lateness).dropDuplicates()
+    engines = {"left": left_engine, "right": right_engine}
+    compared = runs.where(F.col("engine").isin(left_engine, right_engine))
+    traces = join_lookup(
+        run.read(source).select("run_id", "sale_id", "processing_time"),
+        compared.select("run_id", "trial_id", "engine"),
+        ["run_id"],
+    )
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        own = rows.where(F.col("engine") == engines[name])
+        own = own.select("trial_id", "sale_id", "run_id", "processing_time")
+        return own.toDF(*(f"{name}_{column}" for column in ("trial", "sale", "run_id", "time")))
+
+    def at_the_end(rows: DataFrame) -> DataFrame:
+        left, right = (side(rows, name).distinct() for name in engines)
+        paired = _join_nearby(left, right, "left", "right", tolerance_ms, "left")
+        missed = _join_nearby(right, left, "right", "left", tolerance_ms, "left_anti")
+        return _as_matches(paired.unionByName(missed, allowMissingColumns=True))
+
+    def closing(name: str) -> DataFrame:
+        timed = side(traces, name).withColumn(f"{name}_at", from_epoch(f"{name}_time"))
+        return run.watermark(timed, f"{name}_at", lateness=lateness).dropDuplicates()
 
+    if run.waits_for_the_end("left_at", lateness):
+        return run.spool(traces, at_the_end, "matches")
     tolerance = f"INTERVAL {int(tolerance_ms)} MILLISECONDS"
     partners = F.expr(
         "left_trial = right_trial AND left_sale = right_sale "
         f"AND right_at >= left_at - {tolerance} AND right_at <= left_at + {tolerance}"
     )
-    joined = side("left", left_engine).join(side("right", right_engine), partners, "full")
-    matches = joined.select(
+    joined = closing("left").join(closing("right"), partners, "full")
+    return run.to_table(_as_matches(joined), "matches")
+
+
+def _join_nearby(
+    ours: DataFrame, theirs: DataFrame, our_side: str, their_side: str, tolerance_ms: int, how: str
+) -> DataFrame:
+    """Join on stretches of time too, so that a sale's traces meet only those close to them."""
+    our_time, their_time = F.col(f"{our_side}_time"), F.col(f"{their_side}_time")
+    width = 8 * max(1, tolerance_ms)
+    reached = (divide_whole(their_time + shift, width) for shift in (-tolerance_ms, tolerance_ms))
+    conditions = [
+        F.expr("left_trial = right_trial AND left_sale = right_sale"),
+        divide_whole(our_time, width) == F.col("stretch"),
+        our_time.between(their_time - tolerance_ms, their_time + tolerance_ms),
+    ]
+    spread = theirs.withColumn("stretch", F.explode(F.sequence(*reached)))
+    return ours.join(spread, conditions, how)
+
+
+def _as_matches(joined: DataFrame) -> DataFrame:
+    return joined.select(
         F.coalesce("left_trial", "right_trial").alias("trial_id"),
         F.coalesce("left_sale", "right_sale").alias("sale_id"),
         "left_run_id",
@@ -105,4 +139,3 @@ def match_engines(
         "right_time",
         (F.col("right_time") - F.col("left_time")).alias("lead_ms"),
     )
-    return run.to_table(matches, "matches")

@@ -54,23 +54,28 @@ def run_window_function(
     """Call a function on each key's window when it closes, as :func:`apply_window` does on a table.
 
     ``prepare`` shapes the source's rows first. Until their window closes they wait in the state as
-    separate entries, spread over all stores, and not as one list per key.
+    separate entries, spread over all stores, and not as one list per key. Rows that may come in any
+    order wait in files instead, for the end of the input.
     """
     run = StreamRun(spark, output, trigger)
     rows = run.read(source)
     rows = prepare(rows) if prepare else rows
-    packed = rows.select(time, F.struct("*").alias("row"))
-    waiting = (
-        run.watermark(packed, time, lateness)
-        .groupBy(F.window(time, f"{seconds} seconds"), "row")
-        .agg(F.count("*").alias("copies"))
-    )
+
+    def apply(inputs: DataFrame) -> DataFrame:
+        return apply_window(inputs, keys, time, seconds, function, schema, order_by)
+
+    if run.waits_for_the_end(time, lateness):
+        return run.spool(rows, apply, "results")
     labels = rows.select(*keys, F.col(time).alias("window_start")).schema.toNullable().toDDL()
     results = BatchTable(spark, f"{output}/results", f"{labels}, {schema}")
 
+    def hold(packed: DataFrame) -> DataFrame:
+        return packed.groupBy(F.window(time, f"{seconds} seconds"), "row").count().drop("window")
+
     def call(closed: DataFrame, batch_id: int) -> None:
-        inputs = expand(closed, "copies", "copy", rebalance=False).select("row.*")
-        outputs = apply_window(inputs, keys, time, seconds, function, schema, order_by)
-        results.write(outputs, batch_id)
+        inputs = expand(closed, "count", "copy", rebalance=False).select("row.*")
+        results.write(apply(inputs), batch_id)
 
-    return Job(run.start(waiting.drop("window"), sinks.each_batch(call)), results.read)
+    packed = rows.select(time, F.struct("*").alias("row"))
+    waiting = run.windowed(packed, time, hold, seconds, lateness)
+    return Job(run.start(waiting, sinks.each_batch(call)), results.read)

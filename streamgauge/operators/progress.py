@@ -55,15 +55,21 @@ def metrics(*names: str) -> dict[str, Column]:
     return {name: report_value(*known[name]) for name in names}
 
 
-def parse_reports(reports: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """``report_id``, the key and ``columns`` of each whole report with a batch number and time."""
+def parse_reports(
+    reports: DataFrame, columns: Mapping[str, Column], batched_only: bool = True
+) -> DataFrame:
+    """``report_id``, the key and ``columns`` of each whole report with a time.
+
+    With ``batched_only`` it must have a batch number too, which those of continuous runs lack.
+    """
     key = {
         "run_id": report_value("runId", "string"),
         "batch_id": report_value("batchId", "bigint"),
         "batch_time": parse_instant(report_value("timestamp", "string")),
     }
     keyed = fence(with_json_fields(reports, F.col("report"), _REPORT_NAMES).withColumns(key), *key)
-    return keyed.where("batch_id IS NOT NULL AND batch_time IS NOT NULL").select(
+    required = "batch_time IS NOT NULL" + (" AND batch_id IS NOT NULL" if batched_only else "")
+    return keyed.where(required).select(
         "report_id", *REPORT_KEY, *(column.alias(name) for name, column in columns.items())
     )
 

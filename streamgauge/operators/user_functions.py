@@ -14,13 +14,14 @@ from typing import Any, NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from streamgauge.functions.clock import window_start
-from streamgauge.session import send_code_with_tasks
+from streamgauge.session import send_code_with_tasks, task_count
+from streamgauge.storage import materialize
 
 
 class KeyedWindow(NamedTuple):
@@ -79,18 +80,19 @@ def apply_window(
     result has the keys and ``window_start`` before those columns.
 
     One call sees a whole window, so a window is the unit of parallelism. Its rows are sorted by
-    Spark, which spills, and pass through Python a batch at a time: it need not fit in memory.
+    Spark, which spills, and pass through Python a batch at a time: it need not fit in memory. For
+    a function that can work on parts of a window, :func:`merge_window` spreads a busy one.
     """
     send_code_with_tasks()
     group = [*keys, "window_start"]
     inputs = rows.columns
-    ordered = Window.partitionBy(*group).orderBy(*(order_by or ["window_start"]))
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    windowed = rows.withColumn("window_start", window_start(time, seconds))
+    # A row with the window's size goes ahead of its rows, so nothing waits for them to be counted.
+    sizes = windowed.groupBy(*group).agg(F.count("*").alias("_size"))
     arranged = (
-        rows.withColumn("window_start", window_start(time, seconds))
+        windowed.unionByName(sizes, allowMissingColumns=True)
         .repartition(*group)
-        .withColumn("_opens", F.row_number().over(ordered) == 1)
-        .withColumn("_size", F.count("*").over(whole))
+        .sortWithinPartitions(*group, F.asc_nulls_last("_size"), *order_by)
     )
     declared = StructType.fromDDL(schema)
     declared_arrow = to_arrow_schema(declared)
@@ -111,6 +113,32 @@ def apply_window(
     return arranged.mapInArrow(apply, output)
 
 
+def merge_window(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: Column | str,
+    seconds: int,
+    partial: WindowFunction,
+    partial_schema: str,
+    combine: WindowFunction,
+    schema: str,
+) -> DataFrame:
+    """As :func:`apply_window` in two steps, so that no task gets all rows of a busy window.
+
+    ``partial`` is called on each of several parts of a window, and ``combine`` once on all that
+    those calls yielded. The size that each is told is that of its own input.
+    """
+
+    def on_part(window: KeyedWindow, frames: Iterator[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        return partial(window._replace(key=window.key[:-1]), frames)
+
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows.sparkSession)))
+    parts = rows.withColumn("_part", part)
+    found = apply_window(parts, [*keys, "_part"], time, seconds, on_part, partial_schema)
+    found = materialize(found.drop("_part"))
+    return apply_window(found, keys, "window_start", seconds, combine, schema)
+
+
 def _records(batch: pa.RecordBatch) -> list[dict]:
     """As ``to_pylist``, which makes an Arrow scalar of every cell and is several times slower."""
 
@@ -150,12 +178,12 @@ def _call_each(
 def _windows(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]]:
-    """Regroup a task's batches by window: each window's first piece, and all of its pieces."""
+    """Regroup a task's batches by window: the row that leads each window, and its other rows."""
 
     def numbered_pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
         number = 0
         for batch in batches:
-            opens = batch["_opens"].to_numpy(zero_copy_only=False)
+            opens = batch["_size"].is_valid().to_numpy(zero_copy_only=False)
             cuts = np.unique([0, *np.flatnonzero(opens), len(batch)])
             for begin, end in itertools.pairwise(cuts):
                 number += int(opens[begin])
@@ -164,4 +192,4 @@ def _windows(
     for _, numbered in itertools.groupby(numbered_pieces(), key=lambda pair: pair[0]):
         pieces = (piece for _, piece in numbered)
         head = next(pieces)
-        yield head, itertools.chain([head], pieces)
+        yield head, filter(len, itertools.chain([head[1:]], pieces))

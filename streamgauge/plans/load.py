@@ -37,10 +37,14 @@ SELECT DISTINCT 'sales' AS topic, NULL::BLOB AS msg_key,
 FROM run_traces"""
 
 
-def live_latency_benchmark(spark: SparkSession, data_dir: str, seconds: int = 3) -> DataFrame:
-    """Real latency and throughput of micro-batch and continuous processing of the planned sales."""
+def live_latency_benchmark(spark: SparkSession, data_dir: str, seconds: float = 8) -> DataFrame:
+    """Real latency and throughput of micro-batch and continuous processing of the planned sales.
+
+    The plans keep their shape but run in ``seconds``. The result shows the ``speed_up`` this takes.
+    """
     plans, folder = read_table(spark, data_dir, "load_plans"), scratch_folder(spark, "live")
-    return live_benchmark.compare_modes(plans, folder, seconds=seconds)
+    speed_up = live_benchmark.Schedule.of(plans).within(seconds).speed_up
+    return live_benchmark.compare_modes(plans, folder, speed_up=speed_up)
 
 
 def _new_topic(spark: SparkSession, name: str) -> FileTopic:

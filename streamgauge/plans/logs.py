@@ -53,9 +53,9 @@ FROM points"""
 
 
 def log_rollup_merge(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """One stored report across all logs, whose lines came in deliveries as the logs grew."""
+    """One stored report across all logs, whose lines came in several deliveries."""
     lines = read_table(spark, data_dir, "window_log_lines")
-    replay, folder = Replay(lines, ["line_no"], deliveries), scratch_folder(spark, "merged-report")
+    replay, folder = Replay(lines, chunks=deliveries), scratch_folder(spark, "merged-report")
     return reports.keep_merged_report(spark, replay, folder, trigger=TO_THE_END).result()
 
 

@@ -9,17 +9,14 @@ from streamgauge.jobs.progress import log_progress_metrics
 from streamgauge.models import capacity
 from streamgauge.operators.progress import polled_runs
 from streamgauge.plans.shared_sql import POLLS, REPORTS, integer, percentile, reported, string
-from streamgauge.sources.tables import ALL_FILES, TableStream, read_for_parsing
+from streamgauge.sources.tables import TableStream, read_for_parsing
 from streamgauge.storage import scratch_folder
 from streamgauge.streaming.runner import TO_THE_END
 
 
 def progress_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flat sample per run and batch, read back from the JSON-lines log they were appended to.
-
-    The stored files need not be in the order of ``report_id``, so they come in one batch.
-    """
-    source = TableStream.named(data_dir, "progress_reports", ALL_FILES)
+    """One flat sample per run and batch, read back from the JSON-lines log that holds them."""
+    source = TableStream.named(data_dir, "progress_reports")
     folder = scratch_folder(spark, "progress-metrics")
     return log_progress_metrics(spark, source, folder, trigger=TO_THE_END).result()
 

@@ -20,9 +20,10 @@ from streamgauge.streaming.runner import TO_THE_END
 def window_metrics_upsert(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
     """The stored latency and throughput per run and window, after traces came in several batches.
 
-    They are replayed in the order in which the sales were made, so slow ones revise their windows.
+    They come in no particular order, so later batches revise the windows of earlier ones.
     """
-    replay = Replay(_traces(spark, data_dir), ["event_time"], chunks)
+    timings = _traces(spark, data_dir).select("run_id", "event_time", "processing_time")
+    replay = Replay(timings, chunks=chunks)
     folder = scratch_folder(spark, "window-metrics")
     return traces.keep_window_metrics(spark, replay, folder, trigger=TO_THE_END).result()
 

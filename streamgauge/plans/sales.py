@@ -67,10 +67,14 @@ def regional_window_latency_job(spark: SparkSession, data_dir: str) -> DataFrame
 REGIONAL_WINDOW_LATENCY_JOB_SQL = f"WITH {SALES} SELECT * FROM regional_lines"
 
 
-def close_windows_on_idle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional latency in windows of the wall clock, the last of them closed on an idle topic."""
+def close_windows_on_idle_stream(spark: SparkSession, data_dir: str, chunks: int = 8) -> DataFrame:
+    """Regional latency in windows of the wall clock, the last of them closed on an idle topic.
+
+    The stored messages are delivered a chunk a second. Each keeps the latency at which it was read.
+    """
+    replay = Replay(read_table(spark, data_dir, "sale_messages"), chunks=chunks)
     root = scratch_folder(spark, "idle-stream")
-    return regional_latency.measure_until_idle(spark, FileTopic.sales(data_dir), root)
+    return regional_latency.measure_until_idle(spark, replay, root, every="1 second")
 
 
 def topic_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +122,10 @@ SELECT region, min(window_start) AS episode_start, max(window_end) AS episode_en
 FROM breaches GROUP BY region, series HAVING count(*) >= 2"""
 
 
-def event_time_windows(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
-    """Sales per five seconds of event time, replayed as they were read; late ones are dropped."""
-    messages = read_table(spark, data_dir, "sale_messages")
-    replay = Replay(messages.select("read_time", "record_time", "payload"), ["read_time"], chunks)
-    folder = scratch_folder(spark, "event-time")
-    return sales.count_by_event_time(spark, replay, folder, trigger=TO_THE_END).result()
+def event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per five seconds of event time, taken as they were read; late ones are dropped."""
+    topic, folder = FileTopic.sales(data_dir), scratch_folder(spark, "event-time")
+    return sales.count_by_event_time(spark, topic, folder, trigger=TO_THE_END).result()
 
 
 def parse_sales_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge import storage
 from streamgauge.analytics.run_latency import TIMED_SALE, time_sale
+from streamgauge.functions.clock import WINDOW_SECONDS, to_epoch
 from streamgauge.functions.payloads import decode
 from streamgauge.jobs import consumers, live_benchmark, producers, regional_latency, sales
 from streamgauge.jobs.user_functions import run_record_function
 from streamgauge.operators.windows import per_window
-from streamgauge.plans.shared_sql import PAYLOAD_TEXT, SALES, TRACES, bounds, ms, utc
+from streamgauge.plans.shared_sql import PAYLOAD_TEXT, SALES, TRACES, bounds, utc
 from streamgauge.schemas import PAIR
 from streamgauge.sources.feed import MAX_PER_TRIGGER
 from streamgauge.sources.logs import read_logs
 from streamgauge.sources.replay import Replay
-from streamgauge.sources.tables import ALL_FILES, TableStream, read_table
+from streamgauge.sources.tables import TableStream, read_table
 from streamgauge.sources.topics import FileTopic
 from streamgauge.storage import scratch_folder
 from streamgauge.streaming import sinks
 from streamgauge.streaming.runner import DRAIN, EVERY_100_MS, TO_THE_END, StreamRun
-from streamgauge.streaming.tables import BatchTable
+from streamgauge.streaming.tables import BatchTable, UpsertTable
 
 
 def source_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +103,9 @@ SELECT partition_id, count(*) AS records FROM sale_messages GROUP BY partition_i
 def sink_console_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales messages of each minute, printed once under a label when the minute closes."""
     run = _run(spark, "console-append")
-    messages = run.watermark(run.read(FileTopic.sales(data_dir)).select("read_time"), "read_time")
-    minutes = per_window(messages, "read_time", 60, records=F.count("*"))
+    messages = run.read(FileTopic.sales(data_dir)).select("read_time")
+    count = partial(per_window, time="read_time", seconds=60, records=F.count("*"))
+    minutes = run.windowed(messages, "read_time", count, seconds=60)
     table = BatchTable(spark, f"{run.folder}/minutes", minutes.schema.toDDL())
     emit = sinks.each_batch(table.write, lambda rows, batch_id: sinks.print_rows(rows, "MINUTE"))
     run.start(minutes, emit)
@@ -150,8 +153,8 @@ def stream_tumbling_on_close(spark: SparkSession, data_dir: str, chunks: int = 2
     """The pairs per key and five seconds, each window emitted as soon as the stream is past it."""
     run = _run(spark, "closing-windows")
     pairs = run.read(Replay(read_table(spark, data_dir, "keyed_pairs"), ["arrival_time"], chunks))
-    closing = run.watermark(pairs, "arrival_time")
-    counts = per_window(closing, "arrival_time", keys=["pair_key"], records=F.count("*"))
+    count = partial(per_window, time="arrival_time", keys=["pair_key"], records=F.count("*"))
+    counts = run.windowed(pairs, "arrival_time", count, WINDOW_SECONDS)
     return run.to_table(counts, "windows").result()
 
 
@@ -159,23 +162,14 @@ STREAM_TUMBLING_ON_CLOSE_SQL = f"""
 SELECT pair_key, {bounds("arrival_time")}, count(*) AS records FROM keyed_pairs GROUP BY ALL"""
 
 
-def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event-time windows that the watermark closes after one batch with all sales.
-
-    Those that end within two seconds of the newest sale are still open, and not in the result.
-    """
-    backlog = TableStream.named(data_dir, "sale_messages", ALL_FILES)
-    folder = scratch_folder(spark, "watermark")
-    return sales.count_by_event_time(spark, backlog, folder, trigger=DRAIN).result()
-
-
-STREAM_WATERMARK_SQL = f"""WITH {SALES},
-events AS (
-    SELECT if(event_time BETWEEN 0 AND 253402300799999, event_time, {ms("record_time")}) AS time_ms
-    FROM strict_sales)
-SELECT time_ms // 5000 * 5000 AS window_start_ms, time_ms // 5000 * 5000 + 5000 AS window_end_ms,
-    count(*) AS records
-FROM events WHERE window_end_ms <= (SELECT max(time_ms) - 2000 FROM events) GROUP BY ALL"""
+def stream_watermark(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:
+    """Per window of event time, the sales that a watermark let count and those that it dropped."""
+    topic, folder = FileTopic.sales(data_dir), scratch_folder(spark, "watermark")
+    job = sales.count_by_event_time(spark, topic, folder, min_batches=batches, trigger=TO_THE_END)
+    stored = per_window(sales.with_event_time(topic.read(spark)), "happened_at", sent=F.count("*"))
+    limits = {f"{bound}_ms": to_epoch(bound) for bound in ("window_start", "window_end")}
+    windows = stored.withColumns(limits).join(job.result(), list(limits), "left").fillna(0)
+    return windows.select(*limits, "records", (F.col("sent") - F.col("records")).alias("dropped"))
 
 
 def stream_micro_batch(spark: SparkSession, data_dir: str, chunks: int = 2) -> DataFrame:
@@ -184,7 +178,10 @@ def stream_micro_batch(spark: SparkSession, data_dir: str, chunks: int = 2) -> D
     run = StreamRun(spark, scratch_folder(spark, "micro-batches"), trigger)
     pairs = run.read(Replay(read_table(spark, data_dir, "keyed_pairs"), ["pair_id"], chunks))
     measures = F.count("*").alias("records"), F.sum("pair_value").alias("total")
-    return _complete(run, pairs.groupBy("pair_key").agg(*measures))
+    totals = pairs.groupBy("pair_key").agg(*measures)
+    table = UpsertTable(spark, f"{run.folder}/totals", totals.schema.toDDL(), ["pair_key"])
+    run.start(totals, sinks.each_batch(table.merge), "update")
+    return table.read()
 
 
 STREAM_MICRO_BATCH_SQL = """
@@ -192,12 +189,16 @@ SELECT pair_key, count(*) AS records, sum(pair_value)::BIGINT AS total
 FROM keyed_pairs GROUP BY pair_key"""
 
 
-def stream_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The histogram of real latencies when the planned sales are processed record by record."""
-    messages = live_benchmark.planned_messages(read_table(spark, data_dir, "load_plans"))
+def stream_continuous(spark: SparkSession, data_dir: str, seconds: float = 8) -> DataFrame:
+    """The histogram of real latencies when the planned sales are processed continuously.
+
+    The plans keep their shape but run in ``seconds``. The result shows the ``speed_up`` this takes.
+    """
+    schedule = live_benchmark.Schedule.of(read_table(spark, data_dir, "load_plans")).within(seconds)
     folder = scratch_folder(spark, "continuous")
-    tallies = live_benchmark.drive_load(spark, folder, messages, "continuous")
-    return tallies.groupBy("latency_ms").agg(F.sum("records").alias("records"))
+    timings = live_benchmark.drive_load(spark, folder, schedule, "continuous")
+    histogram = timings.groupBy("latency_ms").agg(F.count("*").alias("records"))
+    return histogram.withColumn("speed_up", F.lit(schedule.speed_up))
 
 
 def udf_record_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,5 +223,5 @@ def _run(spark: SparkSession, label: str) -> StreamRun:
 def _complete(run: StreamRun, result: DataFrame, show: bool = False) -> DataFrame:
     """Run an aggregate that emits its whole table after each batch, and return the last one."""
     table = BatchTable(run.spark, f"{run.folder}/results", result.schema.toDDL())
-    run.start(result, table.sink(show), "complete")
+    run.start(result, table.sink(show, snapshots=True), "complete")
     return table.latest()

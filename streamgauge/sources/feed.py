@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from streamgauge import storage
@@ -26,12 +28,17 @@ class Subscription:
 
     ``start`` is the oldest message, the newest, or the newest as of an instant. It applies to the
     first start only: a restart goes on from the checkpoint.
+
+    With ``order_by``, stored files are sorted before they are delivered, in ``min_batches`` or
+    more, unless their source is set to deliver them one by one as they are.
     """
 
     start: StartPosition = "earliest"
     group: str | None = None
     max_per_trigger: int | None = None
     continuous: bool = False
+    order_by: Sequence[str] = ()
+    min_batches: int = 1
 
     def __post_init__(self) -> None:
         if isinstance(self.start, datetime):
@@ -50,6 +57,8 @@ class Feed(NamedTuple):
     ``ordered_by``: a column whose values never fall from one micro-batch to the next.
     ``live``: messages come as they are sent, even one by one, and ``read_time`` is the wall clock.
     ``stored_bytes``: the size of all that is stored when the query starts.
+    ``refill``: lets more rows into the stream, if the given running query is short of them or there
+    is none, and tells whether it did.
     """
 
     rows: DataFrame
@@ -57,6 +66,7 @@ class Feed(NamedTuple):
     ordered_by: str | None = None
     live: bool = False
     stored_bytes: int | None = None
+    refill: Callable[[StreamingQuery | None], bool] | None = None
 
 
 class Source(Protocol):

@@ -21,15 +21,24 @@ MAX_AMOUNT = 100
 SENSORS = ("sensor_1", "sensor_2", "sensor_3")
 
 
+def sale_columns(
+    identity: Sequence[Column | str],
+    event_time: Column,
+    seed: int = 0,
+    max_amount: int = MAX_AMOUNT,
+) -> dict[str, Column]:
+    """``region``, ``amount`` and the JSON ``payload`` of the sale with this identity."""
+    region = _one_of(REGIONS, draw(len(REGIONS), seed, "region", *identity))
+    amount = (draw(max_amount, seed, "amount", *identity) + 1).cast("int")
+    fields = (region.alias("region"), amount.alias("amount"), event_time.alias("event_time"))
+    return {"region": region, "amount": amount, "payload": encode_json(*fields)}
+
+
 def draw_sales(
     events: DataFrame, identity: Sequence[str], seed: int, max_amount: int = MAX_AMOUNT
 ) -> DataFrame:
-    """Add ``region``, ``amount`` and the JSON ``payload`` to rows that have an ``event_time``."""
-    drawn = {
-        "region": _one_of(REGIONS, draw(len(REGIONS), seed, "region", *identity)),
-        "amount": (draw(max_amount, seed, "amount", *identity) + 1).cast("int"),
-    }
-    return events.withColumns(drawn).withColumn("payload", encode_json(*drawn, "event_time"))
+    """Add the :func:`sale_columns` to rows that have an ``event_time``."""
+    return events.withColumns(sale_columns(identity, F.col("event_time"), seed, max_amount))
 
 
 def draw_readings(events: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
@@ -59,12 +68,16 @@ def usable_plans(plans: DataFrame, topic: str) -> DataFrame:
     return complete.where(F.col("topic") == topic).withColumn("messages", messages)
 
 
+def planned_time(start_ms: Column, rate_per_s: Column, seq: Column) -> Column:
+    """When a plan sends its message number ``seq``, in epoch milliseconds."""
+    return start_ms + divide_whole(seq * 1000, rate_per_s)
+
+
 def planned_events(plans: DataFrame, topic: str) -> DataFrame:
     """``plan_id``, ``seq`` and ``event_time`` of every message. A large plan spans many tasks."""
-    elapsed_ms = divide_whole(F.col("seq") * 1000, F.col("rate_per_s"))
-    return expand(usable_plans(plans, topic), "messages", "seq").select(
-        "plan_id", "seq", (to_epoch("start_time") + elapsed_ms).alias("event_time")
-    )
+    event_time = planned_time(to_epoch("start_time"), F.col("rate_per_s"), F.col("seq"))
+    events = expand(usable_plans(plans, topic), "messages", "seq")
+    return events.select("plan_id", "seq", event_time.alias("event_time"))
 
 
 def planned_sales(plans: DataFrame, seed: int = 0, max_amount: int = MAX_AMOUNT) -> DataFrame:
@@ -82,9 +95,10 @@ def planned_readings(plans: DataFrame, seed: int = 0) -> DataFrame:
 class PacedLoad:
     """Generated messages at ``rate`` a second on the wall clock, up to ``messages`` if given.
 
-    Offsets count the messages from 0. A message is stamped with the moment at which a job could
-    first read it: under continuous processing they come one by one, while micro-batches get each
-    second's messages at its end, as Spark's rate source releases them.
+    Offsets count the messages from 0, and each is stamped with the moment at which it falls due.
+    Micro-batches get each second's messages at its end, as Spark's rate source releases them.
+    Continuous processing gets them one by one, but keeps the pace only if the messages of a
+    partition are a whole number of milliseconds apart.
     """
 
     rate: int
@@ -98,11 +112,10 @@ class PacedLoad:
         ticks = spark.readStream.load(
             format="rate", rowsPerSecond=self.rate, numPartitions=self.partitions
         )
-        if subscription.continuous:
-            sent, read_time = self._awaited_ms(), from_epoch(wall_clock_ms())
-        else:
-            sent, read_time = self._released_ms(), F.current_timestamp()
-        events = ticks.select("value", sent.alias("event_time"))
+        if subscription.continuous and 1000 * self.partitions % self.rate:
+            raise ValueError("a continuous rate must divide 1000 times the number of partitions")
+        read_time = from_epoch(wall_clock_ms()) if subscription.continuous else F.now()
+        events = ticks.select("value", to_epoch("timestamp").alias("event_time"))
         if self.messages is not None:
             events = events.where(F.col("value") < self.messages)
         generate = draw_readings if self.topic == SENSOR_TOPIC else draw_sales
@@ -119,19 +132,6 @@ class PacedLoad:
         )
         return Feed(messages, ordered_by="read_time", live=True)
 
-    def _released_ms(self) -> Column:
-        until_release = divide_whole((self.rate - F.col("value") % self.rate) * 1000, self.rate)
-        return to_epoch("timestamp") + until_release
-
-    def _awaited_ms(self) -> Column:
-        # The continuous rate source cuts the wait between a partition's rows to whole milliseconds
-        # and so runs ahead, without limit at high rates. Each row waits out the difference here.
-        source_step = 1000 * self.partitions // self.rate
-        started = to_epoch("timestamp") - divide_whole("value", self.partitions) * source_step
-        due = started + divide_whole(F.col("value") * 1000, self.rate)
-        waited = F.reflect(F.lit("java.util.concurrent.locks.LockSupport"), F.lit("parkUntil"), due)
-        return F.when(waited.isNotNull(), due)
-
 
 def _one_of(choices: Sequence[str], index: Column) -> Column:
     return F.get(F.lit(list(choices)), index.cast("int"))

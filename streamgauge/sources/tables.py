@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 from streamgauge import storage
 from streamgauge.schemas import TABLES
 from streamgauge.session import task_count
+from streamgauge.sources.backlog import OrderedBacklog
 from streamgauge.sources.feed import Feed, Subscription, file_stream
 
 BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
-ALL_FILES = 2**31 - 1
 
 _TEXT_COLUMNS = frozenset({"payload", "line", "report"})
 _WORTH_SPREADING_BYTES = range(256 * 1024, 32 * 1024 * 1024)
@@ -51,28 +51,14 @@ def spread_texts(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(cores, *others[:2])
 
 
-def file_feed(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
-) -> Feed:
-    """Stream stored files, ``files_per_batch`` at a time, which may be ``ALL_FILES``.
-
-    By default a batch takes what the cluster's tasks can hold at once. A backlog of any size is
-    then worked off in steps, each of them cached without spilling much and checkpointed when done.
-    """
-    size = storage.usage(spark, path).size
-    if files_per_batch:
-        rows = file_stream(spark, path, schema, maxFilesPerTrigger=files_per_batch)
-        in_one_batch = files_per_batch == ALL_FILES
-    else:
-        budget = task_count(spark) * BATCH_BYTES_PER_TASK
-        rows = file_stream(spark, path, schema, maxBytesPerTrigger=budget)
-        in_one_batch = size < budget
-    return Feed(spread_texts(rows, path), in_one_batch, stored_bytes=size)
-
-
 @dataclass(frozen=True)
 class TableStream:
-    """A Parquet table as a stream of its files, including those that are added later."""
+    """A Parquet table as a stream of its files, including those that are added later.
+
+    They come ``files_per_batch`` at a time, oldest first. By default a batch takes what the
+    cluster's tasks can hold at once. A backlog of any size is then worked off in steps, each of
+    them cached without spilling much and checkpointed when done.
+    """
 
     path: str
     schema: str | None = None
@@ -86,4 +72,13 @@ class TableStream:
     def open(self, spark: SparkSession, state: str, subscription: Subscription) -> Feed:
         """Open the stream."""
         schema = self.schema or spark.read.parquet(self.path).schema
-        return file_feed(spark, self.path, schema, self.files_per_batch)
+        size = storage.usage(spark, self.path).size
+        budget = task_count(spark) * BATCH_BYTES_PER_TASK
+        if self.files_per_batch:
+            rows = file_stream(spark, self.path, schema, maxFilesPerTrigger=self.files_per_batch)
+            return Feed(spread_texts(rows, self.path), stored_bytes=size)
+        if subscription.order_by:
+            order = (subscription.order_by, subscription.min_batches, budget)
+            return OrderedBacklog(spark, self.path, schema, f"{state}/backlog", *order).feed()
+        rows = file_stream(spark, self.path, schema, maxBytesPerTrigger=budget)
+        return Feed(spread_texts(rows, self.path), in_one_batch=size < budget, stored_bytes=size)

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge import storage
 from streamgauge.functions.clock import from_epoch, wall_clock_ms
 from streamgauge.operators.spreading import join_lookup
 from streamgauge.schemas import MESSAGE, SALES_TOPIC, SENSOR_TOPIC
+from streamgauge.sources.backlog import CappedBacklog
 from streamgauge.sources.feed import Feed, Source, Subscription
 from streamgauge.sources.positions import START_OFFSETS, group_offsets, newest_offsets
-from streamgauge.sources.replay import capped_stream
-from streamgauge.sources.tables import file_feed, table_path
+from streamgauge.sources.tables import TableStream, table_path
 
 # The low bits of monotonically_increasing_id, which count the rows of one task.
 _ROW_IN_TASK = 2**33 - 1
+_NEXT_OFFSET = "_offsets/next-"
 
 
 class Topic(Source, Protocol):
@@ -46,12 +49,16 @@ class ProducerSettings:
 class KafkaTopic:
     """A topic on a broker. It needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 
-    Spark keeps a job's position in its checkpoint, so the group only names its consumers.
+    Spark keeps a job's position in its checkpoint, so a group only names its consumers, unless
+    ``commits`` holds positions that it saved; a first start then begins there. ``properties`` go to
+    the Kafka clients as they are, such as ``security.protocol``.
     """
 
     servers: str
     name: str = SALES_TOPIC
     producer: ProducerSettings = ProducerSettings()
+    commits: DataFrame | None = None
+    properties: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self, subscription: Subscription) -> dict[str, str]:
         """The connector's options for a subscription."""
@@ -69,6 +76,17 @@ class KafkaTopic:
             options["groupIdPrefix"] = subscription.group
         if subscription.max_per_trigger:
             options["maxOffsetsPerTrigger"] = str(subscription.max_per_trigger)
+        return options | self._client_options()
+
+    def resume_options(self, spark: SparkSession, subscription: Subscription) -> dict[str, str]:
+        """As :meth:`read_options`, but from the group's saved positions if it has any."""
+        options = self.read_options(subscription)
+        starts = _saved_starts(spark, self, subscription)
+        if starts is not None and (offsets := dict(sorted(starts.collect()))):
+            # Every partition must be named. One without messages starts at its beginning, -2.
+            every = {partition: offsets.get(partition, -2) for partition in range(max(offsets) + 1)}
+            options.pop("startingTimestamp", None)
+            options["startingOffsets"] = json.dumps({self.name: every})
         return options
 
     def write_options(self) -> dict[str, str]:
@@ -80,11 +98,11 @@ class KafkaTopic:
             "kafka.linger.ms": str(self.producer.linger_ms),
             "kafka.compression.type": self.producer.compression,
             "kafka.buffer.memory": str(self.producer.buffer_bytes),
-        }
+        } | self._client_options()
 
     def open(self, spark: SparkSession, state: str, subscription: Subscription) -> Feed:
         """Subscribe to the topic."""
-        records = spark.readStream.load(format="kafka", **self.read_options(subscription))
+        records = spark.readStream.load(format="kafka", **self.resume_options(spark, subscription))
         messages = from_kafka_records(records, subscription.continuous)
         return Feed(messages, ordered_by="read_time", live=True)
 
@@ -98,6 +116,9 @@ class KafkaTopic:
         values = rows.select(F.col("payload").cast("binary").alias("value"))
         values.write.save(format="kafka", **self.write_options())
 
+    def _client_options(self) -> dict[str, str]:
+        return {f"kafka.{name}": value for name, value in self.properties.items()}
+
 
 def from_kafka_records(records: DataFrame, continuous: bool = False) -> DataFrame:
     """Map the connector's columns to ``MESSAGE``.
@@ -125,7 +146,7 @@ class FileTopic:
     """A topic as Parquet files: a capture of a broker's topic, or a stand-in for one.
 
     ``commits`` holds the positions that consumer groups saved; a subscriber of such a group starts
-    there. With a cap per batch, a run delivers the messages that are stored when it starts.
+    there.
     """
 
     path: str
@@ -151,9 +172,12 @@ class FileTopic:
         """Subscribe to the topic."""
         starts = self.start_offsets(spark, state, subscription)
         if subscription.max_per_trigger:
-            waiting = _from_offsets(self.read(spark), starts)
-            return Feed(capped_stream(waiting, f"{state}/backlog", subscription.max_per_trigger))
-        feed = file_feed(spark, self.path, MESSAGE, self.files_per_batch)
+            folder, cap = f"{state}/backlog", subscription.max_per_trigger
+            return CappedBacklog(
+                spark, self.path, folder, cap, lambda messages: _from_offsets(messages, starts)
+            ).feed()
+        files = TableStream(self.path, MESSAGE, self.files_per_batch)
+        feed = files.open(spark, state, subscription)
         return feed._replace(rows=_from_offsets(feed.rows, starts))
 
     def start_offsets(
@@ -172,9 +196,18 @@ class FileTopic:
         """Append the ``payload`` column as keyless messages. One publisher may write at a time.
 
         Each task fills one partition, from an offset above all stored ones, so nothing is shuffled.
+        The name of a hidden file keeps that offset for the next call. The topic is scanned for it
+        only by the first call, and after one that failed.
         """
-        highest = self.read(rows.sparkSession).agg(F.max("msg_offset")).first()[0]
-        first = 0 if highest is None else highest + 1
+        spark = rows.sparkSession
+        busy = storage.pending_sibling(f"{self.path}/{_NEXT_OFFSET}")
+        if marks := storage.list_names(spark, self.path, f"{_NEXT_OFFSET}*"):
+            first = int(marks[0].removeprefix(_NEXT_OFFSET))
+            storage.publish(spark, f"{self.path}/{marks[0]}", busy)
+        else:
+            highest = self.read(spark).agg(F.max("msg_offset")).first()[0]
+            first = 0 if highest is None else highest + 1
+            storage.write_text(spark, busy, "")
         messages = rows.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"),
             (F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + first).alias("msg_offset"),
@@ -186,22 +219,35 @@ class FileTopic:
             F.lit(None).cast("bigint").alias("producer_id"),
             F.current_timestamp().alias("read_time"),
         )
-        storage.appending(messages).parquet(self.path)
+        written = Observation()
+        after = F.coalesce(F.max("msg_offset") + 1, F.lit(first)).alias("after")
+        storage.appending(messages.observe(written, after)).parquet(self.path)
+        storage.publish(spark, busy, f"{self.path}/{_NEXT_OFFSET}{written.get['after']}")
 
     def _resolve_start(self, spark: SparkSession, subscription: Subscription) -> DataFrame | None:
         start = subscription.start
-        if subscription.group and self.commits is not None:
-            own = self.commits.where(
-                (F.col("group_name") == subscription.group) & (F.col("topic") == self.name)
-            )
-            if not own.isEmpty():
-                reset = "latest" if start == "latest" else "earliest"
-                return group_offsets(self.read(spark), own, self.name, reset).drop("group_name")
+        if (saved := _saved_starts(spark, self, subscription)) is not None:
+            return saved
         if start == "earliest":
             return None
         return newest_offsets(self.read(spark), None if start == "latest" else start)
 
 
+def _saved_starts(
+    spark: SparkSession, topic: KafkaTopic | FileTopic, subscription: Subscription
+) -> DataFrame | None:
+    """Where the subscriber's group resumes in each partition; ``None`` if it saved nothing."""
+    if not subscription.group or topic.commits is None:
+        return None
+    own = topic.commits.where(
+        (F.col("group_name") == subscription.group) & (F.col("topic") == topic.name)
+    )
+    if own.isEmpty():
+        return None
+    reset = "latest" if subscription.start == "latest" else "earliest"
+    return group_offsets(topic.read(spark), own, topic.name, reset).drop("group_name")
+
+
 def _from_offsets(messages: DataFrame, starts: DataFrame | None) -> DataFrame:
     """Skip what lies before a partition's start. A partition that is added later is read whole."""
     if starts is None:

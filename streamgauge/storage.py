@@ -5,9 +5,12 @@ Paths go through Hadoop's file system layer, so they may be local, HDFS or objec
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -60,6 +63,21 @@ def read_folder(
     return spark.read.schema(schema).format(file_format).load(folder)
 
 
+def data_files(spark: SparkSession, location: str, schema: StructType | str) -> list[str]:
+    """The URIs of the Parquet files that a table at ``location`` has just now."""
+    return _strings(spark, read_folder(spark, location, schema)._jdf.inputFiles())
+
+
+def read_files(
+    spark: SparkSession, location: str, files: Iterable[str], schema: StructType | str
+) -> DataFrame:
+    """The rows of some of the :func:`data_files` of a table."""
+    reader = spark.read.schema(schema)
+    if not is_file(spark, location):
+        reader = reader.option("basePath", location)
+    return reader.parquet(*(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri)) for uri in files))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -104,11 +122,9 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     found = system.globStatus(path)
     if not found:
         return []
-    # One joined string crosses from the JVM, instead of several calls per entry.
-    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(found)
-    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    paths = _strings(spark, _hadoop(spark, "fs.FileUtil").stat2Paths(found))
     depth = pattern.count("/") + 1
-    return sorted("/".join(entry.split("/")[-depth:]) for entry in joined.splitlines())
+    return sorted("/".join(entry.split("/")[-depth:]) for entry in paths)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -127,6 +143,16 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read a small file."""
+    system, path = _locate(spark, location)
+    stream = system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def set_modified(spark: SparkSession, location: str, epoch_ms: int) -> None:
     """Set a file's modification time, which decides its turn in a file stream."""
     system, path = _locate(spark, location)
@@ -155,6 +181,25 @@ def write_whole(rows: DataFrame, folder: str, file_format: str = "parquet") -> N
     publish(rows.sparkSession, pending, folder)
 
 
+class RecentFolders:
+    """Writes new folders, and removes each again once ``keep`` later ones are written.
+
+    It removes nothing that it has not written itself, so what an earlier run left stays.
+    """
+
+    def __init__(self, keep: int):
+        self._keep = keep
+        self._written: list[str] = []
+
+    def write(self, rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
+        """As :func:`write_whole`."""
+        write_whole(rows, folder, file_format)
+        self._written.append(folder)
+        if len(self._written) > self._keep:
+            system, path = _locate(rows.sparkSession, self._written.pop(0))
+            system.delete(path, True)
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds ``rows`` to a folder.
 
@@ -165,6 +210,11 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
+def _strings(spark: SparkSession, array) -> list[str]:
+    """A JVM array as text. One joined string crosses over, instead of calls for every entry."""
+    return spark._jvm.scala.Predef.genericWrapArray(array).mkString("\n").splitlines()
+
+
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
 

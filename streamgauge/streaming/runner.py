@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from time import monotonic
+from time import monotonic, sleep
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamgauge import storage
+from streamgauge.functions.clock import from_epoch, to_epoch
 from streamgauge.session import session_settings
 from streamgauge.sources.feed import (
     BYTES_PER_TASK,
@@ -33,6 +36,10 @@ _log = logging.getLogger(__name__)
 Until = Literal["stopped", "drained", "closed"]
 
 _POLL_SECONDS = 0.25
+_LAST_BATCH_SECONDS = 60
+# Spark's watermark starts at the epoch and drops what lies before it. Stored times are therefore
+# moved ahead by about this much while they are in the state, which brings the year 1 past 1970.
+_AHEAD_SECONDS = 62_200_000_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +95,23 @@ class Job:
                 if monotonic() > deadline:
                     raise TimeoutError(f"the job was not done after {timeout_seconds} seconds")
         finally:
-            self.query.stop()
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop the job between two micro-batches, if the one that is running ends soon."""
+        query, deadline = self.query, monotonic() + _LAST_BATCH_SECONDS
+
+        def is_busy() -> bool:
+            status = query.status
+            return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
+
+        def last_report() -> str | None:
+            return report.timestamp if (report := query.lastProgress) else None
+
+        before = last_report()
+        while is_busy() and last_report() == before and monotonic() < deadline:
+            sleep(0.002)
+        query.stop()
 
 
 class StreamRun:
@@ -105,6 +128,7 @@ class StreamRun:
         self._feeds: list[Feed] = []
         self._useful_tasks = 0.0
         self._marks: Marks | None = None
+        self._ahead_us = 0
 
     def read(
         self,
@@ -112,10 +136,14 @@ class StreamRun:
         start: StartPosition = "earliest",
         group: str | None = None,
         max_per_trigger: int | None = None,
+        order_by: Sequence[str] = (),
+        min_batches: int = 1,
     ) -> DataFrame:
         """Open a source of this query; see :class:`Subscription` for the settings."""
         continuous = self.trigger.continuous is not None
-        subscription = Subscription(start, group, max_per_trigger, continuous)
+        subscription = Subscription(
+            start, group, max_per_trigger, continuous, order_by, min_batches
+        )
         feed = source.open(self.spark, self.source_state(len(self._feeds)), subscription)
         if continuous and not feed.live:
             raise ValueError(f"a {type(source).__name__} can only be read in micro-batches")
@@ -132,22 +160,57 @@ class StreamRun:
         """The folder in which a source keeps what it needs across restarts."""
         return f"{self._checkpoint}/source-{index}"
 
-    def watermark(
-        self, rows: DataFrame, time: str, lateness: str | None = None, heartbeat: bool = False
+    def windowed(
+        self,
+        rows: DataFrame,
+        time: str,
+        step: Callable[[DataFrame], DataFrame],
+        seconds: int = 1,
+        lateness: str | None = None,
+        heartbeat: bool = False,
     ) -> DataFrame:
-        """Let windows of ``time`` close. Call this directly before the stateful step.
+        """Apply a stateful ``step`` whose windows of ``time`` are aligned to ``seconds``.
 
         A window closes once a row is ``lateness`` past its end, and later rows for it are dropped.
         Without ``lateness`` nothing is dropped: windows close at once if the source delivers in
         the order of ``time``, and otherwise when the input ends.
 
         With ``heartbeat``, which the read time of a live source always has, the wall clock closes
-        windows too, even while no rows come.
+        windows too, even while no rows come. All timestamps that the step returns must stem from
+        ``time``.
         """
+        result = step(self.watermark(rows, time, seconds, lateness, heartbeat))
+        times = [name for name, kind in result.dtypes if kind == "timestamp"]
+        return _moved(result, times, -self._ahead_us)
+
+    def watermark(
+        self,
+        rows: DataFrame,
+        time: str,
+        seconds: int = 1,
+        lateness: str | None = None,
+        heartbeat: bool = False,
+    ) -> DataFrame:
+        """The first half of :meth:`windowed`, for a step that returns none of its times."""
         self._marks = self._marks or Marks(self.spark, f"{self._checkpoint}/end-of-input")
-        is_wall_clock = all(feed.live and feed.ordered_by == time for feed in self._feeds)
-        delay = lateness or self._lossless_delay(time)
-        return self._marks.watermark(rows, time, delay, heartbeat or is_wall_clock)
+        heartbeat |= all(feed.live and feed.ordered_by == time for feed in self._feeds)
+        self._ahead_us = 0 if heartbeat else math.ceil(_AHEAD_SECONDS / seconds) * seconds * 10**6
+        waits = self.waits_for_the_end(time, lateness)
+        delay = UNTIL_THE_END if waits else lateness or "1 millisecond"
+        return self._marks.watermark(_moved(rows, [time], self._ahead_us), time, delay, heartbeat)
+
+    def waits_for_the_end(self, time: str, lateness: str | None) -> bool:
+        """Whether no window of ``time`` could close before the input ends without losing rows."""
+        if lateness or len(self._feeds) == 1 and self._feeds[0].ordered_by == time:
+            return False
+        if self.trigger.until == "stopped":
+            raise ValueError(f"the source is not ordered by {time}: a live job needs a lateness")
+        return True
+
+    def closed_until_ms(self, batch_id: int) -> int:
+        """The time up to which windows are closed once this batch is done, by its offset log."""
+        entry = storage.read_text(self.spark, f"{self._checkpoint}/query/offsets/{batch_id}")
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"] - self._ahead_us // 1000
 
     def start(
         self,
@@ -170,12 +233,27 @@ class StreamRun:
         query = self.start(result, sinks.files(path))
         return Job(query, lambda: storage.read_folder(self.spark, path, result.schema.toDDL()))
 
+    def spool(self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame], name: str) -> Job:
+        """Set rows aside as files, and store what ``finish`` makes of them when the input ends.
+
+        This is for steps that would otherwise hold every row in the stream's state until then.
+        """
+        path = f"{self.folder}/{name}"
+        finished, closing = storage.exists(self.spark, path), self.trigger.until == "closed"
+        if finished and not closing:
+            raise ValueError(f"the windows in {self.folder} were closed for good")
+        waiting = self.to_table(rows, "waiting")
+        result = finish(waiting.result())
+        if closing and not finished:
+            storage.write_whole(result, path)
+        return Job(waiting.query, lambda: storage.read_folder(self.spark, path, result.schema))
+
     def _run_to_close(
         self, writer: DataStreamWriter, progress: ProgressLog | None
     ) -> StreamingQuery:
         def run_with_end_mark() -> StreamingQuery:
             self._marks.send_end()
-            return self._run(writer, progress)
+            return self._run_once(writer, progress)
 
         if not all(feed.in_one_batch for feed in self._feeds):
             self._run(writer, progress)
@@ -184,6 +262,26 @@ class StreamRun:
         return query if reached_the_end(query) else run_with_end_mark()
 
     def _run(self, writer: DataStreamWriter, progress: ProgressLog | None) -> StreamingQuery:
+        query = self._run_once(writer, progress)
+        if self.trigger.until != "stopped":
+            while self._refill(None):
+                query = self._run_once(writer, progress)
+        elif any(feed.refill for feed in self._feeds):
+            threading.Thread(target=self._keep_filled, args=[query], daemon=True).start()
+        return query
+
+    def _refill(self, query: StreamingQuery | None) -> bool:
+        return sum(feed.refill(query) for feed in self._feeds if feed.refill) > 0
+
+    def _keep_filled(self, query: StreamingQuery) -> None:
+        while query.isActive:
+            try:
+                self._refill(query)
+            except Exception:
+                _log.exception("input for %s could not be staged; trying again", self.folder)
+            sleep(_POLL_SECONDS)
+
+    def _run_once(self, writer: DataStreamWriter, progress: ProgressLog | None) -> StreamingQuery:
         name = f"streamgauge_{uuid.uuid4().hex}"
         long_running = self.trigger.until == "stopped"
         settings = stream_settings(self.spark, self._checkpoint, self._useful_tasks, long_running)
@@ -217,9 +315,8 @@ class StreamRun:
         ):
             _log.warning("rows came too late for their windows and were dropped in %s", self.folder)
 
-    def _lossless_delay(self, time: str) -> str:
-        if len(self._feeds) == 1 and self._feeds[0].ordered_by == time:
-            return "1 millisecond"
-        if self.trigger.until == "stopped":
-            raise ValueError(f"the source is not ordered by {time}: a live job needs a lateness")
-        return UNTIL_THE_END
+
+def _moved(rows: DataFrame, times: Sequence[str], microseconds: int) -> DataFrame:
+    if not microseconds:
+        return rows
+    return rows.withColumns({t: from_epoch(to_epoch(t, "us") + microseconds, "us") for t in times})

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from streamgauge import storage
+from streamgauge.session import send_code_with_tasks
 
 Sink = Callable[[DataStreamWriter], DataStreamWriter]
 BatchStep = Callable[[DataFrame, int], None]
@@ -20,12 +25,36 @@ JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
-_ALL_ROWS = 2**31 - 1
 
 
-def console() -> Sink:
-    """Print every emitted row, untruncated. This also serves continuous processing."""
-    return lambda writer: writer.format("console").options(truncate=False, numRows=_ALL_ROWS)
+def discard(writer: DataStreamWriter) -> DataStreamWriter:
+    """Compute every row and keep none."""
+    return writer.format("noop")
+
+
+def saved_by_tasks(rows: DataFrame, line: Column, folder: str) -> DataFrame:
+    """A stream to :func:`discard`, whose tasks write each non-null ``line`` to files in ``folder``.
+
+    Continuous processing has no file sink, and its own sinks gather every row in one place. Here
+    each task leaves one whole file per batch or epoch. A repeated epoch is written twice.
+    """
+    send_code_with_tasks()
+    storage.make_folder(rows.sparkSession, folder)
+    uri = storage.qualified(rows.sparkSession, folder).replace("s3a://", "s3://")
+
+    def save(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, path = FileSystem.from_uri(uri)
+        name, file = f"part-{uuid.uuid4().hex}.json", None
+        for lines in batches:
+            if lines.null_count < len(lines):
+                file = file or system.open_output_stream(f"{path}/_{name}")
+                file.write("".join(f"{text}\n" for text in lines.drop_null().to_pylist()).encode())
+            yield lines.is_valid()
+        if file:
+            file.close()
+            system.move(f"{path}/_{name}", f"{path}/{name}")
+
+    return rows.select(F.arrow_udf(save, "boolean").asNondeterministic()(line))
 
 
 def files(path: str, file_format: str = "parquet", **options: str) -> Sink:
@@ -38,8 +67,8 @@ def json_lines(path: str) -> Sink:
     return files(path, "json", **JSON_OPTIONS)
 
 
-def each_batch(*steps: BatchStep) -> Sink:
-    """Hand every non-empty micro-batch, computed once, to the steps in turn.
+def each_batch(*steps: BatchStep, if_empty: BatchStep | None = None) -> Sink:
+    """Hand every micro-batch, computed once, to the steps in turn, or an empty one to ``if_empty``.
 
     After a failure the last batch is handed over again, so a step must tolerate a repeat.
     """
@@ -51,6 +80,8 @@ def each_batch(*steps: BatchStep) -> Sink:
             if batch.count():
                 for step in steps:
                     step(batch, batch_id)
+            elif if_empty:
+                if_empty(batch, batch_id)
         finally:
             batch.unpersist()
 

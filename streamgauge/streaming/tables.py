@@ -5,8 +5,9 @@ Nothing is rewritten in place, so a write costs what the batch changed and not w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from streamgauge import storage
 from streamgauge.functions.clock import from_epoch, to_epoch, utc_date
 from streamgauge.streaming import sinks
 
-_MANY_DAYS_US = 7 * 86_400 * 10**6
+KEPT_SNAPSHOTS = 16
+_MANY_DAYS = 7
+_MAX_STRETCHES = 32
 
 
 @dataclass(frozen=True)
@@ -32,17 +35,22 @@ class BatchTable:
         if not storage.exists(self.spark, self._folder(batch_id)):
             storage.write_whole(rows, self._folder(batch_id), self.file_format)
 
-    def sink(self, show: bool = False) -> sinks.Sink:
-        """Store every batch of a stream straight from its tasks, and with ``show`` print it too."""
+    def sink(self, show: bool = False, snapshots: bool = False) -> sinks.Sink:
+        """Store every batch of a stream straight from its tasks, and with ``show`` print it too.
+
+        Where batches are ``snapshots`` of a whole result, a run keeps only its last few.
+        """
+        write = storage.RecentFolders(KEPT_SNAPSHOTS).write if snapshots else storage.write_whole
 
         def store(batch: DataFrame, batch_id: int) -> None:
             if storage.exists(self.spark, self._folder(batch_id)):
                 # Spark commits a batch's state only once all of its rows have been read.
                 batch.count()
-            self.write(batch, batch_id)
+            else:
+                write(batch, self._folder(batch_id), self.file_format)
 
         if show:
-            return sinks.each_batch(self.write, sinks.print_table)
+            return sinks.each_batch(store, sinks.print_table)
         return lambda writer: writer.foreachBatch(store)
 
     def batch_ids(self) -> list[int]:
@@ -135,12 +143,13 @@ class DistinctTable:
         """Append those of ``rows``, which have distinct keys within ``span``, that are new."""
         if storage.exists(self.spark, self.path):
             known = self.read().where(span.covers(self.time) & span.covers_date(self.date))
-            # Unlike plain columns, the fields of structs match when both are null.
-            key = F.struct(*self.keys).alias("_key")
+            # Unlike plain columns, the fields of structs match when both are null. The hash ahead
+            # of them decides nearly every comparison.
+            key = F.struct(F.xxhash64(*self.keys), *self.keys).alias("_key")
             rows = rows.select("*", key).join(known.select(key), "_key", "left_anti").drop("_key")
         folders = [*self.partition_by, self.date]
         rows = rows.withColumn(self.date, utc_date(self.time))
-        if span.last_us - span.first_us > _MANY_DAYS_US:
+        if len(span.stretches) > _MANY_DAYS:
             # Otherwise every task would leave a small file in the folder of every day.
             rows = rows.hint("rebalance", *folders)
         options = sinks.JSON_OPTIONS if self.file_format == "json" else {}
@@ -156,23 +165,35 @@ class DistinctTable:
 
 @dataclass(frozen=True)
 class TimeSpan:
-    """The times that a batch covers, as literal filters that let a scan skip files."""
+    """The times that a batch covers, as literal filters that let a scan skip files.
+
+    Each day that it touches has a stretch of its own, from first to last microsecond, so that one
+    old row does not bring in all that lies between. Of very many, the closest are joined.
+    """
 
-    first_us: int | None
-    last_us: int | None
+    stretches: tuple[tuple[int, int], ...]
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> TimeSpan:
         """The span of a column. That of no rows covers nothing."""
-        return cls(*rows.agg(to_epoch(F.min(time), "us"), to_epoch(F.max(time), "us")).first())
+        ends = to_epoch(F.min(time), "us"), to_epoch(F.max(time), "us")
+        daily = rows.groupBy(utc_date(time).alias("day")).agg(*ends)
+        days = sorted(daily.drop("day").dropna().collect())
+        widest = sorted(range(1, len(days)), key=lambda at: days[at - 1][1] - days[at][0])
+        cuts = [0, *sorted(widest[: _MAX_STRETCHES - 1]), len(days)] if days else []
+        return cls(tuple((days[a][0], days[b - 1][1]) for a, b in zip(cuts, cuts[1:])))
 
     def covers(self, time: str) -> Column:
         """Whether a time lies in the span."""
-        return F.col(time).between(*self._bounds())
+        return self._any(F.col(time), lambda instant: instant)
 
     def covers_date(self, date: str) -> Column:
         """Whether a UTC date overlaps the span."""
-        return F.col(date).between(*map(utc_date, self._bounds()))
-
-    def _bounds(self) -> tuple[Column, Column]:
-        return from_epoch(F.lit(self.first_us), "us"), from_epoch(F.lit(self.last_us), "us")
+        return self._any(F.col(date), utc_date)
+
+    def _any(self, column: Column, convert: Callable[[Column], Column]) -> Column:
+        tests = (
+            column.between(*(convert(from_epoch(F.lit(end), "us")) for end in stretch))
+            for stretch in self.stretches
+        )
+        return reduce(lambda one, other: one | other, tests, F.lit(False))

@@ -32,13 +32,13 @@ def stream_settings(
 ) -> dict[str, str]:
     """Settings for one query. Those that the session has made itself take precedence.
 
-    The exception is the number of partitions, which is lowered to ``useful_tasks``: Spark never
+    Unless the session sets the number of partitions, it is lowered to ``useful_tasks``: Spark never
     merges the partitions of a state, and each of them writes files in every batch.
     """
     # Counting the state's rows costs a read per write. Only a long-running job needs watching.
     defaults = _EVERYWHERE | {f"{_STATE}.rocksdb.trackTotalNumberOfRows": str(long_running)}
     if storage.is_on_local_disk(spark, checkpoint):
         defaults |= _ON_LOCAL_DISK
-    chosen = {key: spark.conf.get(key, value) for key, value in defaults.items()}
     partitions = max(1, math.ceil(min(task_count(spark), useful_tasks)))
-    return chosen | {"spark.sql.shuffle.partitions": str(partitions)}
+    defaults["spark.sql.shuffle.partitions"] = str(partitions)
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}

@@ -41,6 +41,12 @@ def test_queries_can_be_listed_and_run(spark, run, small_dir, folder):
     assert spark.read.parquet(f"{folder}/head").count() == 5
 
 
+def test_closed_windows_are_printed_once_under_their_label(spark, run, small_dir, folder):
+    printed = run(f"query sink_console_append {small_dir} --output {folder}/minutes").splitlines()
+    stored = spark.read.parquet(f"{folder}/minutes").collect()
+    assert printed and sorted(printed) == sorted("MINUTE> {}\t{}\t{}".format(*r) for r in stored)
+
+
 def test_options_default_to_the_jobs_own_settings():
     parse = cli.build_parser().parse_args
     defaults = parse("measure-global-latency in out".split())
@@ -50,11 +56,17 @@ def test_options_default_to_the_jobs_own_settings():
         "measure-global-latency in out --max-per-trigger none --start 2025-03-01T00:00Z".split()
     )
     assert chosen.max_per_trigger is None and chosen.start.year == 2025
+    assert parse("sum-pairs in out --show".split()).show
+    assert parse("measure-regional-latency in --per-record-clock".split()).per_record_clock
+    assert parse("compare-modes plans out --speed-up 2.5".split()).speed_up == 2.5
 
 
 def test_source_addresses(spark, small_dir):
     found = cli.open_source(spark, "kafka://a.invalid:1,b.invalid:2/t")
     assert found == KafkaTopic("a.invalid:1,b.invalid:2", "t")
+    commits = f"{small_dir}/offset_commits.parquet"
+    found = cli.open_source(spark, f"kafka://a.invalid:1/t?commits={commits}&linger.ms=50")
+    assert found.properties == {"linger.ms": "50"} and "next_offset" in found.commits.columns
     assert cli.open_source(spark, "hdfs:///capture?topic=t") == FileTopic("hdfs:///capture", "t")
     assert cli.open_source(spark, "paced:sensor_topic?rate=2") == PacedLoad(2, "sensor_topic")
     replay = cli.open_source(

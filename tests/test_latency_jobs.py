@@ -3,6 +3,7 @@
 import json
 import math
 import re
+import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -10,11 +11,12 @@ import pytest
 
 from streamgauge.jobs import alerts, latency, regional_latency, sales
 from streamgauge.plans import sales as sales_queries
-from streamgauge.plans import window_steps
+from streamgauge.plans import stream_steps, window_steps
 from streamgauge.plans.shared_sql import SALES, TRACES
 from streamgauge.sources.generators import PacedLoad
 from streamgauge.sources.replay import Replay
 from streamgauge.sources.tables import read_table
+from streamgauge.sources.topics import FileTopic
 from streamgauge.streaming.progress_log import CONTINUOUS_SAMPLE, MICRO_BATCH_SAMPLE
 from streamgauge.streaming.runner import CONTINUOUS, DRAIN, TO_THE_END, Trigger
 from tests.support import (
@@ -57,6 +59,26 @@ def test_global_latency_revises_windows_under_its_cap_and_logs_progress(spark, f
     assert all(list(s) == list(MICRO_BATCH_SAMPLE) and s["batchDurationMs"] > 0 for s in samples)
 
 
+def test_the_cap_delays_messages_that_come_during_a_run_and_hides_none(spark, folder, monkeypatch):
+    monkeypatch.setattr("streamgauge.streaming.tables.KEPT_SNAPSHOTS", 3)
+    topic = FileTopic(deliver(f"{folder}/topic", [sale(0, 0)]))
+    job = latency.measure_global_latency(spark, topic, f"{folder}/job", max_per_trigger=2)
+    waiting = [[sale(n, 1) for n in offsets] for offsets in ([6, 7], [1, 2, 3, 4, 5])]
+
+    def batch_sizes() -> list[int]:
+        return [report.numInputRows for report in job.query.recentProgress if report.numInputRows]
+
+    def all_are_counted() -> bool:
+        if (sum(batch_sizes()), len(waiting)) in ((0, 2), (5, 1)):
+            deliver(topic.path, waiting.pop())
+        return sum(batch_sizes()) >= 7
+
+    job.stop_when(all_are_counted, 120)
+    assert batch_sizes() == [2, 2, 1, 2] and job.query.exception() is None
+    assert job.result().select("records").collect() == [(7,)]
+    assert len(list(Path(folder, "job", "windows").glob("batch=*"))) == 3
+
+
 def nearest_ranks(values: list[int]) -> list:
     ranked = sorted(value for value in values if value is not None)
     return [ranked[math.ceil(p * len(ranked)) - 1] if ranked else None for p in (0.5, 0.95, 0.99)]
@@ -100,8 +122,9 @@ def test_record_latency_runs_continuously_where_the_source_allows(spark, folder)
             spark, topic_of(folder, []), f"{folder}/a", trigger=CONTINUOUS
         )
     job = latency.measure_record_latency(spark, PacedLoad(2), f"{folder}/b", trigger=CONTINUOUS)
-    job.stop_when(Path(folder, "b", "_checkpoint", "query", "commits", "1").exists, 60)
-    assert job.query.exception() is None
+    job.stop_when(lambda: len(json_lines(f"{folder}/b/records")) >= 3, 60)
+    offsets = sorted(row.msg_offset for row in job.result().collect())
+    assert job.query.exception() is None and offsets == list(range(len(offsets)))
 
 
 def test_regional_windows_are_emitted_once_as_they_close(spark, folder, capsys):
@@ -132,6 +155,26 @@ def test_regional_windows_are_emitted_once_as_they_close(spark, folder, capsys):
         )
 
 
+def test_rejects_are_stored_by_their_batch_and_stay_out_of_the_state(spark, folder):
+    batches = [[sale(0, 1), *(message(10 * b + n, "{") for n in range(1, 6))] for b in range(3)]
+    topic = topic_of(folder, *batches)
+    job = regional_latency.measure_regional_latency(spark, topic, f"{folder}/runs", trigger=DRAIN)
+    (run,) = Path(folder, "runs").iterdir()
+    rejects = regional_latency.RunFolder(spark, str(run)).rejects.read_numbered()
+    assert tuples(rejects, "batch") == {(0,): 5, (1,): 5, (2,): 5} and job.result().isEmpty()
+    assert max(p.stateOperators[0].numRowsUpdated for p in job.query.recentProgress) == 1
+
+
+def test_latency_can_go_by_the_executors_clock(spark, folder):
+    before_ms = time.time() * 1000
+    job = regional_latency.measure_regional_latency(
+        spark, topic_of(folder, [sale(0, 0)]), folder, per_record_clock=True, trigger=TO_THE_END
+    )
+    window = job.result().first()
+    assert window.window_start == at(0)
+    assert before_ms <= START_MS + window.p50_ms <= time.time() * 1000
+
+
 def test_windows_close_on_an_idle_stream(spark, small_dir):
     windows = sales_queries.close_windows_on_idle_stream(spark, small_dir).collect()
     counted = Counter()
@@ -141,7 +184,7 @@ def test_windows_close_on_an_idle_stream(spark, small_dir):
     expected = select(
         small_dir, f"WITH {SALES} SELECT region, count(*) FROM timed_sales GROUP BY 1"
     )
-    assert counted == dict(expected)
+    assert counted == dict(expected) and len({window.window_start for window in windows}) > 1
 
 
 @pytest.mark.parametrize(
@@ -179,6 +222,29 @@ def test_an_episode_is_raised_once_although_it_spans_batches_and_a_restart(spark
     ]
 
 
+def test_a_breach_that_silence_follows_is_raised_without_further_traffic(spark, folder):
+    load = PacedLoad(4, messages=4)
+    job = alerts.alert_on_breaches(spark, load, folder, limit_ms=-1, min_windows=1, seconds=2)
+    job.stop_when(lambda: sum(row.records for row in job.result().collect()) == 4, 120)
+
+
+@pytest.mark.parametrize("batch_bytes", [1500, 2**40])
+def test_a_stored_backlog_is_counted_in_read_order(spark, folder, monkeypatch, batch_bytes):
+    monkeypatch.setattr("streamgauge.sources.tables.BATCH_BYTES_PER_TASK", batch_bytes)
+    for second in (90, 60, 30, 0):
+        deliver(f"{folder}/topic", [sale(second, second)])
+    topic = FileTopic(f"{folder}/topic")
+    job = sales.count_by_event_time(spark, topic, folder, min_batches=1, trigger=TO_THE_END)
+    assert [row.records for row in job.result().collect()] == [1] * 4
+
+
+def test_every_sale_is_either_counted_or_reported_as_dropped(spark, small_dir):
+    windows = stream_steps.stream_watermark(spark, small_dir).collect()
+    counted, dropped = (sum(row[name] for row in windows) for name in ("records", "dropped"))
+    assert [(counted + dropped,)] == select(small_dir, "SELECT count(*) FROM sale_messages")
+    assert 0 < dropped < counted / 10 and min(row.dropped for row in windows) == 0
+
+
 def test_event_time_windows_drop_and_report_stragglers(spark, folder):
     seconds = [[1, 4], [6.5], [3], [12], [13], [2, 2], [30]]
     topic = topic_of(folder, *([sale(0, second) for second in batch] for batch in seconds))

@@ -4,9 +4,12 @@ import json
 import math
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from streamgauge.analytics.producers import infer_plans
 from streamgauge.jobs import producers
-from streamgauge.jobs.live_benchmark import planned_messages
+from streamgauge.jobs.live_benchmark import TICK_MS, Schedule
 from streamgauge.plans import load, record_steps, stream_steps
 from streamgauge.schemas import LOAD_PLAN, MESSAGE
 from streamgauge.sources.generators import PacedLoad, planned_readings, planned_sales
@@ -92,21 +95,36 @@ def test_plans_inferred_from_a_capture_send_its_load_again(spark):
 def test_paced_readings_reach_a_topic(spark, folder):
     source, topic = PacedLoad(2, "sensor_topic"), FileTopic(f"{folder}/topic", "sensor_topic")
     job = producers.publish_stream(spark, source, topic, folder)
-    job.stop_when(lambda: sum(p.numInputRows for p in job.query.recentProgress) >= 4, 60)
+    job.stop_when(lambda: sum(p.numInputRows for p in job.query.recentProgress) >= 6, 60)
     seconds = Counter(json.loads(row.payload)["timestamp"] for row in job.result().collect())
-    assert len(seconds) >= 2 and set(seconds.values()) == {2}
+    whole_seconds = range(min(seconds) + 1, max(seconds))
+    assert whole_seconds and all(seconds[second] == 2 for second in whole_seconds)
+
+
+def test_the_ticks_send_exactly_the_planned_sales_each_when_it_is_due(spark, small_dir):
+    plans = read_table(spark, small_dir, "load_plans")
+    schedule = Schedule.of(plans).within(7)
+    ticks = spark.range(3 * 710).selectExpr("id div 3 AS tick", "id % 3 AS lane")
+    payloads = schedule.sales_at(F.col("tick"), F.col("lane"), 3)
+    sent = ticks.select("tick", F.explode(payloads).alias("payload"))
+    assert tuples(sent, "payload") == tuples(planned_sales(plans), "payload")
+    for tick, payload in sent.collect():
+        due_ms = (json.loads(payload)["event_time"] - schedule.first_ms) / schedule.speed_up
+        assert -1 < due_ms - tick * TICK_MS < TICK_MS
 
 
 def test_both_modes_handle_the_whole_planned_load(spark, small_dir):
-    planned = planned_messages(read_table(spark, small_dir, "load_plans"))
+    times = [row[2] for row in select(small_dir, PLANNED.format("sales"))]
     modes = load.live_latency_benchmark(spark, small_dir, seconds=2).collect()
     assert sorted((row.mode, row.records) for row in modes) == [
-        ("continuous", planned),
-        ("micro_batch", planned),
+        ("continuous", len(times)),
+        ("micro_batch", len(times)),
     ]
     for row in modes:
         assert 0 <= row.p50_ms <= row.p95_ms <= row.p99_ms <= row.max_ms < 60_000
-        assert 0 < row.throughput_rps <= row.offered_rps == planned / 2
+        assert row.speed_up == pytest.approx((max(times) - min(times)) / 2000, rel=0.01)
+        assert row.offered_rps == pytest.approx(len(times) / 2)
+        assert 1.9 <= len(times) / row.throughput_rps <= 2.1 + row.max_ms / 1000
 
 
 def test_continuous_processing_tallies_every_message(spark, small_dir):

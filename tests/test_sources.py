@@ -1,6 +1,7 @@
 """Topics, replays, capped backlogs and text logs."""
 
 import itertools
+import json
 import math
 from collections import Counter
 from datetime import UTC
@@ -56,6 +57,24 @@ def test_kafka_options():
     }
 
 
+def test_kafka_clients_get_their_properties():
+    properties = {"security.protocol": "SSL", "linger.ms": "50"}
+    topic = KafkaTopic("broker.invalid:9092", properties=properties)
+    for options in (topic.read_options(Subscription()), topic.write_options()):
+        assert (options["kafka.security.protocol"], options["kafka.linger.ms"]) == ("SSL", "50")
+
+
+def test_a_kafka_subscription_resumes_from_its_groups_positions(spark, monkeypatch):
+    stored = [message(n, "x", partition_id=partition) for partition in (0, 1, 3) for n in (5, 9)]
+    monkeypatch.setattr(KafkaTopic, "read", lambda self, spark: frame(spark, stored, MESSAGE))
+    commits = [(1, "g", "sales", 0, 6, at(0)), (2, "g", "sales", 0, 7, at(0))]
+    commits += [(3, "g", "sales", 1, 2, at(0)), (4, "other", "sales", 3, 9, at(0))]
+    topic = KafkaTopic("broker.invalid:9092", commits=frame(spark, commits, COMMIT))
+    resumed = topic.resume_options(spark, Subscription(group="g"))["startingOffsets"]
+    assert json.loads(resumed) == {"sales": {"0": 7, "1": 5, "2": -2, "3": 5}}
+    assert topic.resume_options(spark, Subscription("latest", "new"))["startingOffsets"] == "latest"
+
+
 @pytest.mark.parametrize("continuous", [False, True])
 def test_kafka_records_become_messages(spark, continuous):
     records = spark.createDataFrame(
@@ -83,10 +102,13 @@ def test_senseless_subscriptions_are_refused(settings):
         Subscription(**settings)
 
 
-def test_later_messages_get_higher_offsets(spark, folder):
+def test_later_messages_get_higher_offsets_without_a_scan(spark, folder, monkeypatch):
     topic = FileTopic(f"{folder}/topic")
-    for text in ("first", "second"):
-        topic.publish(frame(spark, [(text,)] * 10, "payload string"))
+    topic.publish(frame(spark, [("first",)] * 10, "payload string"))
+    with monkeypatch.context() as patched:
+        patched.delattr(FileTopic, "read")
+        topic.publish(frame(spark, [], "payload string"))
+        topic.publish(frame(spark, [("second",)] * 10, "payload string"))
     rows = topic.read(spark).orderBy("msg_offset").collect()
     assert [row.payload for row in rows] == [b"first"] * 10 + [b"second"] * 10
     assert len({(row.partition_id, row.msg_offset) for row in rows}) == 20
@@ -162,7 +184,7 @@ def test_a_backlog_is_drained_in_capped_batches_across_a_restart(spark, folder):
 
 
 def test_batches_of_several_files_stay_apart_when_deliveries_queue_up(spark, folder, monkeypatch):
-    monkeypatch.setattr("streamgauge.sources.replay.MESSAGES_PER_TASK", 2)
+    monkeypatch.setattr("streamgauge.sources.backlog.MESSAGES_PER_TASK", 2)
     topic, output = topic_of(folder, [message(n, "x") for n in range(9)]), f"{folder}/job"
     StreamRun(spark, output).read(topic, max_per_trigger=8)
     deliver(topic.path, [message(n, "x") for n in range(9, 17)])
@@ -172,6 +194,21 @@ def test_batches_of_several_files_stay_apart_when_deliveries_queue_up(spark, fol
         consumers.drain_backlog(spark, topic, output, max_per_trigger=4)
 
 
+def test_only_a_few_batches_are_staged_ahead(spark, folder, monkeypatch):
+    monkeypatch.setattr("streamgauge.sources.backlog.BATCHES_AHEAD", 2)
+    topic = topic_of(folder, *([message(n, "x") for n in range(k, k + 5)] for k in (5, 0)))
+    StreamRun(spark, f"{folder}/job").read(topic, max_per_trigger=2)
+    assert len(list(Path(folder, "job").glob("**/staged/**/part-*"))) == 2
+    job = consumers.drain_backlog(spark, topic, f"{folder}/job", max_per_trigger=2)
+    assert [row.batch_no for row in sorted(job.result().collect())] == sorted([*range(1, 6)] * 2)
+
+
+def test_a_replay_without_an_order_delivers_every_row_in_several_batches(spark, folder):
+    rows = frame(spark, [(n % 40,) for n in range(60)] + [(None,)], "n int")
+    replayed = consumers.record_batches(spark, Replay(rows, chunks=3), folder).result()
+    assert tuples(replayed, "n") == tuples(rows) and len(tuples(replayed, "batch_no")) == 3
+
+
 def test_capped_queries_deliver_every_message_once(spark, small_dir):
     delivered = topics.capped_micro_batches(spark, small_dir)
     stored = "SELECT DISTINCT partition_id, msg_offset, octet_length(payload) FROM sale_messages"
@@ -209,14 +246,16 @@ def test_a_replay_of_few_rows_resumes_without_repeats(spark, folder):
     assert sorted(replayed.select("batch_no", "pair_id").collect()) == [(1, 2), (2, 1)]
 
 
-def test_lines_are_numbered_across_splits_and_part_files(spark, folder):
+def test_lines_are_numbered_across_part_files_and_splits_that_change(spark, folder):
     long_log = [f"line {n}\r" if n % 7 else "" for n in range(3000)]
     Path(folder, "long.log").write_text("\n".join(long_log))
     for batch, text in ((10, b"c\xff\n"), (2, b"a\nb\n")):
         Path(folder, "run", f"batch={batch}").mkdir(parents=True)
         Path(folder, "run", f"batch={batch}", "part-00000.txt").write_bytes(text)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = read_logs(spark, [f"{folder}/long.log", f"{folder}/run"]).collect()
+        lines = read_logs(spark, [f"{folder}/long.log", f"{folder}/run"])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3100"}):
+        rows = lines.collect()
 
     def lines_of(name):
         return sorted((row.line_no, row.line) for row in rows if row.log_path.endswith(name))

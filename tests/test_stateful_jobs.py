@@ -1,6 +1,7 @@
 """Jobs that keep totals and stored tables, across batches, restarts and repeated input."""
 
 import json
+import time
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -12,8 +13,10 @@ from streamgauge.schemas import MESSAGE, PAIR, PROGRESS_REPORT, RUN, TRACE
 from streamgauge.session import session_settings
 from streamgauge.sources.generators import PacedLoad
 from streamgauge.sources.tables import TableStream
-from streamgauge.streaming.runner import DRAIN, LIVE, TO_THE_END
-from streamgauge.streaming.tables import UpsertTable
+from streamgauge.streaming import sinks
+from streamgauge.streaming.runner import DRAIN, LIVE, TO_THE_END, Job, StreamRun
+from streamgauge.streaming.tables import TimeSpan, UpsertTable
+from streamgauge.streaming.tuning import stream_settings
 from tests.support import (
     START_MS,
     at,
@@ -28,6 +31,8 @@ from tests.support import (
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
 
+EPOCH = -START_MS // 1000
+
 
 def stream_of(folder, schema, *batches):
     for batch in batches:
@@ -45,6 +50,10 @@ def across_a_failure(job, spark, folder, schema, before, after, **settings):
     ).result()
 
 
+def has_state(folder) -> bool:
+    return any(Path(folder).glob("job/_checkpoint/query/state/*/*"))
+
+
 def reading(offset, second, sensor="sensor_1", taken=0, **values):
     fields = {"sensor_id": sensor, **values, "timestamp": START_MS // 1000 + taken}
     return message(offset, fields, second)
@@ -83,6 +92,42 @@ def test_no_pair_is_dropped_however_late_it_is_stored(spark, folder):
         pairs.sum_pairs(spark, source, f"{folder}/live", trigger=LIVE)
 
 
+@pytest.mark.parametrize("lateness", [None, "1 second"])
+def test_pairs_at_and_before_the_epoch_are_summed_and_printed(spark, folder, capsys, lateness):
+    seconds = [-(10**9) - 1, -8, -1, 0]
+    source = stream_of(folder, PAIR, [(s, 1, 10, at(EPOCH + s)) for s in seconds])
+    settings = {"seconds": 7, "lateness": lateness, "show": True, "trigger": TO_THE_END}
+    sums = pairs.sum_pairs(spark, source, f"{folder}/job", **settings).result()
+    assert tuples(sums, "window_start") == Counter((at(EPOCH + s // 7 * 7),) for s in seconds)
+    assert "1\t1970-01-01 00:00:00\t1970-01-01 00:00:07\t10\n" in capsys.readouterr().out
+
+
+def test_stopping_lets_the_running_batch_finish(spark, folder):
+    steps = []
+
+    def slow_step(batch, batch_id):
+        steps.append("begun")
+        time.sleep(2)
+        steps.append(batch.count())
+
+    run = StreamRun(spark, f"{folder}/job")
+    rows = run.read(stream_of(folder, PAIR, [(1, 1, 1, at(0))]))
+    Job(run.start(rows, sinks.each_batch(slow_step)), list).stop_when(lambda: bool(steps), 60)
+    assert steps == ["begun", 1] and Path(folder, "job/_checkpoint/query/commits/0").exists()
+
+
+def test_the_sessions_own_number_of_partitions_is_respected(spark, folder):
+    settings = stream_settings(spark, folder, useful_tasks=0.1, long_running=False)
+    assert settings["spark.sql.shuffle.partitions"] == "2"
+
+
+def test_one_old_row_does_not_bring_in_the_days_between(spark):
+    days = frame(spark, [(at(day * 86_400),) for day in range(-100, 1)], "time timestamp")
+    batch = frame(spark, [(at(-100 * 86_400),), (at(0),), (None,)], "time timestamp")
+    assert days.where(TimeSpan.of(batch, "time").covers("time")).count() == 2
+    assert days.where(TimeSpan.of(days, "time").covers("time")).count() == 101
+
+
 def test_windows_close_even_where_spark_runs_no_batch_without_data(spark, folder):
     source = stream_of(folder, PAIR, [(1, 1, 10, at(0))])
     with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
@@ -156,6 +201,14 @@ def test_a_late_reading_joins_two_sessions(spark, folder):
         ("sensor_1", at(0), at(60), 3, None),
         ("sensor_1", at(90.001999), at(90.001999), 1, 30_001),
     ]
+    assert not has_state(folder)
+
+
+@pytest.mark.parametrize("lateness", [None, "1 second"])
+def test_a_reading_from_an_unset_clock_has_its_session(spark, folder, lateness):
+    source = stream_of(folder, MESSAGE, [reading(0, EPOCH), reading(1, EPOCH - 30)] * 2)
+    job = sensors.find_sessions(spark, source, folder, lateness=lateness, trigger=TO_THE_END)
+    assert job.result().collect() == [("sensor_1", at(EPOCH - 30), at(EPOCH), 2, None)]
 
 
 def test_readings_are_loaded_into_a_typed_and_a_quarantine_table(spark, folder):
@@ -225,6 +278,18 @@ def test_a_progress_sample_is_appended_once(spark, folder, rates_only):
     assert len(samples.columns) == (4 if rates_only else 12)
     lines = spark.read.text(f"{folder}/job/samples").collect()
     assert len(lines) == 2 and all('"input_rows_per_second":null' in line.value for line in lines)
+    assert all(list(json.loads(line.value)) == samples.columns for line in lines)
+
+
+@pytest.mark.parametrize("batch_bytes", [600, 2**40])
+def test_the_first_saved_report_counts_wherever_it_lies(spark, folder, monkeypatch, batch_bytes):
+    monkeypatch.setattr("streamgauge.sources.tables.BATCH_BYTES_PER_TASK", batch_bytes)
+    for report_id in (3, 2, 1):
+        continuous = json.dumps({"timestamp": "2025-03-01T00:00:00Z", "numInputRows": report_id})
+        deliver(f"{folder}/input", [(report_id, at(0), continuous)], PROGRESS_REPORT)
+    source = TableStream(f"{folder}/input", PROGRESS_REPORT)
+    job = progress.log_progress_metrics(spark, source, folder, rates_only=True, trigger=DRAIN)
+    assert job.result().collect() == [(at(0), 1, None, None)]
 
 
 def trace(run, sale_id, done_ms, latency_ms=0):
@@ -244,19 +309,21 @@ def test_a_late_trace_revises_only_its_own_window(spark, folder):
     assert spark.read.parquet(f"{folder}/job/metrics/changes/batch=1").count() == 1
 
 
-def test_engines_are_matched_across_a_restart(spark, folder):
+@pytest.mark.parametrize("lateness", [None, "1 minute"])
+def test_engines_are_matched_across_a_restart(spark, folder, lateness):
     engines = enumerate(["micro_batch", "per_record"], start=1)
     runs = frame(spark, [(run, 7, engine, None, None, None, at(0)) for run, engine in engines], RUN)
 
     def job(spark, source, output, trigger):
-        return traces.match_engines(spark, source, runs, output, trigger=trigger)
+        return traces.match_engines(spark, source, runs, output, lateness=lateness, trigger=trigger)
 
-    before = [trace(1, 1, 0), trace(1, 2, 0)]
+    before = [trace(1, 1, 0), trace(1, 2, 0), trace(1, 3, -START_MS), trace(2, 3, -START_MS - 1)]
     after = [trace(1, 1, 0), trace(2, 1, 5000), trace(2, 2, 5001), trace(9, 1, 0)]
     matches = across_a_failure(job, spark, folder, TRACE, before, after)
     assert tuples(matches, "sale_id", "left_run_id", "right_run_id", "lead_ms") == Counter(
-        [(1, 1, 2, 5000), (2, 1, None, None), (2, None, 2, None)]
+        [(1, 1, 2, 5000), (2, 1, None, None), (2, None, 2, None), (3, 1, 2, -1)]
     )
+    assert has_state(folder) == bool(lateness)
 
 
 def test_an_upsert_table_reads_only_its_last_snapshot_and_later_changes(spark, folder):

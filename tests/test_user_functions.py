@@ -1,13 +1,14 @@
 """A caller's own record and window functions, on tables and on streams."""
 
 from collections import Counter
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from streamgauge.analytics.run_latency import OUTLIER, window_outliers
 from streamgauge.jobs.user_functions import run_record_function, run_window_function
-from streamgauge.operators.user_functions import apply_window, map_records
+from streamgauge.operators.user_functions import apply_window, map_records, merge_window
 from streamgauge.session import session_settings
 from streamgauge.sources.replay import Replay
 from streamgauge.streaming.runner import TO_THE_END
@@ -65,10 +66,23 @@ def test_a_window_function_sees_key_bounds_and_all_rows(spark, folder, small_arr
     assert found == expected
 
     window = {"keys": ["key"], "time": "time", "order_by": ["n"], "trigger": TO_THE_END}
-    job = run_window_function(
-        spark, Replay(rows, ["n"], 2), folder, describe, "seen string", **window
-    )
-    assert tuples(job.result()) == expected
+    for order in ("n", "time"):
+        replay, output = Replay(rows, [order], 2), f"{folder}/{order}"
+        job = run_window_function(spark, replay, output, describe, "seen string", **window)
+        assert tuples(job.result()) == expected
+        assert any(Path(output).glob("_checkpoint/query/state/*/*")) == (order == "time")
+
+
+def test_a_mergeable_function_gets_a_busy_window_in_parts(spark):
+    def add_up(window, frames):
+        assert window.key == ("busy",)
+        yield pd.DataFrame({"n": [sum(rows["n"].sum() for rows in frames)], "size": [window.size]})
+
+    inputs = [("busy", at(1), n) for n in range(1000)]
+    rows = frame(spark, inputs, "key string, time timestamp, n bigint")
+    schema = "n bigint, size int"
+    merged = merge_window(rows, ["key"], "time", 5, add_up, schema, add_up, schema)
+    assert merged.collect() == [("busy", at(0), 499_500, 8)]
 
 
 def test_a_window_function_may_leave_rows_unread(spark, small_arrow_batches):
