@@ -111,7 +111,7 @@ def fit_rates(
     ``targets`` holds the relative weight of each domain in a ``budget`` of tokens, by default as
     many as there are. From equal rates, each step of projected gradient descent sums the expected
     tokens over the cluster, moves every rate against the gradient of the squared misses, and clips
-    it to its range. Only those sums reach the driver.
+    it to its range. Only those sums are collected.
 
     Misses are measured against the overlap of the domains, so that alike domains take no more steps
     than distinct ones. Targets that the range of rates does not allow are met as nearly as it does.

@@ -3,18 +3,18 @@
 Two words are alike as far as they hold the same characters in the same order, side by side or with
 gaps, so ``idxiot`` stays close to ``idiot``. The kernel sums over the subsequences of ``LENGTH``
 characters that they share, each weighted by ``DECAY`` per skipped character. Word borders count as
-characters.
+characters, and the sum is scaled so that a word has a similarity of 1 to itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
-from streamgauge.llm.arrays import bounds_of, owners, ranges, slices_by_size
+from streamgauge.llm.arrays import bounds_of, owners, ranges, run_starts, slices_by_size
 from streamgauge.llm.fitting import minimize
 
 LENGTH = 4
@@ -27,32 +27,28 @@ _CHUNK_CHARACTERS = 16_384
 _SHAPES = [(0, *later) for later in combinations(range(1, LENGTH + MAX_SKIPPED), LENGTH - 1)]
 
 
-@dataclass(frozen=True)
-class WordMachine:
-    """A fitted machine, with its sum over the landmarks folded into one weight per subsequence."""
-
-    weights: np.ndarray
-    bias: float
-
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        """The decision value of each word: about 1 or more if positive, -1 or less if negative."""
-        result = np.full(len(words), self.bias)
-        for rows in _chunks(words):
-            spelled = _Spelled(words[rows])
-            sums = np.zeros(spelled.bounds[-1], np.float32)
-            for features, values in spelled.subsequences():
-                sums += self.weights.take(features) * values
-            result[rows] += np.add.reduceat(sums, spelled.bounds[:-1]) / spelled.norms()
-        return result
+def word_margins(weights: np.ndarray, words: Sequence[str]) -> np.ndarray:
+    """A fitted machine's decision value for each word, from -1 for negative to 1 for positive."""
+    result = np.zeros(len(words))
+    for rows in _chunks(words):
+        spelled = _Spelled(words[rows])
+        sums = sum(weights.take(features) * values for features, values in spelled.subsequences())
+        result[rows] = np.add.reduceat(sums, spelled.bounds[:-1])
+    # Scaling is the costly part, and a word whose sum is not positive ends at -1 anyway.
+    above = np.flatnonzero(result > 0)
+    raised = [words[row] for row in above]
+    for rows in _chunks(raised):
+        result[above[rows]] /= _feature_entries(raised[rows]).norms
+    return np.clip(result - 1, -1, 1)
 
 
 def kernel(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
     """The similarity of each word to each landmark."""
-    features, landmark_of, landmark_values = _feature_entries(landmarks)
-    first_entry = np.searchsorted(features, np.arange(2**_HASH_BITS + 1))
+    features, landmark_of, landmark_values, _ = _feature_entries(landmarks)
+    first_entry = bounds_of(np.bincount(features, minlength=2**_HASH_BITS))
     result = np.zeros((len(words), len(landmarks)), np.float32)
     for rows in _chunks(words):
-        found, word_of, values = _feature_entries(words[rows])
+        found, word_of, values, _ = _feature_entries(words[rows])
         sharing = first_entry[found + 1] - first_entry[found]
         entries = ranges(first_entry[found], sharing)
         cells = np.repeat(word_of, sharing) * len(landmarks) + landmark_of[entries]
@@ -63,31 +59,39 @@ def kernel(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
 
 def fit_machine(
     words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]
-) -> WordMachine:
+) -> np.ndarray:
     """A squared-hinge machine for words with signs of 1 or -1, on their Nyström features.
 
     Those are the similarities to the landmarks, whitened by the landmarks' own kernel matrix, so
-    that their inner products approximate the kernel.
+    that their inner products approximate the kernel. The bias is -1, so that a word unlike all
+    others is negative. The sum over the landmarks is returned as one weight per subsequence.
     """
     if not (signs > 0).any():
-        return WordMachine(np.zeros(2**_HASH_BITS, np.float32), -1.0)
+        return np.zeros(2**_HASH_BITS, np.float32)
     spectrum, basis = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64))
     stable = spectrum > 1e-5 * spectrum.max()
     whitening = basis[:, stable] / np.sqrt(spectrum[stable])
     similarities = kernel(words, landmarks)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        # The bias is drawn to -1, so that a word unlike all others is negative.
-        margins = similarities @ (whitening @ point[:-1]).astype(np.float32) + point[-1] - 1
-        slack = np.maximum(0, 1 - signs * margins)
+        decisions = similarities @ (whitening @ point).astype(np.float32) - 1
+        slack = np.maximum(0, 1 - signs * decisions)
         pull = (-2 * costs * slack * signs).astype(np.float32)
-        gradient = np.append((pull @ similarities) @ whitening, pull.sum())
-        return point @ point / 2 + costs @ slack**2, point + gradient
+        return point @ point / 2 + costs @ slack**2, point + (pull @ similarities) @ whitening
+
+    per_landmark = whitening @ minimize(objective, whitening.shape[1], iterations=100)
+    features, landmark_of, values, _ = _feature_entries(landmarks)
+    weights = np.bincount(features, per_landmark[landmark_of] * values, 2**_HASH_BITS)
+    return weights.astype(np.float32)
+
 
-    point = minimize(objective, whitening.shape[1] + 1)
-    features, landmark_of, values = _feature_entries(landmarks)
-    weights = np.bincount(features, (whitening @ point[:-1])[landmark_of] * values, 2**_HASH_BITS)
-    return WordMachine(weights.astype(np.float32), float(point[-1] - 1))
+class _Entries(NamedTuple):
+    """Sparse unit vectors in the order of their features, and the length that each word had."""
+
+    features: np.ndarray
+    words: np.ndarray
+    values: np.ndarray
+    norms: np.ndarray
 
 
 class _Spelled:
@@ -108,28 +112,22 @@ class _Spelled:
             for offset in shape:
                 hashes += self.characters[offset : offset + count]
                 hashes *= _MULTIPLIER
-            yield hashes >> (32 - _HASH_BITS), (room > shape[-1]) * np.float32(_weight(shape))
-
-    def norms(self) -> np.ndarray:
-        """The length of each word's feature vector, were none of its subsequences repeated."""
-        squares = (_weight(shape) ** 2 * np.maximum(0, self.sizes - shape[-1]) for shape in _SHAPES)
-        return np.sqrt(np.maximum(1, sum(squares)))
-
-
-def _weight(shape: tuple[int, ...]) -> float:
-    return DECAY ** (shape[-1] + 1 - LENGTH)
+            weight = np.float32(DECAY ** (shape[-1] + 1 - LENGTH))
+            yield hashes >> (32 - _HASH_BITS), (room > shape[-1]) * weight
 
 
 def _chunks(words: Sequence[str]) -> Iterator[slice]:
     return slices_by_size(np.fromiter(map(len, words), np.int64) + 2, _CHUNK_CHARACTERS)
 
 
-def _feature_entries(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' sparse feature vectors as feature, word and value, ordered by feature."""
+def _feature_entries(words: Sequence[str]) -> _Entries:
     spelled = _Spelled(words)
-    features, values = map(np.concatenate, zip(*spelled.subsequences()))
-    word_of = np.tile(owners(spelled.bounds), len(_SHAPES))
+    features, values = (np.column_stack(part).ravel() for part in zip(*spelled.subsequences()))
     present = np.flatnonzero(values)
-    order = present[np.argsort(features[present])]
-    scaled = values[order] / spelled.norms()[word_of[order]]
-    return features[order].astype(np.int64), word_of[order], scaled
+    ordered = np.sort(features[present].astype(np.int64) << 40 | present)
+    features, places = ordered >> 40, ordered & (2**40 - 1)
+    word_of = owners(spelled.bounds)[places // len(_SHAPES)]
+    opens = run_starts(features) | run_starts(word_of)
+    values, word_of = np.bincount(np.cumsum(opens) - 1, values[places]), word_of[opens]
+    norms = np.sqrt(np.bincount(word_of, values**2, len(words)))
+    return _Entries(features[opens], word_of, values / norms[word_of], norms)

@@ -26,7 +26,7 @@ from streamgauge.llm.arrays import (
     strings,
 )
 from streamgauge.llm.frames import labelled_texts, store, text_udf, whole_text
-from streamgauge.llm.string_kernel import WordMachine, fit_machine
+from streamgauge.llm.string_kernel import fit_machine, word_margins
 
 _COST = 10.0
 _MAX_WEIGHT = 5
@@ -43,9 +43,9 @@ _SLOPE = 5.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine for words, and the number of a text's worst words whose margins are averaged."""
+    """The weights of a machine for words, and how many of a text's worst words are averaged."""
 
-    machine: WordMachine
+    machine: np.ndarray
     votes: int
 
 
@@ -124,7 +124,7 @@ def _giveaway_words(toxic_uses: DataFrame, vocabulary: DataFrame) -> dict[str, f
     return dict(totals.orderBy(F.desc("texts"), "word").take(_MAX_INSULTS))
 
 
-def _fit(insults: dict[str, float], harmless: dict[str, int], landmarks: int) -> WordMachine:
+def _fit(insults: dict[str, float], harmless: dict[str, int], landmarks: int) -> np.ndarray:
     """Fit to these words, and to the insults with a foreign character put in here and there."""
     positive = {word: min(texts, _MAX_WEIGHT) for word, texts in insults.items()}
     positive |= {
@@ -138,7 +138,7 @@ def _fit(insults: dict[str, float], harmless: dict[str, int], landmarks: int) ->
     return fit_machine([*positive, *harmless], signs, _COST * weights, chosen)
 
 
-def _votes(toxic_examples: DataFrame, machine: WordMachine) -> int:
+def _votes(toxic_examples: DataFrame, machine: np.ndarray) -> int:
     """Two if nearly all toxic texts have a second insult, so that one stray word is forgiven."""
     margins = _worst_margins(toxic_examples.sparkSession, machine, F.array_join("words", " "), 2)
     first, second = F.col("margins")[0], F.col("margins")[1]
@@ -150,13 +150,12 @@ def _votes(toxic_examples: DataFrame, machine: WordMachine) -> int:
     return 2 if by_two >= 0.9 * by_one else 1
 
 
-def _worst_margins(spark: SparkSession, machine: WordMachine, text: Column, count: int) -> Column:
+def _worst_margins(spark: SparkSession, machine: np.ndarray, text: Column, count: int) -> Column:
     """The ``count`` highest margins of a text's words, held to -1..1; missing words have -1."""
-    weights, bias = spark.sparkContext.broadcast(machine.weights), machine.bias
+    weights = spark.sparkContext.broadcast(machine)
 
     def start():
-        local = WordMachine(weights.value, bias)
-        margins_of = WordMemo(lambda words: pa.array(local.margins(strings(words))))
+        margins_of = WordMemo(lambda words: pa.array(word_margins(weights.value, strings(words))))
 
         def worst(texts: pa.Array) -> pa.Array:
             vocabulary, places, bounds = _bare_words(texts)
@@ -167,7 +166,7 @@ def _worst_margins(spark: SparkSession, machine: WordMachine, text: Column, coun
             rank = np.arange(len(notable)) - np.searchsorted(text_of, text_of)
             top = rank < count
             table = np.full((len(texts), count), -1.0)
-            table[text_of[top], rank[top]] = np.minimum(1, margins[notable[top]])
+            table[text_of[top], rank[top]] = margins[notable[top]]
             return lists(np.arange(len(texts) + 1) * count, table.ravel())
 
         return worst

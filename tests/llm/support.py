@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 # Names that the operators use for their own columns.
-CLASHING = "block score ids offsets row hash start weight label root rule host copies vector".split()
+CLASHING = "block score ids offsets row hash start weight root rule host copies vector".split()
 ODD_TEXTS = [
     None,
     "",

@@ -10,8 +10,9 @@ from tests.llm.support import ODD_TEXTS, by_id, corpus, stored
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 BARE_KEY = "MadeUpKey/" * 4
+NAMES = "password|passwd|secret|token|api_?key"
 CERTAIN = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    "assign": (rf"""(?ai)(?:{NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 12),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
     "hex": (r"([0-9a-f]+)", 16),
 }
@@ -29,8 +30,8 @@ def certain_spans(text: str | None) -> list[tuple]:
 
 def test_certain_spans_equal_a_plain_scan(spark):
     chance = random.Random(3)
-    fragments = ["token", "ToKen=", "API_KEY", "secret: ", "'", '"', " ", "=", "\n", "😀", "é", "AKIA"]
-    fragments += ["0123abcd", "ABCDEFG", "x", ACCESS_ID, "passwd = ", "\u212a", "\r", "\u2028"]
+    fragments = ["token", "ToKen=", "API_KEY", "secret: ", "'", '"', " ", "=", "\n", "😀", "é"]
+    fragments += ["AKIA", "0123abcd", "ABCDEFG", ACCESS_ID, "passwd = ", "\u212a", "\r", "\u2028"]
     texts = ["".join(chance.choices(fragments, k=40)) for _ in range(300)]
     texts += ["token=secret: abcdefghijklmnop", "😀 " * 200_000 + "deadbeef0123456789 " * 5000]
     docs = dict(enumerate(texts + ODD_TEXTS))

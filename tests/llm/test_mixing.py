@@ -48,7 +48,7 @@ def test_unlabelled_documents_are_classified_and_drawn_to_the_targets(spark):
     plan = plan_mixture(docs, classifier, {"common": 1, "rare": 1, "unseen": 1})
     rows = {row.doc_id: row for row in plan.collect()}
 
-    assert {i: row.n_tokens for i, row in rows.items()} == {i: len(words_of(texts[i])) for i in texts}
+    assert by_id(plan, "n_tokens") == {i: len(words_of(text)) for i, text in texts.items()}
     assert {doc_id: rows[doc_id].domain for doc_id in domains} == domains
     assert (rows[1000].posterior, rows[1000].domain) == ([0.5, 0.5], "common")
     drawn = draw_mixture(docs, plan)

@@ -37,7 +37,8 @@ from tests.support import frame
 
 FRAGMENTS = [
     *"   \n\t\r.,'-1aeA\x00\x01\x1c\x85\xa0\xa8\u0301\u0323\u1680\u2003\u200b\u3000\ufeff",
-    *["the", "'s", "'ll", "é", "ﬁ", "㍿", "ｶ", "ﾞ", "ᄀ", "ᅡ", "ᆨ", "ﷺ", "я", "😀", "▁", "<|endoftext|>"],
+    *"éﬁ㍿я😀▁\uff76\uff9e\u1100\u1161\u11a8\ufdfa",
+    *["the", "'s", "'ll", "<|endoftext|>"],
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1)
 DOCUMENTS = dict(enumerate([*ODD_TEXTS, "word " * 500_000, "x" * 20_000], -2))

@@ -27,22 +27,24 @@ def model(spark):
         words = chance.choices(HARMLESS, k=8) + chance.choices(INSULTS, k=doc_id % 2)
         sentences[doc_id] = " ".join(chance.sample(words, len(words)))
     labels = [(doc_id, doc_id % 2) for doc_id in sentences] + [(200, 1), (201, None), (None, 1)]
-    docs = corpus(spark, sentences | {200: None, 201: "friend"})
+    docs = corpus(spark, sentences | {0: "ha" * 100_000, 200: None, 201: "friend"})
     return train_toxicity(docs, frame(spark, labels, "doc_id bigint, toxic int"))
 
 
 def test_the_kernel_sums_over_shared_subsequences():
-    def features(word: str) -> tuple[Counter, float]:
-        marked, found, squares = f"^{word}$", Counter(), 0
+    def features(word: str) -> Counter:
+        marked, found = f"^{word}$", Counter()
         for places in combinations(range(len(marked)), LENGTH):
             if (skipped := places[-1] - places[0] + 1 - LENGTH) <= MAX_SKIPPED:
                 found[tuple(marked[place] for place in places)] += DECAY**skipped
-                squares += DECAY ** (2 * skipped)
-        return found, max(1, squares) ** 0.5
+        return found
+
+    def product(one: str, other: str) -> float:
+        ours, theirs = features(one), features(other)
+        return sum(ours[key] * theirs[key] for key in ours)
 
     def similarity(one: str, other: str) -> float:
-        (ours, our_norm), (theirs, their_norm) = features(one), features(other)
-        return sum(ours[key] * theirs[key] for key in ours) / our_norm / their_norm
+        return product(one, other) / max(1, product(one, one) * product(other, other)) ** 0.5
 
     words = ["dimwit", "dimxwit", "witdim", "hahaha", "é", "ab", "größe", "größte"]
     expected = [[similarity(one, other) for other in words] for one in words]
@@ -53,12 +55,13 @@ def test_insults_are_found_with_gaps_and_inserted_characters(spark, model):
     insults = ["DIMWIT!", "d.i.m.w.i.t", "d i m w i t", "dimxwit", "ninncompooop", "block*head"]
     texts = [f"you are such {word} today" for word in [*insults, "headline", "dimension", "zebra"]]
     texts.append("kind friend " * 200_000 + "dimwit")
-    found = dict(score_toxicity(corpus(spark, dict(enumerate(texts))), model)["doc_id", "predicted"].collect())
+    scored = score_toxicity(corpus(spark, dict(enumerate(texts))), model)
+    found = dict(scored.select("doc_id", "predicted").collect())
     assert [found[doc_id] for doc_id in range(len(texts))] == [1] * 6 + [0] * 3 + [1]
 
 
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
-    docs = corpus(spark, dict(enumerate([*ODD_TEXTS, "dimwit"])))
+    docs = corpus(spark, dict(enumerate([*ODD_TEXTS, "dimw" * 50_000, "dimwit"])))
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert tuples(kept) == tuples(docs.where("text IS DISTINCT FROM 'dimwit'"))
