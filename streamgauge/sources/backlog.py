@@ -191,7 +191,7 @@ class CappedBacklog(Backlog):
         # Partitions take turns with their ranges.
         turns = scan(storage.materialize(ranges), _RANGE[:1], _RANGE[1:], turn=count_before())
         queued = scan(turns, [], ["turn", "partition_id"], ahead=sum_before("messages"))
-        # A range that starts within this many messages of a batch's first still ends within the cap.
+        # A range that starts within this many messages of its batch's first ends within the cap.
         batch = divide_whole("ahead", self._cap - self._range_width() + 1).alias("batch")
         queued.select(*_RANGE, "files", batch).write.parquet(f"{folder}/ranges")
         last = self.spark.read.parquet(f"{folder}/ranges").agg(F.max("batch")).first()[0]
