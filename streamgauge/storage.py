@@ -107,6 +107,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toString()
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """``location`` as the URI by which PyArrow finds it from any executor."""
+    return qualified(spark, location).replace("s3a://", "s3://", 1)
+
+
 def usage(spark: SparkSession, location: str) -> Usage:
     """Count the files and bytes at ``location``; nothing is there if it does not exist."""
     system, path = _locate(spark, location)

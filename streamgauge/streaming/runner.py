@@ -112,6 +112,9 @@ class Job:
         while is_busy() and last_report() == before and monotonic() < deadline:
             sleep(0.002)
         query.stop()
+        for thread in threading.enumerate():
+            if thread.name == query.name:
+                thread.join()
 
 
 class StreamRun:
@@ -267,7 +270,8 @@ class StreamRun:
             while self._refill(None):
                 query = self._run_once(writer, progress)
         elif any(feed.refill for feed in self._feeds):
-            threading.Thread(target=self._keep_filled, args=[query], daemon=True).start()
+            # It bears the query's name, so that stopping the job can wait for it.
+            threading.Thread(None, self._keep_filled, query.name, [query], daemon=True).start()
         return query
 
     def _refill(self, query: StreamingQuery | None) -> bool:

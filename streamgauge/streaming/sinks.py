@@ -40,7 +40,7 @@ def saved_by_tasks(rows: DataFrame, line: Column, folder: str) -> DataFrame:
     """
     send_code_with_tasks()
     storage.make_folder(rows.sparkSession, folder)
-    uri = storage.qualified(rows.sparkSession, folder).replace("s3a://", "s3://")
+    uri = storage.arrow_uri(rows.sparkSession, folder)
 
     def save(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         system, path = FileSystem.from_uri(uri)

@@ -7,6 +7,7 @@ import pytest
 from streamgauge import cli, storage
 from streamgauge.plans.catalog import all_queries
 from streamgauge.schemas import LOAD_PLAN
+from streamgauge.session import REPEATED_JSON_NAMES, prepare_for_json
 from streamgauge.sources.generators import PacedLoad
 from streamgauge.sources.topics import FileTopic, KafkaTopic
 from tests.support import at, deliver
@@ -75,6 +76,16 @@ def test_source_addresses(spark, small_dir):
     assert (replay.order_by, replay.chunks) == (["arrival_time", "pair_id"], 5)
 
 
+def test_a_session_that_refuses_repeated_json_names_is_left_as_it_is(spark):
+    other = spark.newSession()
+    other.conf.set(REPEATED_JSON_NAMES, "false")
+    with pytest.raises(ValueError, match=REPEATED_JSON_NAMES):
+        prepare_for_json(other)
+    other.conf.unset(REPEATED_JSON_NAMES)
+    prepare_for_json(other)
+    assert other.conf.get(REPEATED_JSON_NAMES) == "true"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from streamgauge.plans.catalog import all_queries
+from streamgauge.sources.replay import Replay
 
 QUERIES = all_queries()
 
@@ -59,6 +60,23 @@ def test_scans_read_only_what_they_need(spark, small_dir):
     assert "payload" not in final_plan(QUERIES["topic_offset_audit"](spark, small_dir))
 
 
+@pytest.mark.parametrize(
+    "name", ["window_metrics_upsert", "sensor_latest_upsert", "log_rollup_merge"]
+)
+def test_deliveries_in_any_order_are_not_sorted(spark, small_dir, monkeypatch, name):
+    class Opened(Exception):
+        pass
+
+    def opened(replay, *arguments):
+        raise Opened(replay)
+
+    monkeypatch.setattr(Replay, "open", opened)
+    with pytest.raises(Opened) as caught:
+        QUERIES[name](spark, small_dir)
+    (replay,) = caught.value.args
+    assert not replay.order_by and replay.chunks > 1
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(
         "WindowGroupLimit .*Partial", final_plan(QUERIES["slowest_sales"](spark, small_dir))
