@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the two ends of a link as its columns. Large-star and small-star steps (Kiveris et
     al., 2014) take a number of passes that grows only with the logarithm of a component's size, and
-    before each pass every task merges the ``LINKS_PER_TASK`` links that it holds.
+    before each pass every task merges the ``LINKS_PER_TASK`` links that it holds. The passes end
+    when the links form stars, which they do once no more are left than one task merges.
     """
     send_code_with_tasks()
     ends = links.columns

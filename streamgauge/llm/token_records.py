@@ -109,7 +109,7 @@ def write_token_records(
     if storage.exists(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds token records")
     storage.make_folder(spark, f"{folder}/shards")
-    shards = storage.qualified(spark, f"{folder}/shards")
+    shards = storage.arrow_uri(spark, f"{folder}/shards")
     definition = spark.sparkContext.broadcast(read_vocabulary(tokenizer_file).decode())
 
     texts = identified_texts(docs)
@@ -134,7 +134,7 @@ def read_token_records(spark: SparkSession, folder: str, seed: int | None = None
     that; each record is then fetched from its offset. A damaged record fails the job.
     """
     send_code_with_tasks()
-    shards = storage.qualified(spark, f"{folder}/shards")
+    shards = storage.arrow_uri(spark, f"{folder}/shards")
     index = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
     order = F.col("start") if seed is None else F.xxhash64(F.lit(seed), "doc_id")
     tasks = _tasks(spark, (index.agg(F.sum("size")).first()[0] or 0) / _BYTES_PER_READ_TASK)
