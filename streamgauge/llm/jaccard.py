@@ -162,27 +162,13 @@ class _Incidence:
         report: Callable[[pa.Table, Fraction], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Multiply the tiles that hold each similar pair of which one entry or the other ``leads``.
-
-        Two entries of a column call for a tile if one of them leads and one of them is among the
-        rarest of its row.
-        """
+        """Multiply the tiles that hold each similar pair of which one entry ``leads``."""
         wanted = ["doc_id", "family", "part", "weight", "column", "is_rarest", leads.alias("leads")]
         entries = store(entries.select(wanted), "prefix-entries")
         role = F.col("leads").cast("int") * _LEADS + F.col("is_rarest").cast("int") * _RAREST
-        entries = entries.withColumns({"role": role, "block": self._block_of(entries)})
-        complete = _LEADS | _RAREST
-        roles = F.lit(list(range(complete + 1)))
-        suited = F.filter(roles, lambda other: other.bitwiseOR(F.col("role")) == complete)
-        offers = entries.select("column", F.explode(suited), "block").toDF("column", "role", "to")
-        routes = entries.join(offers.distinct().hint("merge"), ["column", "role"]).select(
-            "doc_id",
-            "block",
-            F.least("block", "to").alias("low"),
-            F.greatest("block", "to").alias("high"),
-        )
+        routes = _routes(entries.withColumns({"role": role, "block": self._block_of(entries)}))
         sets = self._sets.select("doc_id", "n_shingles", "shared")
-        tiles = routes.distinct().join(sets, "doc_id").groupBy("low", "high")
+        tiles = routes.join(sets, "doc_id").groupBy("low", "high")
         threshold = self._threshold
         return tiles.applyInArrow(lambda tile: report(tile.sort_by("doc_id"), threshold), schema)
 
@@ -211,6 +197,32 @@ def _prefix_entries(rows: DataFrame) -> DataFrame:
     return entries.withColumn("is_rarest", F.col("place") < F.col("n_rarest"))
 
 
+def _routes(entries: DataFrame) -> DataFrame:
+    """Each row with its ``block``, once for every tile, ``low`` by ``high``, that it has to enter.
+
+    Two entries of a column call for a tile if one of them leads and one of them is among the rarest
+    of its row. A row's columns mostly call for the same tiles, so blocks are passed on as bit sets.
+    """
+    complete = _LEADS | _RAREST
+    roles = F.lit(list(range(complete + 1)))
+    suited = F.filter(roles, lambda other: other.bitwiseOR(F.col("role")) == complete)
+    offers = (
+        entries.withColumn("role", F.explode(suited))
+        .groupBy("column", "role", F.expr("block - block % 64").alias("base"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(block % 64)))").alias("bits"))
+    )
+    called = entries.join(offers.hint("merge"), ["column", "role"])
+    called = called.groupBy("doc_id", "block", "base").agg(F.bit_or("bits").alias("bits"))
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit("bits", place) == 1)
+    other = F.col("base") + F.col("place")
+    return called.withColumn("place", F.explode(places)).select(
+        "doc_id",
+        "block",
+        F.least("block", other).alias("low"),
+        F.greatest("block", other).alias("high"),
+    )
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each text as ascending hashes, and each text's bounds in them."""
     words, bounds = split_words(pc.ascii_lower(texts))
