@@ -67,8 +67,6 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         lambda block, counts_of: _passage_copies(block, counts_of, window, shards),
         _COPY_SCHEMA,
     )
-    # Two steps read these rows. Behind a shuffle they are computed only once.
-    copies = copies.repartition("doc_id")
     passages = copies.groupBy(_CONTENT).agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies")
     )
@@ -80,8 +78,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     )
     matches = matches.withColumnsRenamed({"doc_id": "first_id", "start": "first_start"})
     is_first = (F.col("doc_id") == F.col("first_id")) & (F.col("start") == F.col("first_start"))
-    windows = F.when(is_first, F.col("preceded")).otherwise(F.coalesce("repeated", F.lit(0)))
-    repeats = copies.join(matches.hint("merge"), _CONTENT, "left")
+    windows = F.when(is_first, F.col("preceded")).otherwise(F.col("repeated"))
+    repeats = copies.join(matches.hint("merge"), _CONTENT)
     return blocks.combine(
         repeats.select("doc_id", "start", windows.alias("windows")),
         lambda block, rows: _cut(block, rows, window),
