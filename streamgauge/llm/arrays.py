@@ -53,6 +53,13 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_uint32_bytes(ids: pa.ListArray) -> pa.Array:
+    """Each list of ids as the bytes of little-endian unsigned 32-bit numbers."""
+    bounds = (4 * bounds_of(ids.value_lengths().to_numpy())).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids.flatten().to_numpy().astype("<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+
+
 def slices_by_size(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows in groups that exceed ``limit`` by no more than their last row."""
     firsts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // limit)).tolist()

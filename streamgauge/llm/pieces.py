@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from streamgauge.llm.arrays import WordMemo, bounds_of, cut_texts, id_lists, lists, utf8
+from streamgauge.llm.arrays import (
+    WordMemo,
+    as_uint32_bytes,
+    bounds_of,
+    cut_texts,
+    id_lists,
+    lists,
+    utf8,
+)
 from streamgauge.llm.frames import text_udf, whole_text
 from streamgauge.llm.piece_model import SPACE, SPACE_MARK, Aligned, PieceModel, space_marks
 from streamgauge.llm.vocabularies import read_vocabulary
@@ -45,18 +53,34 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     serialized = read_vocabulary(model_file)
 
     def decode(batch: pa.Array) -> pa.Array:
+        return _decoded(SentencePieceProcessor(model_proto=serialized), batch)
+
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    return rows.withColumn("decoded", F.arrow_udf(decode, "string")(ids))
+
+
+def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
+    """Add ``ids``, ``offsets`` and ``decoded`` in one pass, to see what a model makes of a corpus.
+
+    They are as in :func:`encode_pieces` and :func:`decode_pieces`, except that the ids come as the
+    bytes of little-endian unsigned 32-bit numbers.
+    """
+    serialized = read_vocabulary(model_file)
+    model, names = PieceModel.parse(serialized), ["ids", "offsets", "decoded"]
+
+    def start():
+        encode = PieceEncoder(model, begin_and_end=True)
         processor = SentencePieceProcessor(model_proto=serialized)
-        size, unknown = processor.vocab_size(), processor.unk_id()
 
-        def text_of(ids: pa.Array) -> str:
-            ids = (ids.drop_null() if ids.null_count else ids).to_numpy()
-            known = np.where((ids >= 0) & (ids < size), ids, unknown)
-            return processor.decode(known.tolist()) if len(known) else ""
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids, offsets = encode(texts).flatten()
+            columns = [as_uint32_bytes(ids), offsets, _decoded(processor, ids)]
+            return pa.StructArray.from_arrays(columns, names)
 
-        return pa.array((text_of(ids.values) for ids in batch), pa.string(), size=len(batch))
+        return there_and_back
 
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    return rows.withColumn("decoded", F.arrow_udf(decode, "string")(ids))
+    both = text_udf(start, "ids binary, offsets array<int>, decoded string")(whole_text())
+    return docs.withColumn("ids", both).withColumns({name: F.col("ids")[name] for name in names})
 
 
 class PieceEncoder:
@@ -107,6 +131,17 @@ class PieceEncoder:
         return lists(bounds, pa.StructArray.from_arrays([ids, sizes], ["id", "size"]))
 
 
+def _decoded(processor: SentencePieceProcessor, sequences: pa.ListArray) -> pa.Array:
+    size, unknown = processor.vocab_size(), processor.unk_id()
+
+    def text_of(ids: pa.Array) -> str:
+        ids = (ids.drop_null() if ids.null_count else ids).to_numpy()
+        known = np.where((ids >= 0) & (ids < size), ids, unknown)
+        return processor.decode(known.tolist()) if len(known) else ""
+
+    return pa.array((text_of(ids.values) for ids in sequences), pa.string(), size=len(sequences))
+
+
 def _size(piece: str) -> int:
     return len(piece.replace(SPACE_MARK, " ").encode())
 

@@ -16,7 +16,7 @@ from streamgauge.llm.embeddings import near_duplicate_vectors
 from streamgauge.llm.exact import exact_duplicates
 from streamgauge.llm.jaccard import jaccard_classes
 from streamgauge.llm.mixing import plan_mixture, train_domain_classifier
-from streamgauge.llm.pieces import decode_pieces, encode_pieces
+from streamgauge.llm.pieces import round_trip
 from streamgauge.llm.substrings import remove_repeats
 from streamgauge.llm.token_records import read_token_records, write_token_records
 from streamgauge.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -98,15 +98,13 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of their decoding, and the bytes covered."""
-    encoded = encode_pieces(read_table(spark, sf_dir, "documents"), PIECE_MODEL)
-    covered = (F.element_at("offsets", -1) - F.element_at("offsets", 1)).cast("bigint")
-    encoded = encoded.select("doc_id", "ids", covered.alias("source_bytes"))
-    return decode_pieces(encoded, PIECE_MODEL).select(
+    covered = F.element_at("offsets", -1) - F.element_at("offsets", 1)
+    return round_trip(read_table(spark, sf_dir, "documents"), PIECE_MODEL).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "source_bytes",
+        covered.cast("bigint").alias("source_bytes"),
     )
 
 

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from streamgauge.llm import queries
 from streamgauge.llm.piece_model import PieceModel
-from streamgauge.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
+from streamgauge.llm.pieces import PieceEncoder, decode_pieces, encode_pieces, round_trip
 from streamgauge.llm.queries import BYTE_TOKENIZER, PIECE_MODEL
 from streamgauge.llm.token_records import (
     CorruptRecord,
@@ -99,6 +99,14 @@ def test_every_row_is_encoded_and_decoded(spark):
         assert offsets[:2] == [0, 0] and offsets[-2:] == [len(text.encode())] * 2
 
 
+def test_the_round_trip_equals_its_two_steps(spark):
+    docs = corpus(spark, dict(enumerate(ODD_TEXTS)))
+    steps = decode_pieces(encode_pieces(docs, PIECE_MODEL), PIECE_MODEL).collect()
+    found = round_trip(docs, PIECE_MODEL).select("ids", "offsets", "decoded").collect()
+    expected = [(np.array(row.ids, "<u4").tobytes(), row.offsets, row.decoded) for row in steps]
+    assert sorted(found) == sorted(expected)
+
+
 def test_odd_ids_are_decoded(spark):
     rows = [(0, None), (1, []), (2, [272, None]), (3, [272, 99_999]), (4, [3 + 0xFF])]
     decoded = decode_pieces(frame(spark, rows, "doc_id bigint, ids array<int>"), PIECE_MODEL)
