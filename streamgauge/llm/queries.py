@@ -5,12 +5,9 @@ Long outputs such as token ids and texts are given as digests.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.llm.arrays import bounds_of
 from streamgauge.llm.credentials import DETECTORS, find_secrets
 from streamgauge.llm.embeddings import near_duplicate_vectors
 from streamgauge.llm.exact import exact_duplicates
@@ -21,7 +18,6 @@ from streamgauge.llm.substrings import remove_repeats
 from streamgauge.llm.token_records import read_token_records, write_token_records
 from streamgauge.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from streamgauge.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls, train_url_model
-from streamgauge.session import send_code_with_tasks
 from streamgauge.sources.tables import table_path
 from streamgauge.storage import scratch_folder
 
@@ -64,11 +60,8 @@ def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from binary token records."""
     folder = scratch_folder(spark, "token-records")
     write_token_records(read_table(spark, sf_dir, "documents"), folder, BYTE_TOKENIZER, end_id=0)
-    return read_token_records(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.crc32(_little_endian("ids")).alias("ids_crc32"),
+    return read_token_records(spark, folder, packed=True).select(
+        "doc_id", "start", _packed_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
@@ -101,7 +94,7 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     covered = F.element_at("offsets", -1) - F.element_at("offsets", 1)
     return round_trip(read_table(spark, sf_dir, "documents"), PIECE_MODEL).select(
         "doc_id",
-        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        _packed_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         covered.cast("bigint").alias("source_bytes"),
@@ -143,14 +136,5 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def _little_endian(column: str) -> Column:
-    """A list of ids as the bytes of little-endian unsigned 32-bit numbers."""
-    send_code_with_tasks()
-
-    def pack(ids: pa.Array) -> pa.Array:
-        bounds = (4 * bounds_of(ids.value_lengths().to_numpy())).astype(np.int32)
-        data = ids.flatten().to_numpy().astype("<i4", copy=False)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
-
-    return F.arrow_udf(pack, "binary")(column)
+def _packed_count(column: str) -> Column:
+    return (F.length(column) / 4).cast("bigint")

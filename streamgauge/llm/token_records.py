@@ -38,6 +38,7 @@ from tokenizers import Tokenizer
 from streamgauge import storage
 from streamgauge.llm.arrays import (
     WordMemo,
+    as_uint32_bytes,
     bounds_of,
     cut_texts,
     id_lists,
@@ -127,11 +128,14 @@ def write_token_records(
     storage.write_whole(index.select(*entries.columns), f"{folder}/index")
 
 
-def read_token_records(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def read_token_records(
+    spark: SparkSession, folder: str, seed: int | None = None, packed: bool = False
+) -> DataFrame:
     """Every record's ``doc_id``, ``start`` and ``ids``, checked against its checksums.
 
     With a ``seed`` the records come in an order shuffled by it. Only the index is shuffled for
-    that; each record is then fetched from its offset. A damaged record fails the job.
+    that; each record is then fetched from its offset. A damaged record fails the job. With
+    ``packed`` the ids come as the bytes of little-endian unsigned 32-bit numbers, not as a list.
     """
     send_code_with_tasks()
     shards = storage.arrow_uri(spark, f"{folder}/shards")
@@ -139,9 +143,8 @@ def read_token_records(spark: SparkSession, folder: str, seed: int | None = None
     order = F.col("start") if seed is None else F.xxhash64(F.lit(seed), "doc_id")
     tasks = _tasks(spark, (index.agg(F.sum("size")).first()[0] or 0) / _BYTES_PER_READ_TASK)
     in_order = index.repartitionByRange(tasks, order).sortWithinPartitions(order)
-    return in_order.mapInArrow(
-        lambda batches: _fetch(batches, shards), "doc_id bigint, start bigint, ids array<int>"
-    )
+    schema = f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}"
+    return in_order.mapInArrow(lambda batches: _fetch(batches, shards, packed), schema)
 
 
 class TokenEncoder:
@@ -242,7 +245,9 @@ def _write_shard(
             last_id, n_bytes, n_tokens = doc_ids[-1], n_bytes + offsets[-1], n_tokens + bounds[-1]
 
 
-def _fetch(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _fetch(
+    batches: Iterator[pa.RecordBatch], folder: str, packed: bool
+) -> Iterator[pa.RecordBatch]:
     system, path = FileSystem.from_uri(folder)
     opened = lru_cache(_OPEN_FILES)(lambda name: system.open_input_file(f"{path}/{name}"))
 
@@ -257,4 +262,5 @@ def _fetch(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
             records = map(record_at, entries["file"].to_pylist(), entries["offset"].to_pylist())
             doc_ids, sequences = zip(*records)
             ids = lists(bounds_of(list(map(len, sequences))), np.concatenate(sequences, dtype="i4"))
+            ids = as_uint32_bytes(ids) if packed else ids
             yield pa.record_batch([doc_ids, entries["start"], ids], ["doc_id", "start", "ids"])
