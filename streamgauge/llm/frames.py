@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from streamgauge import storage
 from streamgauge.llm.arrays import slices
-from streamgauge.session import send_code_with_tasks
+from streamgauge.session import send_code_with_tasks, session_settings
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -40,7 +42,9 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into Parquet in shared storage, so that readers can skip columns."""
     spark = rows.sparkSession
     folder = f"{storage.scratch_folder(spark, label)}/rows"
-    rows.write.parquet(folder)
+    # Nothing reads this job's shuffles again. Spark would keep them until it next collects garbage.
+    with session_settings(spark, {_FREE_SHUFFLES: "true"}):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
