@@ -40,8 +40,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def language_mixture_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Plan the mixture by language, trusting ``lang`` only where a document has been labelled."""
-    reviewed = docs.select("doc_id", F.col("lang").alias("domain")).join(labels, "doc_id", "semi")
-    classifier = train_domain_classifier(docs, reviewed, list(LANGUAGE_WEIGHTS))
+    labelled = docs.select("doc_id", F.col("lang").alias("domain")).join(labels, "doc_id", "semi")
+    classifier = train_domain_classifier(docs, labelled, list(LANGUAGE_WEIGHTS))
     return plan_mixture(docs, classifier, LANGUAGE_WEIGHTS)
 
 
