@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.llm.frames import identified_texts, keep_documents, store, with_summary
+from streamgauge.llm.frames import identified_texts, keep_documents, one_per_id, store, with_summary
 
 
 def without_white_space(text: Column) -> Column:
@@ -24,23 +24,23 @@ def exact_duplicates(
 
     Documents are equal if their normalized texts are, and ``sha256`` is the digest of that text. Of
     equal ones the longest original stays, and among those the smallest id. Null, empty and blank
-    texts form one group, and a repeated row counts once.
+    texts form one group. Rows that share an id count once, with the longest of their texts.
 
     Groups are formed on the first ``hash_bits`` of the digest, without moving any text. Only the
     documents that share a hash are then regrouped by their bytes, so a collision merges nothing.
     """
     texts = identified_texts(docs)
     content = normalize(F.col("text")).cast("binary")
-    digests = texts.select(
-        "doc_id", F.length("text").alias("length"), F.unhex(F.sha2(content, 256)).alias("sha256")
-    )
-    hashed = store(digests.distinct(), "text-digests").withColumn(
+    digest = F.unhex(F.sha2(content, 256))
+    digests = one_per_id(texts, "doc_id", F.length("text").alias("length"), digest.alias("sha256"))
+    hashed = store(digests, "text-digests").withColumn(
         "hash", F.substring("sha256", 1, hash_bits // 8)
     )
     counted = store(with_summary(hashed, ["hash"], F.count("*").alias("sharing")), "hash-groups")
 
-    suspects = counted.where(F.col("sharing") > 1).join(texts, "doc_id").dropDuplicates(["doc_id"])
-    suspects = store(suspects.select(*hashed.columns, content.alias("content")), "shared-hashes")
+    suspects = counted.where(F.col("sharing") > 1).join(texts, "doc_id")
+    suspects = one_per_id(suspects, *hashed.columns, content.alias("content"))
+    suspects = store(suspects, "shared-hashes")
     preferred = F.min(F.struct(-F.col("length"), "doc_id"))["doc_id"]
     confirmed = with_summary(
         suspects, ["hash", "content"], preferred.alias("keep_id"), F.count("*").alias("group_size")

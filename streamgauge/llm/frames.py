@@ -32,10 +32,19 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def one_per_id(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of the row with the longest text of each ``doc_id``.
+
+    A hash of the text breaks ties, so every pass and every attempt of a task picks the same text.
+    """
+    rank = F.struct(F.length(whole_text()), F.xxhash64(whole_text()))
+    rows = docs.select("doc_id", rank.alias("rank"), F.struct(*columns).alias("row"))
+    return rows.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+
+
 def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row of ``docs``, with its columns unchanged, for each ``doc_id`` in ``ids``."""
-    kept = docs.join(ids.select("doc_id"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).to(docs.schema)
+    """For each ``doc_id`` in ``ids``, its row of ``docs`` with the longest text, unchanged."""
+    return one_per_id(docs.join(ids.select("doc_id"), "doc_id", "left_semi"), docs["*"])
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:

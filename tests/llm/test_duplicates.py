@@ -51,6 +51,17 @@ def test_dropping_copies_keeps_one_row_with_all_its_columns(spark):
     assert by_id(kept, "text", "hash") == {i: (COPIES[i], "hash") for i in (4, 5, 8, 10, 12, 13)}
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_an_id_with_several_texts_is_judged_and_kept_by_its_longest(spark, order):
+    rows = [("a", 1), ("bcd", 1), (None, 1), ("b c d", 2), ("a", 3), ("e", 4), ("f g", 4)]
+    docs = frame(spark, rows[::order], "text string, doc_id bigint")
+    groups = by_id(exact_duplicates(docs), "keep_id", "group_size")
+    assert groups == {1: (2, 2), 2: (2, 2), 3: (3, 1), 4: (4, 1)}
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert by_id(kept, "text") == {2: "b c d", 3: "a", 4: "f g"}
+
+
 def shingles(text: str | None, width: int) -> frozenset:
     words = (text or "").encode().lower().split()
     starts = range(max(1, len(words) - width + 1) if words else 0)
