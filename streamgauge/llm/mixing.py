@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from streamgauge.llm.arrays import lists, slices_by_size, split_words, utf8
 from streamgauge.llm.fitting import minimize, softmax
-from streamgauge.llm.frames import identified_texts, labelled_texts, store, text_udf, uniform
+from streamgauge.llm.frames import (
+    identified_texts,
+    labelled_texts,
+    one_per_id,
+    store,
+    text_udf,
+    uniform,
+)
 from streamgauge.storage import materialize
 
 _FEATURE_BITS = 10
@@ -77,7 +84,7 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
     """For each document ``doc_id``, its words as ``n_tokens``, and its ``posterior`` per domain.
 
     The posteriors are in the order of the classifier's domains, and equal for an empty text. The
-    result is stored, since fitting reads it many times.
+    result is stored, since fitting reads it many times. Of an id's texts, the longest counts.
     """
     weights = classifier.weights
 
@@ -93,9 +100,8 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
         return pa.StructArray.from_arrays(columns, ["n_tokens", "posterior"])
 
     found = text_udf(lambda: classify, "n_tokens bigint, posterior array<double>")("text")
-    rows = identified_texts(docs).select("doc_id", found.alias("found"))
-    rows = rows.groupBy("doc_id").agg(F.max("found").alias("found")).select("doc_id", "found.*")
-    return store(rows, "posteriors")
+    rows = one_per_id(identified_texts(docs), "doc_id", found.alias("found"))
+    return store(rows.select("doc_id", "found.*"), "posteriors")
 
 
 def fit_rates(
@@ -176,10 +182,11 @@ def plan_mixture(
 
 
 def draw_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document as often as the plan's ``copies`` say, with its columns unchanged."""
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    drawn = rows.join(plan.where(F.col("copies") > 0).select("doc_id", "copies"), "doc_id")
-    return drawn.dropDuplicates(["doc_id"]).select(F.inline(F.array_repeat("row", F.col("copies"))))
+    """Each id's row with the longest text, unchanged, as often as the plan's ``copies`` say."""
+    wanted = plan.where(F.col("copies") > 0).select("doc_id", "copies")
+    row = F.struct(docs["*"]).alias("row")
+    drawn = one_per_id(docs.join(wanted, "doc_id"), row, wanted["copies"])
+    return drawn.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def _after_steps(steps: Sequence[np.ndarray], max_rate: float) -> Column:

@@ -63,6 +63,13 @@ def test_without_labels_every_document_is_drawn_once(spark):
     assert by_id(plan, "domain", "rate", "copies") == dict.fromkeys([1, 2], (None, 1.0, 1))
 
 
+def test_an_id_with_several_texts_is_counted_and_drawn_by_its_longest(spark):
+    docs = frame(spark, [("a b c", 1), ("longest", 1), (None, 1)], "text string, doc_id bigint")
+    plan = plan_mixture(docs, train_domain_classifier(docs, frame(spark, [], LABELS), ["a"]), {})
+    assert by_id(plan, "n_tokens") == {1: 1}
+    assert draw_mixture(docs, plan).collect() == [("longest", 1)]
+
+
 def test_query_finds_the_languages_and_meets_their_weights(spark, medium_dir):
     rows = queries.language_mixture(spark, medium_dir).collect()
     languages = stored(medium_dir, "documents", "doc_id", "lang")
