@@ -78,6 +78,8 @@ def find_secrets(
     in the same scope without overlapping it: a secret for an identifier or an endpoint, and either
     of those for a secret. A weak candidate is reported only if it is linked and no other span
     covers the very same characters. Spans are ordered by start and then as their detectors are.
+
+    ``match_start`` is where the whole match begins, such as the name that a secret is assigned to.
     """
     if reach < 1:
         raise ValueError("the reach must be at least one character")
@@ -93,7 +95,7 @@ def find_secrets(
         .withColumn("is_first", F.row_number().over(same_characters) == 1)
         .where(~F.col("weak") | F.col("is_first"))
     )
-    span = F.struct("kind", "role", "start", "end", "linked").alias("span")
+    span = F.struct("kind", "role", "start", "end", "linked", "match_start").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", span)))["span"]
     spans = reported.groupBy("doc_id").agg(in_order.alias("spans"))
     found = texts.select("doc_id").distinct().join(spans, "doc_id", "left")
@@ -117,6 +119,7 @@ def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     return (
         matches.withColumn("end", F.sum("match.consumed").over(same_pattern))
         .withColumn("start", F.col("end") - F.col("match.length"))
+        .withColumn("match_start", F.col("end") - F.col("match.matched"))
         .where(F.col("match.length") >= setting("min_length"))
         .withColumn("scope", F.count_if(is_scope).over(same_text))
         .where(~is_scope)
@@ -126,20 +129,20 @@ def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
 
 def _matches(detector: Detector) -> Column:
-    """For each match, its part's length and the length of all text since the match before it.
+    """For each match, the lengths of its part, of itself and of all text since the match before.
 
-    SQL functions give no positions, but the running sum of the latter is where each match ends.
+    SQL functions give no positions, but the running sum of the last is where each match ends.
     """
     parts = F.regexp_extract_all("text", F.lit(detector.pattern), 1)
+    wholes = F.regexp_extract_all("text", F.lit(detector.pattern), 0)
     stretches = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?)(?:{detector.pattern})"), 0)
 
-    def sizes(part: Column, stretch: Column) -> Column:
-        return F.struct(F.length(part).alias("length"), F.length(stretch).alias("consumed"))
+    def sizes(found: Column) -> Column:
+        texts = {"length": found, "matched": wholes, "consumed": stretches}
+        return F.arrays_zip(*(F.transform(t, F.length).alias(name) for name, t in texts.items()))
 
     # Bound to a name, the parts are found once, and only a text with a match is scanned again.
-    return F.transform(
-        F.array(parts), lambda found: F.when(F.size(found) > 0, F.zip_with(found, stretches, sizes))
-    )[0]
+    return F.transform(F.array(parts), lambda found: F.when(F.size(found) > 0, sizes(found)))[0]
 
 
 def _linked(candidates: DataFrame, reach: int) -> DataFrame:

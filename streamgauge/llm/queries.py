@@ -66,15 +66,22 @@ def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the certain ones, and the spans of all."""
+    """Each document's secrets: counts and a digest of the certain ones, and the spans of all.
+
+    A certain span is listed as its whole match, so that of an assignment begins with the name.
+    """
     kinds = [detector.kind for detector in DETECTORS if not detector.weak]
 
     def of_kinds(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*wanted))
 
+    def entry(span: Column) -> Column:
+        start = F.when(span.kind.isin(*kinds), span.match_start).otherwise(span.start)
+        rank = F.array_position(F.lit([detector.kind for detector in DETECTORS]), span.kind)
+        return F.struct(start, rank, F.concat_ws(":", span.kind, start, span.end).alias("text"))
+
     def listed(spans: Column) -> Column:
-        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(texts, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
     return find_secrets(read_table(spark, sf_dir, "documents")).select(
         "doc_id",

@@ -18,9 +18,9 @@ CERTAIN = {
 }
 
 
-def certain_spans(text: str | None) -> list[tuple]:
+def certain_spans(text: str | None, group: int = 1) -> list[tuple]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, shortest) in CERTAIN.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -76,7 +76,7 @@ def test_no_documents(spark):
 
 def test_query_counts_and_digests_the_certain_spans(spark, small_dir):
     def summary(text: str) -> tuple:
-        spans = certain_spans(text)
+        spans = certain_spans(text, group=0)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in CERTAIN]
         return *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -85,3 +85,20 @@ def test_query_counts_and_digests_the_certain_spans(spark, small_dir):
     texts = stored(small_dir, "documents", "doc_id", "text")
     expected = {doc_id: summary(text) for doc_id, text in texts.items()}
     assert by_id(found, "n_assign", "n_access", "n_hex", "base_sha256") == expected
+
+
+def test_query_lists_an_assignment_from_its_name_on(spark, folder):
+    cases = {
+        None: "",
+        "token=short": "",
+        '😀 Token = "0123456789abcdef"': "assign:2:27,hex:11:27",
+        f"my_api_key:{ACCESS_ID}": "assign:3:31,access:11:31",
+        f"{ACCESS_ID}SECRET=madeup-madeup": "access:0:26,assign:20:40",
+        "user=madeup passwd=madeup-madeup": "login:5:11,assign:12:32",
+    }
+    corpus(spark, dict(enumerate(cases))).write.parquet(f"{folder}/documents.parquet")
+    found = by_id(queries.secret_spans(spark, folder), "spans", "base_sha256")
+    assert found == {
+        doc_id: (spans, hashlib.sha256(spans.removeprefix("login:5:11,").encode()).hexdigest())
+        for doc_id, spans in enumerate(cases.values())
+    }
