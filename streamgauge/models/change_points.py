@@ -5,17 +5,15 @@ All segments of all logs are cut at once, one level per pass, and none is gather
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamgauge import storage
 from streamgauge.functions.clock import from_epoch, to_epoch
 from streamgauge.functions.numbers import LONG_MIN
 from streamgauge.operators.ordered import count_before, key_total, scan, sum_before
 from streamgauge.operators.result_logs import log_windows
 from streamgauge.operators.spreading import join_lookup
-from streamgauge.storage import materialize
 
 # Levels are summed as whole numbers of this many per unit, which is exact at any length.
 _UNITS = 1e13
@@ -32,13 +30,7 @@ def level_stretches(lines: DataFrame, penalty: float = 2.0, min_windows: int = 3
         to_epoch("window_start", "s").alias("second"),
         "avg_latency",
     )
-    pending, stretches = materialize(pending), []
-    while not (cuts := _best_cuts(pending, penalty, min_windows)).isEmpty():
-        marked = materialize(join_lookup(pending, cuts, _SEGMENT, "left"))
-        stretches.append(marked.where("cut IS NULL").drop("cut"))
-        piece = F.expr("if(second >= cut, cut, segment)")
-        pending = marked.where("cut IS NOT NULL").withColumn("segment", piece).drop("cut")
-    found = materialize(_as_stretches(reduce(DataFrame.unionByName, stretches, pending)))
+    found = _cut_repeatedly(storage.materialize(pending), penalty, min_windows)
     return scan(found, ["log_id"], ["first"], earlier=count_before()).select(
         "log_id",
         (F.col("earlier") + 1).alias("segment_no"),
@@ -49,6 +41,32 @@ def level_stretches(lines: DataFrame, penalty: float = 2.0, min_windows: int = 3
     )
 
 
+def _cut_repeatedly(pending: DataFrame, penalty: float, min_windows: int) -> DataFrame:
+    """The stretches that are left once no segment is worth cutting.
+
+    Each pass reads the files of the one before and adds its finished stretches to one table, so no
+    plan grows with the passes. A checkpoint would not do: it keeps Spark's size estimate, which
+    every join squares, until that number alone fills the heap.
+    """
+    spark = pending.sparkSession
+    folder, latest = storage.scratch_folder(spark, "stretches"), storage.RecentFolders(keep=1)
+
+    def finish(windows: DataFrame) -> None:
+        storage.appending(_as_stretches(windows)).parquet(f"{folder}/finished")
+
+    passes = 0
+    while not (cuts := _best_cuts(pending, penalty, min_windows)).isEmpty():
+        passes += 1
+        marked = join_lookup(pending, cuts, _SEGMENT, "left")
+        latest.write(marked, f"{folder}/pass-{passes}")
+        marked = storage.read_folder(spark, f"{folder}/pass-{passes}", marked.schema)
+        finish(marked.where("cut IS NULL"))
+        piece = F.expr("if(second >= cut, cut, segment)")
+        pending = marked.where("cut IS NOT NULL").withColumn("segment", piece).drop("cut")
+    finish(pending)
+    return storage.read_folder(spark, f"{folder}/finished", _as_stretches(pending).schema)
+
+
 def _best_cuts(windows: DataFrame, penalty: float, min_windows: int) -> DataFrame:
     """For each segment that is worth cutting, the second at which its later piece starts."""
     level = (F.log1p("avg_latency") * _UNITS).try_cast("decimal(17, 0)")
@@ -65,7 +83,7 @@ def _best_cuts(windows: DataFrame, penalty: float, min_windows: int) -> DataFram
     excess = (F.col("left_sum") * size - F.col("total") * left_size).cast("double") / _UNITS
     # By how much the cut lowers the squared error.
     gain = F.round(excess**2 / size / left_size / (size - left_size), _GAIN_DECIMALS)
-    return materialize(
+    return storage.materialize(
         placed.where(F.col("left_size").between(min_windows, F.col("size") - min_windows))
         .groupBy(*_SEGMENT)
         .agg(

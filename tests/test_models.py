@@ -70,6 +70,23 @@ def test_logs_that_span_many_blocks_are_cut_at_the_earliest_of_tied_places(spark
     assert_same_rows(found.collect(), expected)
 
 
+def test_size_estimates_do_not_grow_with_the_depth_of_the_cuts(spark, monkeypatch):
+    best_cuts, passes = change_points._best_cuts, []
+
+    def watched(windows, *settings):
+        passes.append(windows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        assert passes[-1] < 2**80
+        return best_cuts(windows, *settings)
+
+    monkeypatch.setattr(change_points, "_best_cuts", watched)
+    # Each pass can only peel one stretch off this log.
+    latencies = ([10] * 3 + [9000] * 3) * 3
+    stretches = segments([(at(5 * n), latency) for n, latency in enumerate(latencies)])
+    found = change_points.level_stretches(log_lines(spark, {1: latencies}))
+    assert_same_rows(found.collect(), [(1, n, *row) for n, row in enumerate(stretches, start=1)])
+    assert len(passes) == 6
+
+
 def assert_regimes(rows):
     points = np.array([(row.y, row.x) for row in rows])
     numbers = np.array([row.regime for row in rows])
