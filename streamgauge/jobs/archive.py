@@ -40,7 +40,7 @@ def archive_messages(
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        archive.add(batch.distinct(), TimeSpan.of(batch, "record_time"))
+        archive.add(batch, TimeSpan.of(batch, "record_time"), lambda rows: rows.distinct())
 
     return Job(run.start(messages, sinks.each_batch(land)), lambda: manifest(archive.read()))
 
@@ -78,12 +78,15 @@ def drop_resends(
         window = window_start("record_time", seconds).alias("window_start")
         return rows.groupBy(window).agg(F.count("*").alias(name))
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        details = [name for name in batch.columns if name not in (*SEND, "read_time")]
+    def first_copies(rows: DataFrame) -> DataFrame:
+        details = [name for name in rows.columns if name not in (*SEND, "read_time")]
         # With a hash ahead of them, payloads are compared only where it matches.
-        sends = batch.groupBy(F.xxhash64(*SEND), *SEND)
+        sends = rows.groupBy(F.xxhash64(*SEND), *SEND)
         first = sends.agg(F.min(F.struct("read_time", *details)).alias("first"))
-        clean.add(first.select(*SEND, "first.*"), TimeSpan.of(batch, "record_time"))
+        return first.select(*SEND, "first.*")
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        clean.add(batch, TimeSpan.of(batch, "record_time"), first_copies)
         received.write(count_per_window(batch, "received"), batch_id)
 
     def report() -> DataFrame:

@@ -13,7 +13,7 @@ from streamgauge.schemas import MESSAGE, PAIR, PROGRESS_REPORT, RUN, TRACE
 from streamgauge.session import session_settings
 from streamgauge.sources.generators import PacedLoad
 from streamgauge.sources.tables import TableStream
-from streamgauge.streaming import sinks
+from streamgauge.streaming import sinks, tables, tuning
 from streamgauge.streaming.runner import DRAIN, LIVE, TO_THE_END, Job, StreamRun
 from streamgauge.streaming.tables import TimeSpan, UpsertTable
 from streamgauge.streaming.tuning import stream_settings
@@ -260,6 +260,35 @@ def test_a_resend_is_recognized_after_a_restart(spark, folder):
     assert sorted(row.msg_offset for row in clean.collect()) == [0, 1]
 
 
+def test_large_batches_and_large_histories_are_shared_among_more_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(tuning, "SORTED_BYTES_PER_TASK", 20_000)
+    sends = [message(n, f"{n:0100}") for n in range(1100)]
+
+    def files_after(messages: list[dict], totals: tuple[int, int]) -> int:
+        source = TableStream(deliver(f"{folder}/topic", messages), MESSAGE)
+        job = archive.drop_resends(spark, source, f"{folder}/job", trigger=DRAIN)
+        assert job.result().select("received", "sends").collect() == [totals]
+        return len(list(Path(folder, "job", "clean").glob("*/part-*")))
+
+    # Each task leaves one file. The second batch is small, but is compared with all of the first.
+    assert files_after(sends[:1000] + sends[:10], (1010, 1000)) == 9
+    assert files_after(sends[990:], (1120, 1100)) == 9 + 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_a_large_batch_keeps_the_first_of_very_many_copies(spark, folder, monkeypatch):
+    monkeypatch.setattr(tuning, "SORTED_BYTES_PER_TASK", 100_000)
+    monkeypatch.setattr(tables, "_MANY_COPIES", 1000)
+    monkeypatch.setattr(tables, "_SAMPLED_SHARE", 0.1)
+    copies = [message(n, None, producer_id=None, read_time=at(5000 - n)) for n in range(3000)]
+    others = [message(3000 + n, str(n // 2)) for n in range(6)]
+    before, after = copies + others[:3], others[3:] + copies
+    windows = across_a_failure(archive.drop_resends, spark, folder, MESSAGE, before, after)
+    assert windows.collect() == [(at(0), 6006, 4, 6002, 0.8)]
+    clean = spark.read.parquet(f"{folder}/job/clean")
+    assert sorted(row.msg_offset for row in clean.collect()) == [2999, 3000, 3002, 3004]
+
+
 @pytest.mark.parametrize("rates_only", [False, True])
 def test_a_progress_sample_is_appended_once(spark, folder, rates_only):
     def report(report_id, batch, rows):
