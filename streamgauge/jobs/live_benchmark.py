@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,12 +37,13 @@ MODES = {"micro_batch": EVERY_100_MS, "continuous": CONTINUOUS}
 TICK_MS = 10
 WARM_UP_SECONDS = 2
 RETRIES = 2
-# Continuous processing cannot join, so every task holds the plans. This many take about 10 MB.
-MAX_PLANS = 100_000
 # A trial is given up if it takes a minute longer than this many messages a second would.
 _SLOWEST_RATE = 1000
-_PLANS = "array<struct<plan_id bigint, start_ms bigint, rate_per_s bigint, duration_s bigint>>"
-_TICK_LINES = "value bigint, sales array<struct<due_ms bigint, handled_ms bigint>>"
+_PLAN = ("plan_id", "start_ms", "rate_per_s", "duration_s")
+_GROUPS = "array<struct<start_ms bigint, end_ms bigint, plans string>>"
+_TICK_SIZES = "value bigint, sales bigint"
+# The times of a tick's sales count from ``tick_ms``, which keeps the lines short.
+_TICK_LINES = f"{_TICK_SIZES}, tick_ms bigint, due array<bigint>, handled array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -53,28 +55,26 @@ class Schedule:
 
     @classmethod
     def of(cls, plans: DataFrame, speed_up: float = 1.0) -> Schedule:
-        """The schedule of a table of plans. One of more than ``MAX_PLANS`` is refused."""
+        """The schedule of a table of plans."""
+        if speed_up <= 0:
+            raise ValueError("a trial needs a positive speed-up")
         usable = usable_plans(plans, SALES_TOPIC).withColumn("start_ms", to_epoch("start_time"))
-        rows = usable.select("plan_id", "start_ms", "rate_per_s", "duration_s").take(MAX_PLANS + 1)
-        if len(rows) > MAX_PLANS or speed_up <= 0:
-            raise ValueError(f"a trial needs a positive speed-up and at most {MAX_PLANS} plans")
-        return cls(tuple(row.asDict() for row in rows), float(speed_up))
+        return cls(tuple(row.asDict() for row in usable.select(*_PLAN).collect()), float(speed_up))
 
-    @property
+    @cached_property
     def messages(self) -> int:
         """The number of sales that all plans send together."""
         return sum(plan["rate_per_s"] * plan["duration_s"] for plan in self.plans)
 
-    @property
+    @cached_property
     def first_ms(self) -> int:
         """When the first plan starts."""
         return min((plan["start_ms"] for plan in self.plans), default=0)
 
-    @property
+    @cached_property
     def seconds(self) -> float:
         """The time on the wall clock from the start of the first plan to the end of the last."""
-        ends = (plan["start_ms"] + 1000 * plan["duration_s"] for plan in self.plans)
-        return (max(ends, default=0) - self.first_ms) / 1000 / self.speed_up
+        return (max(map(_end_ms, self.plans), default=0) - self.first_ms) / 1000 / self.speed_up
 
     def within(self, seconds: float) -> Schedule:
         """The same plans, sped up as far as it takes to send them in ``seconds``."""
@@ -83,22 +83,50 @@ class Schedule:
     def sales_at(self, tick: Column, lane: Column, lanes: int) -> Column:
         """The payloads that fall due in a tick and are sent by one of several parallel lanes."""
 
-        def of_plan(plan: Column) -> Column:
-            def sent_before(tick: Column) -> Column:
-                now = F.floor(tick * (TICK_MS * self.speed_up)) + self.first_ms
-                elapsed = F.greatest(F.lit(0), F.least(now - plan.start_ms, plan.duration_s * 1000))
-                return divide_whole(elapsed * plan.rate_per_s + 999, 1000)
+        def of_plan(plan: Column, span: Column) -> Column:
+            plan_id, start_ms, rate_per_s, duration_s = (plan[at] for at in range(len(_PLAN)))
+
+            def sent_before(now: Column) -> Column:
+                elapsed = F.greatest(F.lit(0), F.least(now - start_ms, duration_s * 1000))
+                return divide_whole(elapsed * rate_per_s + 999, 1000)
 
             def payload(seq: Column) -> Column:
-                event_time = planned_time(plan.start_ms, plan.rate_per_s, seq)
-                return sale_columns([plan.plan_id, seq], event_time)["payload"]
+                event_time = planned_time(start_ms, rate_per_s, seq)
+                return sale_columns([plan_id, seq], event_time)["payload"]
 
-            first, last = sent_before(tick), sent_before(tick + 1) - 1
+            first, last = sent_before(span[0]), sent_before(span[1]) - 1
             first += F.pmod(lane - first, F.lit(lanes))
             numbers = F.when(first <= last, F.sequence(first, last, F.lit(lanes)))
             return F.transform(F.coalesce(numbers, F.array()), payload)
 
-        return F.flatten(F.transform(F.from_json(F.lit(json.dumps(self.plans)), _PLANS), of_plan))
+        def of_span(span: Column) -> Column:
+            groups = F.from_json(F.lit(self._groups), _GROUPS)
+            running = F.filter(groups, lambda g: (g.start_ms < span[1]) & (g.end_ms > span[0]))
+            plans = F.transform(running, lambda g: F.from_json(g.plans, "array<array<bigint>>"))
+            return F.flatten(F.transform(F.flatten(plans), lambda plan: of_plan(plan, span)))
+
+        ends = (F.floor(n * (TICK_MS * self.speed_up)) + self.first_ms for n in (tick, tick + 1))
+        # Bound to a name, the tick's span of planned time is worked out only once.
+        return F.transform(F.array(F.array(*ends)), of_span)[0]
+
+    @cached_property
+    def _groups(self) -> str:
+        """The plans in groups of like length and start, so that a tick skips all but a few groups.
+
+        Continuous processing cannot join, so every task holds this text, about 30 bytes a plan.
+        """
+        plans = sorted(self.plans, key=lambda p: (p["duration_s"].bit_length(), p["start_ms"]))
+        size = math.isqrt(len(plans)) + 1
+
+        def pack(group: list[dict]) -> dict:
+            rows = [[plan[name] for name in _PLAN] for plan in group]
+            return {
+                "start_ms": min(plan["start_ms"] for plan in group),
+                "end_ms": max(map(_end_ms, group)),
+                "plans": json.dumps(rows, separators=(",", ":")),
+            }
+
+        return json.dumps([pack(plans[at : at + size]) for at in range(0, len(plans), size)])
 
 
 def compare_modes(
@@ -160,27 +188,60 @@ def _run_trial(spark: SparkSession, output: str, schedule: Schedule, mode: str)
     counted = divide_whole("value", lanes)
     tick = counted - WARM_UP_SECONDS * 1000 // TICK_MS
     sent = schedule.sales_at(F.when(tick < 0, counted).otherwise(tick), ticks.value % lanes, lanes)
-    started_ms = to_epoch("timestamp") - (tick + 1) * TICK_MS
+    tick_ms = to_epoch("timestamp")
 
     def handle(payload: Column) -> Column:
         planned_ms = F.from_json(payload, "event_time bigint")["event_time"] - schedule.first_ms
-        due_ms = started_ms + F.floor(planned_ms / schedule.speed_up)
-        return F.struct(due_ms.alias("due_ms"), wall_clock_ms().alias("handled_ms"))
-
-    handled = ticks.select("value", F.transform(sent, handle).alias("sales"))
-    line = F.when((tick >= 0) & (F.size("sales") > 0), F.to_json(F.struct("value", "sales")))
+        due = F.floor(planned_ms / schedule.speed_up) - (tick + 1) * TICK_MS
+        return F.struct(due.alias("due"), (wall_clock_ms() - tick_ms).alias("handled"))
+
+    sales = F.transform(sent, handle).alias("sales")
+    handled = ticks.select("value", tick_ms.alias("tick_ms"), sales)
+    times = (handled.sales[name].alias(name) for name in ("due", "handled"))
+    fields = ("value", F.size("sales").alias("sales"), "tick_ms", *times)
+    line = F.when((tick >= 0) & (F.size("sales") > 0), F.to_json(F.struct(*fields)))
     folder = f"{run.folder}/ticks"
     query = run.start(sinks.saved_by_tasks(handled, line, folder), sinks.discard)
     job = Job(query, lambda: _timings(storage.read_folder(spark, folder, _TICK_LINES, "json")))
     sent_by = time.monotonic() + WARM_UP_SECONDS + schedule.seconds
+    all_saved = _watch_ticks(spark, folder, schedule.messages)
     job.stop_when(
-        lambda: time.monotonic() >= sent_by and job.result().count() == schedule.messages,
+        lambda: time.monotonic() >= sent_by and all_saved(),
         60 + schedule.seconds + schedule.messages / _SLOWEST_RATE,
     )
     return job.result()
 
 
+def _watch_ticks(spark: SparkSession, folder: str, messages: int) -> Callable[[], bool]:
+    """A test of whether all sales are saved. Until they may be, it reads only the new files."""
+    seen: set[str] = set()
+    written = 0
+
+    def sizes(names: set[str]) -> DataFrame:
+        return spark.read.json([f"{folder}/{name}" for name in names], _TICK_SIZES)
+
+    def total(ticks: DataFrame) -> int:
+        return ticks.agg(F.sum("sales")).first()[0]
+
+    def all_saved() -> bool:
+        nonlocal written
+        if not (new := set(storage.list_names(spark, folder, "part-*")) - seen):
+            return False
+        seen.update(new)
+        written += total(sizes(new))
+        # A retried task writes its ticks again.
+        return written >= messages and total(sizes(seen).distinct()) == messages
+
+    return all_saved
+
+
 def _timings(lines: DataFrame) -> DataFrame:
     """One row per sale. A tick that a retried task wrote again counts as it was first handled."""
-    sales = lines.groupBy("value").agg(F.min("sales").alias("sales")).select(F.inline("sales"))
+    ticks = lines.groupBy("value").agg(F.min(F.struct("tick_ms", "handled", "due")).alias("tick"))
+    sales = ticks.select("tick.*").select("tick_ms", F.inline(F.arrays_zip("due", "handled")))
+    sales = sales.selectExpr("tick_ms + due AS due_ms", "tick_ms + handled AS handled_ms")
     return sales.withColumn("latency_ms", latency("handled_ms", "due_ms", clamp=True))
+
+
+def _end_ms(plan: dict) -> int:
+    return plan["start_ms"] + 1000 * plan["duration_s"]

@@ -3,12 +3,13 @@
 import json
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from streamgauge.analytics.producers import infer_plans
-from streamgauge.jobs import producers
+from streamgauge.jobs import live_benchmark, producers
 from streamgauge.jobs.live_benchmark import TICK_MS, Schedule
 from streamgauge.plans import load, record_steps, stream_steps
 from streamgauge.schemas import LOAD_PLAN, MESSAGE
@@ -113,6 +114,36 @@ def test_the_ticks_send_exactly_the_planned_sales_each_when_it_is_due(spark, sma
         assert -1 < due_ms - tick * TICK_MS < TICK_MS
 
 
+def test_very_many_plans_of_any_length_are_all_sent(spark):
+    plans = spark.range(100_001).selectExpr(
+        "id AS plan_id",
+        "'sales' AS topic",
+        f"timestamp_millis({START_MS} + id * 997) AS start_time",
+        "1 AS rate_per_s",
+        "if(id % 40000 = 7, 5000, 1) AS duration_s",
+    )
+    schedule = Schedule.of(plans).within(20)
+    sent = spark.range(2010).select(F.explode(schedule.sales_at(F.col("id"), F.lit(0), 1)))
+    assert tuples(sent) == tuples(planned_sales(plans), "payload")
+
+
+def test_a_tick_that_is_saved_twice_counts_once_as_first_handled(spark, folder):
+    def save(name, value, handled):
+        line = {"value": value, "sales": 2, "tick_ms": 1000, "due": [-9, -4], "handled": handled}
+        Path(folder, f"part-{name}.json").write_text(json.dumps(line))
+
+    all_saved = live_benchmark._watch_ticks(spark, folder, 4)
+    assert not all_saved()
+    save("retry", 0, [70, 71])
+    save("first", 0, [1, 2])
+    assert not all_saved()
+    save("last", 1, [3, 3])
+    assert all_saved()
+    timings = live_benchmark._timings(spark.read.json(folder, live_benchmark._TICK_LINES))
+    expected = [(991, 1001, 10), (991, 1003, 12), (996, 1002, 6), (996, 1003, 7)]
+    assert sorted(timings.collect()) == expected
+
+
 def test_both_modes_handle_the_whole_planned_load(spark, small_dir):
     times = [row[2] for row in select(small_dir, PLANNED.format("sales"))]
     modes = load.live_latency_benchmark(spark, small_dir, seconds=2).collect()
