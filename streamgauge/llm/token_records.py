@@ -58,6 +58,7 @@ _LENGTH, _CHECKSUM, _HEADER = "<Q", "<I", "<qB"
 _MASK_DELTA = 0xA282EAD8
 _BYTES_PER_READ_TASK = 32 * 1024 * 1024
 _OPEN_FILES = 64
+_WORDS_PER_RUN = 32
 
 
 class CorruptRecord(ValueError):
@@ -151,7 +152,8 @@ class TokenEncoder:
     """Gives texts the ids of a ``tokenizers`` definition, without added special tokens.
 
     A byte-level tokenizer never joins the end of a word to the space or stop after it. So its texts
-    are cut there, and each distinct word is tokenized only once in a task.
+    are cut there, and each distinct word is tokenized only once in a task. New words go to the
+    library in runs, since it spends more on each input than on the word in it.
     """
 
     def __init__(self, definition: str):
@@ -159,8 +161,11 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _keeps_words_apart(json.loads(definition))
-        self._ids_of = WordMemo(self._tokenize) if self._by_words else self._tokenize
+        settings = json.loads(definition)
+        self._by_words = _keeps_words_apart(settings)
+        self._token_bytes = _token_bytes(settings) if self._by_words else None
+        tokenize = self._tokenize if self._token_bytes is None else self._tokenize_in_runs
+        self._ids_of = WordMemo(tokenize) if self._by_words else tokenize
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -177,6 +182,20 @@ class TokenEncoder:
 
         return id_lists(words, encode)
 
+    def _tokenize_in_runs(self, words: pa.Array) -> pa.ListArray:
+        """Join words where the tokenizer will part them again, and share out the ids by bytes."""
+        data, bounds = utf8(words)
+        starts = bounds[bounds < len(data)]
+        breaks = np.zeros(len(data), bool)
+        breaks[starts] = ~_word_ends(data)[starts] | (data[starts] != ord(" "))
+        breaks[starts[::_WORDS_PER_RUN]] = True
+        ids = self._tokenize(cut_texts(data, bounds[[0, -1]], breaks).values).flatten()
+        covered = bounds_of(self._token_bytes[ids.to_numpy()])
+        if covered[-1] != len(data):
+            # Bytes that the vocabulary lacks were left out.
+            return self._tokenize(words)
+        return lists(np.searchsorted(covered, bounds), ids)
+
 
 def _tasks(spark: SparkSession, at_least: float) -> int:
     """A number of tasks that leaves no core idle in the last wave."""
@@ -199,6 +218,20 @@ def _keeps_words_apart(definition: dict) -> bool:
     )
 
 
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes of text that each id of a byte-level tokenizer stands for, if that is fixed."""
+    model = definition["model"]
+    extras = ("unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback")
+    if model.get("type") != "BPE" or any(map(model.get, extras)):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    for token in definition["added_tokens"]:
+        size = len(token["content"].encode())
+        if sizes.setdefault(token["id"], size) != size:
+            return None
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Spaces after anything but white space, and stops, commas and line feeds after a letter."""
     padded = np.concatenate([np.zeros(3, np.uint8), data])

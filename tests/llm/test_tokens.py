@@ -9,6 +9,7 @@ from functools import cache
 from importlib.resources import files
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from streamgauge.llm import queries
 from streamgauge.llm.piece_model import PieceModel
@@ -137,6 +138,23 @@ def test_tokenizing_word_by_word_changes_no_id(name, texts):
     assert [ids[first:last].tolist() for first, last in pairwise(bounds)] == expected
 
 
+def test_new_words_reach_the_library_in_runs():
+    text = " ".join(f"wörd{number}" for number in range(3200))
+    encoder = TokenEncoder(read_vocabulary(BYTE_TOKENIZER).decode())
+    encoder._tokenizer = library = Mock(wraps=encoder._tokenizer)
+    ids, _ = encoder(pa.array([text]))
+    assert ids.tolist() == token_ids(text)
+    assert sum(len(call.args[0]) for call in library.encode_batch_fast.call_args_list) <= 100
+    assert encoder(pa.array([" wörd77 wörd5"]))[0].tolist() == token_ids(" wörd77 wörd5")
+
+
+def test_bytes_that_a_vocabulary_lacks_move_no_id_to_another_text():
+    library = Tokenizer(models.BPE({"a": 0, "b": 1, "Ġ": 2}, []))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    ids, bounds = TokenEncoder(library.to_str())(pa.array(["axx", " b", " xa b"]))
+    assert (ids.tolist(), bounds.tolist()) == ([0, 2, 1, 2, 0, 2, 1], [0, 1, 3, 7])
+
+
 def test_a_record_has_its_documented_layout_and_shows_any_damage():
     def masked(data: bytes) -> bytes:
         crc = zlib.crc32(data)
