Measure each batch of archive_topics in one pass

Symptom: archive_topics went over every cached batch four times (row count, time span, size, crowded keys) before the pass that writes it.
Evidence: On 2.5 million messages it ran 5 scans of the cached batch, 6 exchanges and 13 stages, and read 1,257 MB from the cache and 4,988,760 rows.
Fix: DistinctTable.add takes span, size and crowded keys from one aggregation, which also reveals an empty batch, so the archive needs no count ahead of it. drop_resent_messages and progress_metrics_job share that aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 470 -> 479 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 13.68 -> 6.11 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 2188 -> 2116 s, shuffle 8.36 -> 8.36 GB, spill 6.55 -> 6.55 GB, read 68.18 -> 30.41 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 490 -> 500 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 13.68 -> 6.11 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -13,7 +13,7 @@ from streamgauge.schemas import MESSAGE, MESSAGE_ID
 from streamgauge.sources.feed import Source
 from streamgauge.streaming import sinks
 from streamgauge.streaming.runner import LIVE, Job, StreamRun, Trigger
-from streamgauge.streaming.tables import BatchTable, DistinctTable, TimeSpan
+from streamgauge.streaming.tables import BatchTable, DistinctTable
 
 # Rows that agree in these columns are copies of one send, wherever in the topic they lie.
 SEND = ("producer_id", "record_time", "payload")
@@ -40,9 +40,10 @@ def archive_messages(
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        archive.add(batch, TimeSpan.of(batch, "record_time"), lambda rows: rows.distinct())
+        archive.add(batch, lambda rows: rows.distinct())
 
-    return Job(run.start(messages, sinks.each_batch(land)), lambda: manifest(archive.read()))
+    query = run.start(messages, sinks.each_batch(land, count_first=False))
+    return Job(query, lambda: manifest(archive.read()))
 
 
 def manifest(archive: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def drop_resends(
         return first.select(*SEND, "first.*")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        clean.add(batch, TimeSpan.of(batch, "record_time"), first_copies)
+        clean.add(batch, first_copies)
         received.write(count_per_window(batch, "received"), batch_id)
 
     def report() -> DataFrame:

@@ -16,7 +16,7 @@ from streamgauge.operators.progress import (
 from streamgauge.sources.feed import Source
 from streamgauge.streaming import sinks
 from streamgauge.streaming.runner import LIVE, Job, StreamRun, Trigger
-from streamgauge.streaming.tables import BatchTable, DistinctTable, TimeSpan
+from streamgauge.streaming.tables import BatchTable, DistinctTable
 
 
 def log_progress_metrics(
@@ -44,7 +44,7 @@ def _log_batches(run: StreamRun, reports: DataFrame) -> Job:
     samples = _once_per_key(run, "samples", reports.drop("report_id").schema.toDDL(), "json")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        samples.add(batch, TimeSpan.of(batch, "batch_time"), first_saved)
+        samples.add(batch, first_saved)
 
     query = run.start(reports, sinks.each_batch(append))
     return Job(query, lambda: samples.read().drop(samples.date))
@@ -57,8 +57,8 @@ def _log_rates(run: StreamRun, reports: DataFrame) -> Job:
     sample = reports.select("batch_time", *RATE_FIELDS).schema
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        span, logged_by = TimeSpan.of(batch, "batch_time"), F.lit(batch_id).cast("bigint")
-        ledger.add(batch, span, lambda rows: first_saved(rows).withColumn("logged_by", logged_by))
+        logged_by = F.lit(batch_id).cast("bigint")
+        span = ledger.add(batch, lambda rows: first_saved(rows).withColumn("logged_by", logged_by))
         new = ledger.read().where(span.covers_date(ledger.date) & (F.col("logged_by") == batch_id))
         lines.write(new.select(F.to_json(F.struct(*sample.names), sinks.JSON_OPTIONS)), batch_id)
 

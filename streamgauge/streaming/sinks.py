@@ -67,17 +67,20 @@ def json_lines(path: str) -> Sink:
     return files(path, "json", **JSON_OPTIONS)
 
 
-def each_batch(*steps: BatchStep, if_empty: BatchStep | None = None) -> Sink:
+def each_batch(
+    *steps: BatchStep, if_empty: BatchStep | None = None, count_first: bool = True
+) -> Sink:
     """Hand every micro-batch, computed once, to the steps in turn, or an empty one to ``if_empty``.
 
-    After a failure the last batch is handed over again, so a step must tolerate a repeat.
+    After a failure the last batch is handed over again, so a step must tolerate a repeat. Steps
+    that read every row anyway save a pass without ``count_first``, and then get empty batches too.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             # Counting also reads every partition, without which Spark would not commit its state.
-            if batch.count():
+            if not count_first or batch.count():
                 for step in steps:
                     step(batch, batch_id)
             elif if_empty:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge import storage
@@ -142,20 +142,24 @@ class DistinctTable:
     file_format: str = "parquet"
 
     def add(
-        self, rows: DataFrame, span: TimeSpan, pick: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Append those of ``rows``, which lie within ``span``, that are new.
+        self, rows: DataFrame, pick: Callable[[DataFrame], DataFrame] | None = None
+    ) -> TimeSpan:
+        """Append those of ``rows`` that are new, and return the span of all of them.
 
-        Their keys must be distinct, unless ``pick`` is given to leave one row of each. The size of
-        ``rows`` and of what the span holds already decides among how many tasks the work is shared.
+        Their keys must be distinct, unless ``pick`` is given to leave one row of each. Their size,
+        and that of what their span holds already, decides among how many tasks the work is shared.
         """
-        size = tuning.row_bytes(rows)
+        span = self._measure(rows)
+        if not span.days:
+            return span
+        size = sum(day.size for day in span.days)
         if pick:
             is_small = size <= tuning.SORTED_BYTES_PER_TASK
-            rows = pick(rows) if is_small else self._pick_after_shuffle(rows, pick)
+            crowded = [key for day in span.days for key in day.crowded]
+            rows = pick(rows) if is_small else self._pick_after_shuffle(rows, pick, crowded)
         if storage.exists(self.spark, self.path):
             known = self.read().where(span.covers(self.time) & span.covers_date(self.date))
-            size += tuning.row_bytes(known.select(*self.keys))
+            size += known.agg(tuning.row_bytes(known.select(*self.keys))).first()[0]
             # Unlike plain columns, the fields of structs match when both are null. The hash ahead
             # of them decides nearly every comparison.
             key = F.struct(F.xxhash64(*self.keys), *self.keys).alias("_key")
@@ -169,6 +173,7 @@ class DistinctTable:
         writer = storage.appending(rows).partitionBy(*folders)
         with tuning.shuffles_for(rows, size):
             writer.save(self.path, self.file_format, **options)
+        return span
 
     def read(self) -> DataFrame:
         """All rows, with their date."""
@@ -177,18 +182,36 @@ class DistinctTable:
         # A folder name cannot hold an empty string, which would come back as null.
         return stored.fillna("", list(self.partition_by))
 
+    def _measure(self, rows: DataFrame) -> TimeSpan:
+        """The span of a batch with each day's ``size`` and ``crowded`` keys, all from one pass.
+
+        A key is crowded if a sample shows it to have very many copies. It is given by its hash.
+        """
+        sampled_key = F.when(F.rand(seed=0) < _SAMPLED_SHARE, F.xxhash64(*self.keys))
+        # Each sampled key is a group of its own, and all other rows of a day form one.
+        groups = (
+            rows.withColumn("_key", sampled_key)
+            .groupBy(utc_date(self.time), "_key")
+            .agg(
+                F.min(self.time).alias("first"),
+                F.max(self.time).alias("last"),
+                F.count("*").alias("copies"),
+                tuning.row_bytes(rows).alias("size"),
+            )
+        )
+        is_crowded = F.col("copies") >= _MANY_COPIES * _SAMPLED_SHARE
+        crowded = F.collect_list(F.when(is_crowded, F.col("_key")))
+        return TimeSpan.of(groups, "first", until="last", size=F.sum("size"), crowded=crowded)
+
     def _pick_after_shuffle(
-        self, rows: DataFrame, pick: Callable[[DataFrame], DataFrame]
+        self, rows: DataFrame, pick: Callable[[DataFrame], DataFrame], crowded: list[int]
     ) -> DataFrame:
         """Apply ``pick`` without first sorting each input split, which may unpack to gigabytes.
 
-        Only keys that a sample shows to have very many copies are reduced before the shuffle, so
-        that they crowd no task. Either way every row is read, and the result is the same.
+        Only the ``crowded`` keys are reduced before the shuffle, so that no task gets all their
+        copies. Either way every row is read, and the result is the same.
         """
-        key = F.xxhash64(*self.keys)
-        sampled = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
-        crowded = sampled.where(F.col("count") >= _MANY_COPIES * _SAMPLED_SHARE).collect()
-        is_crowded = key.isin([row[0] for row in crowded]) if crowded else F.lit(False)
+        is_crowded = F.xxhash64(*self.keys).isin(crowded) if crowded else F.lit(False)
         others = rows.where(~is_crowded).repartition(*self.keys)
         return pick(others).unionByName(pick(rows.where(is_crowded)))
 
@@ -202,16 +225,24 @@ class TimeSpan:
     """
 
     stretches: tuple[tuple[int, int], ...]
+    days: Sequence[Row] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, time: str) -> TimeSpan:
-        """The span of a column. That of no rows covers nothing."""
-        ends = to_epoch(F.min(time), "us"), to_epoch(F.max(time), "us")
-        daily = rows.groupBy(utc_date(time).alias("day")).agg(*ends)
-        days = sorted(daily.drop("day").dropna().collect())
+    def of(
+        cls, rows: DataFrame, time: str, until: str | None = None, **measures: Column
+    ) -> TimeSpan:
+        """The span of a column, or from it ``until`` another. That of no rows covers nothing.
+
+        ``measures`` are further aggregates to take in the same pass. ``days`` has them for each
+        day, and once more for any rows that lack a time.
+        """
+        ends = {"first": to_epoch(F.min(time), "us"), "last": to_epoch(F.max(until or time), "us")}
+        columns = (column.alias(name) for name, column in (ends | measures).items())
+        daily = rows.groupBy(utc_date(time).alias("day")).agg(*columns).drop("day").collect()
+        days = sorted((day.first, day.last) for day in daily if day.first is not None)
         widest = sorted(range(1, len(days)), key=lambda at: days[at - 1][1] - days[at][0])
         cuts = [0, *sorted(widest[: _MAX_STRETCHES - 1]), len(days)] if days else []
-        return cls(tuple((days[a][0], days[b - 1][1]) for a, b in zip(cuts, cuts[1:])))
+        return cls(tuple((days[a][0], days[b - 1][1]) for a, b in zip(cuts, cuts[1:])), daily)
 
     def covers(self, time: str) -> Column:
         """Whether a time lies in the span."""

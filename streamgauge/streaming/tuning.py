@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge import storage
@@ -49,11 +49,11 @@ def stream_settings(
     return {key: spark.conf.get(key, value) for key, value in defaults.items()}
 
 
-def row_bytes(rows: DataFrame) -> int:
-    """Measure about how much room rows of plain columns take without compression."""
+def row_bytes(rows: DataFrame) -> Column:
+    """An aggregate of about how much room rows of plain columns take without compression."""
     texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
     size = sum(map(F.zeroifnull, texts), F.lit(8 * len(rows.columns)).cast("bigint"))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return F.zeroifnull(F.sum(size))
 
 
 @contextmanager

@@ -50,6 +50,18 @@ def across_a_failure(job, spark, folder, schema, before, after, **settings):
     ).result()
 
 
+@pytest.fixture(params=[tuning.SORTED_BYTES_PER_TASK, 200], ids=["small", "large"])
+def any_batch_size(request, monkeypatch):
+    """Have a few rows handled once as a small batch and once as a large one."""
+    monkeypatch.setattr(tuning, "SORTED_BYTES_PER_TASK", request.param)
+
+
+@pytest.fixture
+def no_cache(spark, monkeypatch):
+    """Make a stream's progress report count the rows of a batch again for each pass over them."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+
+
 def has_state(folder) -> bool:
     return any(Path(folder).glob("job/_checkpoint/query/state/*/*"))
 
@@ -241,6 +253,47 @@ def test_the_archive_holds_each_message_once(spark, folder):
     assert tuples(stored, *old) == Counter(tuple(row.values()) for row in (old, empty, new))
 
 
+@pytest.mark.usefixtures("any_batch_size", "no_cache")
+def test_the_archive_reads_a_batch_once_to_measure_and_once_to_write_it(spark, folder):
+    source = stream_of(folder, MESSAGE, [message(n, "x") for n in range(5)])
+    job = archive.archive_messages(spark, [source], f"{folder}/job", trigger=DRAIN)
+    assert job.query.lastProgress.numInputRows == 2 * 5
+
+
+@pytest.mark.usefixtures("any_batch_size")
+def test_the_archive_takes_empty_batches_null_keys_and_reused_offsets(spark, folder):
+    def manifest_after(*batches):
+        source = stream_of(folder, MESSAGE, *batches)
+        job = archive.archive_messages(spark, [source], f"{folder}/job", trigger=DRAIN)
+        return tuples(job.result(), "topic", "record_date", "partition_id", "messages")
+
+    assert not manifest_after([]) and not Path(folder, "job", "archive").exists()
+    # A row without a time lies in no span, so only its copies within one batch are merged.
+    blank = dict.fromkeys(message(0, None))
+    assert manifest_after([blank] * 3, [blank, message(0, ""), message(0, "x")]) == Counter(
+        [("", None, None, 2), ("sales", date(2025, 3, 1), 0, 2)]
+    )
+
+
+def test_only_crowded_keys_are_reduced_before_the_shuffle(spark, folder, monkeypatch):
+    monkeypatch.setattr(tuning, "SORTED_BYTES_PER_TASK", 50_000)
+    monkeypatch.setattr(tables, "_MANY_COPIES", 1000)
+    monkeypatch.setattr(tables, "_SAMPLED_SHARE", 0.1)
+    schema, picked_from = "id bigint, time timestamp", []
+    crowded, others = [(1, at(-1)), (None, None)], [(n, at(n)) for n in range(-50, 50)]
+
+    def pick(rows):
+        picked_from.append(tuples(rows))
+        return rows.distinct()
+
+    table = tables.DistinctTable(spark, f"{folder}/table", schema, ["id", "time"], "time", "day")
+    span = table.add(frame(spark, crowded * 3000 + others, schema), pick)
+    assert picked_from == [Counter(others), Counter(crowded * 3000)]
+    assert tuples(table.read(), "id", "time") == Counter(crowded + others)
+    seconds = [[end // 10**6 + EPOCH for end in stretch] for stretch in span.stretches]
+    assert seconds == [[-50, -1], [0, 49]]
+
+
 def test_files_left_by_a_crashed_append_never_join_the_table(spark, folder):
     stale = "_temporary/0/task_202503010000000000_0001_m_000000/topic=sales/record_date=2025-03-01"
     deliver(f"{folder}/job/archive/{stale}", [message(0, "x")])
