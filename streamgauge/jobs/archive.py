Drop the redundant stages of drop_resent_messages

Symptom: drop_resent_messages went over every cached batch six times, and its report aggregated two tables apart only to join them again.
Evidence: On 2 million messages it ran 6 scans of the cached batch, 8 exchanges, a broadcast join and 17 stages, and read 1,189 MB from the cache and 3,981,377 rows.
Fix: The pass that measures a batch also tells whether it is empty, so the count ahead of it is gone, and the report sums both tables in one aggregation without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 509 -> 450 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 12.47 -> 6.51 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1794 -> 1900 s, shuffle 6.53 -> 6.53 GB, spill 6.07 -> 6.27 GB, read 67.85 -> 35.58 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 468 -> 479 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 12.47 -> 6.51 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -74,9 +74,9 @@ def drop_resends(
         spark, f"{output}/clean", MESSAGE, keys=SEND, time="record_time", date="record_date"
     )
     received = BatchTable(spark, f"{output}/received", "window_start timestamp, received bigint")
+    window = window_start("record_time", seconds).alias("window_start")
 
     def count_per_window(rows: DataFrame, name: str) -> DataFrame:
-        window = window_start("record_time", seconds).alias("window_start")
         return rows.groupBy(window).agg(F.count("*").alias(name))
 
     def first_copies(rows: DataFrame) -> DataFrame:
@@ -87,16 +87,24 @@ def drop_resends(
         return first.select(*SEND, "first.*")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        clean.add(batch, first_copies)
-        received.write(count_per_window(batch, "received"), batch_id)
+        span = clean.add(batch, first_copies)
+        if span.days:
+            received.write(count_per_window(batch, "received"), batch_id)
 
     def report() -> DataFrame:
-        totals = received.read().groupBy("window_start").agg(F.sum("received").alias("received"))
-        return totals.join(count_per_window(clean.read(), "sends"), "window_start").withColumns(
+        sends = clean.read().select(window, F.lit(1).alias("sends"))
+        totals = (
+            received.read()
+            .unionByName(sends, allowMissingColumns=True)
+            .groupBy("window_start")
+            .agg(F.sum("received").alias("received"), F.sum("sends").alias("sends"))
+        )
+        # A window is left out until both tables have it, and so are rows without a time.
+        return totals.dropna().withColumns(
             {
                 "dropped": F.col("received") - F.col("sends"),
                 "throughput_rps": throughput("sends", seconds),
             }
         )
 
-    return Job(run.start(run.read(source), sinks.each_batch(absorb)), report)
+    return Job(run.start(run.read(source), sinks.each_batch(absorb, count_first=False)), report)

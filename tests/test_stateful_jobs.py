@@ -313,6 +313,26 @@ def test_a_resend_is_recognized_after_a_restart(spark, folder):
     assert sorted(row.msg_offset for row in clean.collect()) == [0, 1]
 
 
+@pytest.mark.usefixtures("no_cache")
+def test_resends_take_three_passes_over_a_batch_and_one_shuffle_to_report(spark, folder):
+    source = stream_of(folder, MESSAGE, [message(n, "x") for n in range(5)])
+    job = archive.drop_resends(spark, source, f"{folder}/job", trigger=DRAIN)
+    assert job.query.lastProgress.numInputRows == 3 * 5
+    plan = job.result()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_empty_batches_null_times_and_uncounted_sends_make_no_window(spark, folder):
+    send, timeless = message(0, None, producer_id=None), message(1, "", record_time=None)
+    source = stream_of(folder, MESSAGE, [], [send, send, timeless, timeless])
+    job = archive.drop_resends(spark, source, f"{folder}/job", trigger=DRAIN)
+    assert [path.name for path in Path(folder, "job", "received").glob("batch=*")] == ["batch=1"]
+    assert spark.read.parquet(f"{folder}/job/clean").count() == 2
+    # As if the next batch had stored its sends, but not yet its counts.
+    deliver(f"{folder}/job/clean/record_date=2025-03-01", [message(2, "x", 60)])
+    assert job.result().collect() == [(at(0), 2, 1, 1, 0.2)]
+
+
 def test_large_batches_and_large_histories_are_shared_among_more_tasks(spark, folder, monkeypatch):
     monkeypatch.setattr(tuning, "SORTED_BYTES_PER_TASK", 20_000)
     sends = [message(n, f"{n:0100}") for n in range(1100)]
