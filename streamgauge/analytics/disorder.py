Shuffle the messages of late_sales once

Symptom: late_sales shuffled every message twice, first to drop copies and then into blocks of offsets to find its watermark.
Evidence: On 2 million messages (0.04 GB) it wrote 104 MB of shuffle and read 151 MB, used 0.11 GB of disk, and its largest task took 67 MB.
Fix: Messages go straight into their blocks, where one sort both drops copies and finds the watermark. Only each block's greatest time is passed between blocks, and nothing is broadcast. watermark_delay_sweep shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 486 -> 444 s, shuffle 1.05 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.39 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1582 -> 1180 s, shuffle 6.33 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.31 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 423 -> 424 s, shuffle 1.05 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.39 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import WINDOW_SECONDS, to_epoch, window_end_ms
-from streamgauge.operators.ordered import max_before, scan
+from streamgauge.operators.ordered import block_of, max_before, scan
 from streamgauge.operators.records import distinct_messages
 from streamgauge.operators.sales import parse_sales
+from streamgauge.schemas import MESSAGE_ID
 
 DELAYS_MS = (0, 500, 1000, 2000, 5000, 10_000, 60_000, 600_000)
 
+_BLOCK = ("partition_id", "block")
+
 
 def late_messages(
     messages: DataFrame, delay_ms: int = 2000, seconds: int = WINDOW_SECONDS
@@ -59,11 +62,36 @@ def sweep_delays(
 
 
 def _with_newest_before(messages: DataFrame, seconds: int, *fields: str) -> DataFrame:
-    """Each message's time and window end, and the greatest time before it in its partition."""
+    """Each message's time and window end, and the greatest time before it in its partition.
+
+    The rows are shuffled once, into blocks of offsets. One sort of a block then serves both to drop
+    copies and to find the greatest earlier time, behind a leader that carries in earlier blocks.
+    """
+    block = block_of("msg_offset").alias("block")
     time_ms = F.coalesce("event_time", to_epoch("record_time")).alias("time_ms")
-    timed = distinct_messages(parse_sales(messages, *fields, "event_time"), *fields, time_ms)
-    placed = scan(timed, ["partition_id"], ["msg_offset"], newest_ms=max_before("time_ms"))
-    return placed.withColumn("window_end_ms", window_end_ms("time_ms", seconds))
+    sales = parse_sales(messages, *fields, "event_time")
+    rows = sales.select(block, *MESSAGE_ID, *fields, time_ms).repartition(*_BLOCK)
+    # Both sides are partitioned alike, so their union needs no further shuffle.
+    led = rows.unionByName(_leaders(rows).repartition(*_BLOCK), allowMissingColumns=True)
+    in_order = Window.partitionBy(*_BLOCK).orderBy(F.asc_nulls_first("msg_offset"), "time_ms")
+    newest_ms = F.max("time_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        distinct_messages(led, "block", "time_ms", *fields, "leads", within=_BLOCK)
+        .withColumn("newest_ms", newest_ms)
+        .where(F.col("leads").isNull())
+        .select(*MESSAGE_ID, *fields, "time_ms", "newest_ms")
+        .withColumn("window_end_ms", window_end_ms("time_ms", seconds))
+    )
+
+
+def _leaders(rows: DataFrame) -> DataFrame:
+    """For each block, a row without an offset that has the greatest time of all earlier blocks."""
+    # Taking the newest row whole lets Spark reuse the rows' shuffle instead of parsing them again.
+    peak_ms = F.max_by(F.struct(*rows.columns), "time_ms")["time_ms"].alias("peak_ms")
+    # The scan reads the peaks twice, so they get a small shuffle of their own.
+    peaks = rows.groupBy(*_BLOCK).agg(peak_ms).hint("rebalance", *_BLOCK)
+    carried = scan(peaks, ["partition_id"], ["block"], time_ms=max_before("peak_ms"))
+    return carried.select(*_BLOCK, "time_ms", F.lit(True).alias("leads"))
 
 
 def _watermark(delay_ms: int) -> Column:

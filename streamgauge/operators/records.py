@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgauge.functions.payloads import is_object, member, typed
@@ -151,12 +151,21 @@ def split_malformed(rows: DataFrame, error: str = "error") -> tuple[DataFrame, D
     return rows.where(F.col(error).isNull()).drop(error), rows.where(F.col(error).isNotNull())
 
 
-def distinct_messages(messages: DataFrame, *columns: Column | str) -> DataFrame:
+def distinct_messages(
+    messages: DataFrame, *columns: Column | str, within: Sequence[str] = ()
+) -> DataFrame:
     """One row per message, with its place in the topic and only ``columns``.
 
-    Rows at the same place are copies, so they can be narrowed before they are shuffled.
+    Rows at the same place are copies, so they can be narrowed before they are shuffled. If a table,
+    not a stream, is partitioned by some of the kept columns already, name them as ``within``. It is
+    then only sorted, by those and then the others, which a later window need not do again.
     """
-    return messages.select(*MESSAGE_ID, *columns).distinct()
+    rows = messages.select(*MESSAGE_ID, *columns)
+    if not within:
+        return rows.distinct()
+    others = [name for name in rows.columns if name not in within]
+    copy = F.row_number().over(Window.partitionBy(*within, *others).orderBy("msg_offset"))
+    return rows.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 def _usual_pattern(shape: JsonShape) -> str:
