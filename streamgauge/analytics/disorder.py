Keep copies of one message from crowding a task in late_sales

Symptom: With a single shuffle, late_sales sorted all copies of a message in one task.
Evidence: With 500,000 copies of one message among 2.5 million rows, the event log of a local run showed a largest task of 101 MB, against 50 MB with two shuffles.
Fix: Blocks are first counted from the two key columns, and only overfull ones drop their copies ahead of the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 486 -> 444 s, shuffle 1.05 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.39 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1582 -> 1180 s, shuffle 6.33 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.31 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 423 -> 424 s, shuffle 1.05 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.39 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import WINDOW_SECONDS, to_epoch, window_end_ms
-from streamgauge.operators.ordered import block_of, max_before, scan
+from streamgauge.operators.ordered import BLOCK_WIDTH, block_of, max_before, scan
 from streamgauge.operators.records import distinct_messages
 from streamgauge.operators.sales import parse_sales
 from streamgauge.schemas import MESSAGE_ID
@@ -16,6 +16,7 @@ from streamgauge.schemas import MESSAGE_ID
 DELAYS_MS = (0, 500, 1000, 2000, 5000, 10_000, 60_000, 600_000)
 
 _BLOCK = ("partition_id", "block")
+_CROWDED_ROWS = 3 * BLOCK_WIDTH
 
 
 def late_messages(
@@ -69,8 +70,8 @@ def _with_newest_before(messages: DataFrame, seconds: int, *fields: str) -> Data
     """
     block = block_of("msg_offset").alias("block")
     time_ms = F.coalesce("event_time", to_epoch("record_time")).alias("time_ms")
-    sales = parse_sales(messages, *fields, "event_time")
-    rows = sales.select(block, *MESSAGE_ID, *fields, time_ms).repartition(*_BLOCK)
+    rows = parse_sales(messages, *fields, "event_time").select(block, *MESSAGE_ID, *fields, time_ms)
+    rows = _thin_crowded(rows, messages.select("partition_id", block)).repartition(*_BLOCK)
     # Both sides are partitioned alike, so their union needs no further shuffle.
     led = rows.unionByName(_leaders(rows).repartition(*_BLOCK), allowMissingColumns=True)
     in_order = Window.partitionBy(*_BLOCK).orderBy(F.asc_nulls_first("msg_offset"), "time_ms")
@@ -84,6 +85,19 @@ def _with_newest_before(messages: DataFrame, seconds: int, *fields: str) -> Data
     )
 
 
+def _thin_crowded(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Drop copies ahead of the shuffle in those blocks where they would crowd a task.
+
+    ``places`` has the block of each row, and can be counted without reading payloads.
+    """
+    key = F.xxhash64(*_BLOCK)
+    crowded = places.groupBy(key).count().where(F.col("count") > _CROWDED_ROWS).collect()
+    if not crowded:
+        return rows
+    is_crowded = key.isin([block[0] for block in crowded])
+    return rows.where(~is_crowded).unionByName(rows.where(is_crowded).distinct())
+
+
 def _leaders(rows: DataFrame) -> DataFrame:
     """For each block, a row without an offset that has the greatest time of all earlier blocks."""
     # Taking the newest row whole lets Spark reuse the rows' shuffle instead of parsing them again.

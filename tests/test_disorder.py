@@ -35,6 +35,14 @@ def test_messages_are_shuffled_once_whether_late_or_not(spark, folder):
     assert 1000 <= shuffled_rows(late._jdf.queryExecution().executedPlan()) < 1010
 
 
+def test_very_many_copies_of_a_message_are_not_sent_to_one_task(spark, folder, monkeypatch):
+    monkeypatch.setattr(disorder, "_CROWDED_ROWS", 100)
+    sales = [sale(0, 60), sale(10**6, 0)] + [sale(1, 0), sale(None, 0, partition_id=None)] * 1000
+    late = disorder.late_messages(spark.read.parquet(deliver(folder, sales)))
+    assert sorted(row.msg_offset for row in late.collect()) == [1, 10**6]
+    assert shuffled_rows(late._jdf.queryExecution().executedPlan()) < 100
+
+
 @pytest.mark.usefixtures("narrow_blocks")
 def test_copies_count_once_however_many_blocks_back_their_watermark_lies(spark):
     sales = [sale(0, 0), sale(1, 50), sale(2, 0), sale(7, 60), sale(8, 0), sale(900, 0)] * 3
